@@ -1,0 +1,34 @@
+"""Consecutive row numbers without moving all rows to one task."""
+
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from corate.sources.scratch import materialize
+
+
+def number_runs(rows: DataFrame, run: list[str], name: str) -> DataFrame:
+    """Number rows from 1: runs in the order of their ``run`` columns, each in its present order.
+
+    A run must be a partition or a file split. The table of run lengths, which is collected and
+    broadcast, is then no longer than the list of tasks that Spark itself keeps.
+    """
+    stamped = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    runs = stamped.groupBy(*run).agg(F.min(name).alias("first"), F.count("*").alias("length"))
+    table = runs.toArrow().sort_by([(column, "ascending") for column in run])
+    starts = accumulate(table["length"].to_pylist(), initial=1)
+    shifts = [start - first for start, first in zip(starts, table["first"].to_pylist())]
+    lookup = table.select(run).append_column("shift", pa.array(shifts, pa.int64()))
+    return (
+        stamped.join(F.broadcast(rows.sparkSession.createDataFrame(lookup)), run)
+        .withColumn(name, F.col(name) + F.col("shift"))
+        .drop("shift")
+    )
+
+
+def number_rows(rows: DataFrame, order: list[Column | str], name: str) -> DataFrame:
+    """Number rows from 1 in an order that must have no ties."""
+    ranges = rows.orderBy(*order).withColumn("sorted_range", F.spark_partition_id())
+    return number_runs(ranges, ["sorted_range"], name).drop("sorted_range")

@@ -1,0 +1,56 @@
+"""Measured sizes, and the two decisions that rest on them: task counts and broadcasts."""
+
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from corate.functions.numeric import sum_or_zero
+
+BROADCAST_BYTES = 64 * 2**20
+# Rows that a task of a fan-out stage should produce, and the fewest that are worth a task.
+ROWS_PER_TASK = 1_000_000
+MIN_ROWS_PER_TASK = 25_000
+# Tasks of a fan-out stage per shuffle partition of the session, at most.
+MAX_TASKS_PER_PARTITION = 32
+
+
+class Size(NamedTuple):
+    """How many rows a frame has and how much memory they take."""
+
+    rows: int
+    bytes: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.bytes <= BROADCAST_BYTES
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """The memory that one row of numbers and strings takes in a hash table."""
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    return sum((F.coalesce(size, F.lit(0)) for size in texts), F.lit(24 + 8 * len(rows.columns)))
+
+
+def measure(rows: DataFrame) -> Size:
+    """Count the rows and bytes of a frame of numbers and strings."""
+    return Size(*rows.agg(F.count("*"), sum_or_zero(row_bytes(rows))).first())
+
+
+def broadcast_if_small(rows: DataFrame, size: Size) -> DataFrame:
+    """Broadcast a join side if its measured size allows; otherwise the join shuffles it."""
+    return F.broadcast(rows) if size.fits_broadcast else rows
+
+
+def task_count(spark: SparkSession, produced_rows: float) -> int:
+    """Tasks for a stage that produces many more rows than it reads.
+
+    Adaptive execution sizes tasks by their input, so it would give such a stage far too few.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if produced_rows < cores * MIN_ROWS_PER_TASK:
+        return max(1, math.ceil(produced_rows / MIN_ROWS_PER_TASK))
+    partitions = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    waves = math.ceil(produced_rows / (cores * ROWS_PER_TASK))
+    return min(waves * cores, MAX_TASKS_PER_PARTITION * partitions)

@@ -1,0 +1,108 @@
+"""Many-to-many joins in which no task has to handle a whole hot key.
+
+A key with ``l`` rows on the left and ``r`` on the right yields ``l * r`` matches. Spark's own
+skew handling looks at input bytes and cannot see that. Here the rows of a hot key are hashed
+into pieces on both sides, and each left piece meets each right piece in a tile of its own.
+Ordinary keys form one tile and are not copied. Every match is produced exactly once.
+
+The inputs are scanned once to measure them and once to join them, so pass stored tables.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from corate.functions.numeric import hash_bucket, sum_or_zero
+from corate.operators.sizing import Size, broadcast_if_small, row_bytes, task_count
+
+# Rows of one key that a tile takes from each side.
+TILE_SIDE = 1024
+
+
+def key_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """``left_rows`` and ``right_rows`` of every key that occurs on both sides."""
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(
+        right.select(*keys, F.lit(False))
+    )
+    is_left = F.col("is_left")
+    return (
+        sides.groupBy(*keys)
+        .agg(F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows"))
+        .filter((F.col("left_rows") > 0) & (F.col("right_rows") > 0))
+    )
+
+
+def join_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    members: tuple[Column | str, Column | str],
+    hot_keys: DataFrame | None,
+    tasks: int,
+) -> DataFrame:
+    """Inner join that cuts each of ``hot_keys`` into its ``left_pieces`` and ``right_pieces``.
+
+    ``members`` tell the rows of a key apart, on the left and on the right.
+    """
+    tile = []
+    if hot_keys is not None:
+        tile = ["left_piece", "right_piece"]
+        left = _copy_to_tiles(left.join(hot_keys, keys, "left"), members[0], "left", "right")
+        right = _copy_to_tiles(right.join(hot_keys, keys, "left"), members[1], "right", "left")
+    left, right = (side.repartition(tasks, *keys, *tile) for side in (left, right))
+    return left.join(right.hint("merge"), [*keys, *tile]).drop(*tile)
+
+
+def _copy_to_tiles(rows: DataFrame, member: Column | str, side: str, other: str) -> DataFrame:
+    own_pieces, other_pieces = (F.coalesce(f"{name}_pieces", F.lit(1)) for name in (side, other))
+    return (
+        rows.withColumn(f"{side}_piece", hash_bucket(own_pieces, member))
+        .withColumn(f"{other}_piece", F.explode(F.sequence(F.lit(0), other_pieces - 1)))
+        .drop("left_pieces", "right_pieces")
+    )
+
+
+def _hot_keys_and_tasks(sizes: DataFrame, keys: list[str]) -> tuple[DataFrame | None, int]:
+    left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
+    is_hot = F.greatest(left_rows, right_rows) > TILE_SIDE
+    matches, hot_rows, hot_bytes = sizes.agg(
+        sum_or_zero(left_rows.cast("double") * right_rows),
+        F.count_if(is_hot),
+        sum_or_zero(F.when(is_hot, row_bytes(sizes))),
+    ).first()
+    tasks = task_count(sizes.sparkSession, matches)
+    if hot_rows == 0:
+        return None, tasks
+    hot_keys = sizes.filter(is_hot).select(
+        *keys,
+        F.ceil(left_rows / TILE_SIDE).cast("int").alias("left_pieces"),
+        F.ceil(right_rows / TILE_SIDE).cast("int").alias("right_pieces"),
+    )
+    return broadcast_if_small(hot_keys, Size(hot_rows, hot_bytes)), tasks
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: list[str], members: tuple[Column | str, Column | str]
+) -> DataFrame:
+    """Inner join on ``keys`` that finds its hot keys itself; see :func:`join_in_tiles`."""
+    hot_keys, tasks = _hot_keys_and_tasks(key_sizes(left, right, keys), keys)
+    return join_in_tiles(left, right, keys, members, hot_keys, tasks)
+
+
+def tiled_self_join(
+    rows: DataFrame, keys: list[str], member: str, diagonal: bool = False
+) -> DataFrame:
+    """Match rows that share ``keys``, the lower ``member`` first.
+
+    Every other column ``c`` comes back as ``c_a`` and ``c_b``. With ``diagonal`` a row also
+    matches itself. ``member`` must be unique within a key.
+    """
+    count = F.count("*")
+    sizes = rows.groupBy(*keys).agg(count.alias("left_rows"), count.alias("right_rows"))
+    hot_keys, tasks = _hot_keys_and_tasks(sizes, keys)
+    left, right = (
+        rows.toDF(*(name if name in keys else f"{name}_{side}" for name in rows.columns))
+        for side in "ab"
+    )
+    first, second = F.col(f"{member}_a"), F.col(f"{member}_b")
+    matches = join_in_tiles(left, right, keys, (first, second), hot_keys, tasks)
+    return matches.filter(first <= second if diagonal else first < second)

@@ -1,0 +1,57 @@
+"""The few folder operations that the DataFrame API lacks, on any Hadoop file system."""
+
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a path or URI."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def require_new(spark: SparkSession, *folders: str) -> None:
+    """Refuse output folders that exist or coincide, before any work is spent on them."""
+    if len({folder.rstrip("/") for folder in folders}) < len(folders):
+        raise ValueError(f"Output folders must differ: {', '.join(folders)}")
+    for folder in folders:
+        if exists(spark, folder):
+            raise FileExistsError(f"Output folder already exists: {folder}")
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path in name order that matches a glob pattern, if any does."""
+    system, location = locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The whole text of a metadata file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a metadata file that appears whole or not at all, and replaces nothing."""
+    system, location = locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"Another writer has published {path}")

@@ -1,0 +1,66 @@
+"""Intermediate tables in the cluster's shared folder, ``spark.checkpoint.dir``.
+
+A written table survives the loss of any executor, cuts lineage, and tells the optimizer its
+true size. Each application works in a freshly named subfolder, the only thing ever removed.
+"""
+
+import functools
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from corate.sources.filesystem import locate
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors reach. Only a one-machine session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="corate-"))
+    return context.getCheckpointDir()
+
+
+@functools.cache
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent.rstrip('/')}/corate-{uuid.uuid4().hex}"
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path that lasts until the application, or the enclosing scope, ends."""
+    parent = _scope.get() or _application_folder(spark, shared_folder(spark))
+    return f"{parent}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside the block, so that endless jobs do not pile them up."""
+    folder = scratch_path(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        system, location = locate(spark, folder)
+        system.delete(location, True)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write rows as Parquet to a new folder, by default in scratch space, and scan that."""
+    spark = rows.sparkSession
+    folder = folder or scratch_path(spark, "table")
+    rows.write.parquet(folder, mode="errorifexists")
+    return spark.read.schema(rows.schema).parquet(folder)
