@@ -37,6 +37,17 @@ def round_to_thousandths(value: Column) -> Column:
     )
 
 
+def round_up(value: Column) -> Column:
+    """The ceiling as a double. Spark's ``ceil`` would turn NaN and infinity into integers."""
+    nearest = F.rint(value)
+    return F.when(nearest < value, nearest + 1).otherwise(nearest)
+
+
+def clip(value: Column, lowest: float, highest: float) -> Column:
+    """Move a value that is not null into a range."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def snap_to_zero(value: Column, tolerance: float = 1e-9) -> Column:
     """Replace floating-point noise around zero by zero."""
     return F.when(F.abs(value) < tolerance, 0.0).otherwise(value)

@@ -82,13 +82,12 @@ def sum_counts(cells: DataFrame) -> DataFrame:
 def cooccurrence_change(matrix: DataFrame, change: DataFrame) -> DataFrame:
     """How C moves when ``change.rating_rows`` events, negative if erased, enter a rating matrix.
 
-    Returns ``(item_a, item_b, cooc)`` for the cells that move. Only pairs with a changed movie
-    are visited, so the work follows the batch and not the square of its users' histories.
+    Returns ``(item_a, item_b, cooc)`` for the cells that move. ``matrix`` need only hold the users
+    of the change, and of their pairs only those with a changed movie are visited.
     """
     events, none = F.col("rating_rows"), F.lit(0)
-    touched = matrix.join(change.select("user_id").distinct(), "user_id", "left_semi")
     cells = materialize(
-        touched.select("user_id", "item_id", events.alias("old"), none.alias("step"))
+        matrix.select("user_id", "item_id", events.alias("old"), none.alias("step"))
         .union(change.select("user_id", "item_id", none, events))
         .groupBy("user_id", "item_id")
         .agg(F.sum("old").alias("old"), F.sum(F.col("old") + F.col("step")).alias("new"))

@@ -1,0 +1,72 @@
+"""Support for algorithms that pass values along the same links again and again."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from corate.functions.numeric import hash_bucket
+from corate.operators.sizing import Size, broadcast_if_small, measure
+from corate.sources.scratch import materialize
+
+Carry = Callable[[DataFrame], DataFrame]
+
+# The most links of one source that stay together when values are too many to broadcast.
+MAX_LINKS_PER_PIECE = 500_000
+
+
+@contextmanager
+def carrier(links: DataFrame, source: str, target: str, value_size: Size) -> Iterator[Carry]:
+    """Yield a function that joins one row of values per ``source`` to the links.
+
+    The links are placed and cached once, so no iteration shuffles them again. If values of
+    ``value_size`` may be broadcast, the links are placed by target, and grouping by it is free.
+    A target then has no more links than there are values, which is a checked number. Otherwise
+    they are placed by source, hubs in several pieces, and the values travel to them.
+    """
+    if value_size.fits_broadcast:
+        placed = links.repartition(target)
+
+        def carry(values: DataFrame) -> DataFrame:
+            return placed.join(F.broadcast(values), source)
+
+    else:
+        pieces = F.ceil(F.count("*") / MAX_LINKS_PER_PIECE).cast("int").alias("pieces")
+        hubs = materialize(links.groupBy(source).agg(pieces).filter(F.col("pieces") > 1))
+        hubs = broadcast_if_small(hubs, measure(hubs))
+        piece_count = F.coalesce("pieces", F.lit(1))
+        placed = (
+            links.join(hubs, source, "left")
+            .select(*links.columns, hash_bucket(piece_count, target).alias("piece"))
+            .repartition(source, "piece")
+            .sortWithinPartitions(source, "piece")
+        )
+
+        def carry(values: DataFrame) -> DataFrame:
+            every_piece = F.explode(F.sequence(F.lit(0), piece_count - 1)).alias("piece")
+            copies = values.join(hubs, source, "left").select(*values.columns, every_piece)
+            return placed.join(copies, [source, "piece"]).drop("piece")
+
+    placed.persist()
+    try:
+        # Plans rely on a cache's partitioning only once it has been filled.
+        placed.count()
+        yield carry
+    finally:
+        placed.unpersist()
+
+
+def iterate(
+    values: DataFrame, step: Callable[[DataFrame, int], DataFrame], times: int, store_every: int = 5
+) -> DataFrame:
+    """Apply ``step(values, iteration)`` repeatedly and return the stored result.
+
+    Storing the values now and then keeps plans short and bounds the work that a lost executor
+    can undo.
+    """
+    for iteration in range(1, times + 1):
+        values = step(values, iteration)
+        if iteration % store_every == 0 or iteration == times:
+            values = materialize(values)
+    return values

@@ -76,3 +76,9 @@ def with_min_count(matrix: DataFrame, key: str, minimum: int) -> DataFrame:
     """The rows of a matrix whose user or movie, as ``key`` says, has at least ``minimum`` rows."""
     frequent = matrix.groupBy(key).count().filter(F.col("count") >= minimum)
     return matrix.join(frequent, key, "left_semi").select(*matrix.columns)
+
+
+def movie_genres(movies: DataFrame) -> DataFrame:
+    """``(item_id, genre)`` for each distinct genre of each catalogued movie."""
+    genres = F.array_distinct(F.array_compact("genres"))
+    return movies.select("item_id", F.explode(genres).alias("genre"))

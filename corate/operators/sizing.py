@@ -28,13 +28,15 @@ class Size(NamedTuple):
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The memory that one row of numbers and strings takes in a hash table."""
-    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    return sum((F.coalesce(size, F.lit(0)) for size in texts), F.lit(24 + 8 * len(rows.columns)))
+    """The memory that one row of numbers, strings and vectors takes in a hash table."""
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+    vectors = [16 + 8 * F.size(name) for name, kind in rows.dtypes if kind == "array<double>"]
+    fixed = F.lit(24 + 8 * len(rows.columns))
+    return sum((F.coalesce(size, F.lit(0)) for size in texts + vectors), fixed)
 
 
 def measure(rows: DataFrame) -> Size:
-    """Count the rows and bytes of a frame of numbers and strings."""
+    """Count the rows and bytes of a frame of numbers, strings and vectors."""
     return Size(*rows.agg(F.count("*"), sum_or_zero(row_bytes(rows))).first())
 
 

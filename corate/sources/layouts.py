@@ -58,14 +58,14 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line", "reason")
 
 
-def parse_rating_lines(lines: DataFrame, separator: Column | str = ",") -> DataFrame:
+def parse_rating_lines(lines: DataFrame, separator: str | None = ",") -> DataFrame:
     """Add ``user_id``, ``item_id``, ``rating_text``, ``rating`` and ``reason`` to rating lines.
 
     ``reason`` is the first of ``RATING_FAULTS`` that applies, or null for a good line. Further
-    fields are ignored and the rating's range is not checked. A separator may differ from line
-    to line; where it is null, the reason is ``unknown_layout``.
+    fields are ignored and the rating's range is not checked. Without a separator, the reason
+    is ``unknown_layout``.
     """
-    line, separator = F.col("line"), F.lit(separator)
+    line, separator = F.col("line"), F.lit(separator).cast("string")
     user, item, rating = (trim(F.split_part(line, separator, F.lit(n))) for n in (1, 2, 3))
     fields = _with_fields(
         lines, user_id=user, item_id=item, rating_text=rating, rating=parse_decimal(rating)

@@ -12,9 +12,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corate.sources.filesystem import last_match, publish_small_file, read_small_file
+from corate.sources.filesystem import last_match, publish_small_file, read_small_file, require_new
+from corate.sources.scratch import scratch_path
 
 # This many layers of one level are rewritten as one layer of the next. After n merges a table
 # therefore has O(log n) layers, and each row has been rewritten O(log n) times.
@@ -33,6 +35,16 @@ class Table:
     name: str
     fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
+    @classmethod
+    def of_sums(cls, name: str, *keys: str) -> "Table":
+        """A table with one row per key, in which a merge adds up all other columns."""
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            sums = (F.sum(column).alias(column) for column in rows.columns if column not in keys)
+            return rows.groupBy(*keys).agg(*sums)
+
+        return cls(name, add_up)
+
 
 class TableStore:
     """The tables under ``root`` as of the moment it was opened, plus its own later changes."""
@@ -47,6 +59,13 @@ class TableStore:
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self._changing = False
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: str | None = None) -> "TableStore":
+        """An empty store in a new folder, by default in scratch space."""
+        root = root or scratch_path(spark, "store")
+        require_new(spark, root)
+        return cls(spark, root)
+
     def has_applied(self, label: str, sequence: int = 0) -> bool:
         """Whether the change with this label and sequence number, or a later one, is committed."""
         return self._applied.get(label, -1) >= sequence
@@ -55,8 +74,13 @@ class TableStore:
         """The data folders that make up a table now. Its other folders are obsolete."""
         return [self._path(table, layer) for layer in self._layers(table)]
 
-    def read(self, table: Table, like: DataFrame | None = None) -> DataFrame:
-        """The rows of a table. If it is not stored yet, no rows with the columns of ``like``."""
+    def read(
+        self, table: Table, like: DataFrame | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of a table. If it is not stored yet, no rows with the columns of ``like``.
+
+        ``among`` holds values of some key columns. Only matching rows are folded and returned.
+        """
         folders = self.folders(table)
         if not folders:
             if like is None:
@@ -64,6 +88,8 @@ class TableStore:
             return like.limit(0)
         schema = StructType.fromJson(self._tables[table.name]["schema"])
         rows = self.spark.read.schema(schema).parquet(*folders)
+        if among is not None:
+            rows = rows.join(among.distinct(), among.columns, "left_semi").select(*rows.columns)
         return rows if len(folders) == 1 else table.fold(rows)
 
     @contextmanager
@@ -86,13 +112,16 @@ class TableStore:
         self._add_layer(table, [], rows, level=0)
 
     def merge(self, table: Table, rows: DataFrame) -> None:
-        """Fold ``rows`` into a table, at a cost that follows the batch rather than the table."""
+        """Fold ``rows`` into a table, at a cost that follows the batch rather than the table.
+
+        ``rows`` must be folded already, that is, have the form of the table itself.
+        """
         layers, level, peers = self._layers(table), 0, LAYERS_PER_LEVEL - 1
         while [layer["level"] for layer in layers[-peers:]] == [level] * peers:
             absorbed = [self._path(table, layer) for layer in layers[-peers:]]
             rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(*absorbed))
             layers, level = layers[:-peers], level + 1
-        self._add_layer(table, layers, table.fold(rows), level)
+        self._add_layer(table, layers, table.fold(rows) if level else rows, level)
 
     def _layers(self, table: Table) -> list[dict]:
         return self._tables.get(table.name, {}).get("layers", [])

@@ -27,6 +27,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
 
 
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_lines`, as a stream of the files that land in a folder."""
+    return spark.readStream.text(folder).select("_metadata.file_name", F.col("value").alias("line"))
+
+
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, line, line_no)``, counting from 1 through the files in name order."""
     lines = spark.read.text(folder).select(
