@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.calendar import utc_date
 from corate.graph.structure import connected_components
+from corate.operators.lookup import lookup
 from corate.operators.minhash import band_buckets, confirm
 from corate.operators.ratings import usable_ratings, with_min_count
 from corate.sources.scratch import materialize
@@ -49,7 +50,7 @@ def find_campaigns(
     steadied = (F.col("total") + _PRIOR_RATINGS * overall_mean) / (F.col("raters") + _PRIOR_RATINGS)
     shift = F.col("mean_rating") - F.col("consensus")
     deviant = materialize(
-        suspects.join(others, "item_id", "left")
+        lookup(suspects, others, "item_id", how="left")
         .withColumn("consensus", F.coalesce(steadied, overall_mean))
         .filter(F.abs(shift) >= min_shift)
         .withColumn("direction", F.when(shift > 0, "push").otherwise("sink"))
@@ -59,7 +60,7 @@ def find_campaigns(
         F.min(F.coalesce("copy_ring", "user_id")).alias("ring_id"), F.count("*").alias("accounts")
     )
     return (
-        deviant.join(campaigns, "campaign")
+        lookup(deviant, campaigns, "campaign")
         .filter((F.col("kind") == "repeated") | (F.col("accounts") > 1))
         .select(
             "kind",
@@ -108,7 +109,7 @@ def _copy_rings(cells: DataFrame, min_overlap: float, min_movies: int) -> DataFr
     entries = materialize(with_min_count(entries, "owner", min_movies))
     buckets = materialize(band_buckets(entries, min_overlap))
     leaders = buckets.groupBy("bucket").agg(F.min("owner").alias("owner_a"))
-    candidates = buckets.join(leaders, "bucket").select("owner_a", F.col("owner").alias("owner_b"))
+    candidates = lookup(buckets.toDF("owner_b", "bucket"), leaders, "bucket").drop("bucket")
     candidates = candidates.filter(F.col("owner_a") != F.col("owner_b")).distinct()
     links = confirm(candidates, entries, min_overlap).drop("jaccard").toDF("item_a", "item_b")
     links = materialize(links)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import sum_or_zero
 from corate.operators.cooccurrence import cooccurrence_matrix, corated
+from corate.operators.lookup import lookup
 from corate.operators.ranking import LIST_SIZE
 from corate.operators.ratings import LIKED_FROM, timed_ratings
 from corate.operators.scoring import scores_for
@@ -63,8 +64,7 @@ def rating_error(holdout: Holdout) -> DataFrame:
     movies, error = F.col("movies"), F.col("score") - F.col("actual")
     band = F.when(movies >= 20, "20+").when(movies >= 5, "5-19").when(movies >= 1, "1-4")
     return (
-        holdout.scored_test_cells()
-        .join(lengths, "user_id", "left")
+        lookup(holdout.scored_test_cells(), lengths, "user_id", how="left")
         .groupBy(band.otherwise("0").alias("band"))
         .agg(
             F.count("*").alias("test_cells"),
@@ -106,7 +106,7 @@ def blend_with_movie_means(holdout: Holdout) -> DataFrame:
     means = holdout.train.groupBy("item_id").agg(
         (F.sum("rating_sum") / F.sum("rating_rows")).alias("mean")
     )
-    cells = holdout.scored_test_cells().filter(F.col("score").isNotNull()).join(means, "item_id")
+    cells = lookup(holdout.scored_test_cells().dropna(subset="score"), means, "item_id")
     score_var, mean_var, overlap = F.var_pop("score"), F.var_pop("mean"), F.covar_pop("score", "mean")
     score_gain, mean_gain = F.covar_pop("score", "actual"), F.covar_pop("mean", "actual")
     determinant = score_var * mean_var - overlap * overlap
@@ -151,8 +151,7 @@ def cross_validate(
 
     weights = [F.when(F.col("cooc") > t, F.col("cooc").cast("double")) for t in thresholds]
     errors = (
-        pairs.filter(fold_a != fold_b)
-        .join(counts, ["item_a", "item_b"])
+        lookup(pairs.filter(fold_a != fold_b), counts, "item_a", "item_b")
         .select("user_id", F.inline(F.array(as_evidence("a", "b"), as_evidence("b", "a"))))
         .groupBy("user_id", "item_id", "fold")
         .agg(F.array(*(F.sum(w * F.col("gap")) / F.sum(w) for w in weights)).alias("errors"))

@@ -60,4 +60,6 @@ def sum_or_zero(value: Column | str) -> Column:
 
 def hash_bucket(buckets: int | Column, *keys: Column | str) -> Column:
     """Spread keys evenly over ``0 .. buckets - 1``, the same way on every attempt of a task."""
+    if isinstance(buckets, int) and buckets == 1:
+        return F.lit(0)
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

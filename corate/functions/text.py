@@ -1,21 +1,24 @@
 """Reading and printing the fields of text lines."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from corate.functions.numeric import is_finite
+_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_INTEGER = r"\A[+-]?+[0-9]++\z"
+_PADDING = "".join(chr(code) for code in range(0x21))
 
-DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-INTEGER = r"[+-]?+[0-9]++"
 
-_PADDING = "".join(chr(code) for code in range(0x21))
+def strip_padding(text: Column) -> Column:
+    """Strip every character up to U+0020 from both ends; a no-break space stays."""
+    return F.btrim(text, F.lit(_PADDING))
 
 
 def trim(text: Column) -> Column:
-    """Strip every character up to U+0020 from both ends; a no-break space stays."""
-    # Few fields are padded, and looking at both ends is far cheaper than btrim with a set.
+    """The same as :func:`strip_padding`, and much cheaper for a column that is rarely padded."""
     bare = (text >= "!") & (F.substring(text, -1, 1) >= "!")
-    return F.when(bare, text).otherwise(F.btrim(text, F.lit(_PADDING)))
+    return F.when(bare, text).otherwise(strip_padding(text))
 
 
 def before(text: Column, separator: str) -> Column:
@@ -32,7 +35,12 @@ def after(text: Column, separator: str) -> Column:
 def parse_decimal(text: Column) -> Column:
     """The value of a finite decimal; null for all else, such as ``NaN``, ``1e999`` or ``4d``."""
     value = text.try_cast("double")
-    return F.when(text.rlike(rf"\A{DECIMAL}\z") & is_finite(value), value)
+    return F.when(text.rlike(_DECIMAL), F.when(F.abs(value) < math.inf, value))
+
+
+def parse_integer(text: Column) -> Column:
+    """The value of an integer that fits 64 bits; null for all else."""
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
 def is_storable_id(text: Column) -> Column:

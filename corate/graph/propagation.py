@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from corate.operators.cooccurrence import cooccurrence_matrix, mirror, off_diagonal, shared_raters
 from corate.operators.iteration import carrier, iterate
+from corate.operators.lookup import lookup
 from corate.operators.sizing import measure
 from corate.sources.scratch import materialize
 
@@ -68,4 +69,4 @@ def communities(matrix: DataFrame, iterations: int = 10) -> DataFrame:
 
         labels = iterate(start, vote, iterations).toDF("item_id", "community_id")
     sizes = labels.groupBy("community_id").agg(F.count("*").alias("community_size"))
-    return labels.join(sizes, "community_id").select(*labels.columns, "community_size")
+    return lookup(labels, sizes, "community_id")

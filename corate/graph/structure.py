@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.cooccurrence import mirror, off_diagonal, shared_raters
+from corate.operators.lookup import lookup
 from corate.operators.sizing import broadcast_if_small, measure
 from corate.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ def connected_components(movies: DataFrame, links: DataFrame) -> DataFrame:
     components = roots.groupBy("leader").agg(
         F.min("item_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return roots.join(components, "leader").drop("leader")
+    return lookup(roots, components, "leader").drop("leader")
 
 
 def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:

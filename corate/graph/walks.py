@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from corate.operators.cooccurrence import mirror, shared_raters
 from corate.operators.iteration import iterate
-from corate.operators.ranking import LIST_SIZE, strongest_neighbours, top_per_group
-from corate.operators.scoring import unseen_totals
+from corate.operators.ranking import LIST_SIZE, strongest_neighbours, top_k
+from corate.operators.scoring import filter_scores, unseen_scores
 from corate.sources.scratch import materialize
 
 
@@ -23,10 +23,12 @@ def random_walk_lists(
     mass is the mean over the walks from their movies.
     """
     reach = _walk_from_every_movie(matrix, neighbours, steps, restart)
-    totals = unseen_totals(reach, matrix.select("user_id", "item_id"), F.sum("mass").alias("mass"))
-    best = top_per_group(totals.filter(F.col("mass") > 0), ["user_id"], ["mass"], "item_id", k)
-    return best.join(matrix.groupBy("user_id").count(), "user_id").select(
-        "user_id", "rank", "item_id", (F.col("mass") / F.col("count")).alias("mass")
+    starts = matrix.withColumn("rating", F.lit(1.0))
+    totals = unseen_scores(reach.withColumnRenamed("mass", "cooc"), starts, k, average=False)
+    return (
+        top_k(filter_scores(totals, 0.0), k)
+        .join(matrix.groupBy("user_id").count(), "user_id")
+        .select("user_id", "rank", "item_id", (F.col("score") / F.col("count")).alias("mass"))
     )
 
 

@@ -27,8 +27,8 @@ def integer(text: str) -> str:
 
 def best(source: str, group: str, order: str, k: int | str = 5) -> str:
     """The first ``k`` rows of each group, with their ``rank``."""
-    return f"""(SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS rank
-        FROM {source} QUALIFY rank <= {k})"""
+    rank = f"row_number() OVER (PARTITION BY {group} ORDER BY {order})"
+    return f"(SELECT *, {rank} AS rank FROM {source} QUALIFY {rank} <= {k})"
 
 
 def used(condition: str = "true") -> str:
@@ -41,7 +41,7 @@ def cooc(threshold: int = 0) -> str:
     """The co-occurrence matrix of ``cells``."""
     return f"""cooc AS (
         SELECT a.item_id AS item_a, b.item_id AS item_b, sum(a.n * b.n)::BIGINT AS cooc
-        FROM cells a JOIN cells b USING (user_id) GROUP BY ALL HAVING cooc > {threshold})"""
+        FROM cells a JOIN cells b USING (user_id) GROUP BY ALL HAVING sum(a.n * b.n) > {threshold})"""
 
 
 def _stage_rows(name: str, table: str, separators: str, columns: str, condition: str) -> str:

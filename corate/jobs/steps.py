@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corate.jobs.inputs import dump_folders, matrix_of, text_folder
 from corate.operators import cooccurrence, histories, ranking, ratings, scoring
-from corate.operators.grid import Grid
 from corate.plans import recommender, staged_run
 from corate.plans.text_stages import model_from_lines
 from corate.sources import layouts, text_files
@@ -90,9 +89,8 @@ def join_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of :func:`join_candidates` whose candidate the user has not rated."""
     model = _stored_model(spark, data_dir)
-    grid = Grid.fit(model.cooccurrence, model.matrix)
-    candidates = scoring.join_candidates(model.cooccurrence, model.matrix, grid)
-    return scoring.exclude_seen(candidates, model.matrix, grid)
+    candidates = scoring.join_candidates(model.cooccurrence, model.matrix)
+    return scoring.exclude_seen(candidates, model.matrix)
 
 
 def weigh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from corate.jobs.shared_sql import (
 _HISTORY = "list(struct_pack(item_id, rating) ORDER BY item_id, rating NULLS FIRST) AS history"
 
 CLEAN_RATINGS = f"WITH {RATING_ROWS} SELECT user_id, item_id, rating FROM rating_rows"
+READ_RATINGS = CLEAN_RATINGS
 IMPORT_RATINGS = f"WITH {DUMP_ROWS} SELECT user_id, item_id, rating FROM dump_rows"
 READ_HISTORIES = f"WITH {HISTORY_ROWS} SELECT user_id, {_HISTORY} FROM history_rows GROUP BY ALL"
 READ_COOCCURRENCE = f"WITH {MATRIX_ROWS} SELECT * EXCLUDE file_name FROM matrix_rows"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.vectors import hashed_vector, norm, vector_mean
 from corate.operators.iteration import iterate
+from corate.operators.lookup import lookup
 from corate.operators.ratings import movie_raters
 
 
@@ -25,10 +26,10 @@ def embed_movies(
     )
 
     def smooth(movies: DataFrame, _iteration: int) -> DataFrame:
-        rated = cells.join(movies, "item_id")
+        rated = lookup(cells, movies, "item_id")
         users = rated.groupBy("user_id").agg(vector_mean("embedding", length).alias("taste"))
         centres = (
-            cells.join(users, "user_id")
+            lookup(cells, users, "user_id")
             .groupBy("item_id")
             .agg(F.count("*").alias("raters"), vector_mean("taste", length).alias("centre"))
             .filter(F.col("raters") >= min_raters)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from corate.functions.numeric import clip
 from corate.functions.vectors import dot, gram_sum, weighted_sum
 from corate.models.least_squares import alternate, solve
+from corate.operators.lookup import lookup
 from corate.operators.ratings import HIGHEST_RATING, LOWEST_RATING
 from corate.sources.store import Table, TableStore
 
@@ -88,4 +89,5 @@ class RatingFactors:
         biases = F.col("taste")[0] + F.col("traits")[0]
         rating = self.settings.mean + biases + dot("taste", "traits", self.settings.length, start=1)
         predicted = clip(rating, LOWEST_RATING, HIGHEST_RATING).alias("predicted")
-        return cells.join(users, "user_id").join(movies, "item_id").select(*cells.columns, predicted)
+        known = lookup(lookup(cells, users, "user_id"), movies, "item_id")
+        return known.select(*cells.columns, predicted)

@@ -4,163 +4,180 @@ The product has one term per rating and neighbour of the rated movie, often hund
 more than both inputs together. A plain join on the movie would shuffle all those terms to sum
 them, and would give a blockbuster's terms to one task.
 
-Instead, users are hashed into *blocks* and candidate movies into *slices*. The task for a block
-and a slice receives, per rated movie, the block's raters and the slice's neighbours as arrays,
-and only there expands them. All terms of one (user, candidate) arise in one task and are summed
-without a shuffle. A blockbuster is spread over all blocks, a heavy rater over all slices, and
-neither input is broadcast.
-
-Rows carry their task in the column ``GRID_TASK``. Grouping or joining on it as well, which
-:func:`cell_key` does, is what tells Spark that they are already in place.
+Instead, users are hashed into *blocks* and candidate movies into *slices*. The grid cell of a
+block and a slice receives the block's ratings and, once per movie rated there, that movie's
+neighbours in the slice as one array. All terms of a (user, candidate) thus arise in one cell and
+are summed where they arise. A blockbuster is spread over all blocks, and nothing is broadcast.
+
+The grid is sized from the measured inputs, so that a cell's work stays bounded at any scale. The
+rare user who would overfill a cell alone is left off the grid, for a tiled join to handle.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import hash_bucket
+from corate.operators import block_product
 from corate.operators.sizing import broadcast_if_small, measure, task_count
 from corate.operators.tiling import join_in_tiles, key_sizes
 
-GRID_TASK = "grid_task"
-
-# The expected length of the longest array of raters or neighbours.
-MAX_ARRAY = 65_536
-# Array entries of one movie that a single task may copy out to the grid.
-MAX_SHIPMENT = 4_000_000
+# The terms of an average cell. Neither one user's terms in a cell, nor the copies of one column
+# that a single task sends out, may exceed it.
+CELL_TERMS = 8_000_000
+# The expected length of the longest array of neighbours.
+MAX_ARRAY = 8192
 # What one more shuffled row costs, in array entries.
-_ROW_COST = 8
-
+_ROW_COST = 10
 
-def cell_key(rows: DataFrame) -> list[str]:
-    """The columns on which to group or join rows by user and movie."""
-    return [name for name in (GRID_TASK, "user_id", "item_id") if name in rows.columns]
+# The arithmetic travels with each task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(block_product)
 
 
 @dataclass(frozen=True)
 class Grid:
-    """``blocks`` of users by ``slices`` of candidates, worked on by ``tasks`` tasks.
+    """Both factors of the product, partitioned alike by their column ``cell``.
 
-    ``busy_movies`` are those whose arrays are too many for one task to send out.
+    ``ratings`` has one row per rating and slice, with the rated movie as ``item_b``. ``columns``
+    has the neighbours of ``item_b`` as parallel arrays. ``heavy`` is the part of the rating matrix
+    that was left off, if any.
     """
 
-    blocks: int
-    slices: int
-    tasks: int
-    busy_movies: DataFrame | None = None
+    ratings: DataFrame
+    columns: DataFrame
+    heavy: DataFrame | None
 
     @classmethod
-    def fit(cls, neighbours: DataFrame, matrix: DataFrame) -> "Grid":
-        """Measure both inputs and take the shape that shuffles the least."""
-        movies = key_sizes(matrix.withColumnRenamed("item_id", "item_b"), neighbours, ["item_b"])
-        movies = movies.toDF("item_b", "raters", "cells")
-        classes = _size_classes(movies, matrix)
-        if not classes:
-            return cls(1, 1, 1)
-        tasks = task_count(matrix.sparkSession, sum(c.movies * c.raters * c.cells for c in classes))
-        blocks, slices = _cheapest_shape(classes, tasks)
-        if all(_shipment(c.max_raters, c.max_cells, blocks, slices) <= MAX_SHIPMENT for c in classes):
-            return cls(blocks, slices, tasks)
-        return cls(blocks, slices, tasks, _busy_movies(movies, blocks, slices))
-
-    def place(self, cells: DataFrame) -> DataFrame:
-        """Move ``(user_id, item_id, ...)`` rows to the task that scores that user and movie."""
-        task = self._task(hash_bucket(self.blocks, "user_id"), hash_bucket(self.slices, "item_id"))
-        return cells.withColumn(GRID_TASK, task).repartitionById(self.tasks, GRID_TASK)
-
-    def join(self, neighbours: DataFrame, matrix: DataFrame) -> DataFrame:
-        """Match ``(item_a, item_b, ...)`` cells with the ``(user_id, item_id, ...)`` rows of b.
-
-        Returns all columns of both and ``GRID_TASK``; the candidate a is called ``item_id``.
+    def lay_out(cls, weights: DataFrame, matrix: DataFrame) -> "Grid":
+        """Place ``(item_a, item_b, cooc, ...)`` and ``(user_id, item_id, rating, ...)`` rows."""
+        ratings, heavy = matrix.withColumnRenamed("item_id", "item_b"), None
+        movies = key_sizes(ratings, weights, ["item_b"]).toDF("item_b", "raters", "neighbours")
+        shape = _Shape.cheapest(movies, matrix)
+        if shape.heavy_above is not None:
+            users = matrix.groupBy("user_id").count().filter(F.col("count") > shape.heavy_above)
+            users = broadcast_if_small(users, measure(users))
+            heavy = matrix.join(users, "user_id", "left_semi")
+            ratings = ratings.join(users, "user_id", "left_anti")
+
+        ratings = ratings.withColumn("block", hash_bucket(shape.blocks, "user_id"))
+        routes, packed = ratings.select("item_b", "block").distinct(), _pack(weights, shape.slices)
+        if shape.has_busy_columns:
+            busy = _busy_columns(movies, shape.blocks)
+            columns = join_in_tiles(routes, packed, ["item_b"], ("block", "slice"), busy, shape.tasks)
+        else:
+            columns = packed.join(routes.hint("merge"), "item_b")
+        every_slice = F.explode(F.sequence(F.lit(0), F.lit(shape.slices - 1)))
+        return cls(shape.place(ratings.withColumn("slice", every_slice)), shape.place(columns), heavy)
+
+    def unseen_terms(self) -> DataFrame:
+        """``(user_id, item_id, item_b, cooc, rating)`` for every term of an unrated movie.
+
+        A user's terms come out together, so that whoever reads them back can sum them map-side.
         """
-        rated = matrix.withColumnRenamed("item_id", "item_b")
-        offered = neighbours.withColumnRenamed("item_a", "item_id")
-        shipped = join_in_tiles(
-            _pack(rated, hash_bucket(self.blocks, "user_id").alias("block")),
-            _pack(offered, hash_bucket(self.slices, "item_id").alias("slice")),
-            ["item_b"],
-            ("block", "slice"),
-            self.busy_movies,
-            min(self.tasks, int(matrix.sparkSession.conf.get("spark.sql.shuffle.partitions"))),
+        rated = self.ratings.filter(F.col("rating").isNotNull()).hint("shuffle_hash")
+        seen = self.ratings.withColumnRenamed("item_b", "item_id").hint("shuffle_hash")
+        return (
+            self.columns.join(rated, ["cell", "item_b"])
+            .sortWithinPartitions("user_id")
+            .withColumnRenamed("item_id", "candidates")
+            .select("*", F.posexplode("candidates").alias("position", "item_id"))
+            .withColumn("cooc", F.get("cooc", "position"))
+            .join(seen, ["cell", "user_id", "item_id"], "left_anti")
+            .select("user_id", "item_id", "item_b", "cooc", "rating")
         )
-        placed = shipped.withColumn(GRID_TASK, self._task(F.col("block"), F.col("slice")))
-        placed = placed.drop("block", "slice").repartitionById(self.tasks, GRID_TASK)
-        return _unpack(_unpack(placed, _payload(rated)), _payload(offered))
 
-    def _task(self, block: Column, slice_: Column) -> Column:
-        return ((block.cast("bigint") * self.slices + slice_) % self.tasks).cast("int")
+    def unseen_sums(self, average: bool) -> DataFrame:
+        """The sums of :meth:`unseen_terms`; see :func:`~corate.operators.block_product.sum_terms`."""
 
+        def sum_cell(ratings: pa.Table, columns: pa.Table) -> pa.Table:
+            return block_product.sum_terms(ratings, columns.drop_columns("cell"), average)
 
-def _payload(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name != "item_b"]
+        types = dict(self.ratings.dtypes)
+        schema = f"user_id {types['user_id']}, item_id {types['item_b']}, score double, weight double"
+        cells = self.ratings.groupBy("cell").cogroup(self.columns.groupBy("cell"))
+        return cells.applyInArrow(sum_cell, schema)
 
 
-def _pack(rows: DataFrame, part: Column) -> DataFrame:
-    """One row per rated movie and part, in which every other column is an array.
+@dataclass(frozen=True)
+class _Shape:
+    blocks: int
+    slices: int
+    tasks: int
+    heavy_above: int | None
+    has_busy_columns: bool
 
-    Parallel arrays take half the shuffle bytes of an array of structs.
-    """
-    names = _payload(rows)
-    packed = rows.groupBy("item_b", part).agg(F.collect_list(F.struct(*names)).alias("packed"))
-    return packed.withColumns({name: F.col("packed")[name] for name in names}).drop("packed")
+    @classmethod
+    def cheapest(cls, movies: DataFrame, matrix: DataFrame) -> "_Shape":
+        """Among the shapes with enough cells, the one that shuffles the least."""
+        classes, ratings, longest_history = _profile(movies, matrix)
+        work = sum(c.movies * c.raters * c.neighbours for c in classes) + _ROW_COST * ratings
+        tasks = task_count(matrix.sparkSession, work, CELL_TERMS)
+        cells = max(tasks, math.ceil(work / CELL_TERMS))
+        longest_column = max((c.max_neighbours for c in classes), default=1)
+
+        def cost(slices: int) -> float:
+            return _ROW_COST * ratings * slices + sum(
+                c.movies
+                * min(cells / slices, c.raters)
+                * (c.neighbours + _ROW_COST * min(slices, c.neighbours))
+                for c in classes
+            )
+
+        choices = (2**doublings for doublings in range(cells.bit_length()))
+        slices = max(min(choices, key=cost), math.ceil(longest_column / MAX_ARRAY))
+        blocks = math.ceil(cells / slices)
+        history_limit = CELL_TERMS // (math.ceil(longest_column / slices) + _ROW_COST)
+        return cls(
+            blocks,
+            slices,
+            tasks,
+            history_limit if longest_history > history_limit else None,
+            any(min(blocks, c.max_raters) * c.max_neighbours > CELL_TERMS for c in classes),
+        )
 
+    def place(self, rows: DataFrame) -> DataFrame:
+        cell = F.col("block") * self.slices + F.col("slice")
+        return rows.withColumn("cell", cell).drop("block", "slice").repartitionById(self.tasks, "cell")
 
-def _unpack(rows: DataFrame, names: list[str]) -> DataFrame:
-    leader, *others = names
-    kept = [name for name in rows.columns if name != leader]
-    spread = rows.select(*kept, F.posexplode(leader).alias("position", leader))
-    return spread.withColumns({name: F.get(name, "position") for name in others}).drop("position")
 
+def _profile(movies: DataFrame, matrix: DataFrame) -> tuple[list[Row], int, int]:
+    """Size classes of the movies, the number of ratings, and the longest history.
 
-def _size_classes(movies: DataFrame, matrix: DataFrame) -> list[Row]:
-    """Movies by the binary magnitudes of their two sizes, which makes at most 63 * 63 rows."""
-    longest_history = matrix.groupBy("user_id").count().agg(F.max("count")).scalar()
-    return (
-        movies.groupBy(F.floor(F.log2("raters")), F.floor(F.log2("cells")))
-        .agg(
-            F.count("*").alias("movies"),
-            F.avg("raters").alias("raters"),
-            F.avg("cells").alias("cells"),
-            F.max("raters").alias("max_raters"),
-            F.max("cells").alias("max_cells"),
-        )
-        .withColumn("longest_history", longest_history)
-        .collect()
+    A class is a pair of binary magnitudes, so at most 63 * 63 rows are collected.
+    """
+    classes = movies.groupBy(F.floor(F.log2("raters")), F.floor(F.log2("neighbours"))).agg(
+        F.count("*").alias("movies"),
+        *(F.avg(size).alias(size) for size in ("raters", "neighbours")),
+        *(F.max(size).alias(f"max_{size}") for size in ("raters", "neighbours")),
     )
+    histories = matrix.groupBy("user_id").count()
+    totals = histories.agg(F.sum("count").alias("ratings"), F.max("count").alias("longest"))
+    rows = classes.unionByName(totals, allowMissingColumns=True).collect()
+    (total,) = (row for row in rows if row.movies is None)
+    return [row for row in rows if row.movies], total.ratings or 0, total.longest or 0
 
 
-def _shipment(raters: float, cells: float, blocks: int, slices: int) -> float:
-    """Array entries shuffled for one movie. Blocks without a rater of it receive nothing."""
-    blocks, slices = min(blocks, raters), min(slices, cells)
-    return cells * blocks + raters * slices + _ROW_COST * blocks * slices
-
-
-def _cheapest_shape(classes: list[Row], tasks: int) -> tuple[int, int]:
-    fewest_blocks = math.ceil(max(c.max_raters for c in classes) / MAX_ARRAY)
-    fewest_slices = math.ceil(max(c.max_cells for c in classes) / MAX_ARRAY)
-    # A user lies in one block, so blocks smaller than the longest history would be uneven.
-    most_blocks = max(1, sum(c.movies * c.raters for c in classes) / classes[0].longest_history)
-    shapes = [
-        (max(blocks, fewest_blocks), max(tasks // blocks, fewest_slices))
-        for blocks in range(1, tasks + 1)
-        if tasks % blocks == 0 and blocks <= most_blocks
-    ]
-    return min(
-        shapes,
-        key=lambda shape: sum(c.movies * _shipment(c.raters, c.cells, *shape) for c in classes),
+def _pack(weights: DataFrame, slices: int) -> DataFrame:
+    """One row per rated movie and slice, in which every other column is an array."""
+    cells = weights.withColumnRenamed("item_a", "item_id")
+    names = [name for name in cells.columns if name != "item_b"]
+    return (
+        cells.withColumn("slice", hash_bucket(slices, "item_id"))
+        .groupBy("item_b", "slice")
+        .agg(F.collect_list(F.struct(*names)).alias("packed"))
+        .select("item_b", "slice", *(F.col("packed")[name].alias(name) for name in names))
     )
 
 
-def _busy_movies(movies: DataFrame, blocks: int, slices: int) -> DataFrame:
-    raters, cells = F.col("raters").cast("double"), F.col("cells").cast("double")
-    rater_arrays, cell_arrays = F.least(raters, F.lit(blocks)), F.least(cells, F.lit(slices))
-    pieces = F.ceil((cells * rater_arrays + raters * cell_arrays) / MAX_SHIPMENT)
-    left_pieces = F.least(pieces, rater_arrays)
+def _busy_columns(movies: DataFrame, blocks: int) -> DataFrame:
+    """The movies whose column goes to so many blocks that several tasks must send it."""
+    copies = F.least("raters", F.lit(blocks))
+    pieces = F.least(F.ceil(copies * F.col("neighbours") / CELL_TERMS), copies).cast("int")
     busy = movies.filter(pieces > 1).select(
-        "item_b",
-        left_pieces.cast("int").alias("left_pieces"),
-        F.ceil(pieces / left_pieces).cast("int").alias("right_pieces"),
+        "item_b", pieces.alias("left_pieces"), F.lit(1).alias("right_pieces")
     )
     return broadcast_if_small(busy, measure(busy))

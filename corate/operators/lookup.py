@@ -1,0 +1,16 @@
+"""Many-to-one joins in which no task has to handle a whole hot key."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup(rows: DataFrame, aggregate: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate that has one row per key.
+
+    Adaptive execution broadcasts the aggregate if it measures small, and otherwise splits the
+    rows of a hot key over many tasks. But it only splits a join that reads both sides straight
+    from a shuffle, and an aggregate is already partitioned by its keys. Scattering the aggregate
+    first gives it the shuffle that makes the split possible.
+    """
+    joined = rows.join(aggregate.repartition(F.xxhash64(*keys)), list(keys), how)
+    return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])

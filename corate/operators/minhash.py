@@ -9,6 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.operators.lookup import lookup
 from corate.operators.sizing import task_count
 from corate.operators.tiling import tiled_join, tiled_self_join
 from corate.sources.scratch import materialize
@@ -44,7 +45,8 @@ def confirm(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     """Those ``(owner_a, owner_b)`` candidates whose exact ``jaccard`` reaches the threshold."""
     sizes = sets.groupBy("owner").count()
     for side in "ab":
-        candidates = candidates.join(sizes.toDF(f"owner_{side}", f"size_{side}"), f"owner_{side}")
+        owner = f"owner_{side}"
+        candidates = lookup(candidates, sizes.toDF(owner, f"size_{side}"), owner)
     best_case = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
     candidates = materialize(candidates.filter(best_case >= threshold))
     shared = F.count("*")
@@ -89,4 +91,4 @@ def _representatives(sets: DataFrame, min_size: int) -> DataFrame:
     prints = prints.filter(F.col("size") >= min_size).withColumnRenamed("owner", "copy")
     fingerprint = ["size", "high", "low"]
     lowest = prints.groupBy(*fingerprint).agg(F.min("copy").alias("owner"))
-    return prints.join(lowest, fingerprint).select("owner", "copy")
+    return lookup(prints, lowest, *fingerprint).select("owner", "copy")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import is_finite
+from corate.operators.lookup import lookup
 from corate.sources.scratch import materialize
 
 # The star scale, and the rating from which a user is said to like a movie.
@@ -75,7 +76,7 @@ def movie_raters(matrix: DataFrame) -> DataFrame:
 def with_min_count(matrix: DataFrame, key: str, minimum: int) -> DataFrame:
     """The rows of a matrix whose user or movie, as ``key`` says, has at least ``minimum`` rows."""
     frequent = matrix.groupBy(key).count().filter(F.col("count") >= minimum)
-    return matrix.join(frequent, key, "left_semi").select(*matrix.columns)
+    return lookup(matrix, frequent, key, how="left_semi")
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:

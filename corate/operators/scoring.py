@@ -10,47 +10,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import round_to_thousandths
-from corate.operators.grid import GRID_TASK, Grid, cell_key
+from corate.operators.grid import Grid
 from corate.operators.tiling import tiled_join
 
 # Only scores strictly above this are worth recommending.
 SCORE_THRESHOLD = 2.5
 
+_CELL = ["user_id", "item_id"]
 
-def join_candidates(
-    cooccurrence: DataFrame, matrix: DataFrame, grid: Grid | None = None
-) -> DataFrame:
-    """``(user_id, item_id, item_b, cooc, rating)`` for each rated movie b and cell (item_id, b).
 
-    With a ``grid``, the rows also keep their ``GRID_TASK``.
-    """
-    columns = ["user_id", "item_id", "item_b", "cooc", "rating", *([GRID_TASK] if grid else [])]
-    grid = grid or Grid.fit(cooccurrence, matrix)
-    cells = cooccurrence.select("item_a", "item_b", "cooc")
-    return grid.join(cells, matrix.select("user_id", "item_id", "rating")).select(*columns)
+def join_candidates(cooccurrence: DataFrame, matrix: DataFrame) -> DataFrame:
+    """``(user_id, item_id, item_b, cooc, rating)`` for each rated movie b and cell (item_id, b)."""
+    cells = cooccurrence.withColumnRenamed("item_a", "item_id")
+    matches = tiled_join(_as_evidence(matrix), cells, ["item_b"], ("user_id", "item_id"))
+    return matches.select("user_id", *cells.columns, "rating")
 
 
-def exclude_seen(candidates: DataFrame, seen: DataFrame, grid: Grid | None = None) -> DataFrame:
-    """Drop the rows for movies that their user has seen. Rows on a ``grid`` are not moved."""
-    seen = seen.select("user_id", "item_id")
-    if grid:
-        seen = grid.place(seen).hint("shuffle_hash")
-    return candidates.join(seen, cell_key(seen), "left_anti").drop(GRID_TASK)
+def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
+    """Drop the rows for movies that their user has seen. Repeated rows stay."""
+    return candidates.join(seen, _CELL, "left_anti")
 
 
 def weigh_candidates(candidates: DataFrame) -> DataFrame:
-    """``(user_id, item_id, weighted, cooc)``: each candidate row's term of both sums."""
+    """``(user_id, item_id, weighted, cooc)``: each candidate row's term of both sums.
+
+    If the cells had an ``offset``, it is added to the weighted rating.
+    """
     weighted = F.col("cooc") * F.col("rating")
-    return candidates.select(*cell_key(candidates), weighted.alias("weighted"), "cooc")
+    if "offset" in candidates.columns:
+        weighted += F.col("offset")
+    return candidates.select(*_CELL, weighted.alias("weighted"), "cooc")
 
 
-def weighted_scores(contributions: DataFrame) -> DataFrame:
-    """Sum contributions into ``(user_id, item_id, score, weight)``; ``weight`` is the divisor."""
+def weighted_scores(contributions: DataFrame, average: bool = True) -> DataFrame:
+    """Sum contributions into ``(user_id, item_id, score, weight)``.
+
+    ``weight`` is the score's divisor, which is not applied if ``average`` is off.
+    """
     # As a double the divisor is exact up to 2**53 and cannot overflow.
-    weight = F.sum(F.col("cooc").cast("double"))
-    return contributions.groupBy(*cell_key(contributions)).agg(
-        (F.sum("weighted") / weight).alias("score"), weight.alias("weight")
-    )
+    total, weight = F.sum("weighted"), F.sum(F.col("cooc").cast("double"))
+    score = total / weight if average else total
+    return contributions.groupBy(*_CELL).agg(score.alias("score"), weight.alias("weight"))
 
 
 def round_scores(predictions: DataFrame) -> DataFrame:
@@ -63,31 +63,37 @@ def filter_scores(predictions: DataFrame, threshold: float = SCORE_THRESHOLD) ->
     return predictions.filter((F.col("score") > threshold) & ~F.isnan("score"))
 
 
-def unseen_contributions(
-    cooccurrence: DataFrame, matrix: DataFrame, seen: DataFrame | None = None
-) -> DataFrame:
-    """Every contribution to a movie outside ``seen``, by default the user's rated movies."""
-    grid = Grid.fit(cooccurrence, matrix)
-    candidates = join_candidates(cooccurrence, matrix, grid)
-    return weigh_candidates(exclude_seen(candidates, matrix if seen is None else seen, grid))
-
-
-def unseen_scores(cooccurrence: DataFrame, matrix: DataFrame) -> DataFrame:
-    """The exact ``score`` and ``weight`` of every unrated movie that a user has evidence for.
+def unseen_contributions(cooccurrence: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Join, exclude and weigh in one step that does not shuffle the contributions.
 
-    Both inputs should be stored tables. ``cooc`` may be any positive weight.
+    Both inputs should be stored tables with one row per key. A cell of ``matrix`` without a
+    rating rules its movie out but contributes nothing.
     """
-    grid = Grid.fit(cooccurrence, matrix)
-    contributions = weigh_candidates(join_candidates(cooccurrence, matrix, grid))
-    # Summing first leaves one lookup per score instead of one per contribution.
-    return exclude_seen(weighted_scores(contributions), matrix, grid)
-
+    grid = Grid.lay_out(cooccurrence, matrix.select(*_CELL, "rating"))
+    candidates = grid.unseen_terms()
+    if grid.heavy is not None:
+        candidates = candidates.unionByName(_unseen_candidates(cooccurrence, grid.heavy))
+    return weigh_candidates(candidates)
+
+
+def unseen_scores(
+    cooccurrence: DataFrame,
+    matrix: DataFrame,
+    contenders_for: int | Column | None = None,
+    average: bool = True,
+) -> DataFrame:
+    """The :func:`weighted_scores` of :func:`unseen_contributions`, which never become rows.
 
-def unseen_totals(neighbours: DataFrame, matrix: DataFrame, *totals: Column) -> DataFrame:
-    """Like :func:`unseen_scores` for any aggregates over the columns of both inputs."""
-    grid = Grid.fit(neighbours, matrix)
-    terms = grid.join(neighbours, matrix)
-    return exclude_seen(terms.groupBy(*cell_key(terms)).agg(*totals), matrix, grid)
+    ``cooc`` may be any positive weight. Given ``contenders_for``, a list length or a column of
+    ``matrix`` that holds one per user, scores that cannot reach such a list may be left out.
+    """
+    keep = [] if contenders_for is None else [F.lit(contenders_for).alias("keep")]
+    grid = Grid.lay_out(cooccurrence, matrix.select(*_CELL, "rating", *keep))
+    scores = grid.unseen_sums(average)
+    if grid.heavy is not None:
+        contributions = weigh_candidates(_unseen_candidates(cooccurrence, grid.heavy))
+        scores = scores.unionByName(weighted_scores(contributions, average))
+    return scores
 
 
 def evidence_for(cells: DataFrame, cooccurrence: DataFrame, matrix: DataFrame) -> DataFrame:
@@ -95,11 +101,19 @@ def evidence_for(cells: DataFrame, cooccurrence: DataFrame, matrix: DataFrame) -
 
     This is the cheaper way when each user has few cells of interest. Their columns are kept.
     """
-    history = matrix.select("user_id", F.col("item_id").alias("item_b"), "rating")
-    pairs = tiled_join(cells, history, ["user_id"], ("item_id", "item_b"))
+    pairs = tiled_join(cells, _as_evidence(matrix), ["user_id"], ("item_id", "item_b"))
     return pairs.join(cooccurrence.withColumnRenamed("item_a", "item_id"), ["item_id", "item_b"])
 
 
 def scores_for(cells: DataFrame, cooccurrence: DataFrame, matrix: DataFrame) -> DataFrame:
     """The exact scores of those of the given cells that have one."""
     return weighted_scores(weigh_candidates(evidence_for(cells, cooccurrence, matrix)))
+
+
+def _as_evidence(matrix: DataFrame) -> DataFrame:
+    rated = matrix.filter(F.col("rating").isNotNull())
+    return rated.select("user_id", F.col("item_id").alias("item_b"), "rating")
+
+
+def _unseen_candidates(cooccurrence: DataFrame, matrix: DataFrame) -> DataFrame:
+    return exclude_seen(join_candidates(cooccurrence, matrix), matrix)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corate.functions.calendar import micros
 from corate.functions.numeric import clip, snap_to_zero
 from corate.operators.cooccurrence import corated, shared_raters
+from corate.operators.lookup import lookup
 from corate.operators.numbering import number_rows
 from corate.operators.ranking import top_per_group
 from corate.operators.ratings import movie_raters, timed_ratings, usable_ratings
@@ -23,10 +24,9 @@ MAX_SORTED_HISTORY = 100_000
 def with_audiences(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     """Add ``raters_a`` and ``raters_b``, the number of raters of either movie, as doubles."""
     audiences = movie_raters(matrix).select("item_id", F.col("raters").cast("double"))
-    columns = pairs.columns
     for side in "ab":
-        pairs = pairs.join(audiences.toDF(f"item_{side}", f"raters_{side}"), f"item_{side}")
-    return pairs.select(*columns, "raters_a", "raters_b")
+        pairs = lookup(pairs, audiences.toDF(f"item_{side}", f"raters_{side}"), f"item_{side}")
+    return pairs
 
 
 def cosine_weights(matrix: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def adjusted_cosine(matrix: DataFrame, min_raters: int = 3) -> DataFrame:
     ``similarity`` is null where either movie's ratings do not deviate at all.
     """
     means = matrix.groupBy("user_id").agg(F.avg("rating").alias("mean"))
-    deviations = matrix.join(means, "user_id").select(
+    deviations = lookup(matrix, means, "user_id").select(
         "user_id", "item_id", (F.col("rating") - F.col("mean")).alias("deviation")
     )
     a, b = F.col("deviation_a"), F.col("deviation_b")
@@ -122,7 +122,7 @@ def transitions(ratings: DataFrame) -> DataFrame:
     counts = steps.groupBy("item_id", "next_id").agg(F.count("*").alias("transitions"))
     totals = counts.groupBy("item_id").agg(F.sum("transitions").alias("total"))
     share = F.col("transitions") / F.col("total")
-    return counts.join(totals, "item_id").select(*counts.columns, share.alias("share"))
+    return lookup(counts, totals, "item_id").select(*counts.columns, share.alias("share"))
 
 
 def _successors(cells: DataFrame) -> DataFrame:

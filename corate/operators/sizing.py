@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from corate.functions.numeric import sum_or_zero
 
 BROADCAST_BYTES = 64 * 2**20
-# Rows that a task of a fan-out stage should produce, and the fewest that are worth a task.
-ROWS_PER_TASK = 1_000_000
-MIN_ROWS_PER_TASK = 25_000
+# Rows that a task of a fan-out stage should produce, and the share of that worth a task.
+ROWS_PER_TASK = 4_000_000
+SMALLEST_TASK = 0.025
 # Tasks of a fan-out stage per shuffle partition of the session, at most.
 MAX_TASKS_PER_PARTITION = 32
 
@@ -45,14 +45,15 @@ def broadcast_if_small(rows: DataFrame, size: Size) -> DataFrame:
     return F.broadcast(rows) if size.fits_broadcast else rows
 
 
-def task_count(spark: SparkSession, produced_rows: float) -> int:
+def task_count(spark: SparkSession, produced_rows: float, per_task: int = ROWS_PER_TASK) -> int:
     """Tasks for a stage that produces many more rows than it reads.
 
     Adaptive execution sizes tasks by their input, so it would give such a stage far too few.
     """
     cores = spark.sparkContext.defaultParallelism
-    if produced_rows < cores * MIN_ROWS_PER_TASK:
-        return max(1, math.ceil(produced_rows / MIN_ROWS_PER_TASK))
+    worthwhile = math.ceil(produced_rows / (per_task * SMALLEST_TASK))
+    if worthwhile < cores:
+        return max(1, worthwhile)
     partitions = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    waves = math.ceil(produced_rows / (cores * ROWS_PER_TASK))
+    waves = math.ceil(produced_rows / (cores * per_task))
     return min(waves * cores, MAX_TASKS_PER_PARTITION * partitions)

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import round_up
 from corate.operators.cooccurrence import cooccurrence_matrix
+from corate.operators.lookup import lookup
 from corate.operators.ranking import LIST_SIZE, top_k
 from corate.operators.ratings import stored_matrix
 from corate.operators.scoring import SCORE_THRESHOLD, filter_scores, round_scores, unseen_scores
@@ -34,12 +35,13 @@ class Recommender:
     def for_users(self, users: DataFrame) -> "Recommender":
         """Score only these ``user_id`` values. The weights still come from everybody."""
         wanted = users.select("user_id").distinct()
-        return replace(self, matrix=materialize(self.matrix.join(wanted, "user_id", "left_semi")))
+        cells = lookup(self.matrix, wanted, "user_id", how="left_semi")
+        return replace(self, matrix=materialize(cells))
 
     def offering(self, movies: DataFrame) -> "Recommender":
         """Score only these ``item_id`` values. Ratings of all movies still count as evidence."""
         wanted = movies.select(F.col("item_id").alias("item_a")).distinct()
-        cells = self.cooccurrence.join(wanted, "item_a", "left_semi")
+        cells = lookup(self.cooccurrence, wanted, "item_a", how="left_semi")
         return replace(self, cooccurrence=materialize(cells))
 
     def scores(self) -> DataFrame:
@@ -50,9 +52,14 @@ class Recommender:
         """The :meth:`scores` above the threshold."""
         return filter_scores(self.scores(), score_threshold)
 
+    def contenders(self, k: int | Column, score_threshold: float = SCORE_THRESHOLD) -> DataFrame:
+        """A small part of the :meth:`predictions` that holds each user's ``k`` best."""
+        scores = unseen_scores(self.cooccurrence, self.matrix, contenders_for=k)
+        return filter_scores(round_scores(scores), score_threshold)
+
     def lists(self, k: int = LIST_SIZE, score_threshold: float = SCORE_THRESHOLD) -> DataFrame:
         """``(user_id, rank, item_id, score)``: each user's ``k`` best :meth:`predictions`."""
-        return top_k(self.predictions(score_threshold), k)
+        return top_k(self.contenders(k, score_threshold), k)
 
 
 def recommend(

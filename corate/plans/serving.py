@@ -1,8 +1,9 @@
 """Lists shaped for the product: per request, padded, restricted, explained, or per movie."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.operators.lookup import lookup
 from corate.operators.numbering import number_rows
 from corate.operators.ranking import LIST_SIZE, strongest_neighbours, top_k, top_per_group
 from corate.operators.ratings import movie_raters
@@ -24,8 +25,9 @@ def lists_for_requests(model: Recommender, requests: DataFrame) -> DataFrame:
         .distinct()
     )
     longest = asks.groupBy("user_id").agg(F.max("wanted").alias("longest"))
-    predictions = model.for_users(asks).predictions().join(longest, "user_id")
-    lists = materialize(top_k(predictions, F.col("longest")))
+    askers = Recommender(materialize(lookup(model.matrix, longest, "user_id")), model.cooccurrence)
+    contenders = lookup(askers.contenders(F.col("longest")), longest, "user_id")
+    lists = materialize(top_k(contenders, F.col("longest")))
     return (
         tiled_join(asks, lists, ["user_id"], ("request_id", "rank"))
         .filter(F.col("rank") <= F.col("wanted"))
@@ -82,7 +84,7 @@ def explain_lists(model: Recommender, k: int = LIST_SIZE, reasons: int = 3) -> D
 
     The evidence is looked up again for the listed movies only, not kept for all candidates.
     """
-    listed = materialize(top_per_group(model.predictions(), ["user_id"], ["score"], "item_id", k))
+    listed = materialize(top_per_group(model.contenders(k), ["user_id"], ["score"], "item_id", k))
     evidence = evidence_for(listed, model.cooccurrence, model.matrix).withColumn(
         "weighted", F.col("cooc") * F.col("rating")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import hash_bucket
 from corate.operators.cooccurrence import off_diagonal
+from corate.operators.lookup import lookup
 from corate.operators.ranking import LIST_SIZE, top_per_group
 from corate.plans.recommender import Recommender
 from corate.sources.scratch import materialize
@@ -46,7 +47,7 @@ def entry_widths(cooccurrence: DataFrame) -> DataFrame:
     cells = off_diagonal(cooccurrence)
     obscurity = cells.groupBy("item_a").agg((-F.sum(F.col("cooc") * 1.0)).alias("obscurity"))
     picks = top_per_group(
-        cells.join(obscurity, "item_a"), ["item_b"], ["obscurity"], "item_a", max(WIDTHS)
+        lookup(cells, obscurity, "item_a"), ["item_b"], ["obscurity"], "item_a", max(WIDTHS)
     )
     return picks.groupBy(F.col("item_a").alias("item_id")).agg(F.min("rank").alias("entry_width"))
 

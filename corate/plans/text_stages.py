@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corate.operators.cooccurrence import cooccurrence_matrix, highest_counts
 from corate.operators.histories import history_lines
 from corate.operators.ranking import LIST_SIZE, top_k
-from corate.operators.ratings import seen_items, stored_matrix
+from corate.operators.ratings import stored_matrix
 from corate.operators.scoring import (
     SCORE_THRESHOLD,
     filter_scores,
@@ -87,13 +87,16 @@ def build_contributions(
     Movies that a user has rated, or that any of their history lines names, are skipped.
     """
     require_new(spark, output_dir)
+    rated = storable_ratings(text_files.read_lines(spark, ratings_dir))
+    seen = layouts.parse_history_lines(text_files.read_lines(spark, histories_dir))
+    matrix = (
+        rated.unionByName(seen.select("user_id", "item_id"), allowMissingColumns=True)
+        .groupBy("user_id", "item_id")
+        .agg(F.max("rating").alias("rating"))
+    )
+    cells = highest_counts(text_files.read_cooccurrence(spark, matrix_dir))
     with scratch_scope(spark):
-        model = model_from_lines(
-            text_files.read_lines(spark, matrix_dir), text_files.read_lines(spark, ratings_dir)
-        )
-        stored = layouts.parse_history_lines(text_files.read_lines(spark, histories_dir))
-        seen = seen_items(model.matrix.unionByName(stored, allowMissingColumns=True))
-        contributions = unseen_contributions(model.cooccurrence, model.matrix, seen)
+        contributions = unseen_contributions(materialize(cells), materialize(matrix))
         text_files.write_contributions(contributions, output_dir, check_ids=False)
 
 
@@ -144,6 +147,6 @@ def read_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
     The files store no rank. It follows from their order: a user's last line is their best.
     """
-    lines = layouts.accepted(layouts.PREDICTIONS.parse(text_files.read_numbered_lines(spark, folder)))
+    lines = layouts.PREDICTIONS.rows(text_files.read_numbered_lines(spark, folder), "line_no")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("line_no")))
     return lines.select("user_id", rank.cast("bigint").alias("rank"), "item_id", "score", "line_no")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.cooccurrence import cooccurrence_change, cooccurrence_matrix, sum_counts
+from corate.operators.lookup import lookup
 from corate.operators.ratings import combine_matrices, rating_matrix, stored_matrix, usable_ratings
 from corate.sources.scratch import materialize
 from corate.sources.store import Table, TableStore
@@ -40,14 +41,11 @@ def absorb_ratings(store: TableStore, batch: DataFrame) -> DataFrame:
 
     Returns the amounts by which the cells moved.
     """
-    cells = stored_matrix(batch)
-    if store.folders(HISTORIES):
-        moves = materialize(cooccurrence_change(store.read(HISTORIES, among=cells.select("user_id")), cells))
-    else:
-        moves = materialize(cooccurrence_matrix(cells))
-    store.merge(HISTORIES, cells)
-    store.merge(COOCCURRENCE, moves)
-    return moves
+    users = batch.select("user_id")
+    known = store.read(HISTORIES, among=users) if store.folders(HISTORIES) else None
+    cells = store.merge(HISTORIES, rating_matrix(batch).drop("conflicting"))
+    moves = cooccurrence_matrix(cells) if known is None else cooccurrence_change(known, cells)
+    return store.merge(COOCCURRENCE, moves)
 
 
 def add_batch(store: TableStore, name: str, batch: DataFrame, keep_events: bool = False) -> DataFrame:
@@ -75,7 +73,7 @@ def retract(store: TableStore, retractions: DataFrame) -> DataFrame:
     events = store.read(EVENTS)
     wishes = retractions.groupBy("user_id", "item_id").agg(F.max("requested_at").alias("until"))
     wipes = wishes.filter(F.col("item_id").isNull()).select("user_id", F.col("until").alias("all_until"))
-    judged = events.join(wishes, ["user_id", "item_id"], "left").join(wipes, "user_id", "left")
+    judged = lookup(events, wishes, "user_id", "item_id", how="left").join(wipes, "user_id", "left")
     is_erased = F.coalesce(F.col("received_at") <= F.greatest("until", "all_until"), F.lit(False))
     losses = stored_matrix(judged.filter(is_erased)).withColumn("rating_rows", -F.col("rating_rows"))
     if losses.isEmpty():
@@ -128,8 +126,7 @@ def publish_lists(store: TableStore, lists: DataFrame) -> DataFrame:
     """
     published = store.read(LISTS, like=lists)
     with store.change("publish lists", store.version):
-        store.replace(LIST_CHANGES, list_changes(published, lists))
-        changes = store.read(LIST_CHANGES)
+        changes = store.replace(LIST_CHANGES, list_changes(published, lists))
         unchanged = published.join(changes, ["user_id", "rank"], "left_anti")
         upserts = changes.filter(F.col("change_kind") != "delete")
         store.replace(LISTS, unchanged.union(upserts.select("user_id", "rank", "new_item_id", "new_score")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corate.operators.cooccurrence import cooccurrence_matrix, corated, mirror
 from corate.operators.ranking import LIST_SIZE, strongest_neighbours, top_k
-from corate.operators.scoring import filter_scores, round_scores, unseen_scores, unseen_totals
+from corate.operators.scoring import unseen_scores
 from corate.operators.similarity import cosine_weights
 from corate.plans.recommender import Recommender
 from corate.sources.scratch import materialize
@@ -22,7 +22,7 @@ def nearest_neighbour_model(
 def cosine_lists(matrix: DataFrame, k: int = LIST_SIZE) -> DataFrame:
     """Lists weighted by the cosine of two movies' audiences, without rounding or threshold."""
     weights = materialize(mirror(cosine_weights(matrix)).withColumnRenamed("cosine", "cooc"))
-    return top_k(unseen_scores(weights, matrix), k)
+    return top_k(unseen_scores(weights, matrix, contenders_for=k), k)
 
 
 def slope_one_lists(matrix: DataFrame, k: int = LIST_SIZE) -> DataFrame:
@@ -30,17 +30,12 @@ def slope_one_lists(matrix: DataFrame, k: int = LIST_SIZE) -> DataFrame:
 
     Each of a user's ratings is shifted by how much better its co-raters liked the candidate.
     """
+    gap = F.sum(F.col("rating_a") - F.col("rating_b"))
     half = (
         corated(matrix, "rating")
         .groupBy("item_a", "item_b")
-        .agg(
-            F.count("*").alias("raters"),
-            F.sum(F.col("rating_a") - F.col("rating_b")).alias("lead"),
-        )
+        .agg(F.count("*").alias("cooc"), gap.alias("offset"))
     )
-    lead = F.when(F.col("item_a") < F.col("item_b"), F.col("lead")).otherwise(-F.col("lead"))
-    differences = materialize(mirror(half).withColumn("lead", lead))
-    score = F.sum(F.col("lead") + F.col("raters") * F.col("rating")) / F.sum("raters")
-    ratings = matrix.select("user_id", "item_id", "rating")
-    scores = unseen_totals(differences, ratings, score.alias("score"))
-    return top_k(filter_scores(round_scores(scores)), k)
+    direction = F.when(F.col("item_a") < F.col("item_b"), 1).otherwise(-1)
+    differences = materialize(mirror(half).withColumn("offset", direction * F.col("offset")))
+    return Recommender(matrix, differences).lists(k)

@@ -1,10 +1,15 @@
 """A Spark session with the settings that suit this library's jobs."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Fixed when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Applied only where neither the caller nor the cluster has set a value.
+RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the next aggregate then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -17,9 +22,10 @@ DEFAULTS = {
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with ``DEFAULTS``, overridden by ``settings``.
-
-    Results never depend on these settings, so any other session works as well.
-    """
-    conf = SparkConf().setAppName("corate").setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. No result depends on its settings, so any other works as well."""
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    for name, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

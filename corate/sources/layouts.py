@@ -12,23 +12,24 @@ Every function takes a frame with a ``line`` column and keeps its other columns.
 fields are trimmed, quotes mean nothing, and ids stay exact text: ``7`` is not ``007``.
 """
 
+import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import chain
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.numeric import is_finite
 from corate.functions.text import (
-    DECIMAL,
-    INTEGER,
     after,
     before,
     format_score,
     is_storable_id,
     parse_decimal,
+    parse_integer,
+    strip_padding,
     trim,
 )
 
@@ -38,14 +39,15 @@ RATING_FAULTS = ("blank", "too_short", "empty_id", "bad_rating")
 DUMP_SEPARATORS = {"tab": "\t", "colons": "::"}
 
 
-def _with_fields(lines: DataFrame, **fields: Column) -> DataFrame:
-    """Add columns that are computed once per line.
+def _with_fields(lines: DataFrame, *steps: dict[str, Column]) -> DataFrame:
+    """Add or replace columns step by step, each computed once per line.
 
     Catalyst copies the expressions of a plain projection into every filter that uses them,
     which would parse each line many times. It does not look through a generator.
     """
-    record = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return lines.select("*", F.inline(F.array(record)))
+    fields = reduce(lambda rows, step: rows.withColumns(step), steps, lines)
+    added = [name for name in fields.columns if name not in lines.columns]
+    return fields.select(*lines.columns, F.inline(F.array(F.struct(*added))))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -65,22 +67,25 @@ def parse_rating_lines(lines: DataFrame, separator: str | None = ",") -> DataFra
     fields are ignored and the rating's range is not checked. Without a separator, the reason
     is ``unknown_layout``.
     """
-    line, separator = F.col("line"), F.lit(separator).cast("string")
-    user, item, rating = (trim(F.split_part(line, separator, F.lit(n))) for n in (1, 2, 3))
+    line, parts = F.col("line"), F.col("parts")
+    names = ("user_id", "item_id", "rating_text")
     fields = _with_fields(
-        lines, user_id=user, item_id=item, rating_text=rating, rating=parse_decimal(rating)
+        lines,
+        {"parts": F.split(line, F.lit(separator and re.escape(separator)), 4)},
+        {"parts": F.size(parts), **{name: F.get(parts, n) for n, name in enumerate(names)}},
+        {name: trim(F.col(name)) for name in names},
+        {"rating": parse_decimal(F.col("rating_text"))},
     )
     has_ids = (F.col("user_id") != "") & (F.col("item_id") != "")
-    separator_chars = F.length(line) - F.length(F.replace(line, separator))
-    return fields.withColumn(
-        "reason",
-        F.when(has_ids & F.col("rating").isNotNull(), F.lit(None))
-        .when(separator.isNull(), "unknown_layout")
+    reason = (
+        F.when(has_ids & F.col("rating").isNotNull(), None)
+        .when(F.lit(separator is None), "unknown_layout")
         .when(trim(line) == "", "blank")
-        .when(separator_chars < 2 * F.length(separator), "too_short")
+        .when(parts < 3, "too_short")
         .when(~has_ids, "empty_id")
-        .otherwise("bad_rating"),
+        .otherwise("bad_rating")
     )
+    return fields.withColumn("reason", reason).drop("parts")
 
 
 def with_storable_ids(ratings: DataFrame) -> DataFrame:
@@ -96,7 +101,7 @@ def split_history_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """
     fields = F.col("fields")
     return (
-        _with_fields(lines, fields=F.split(trim(F.col("line")), "\t"))
+        _with_fields(lines, {"fields": F.split(trim(F.col("line")), "\t")})
         .filter(F.size(fields) == 2 if strict else F.size(fields) >= 2)
         .withColumns({"user_id": trim(fields[0]), "entries": F.split(F.get(fields, 1), ",")})
         .drop("line", "fields")
@@ -112,41 +117,38 @@ def parse_history_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     entries = split_history_lines(lines, strict).select(
         "*", F.posexplode("entries").alias("position", "entry")
     )
-    entry = F.col("entry")
+    entry, names = F.col("entry"), ("item_id", "rating_text")
+    fields = _with_fields(
+        entries,
+        {"item_id": before(entry, ":"), "rating_text": after(entry, ":")},
+        {name: trim(F.col(name)) for name in names},
+    )
     return (
-        entries.withColumns(
-            {
-                "entry_no": F.col("position").cast("bigint") + 1,
-                "item_id": trim(before(entry, ":")),
-                "rating_text": trim(after(entry, ":")),
-            }
-        )
+        fields.filter(F.col("item_id") != "")
+        .withColumn("entry_no", F.col("position").cast("bigint") + 1)
         .withColumn("rating", parse_decimal(F.col("rating_text")))
-        .filter(F.col("item_id") != "")
         .drop("entries", "position", "entry")
     )
 
 
 @dataclass(frozen=True)
 class FieldType:
-    """How one field of a stage line looks, is read, is checked and is printed."""
+    """One kind of field of a stage line.
+
+    ``usual`` is a pattern for the way this library prints it; whatever matches is valid.
+    ``is_valid`` judges any other trimmed text.
+    """
 
-    pattern: str
-    read: Callable[[Column], Column]
+    sql_type: str
+    usual: str
     is_valid: Callable[[Column], Column]
     show: Callable[[Column], Column] = lambda value: value.cast("string")
 
 
-def _padded(pattern: str) -> str:
-    # Inside a stage line a tab is a separator, never padding.
-    padding = r"[\x00-\x08\x0a-\x20]*+"
-    return f"{padding}{pattern}{padding}"
-
-
-ID = FieldType(r"[^\t:,]*+", trim, lambda text: text != "")
-COUNT = FieldType(_padded(INTEGER), lambda text: text.try_cast("bigint"), lambda count: count > 0)
-AMOUNT = FieldType(_padded(DECIMAL), lambda text: text.try_cast("double"), is_finite)
-SCORE = FieldType(AMOUNT.pattern, AMOUNT.read, is_finite, format_score)
+ID = FieldType("string", r"[^\x00-\x20:,]++", lambda text: text != "")
+COUNT = FieldType("bigint", "[1-9][0-9]{0,17}+", lambda text: parse_integer(text) > 0)
+AMOUNT = FieldType("double", r"[0-9]{1,18}+\.[0-9]++", lambda text: parse_decimal(text).isNotNull())
+SCORE = replace(AMOUNT, show=format_score)
 
 
 @dataclass(frozen=True)
@@ -158,28 +160,48 @@ class Layout:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields and ``reason``: null, ``bad_layout`` or ``bad_value``."""
-        line = trim(F.col("line"))
-        pattern, values = "", {}
-        openers, closers = ["", *self.separators], [*self.separators, ""]
-        for (name, kind), opener, closer in zip(self.fields.items(), openers, closers):
-            head = before(line, closer) if closer else line
-            values[name] = kind.read(F.substring_index(head, opener, -1) if opener else head)
-            pattern += kind.pattern + closer
-        valid = reduce(and_, (kind.is_valid(F.col(name)) for name, kind in self.fields.items()))
-        reason = F.when(~F.col("fits"), "bad_layout").when(valid, None).otherwise("bad_value")
-        parsed = _with_fields(lines, fits=line.rlike(rf"\A{pattern}\z"), **values)
-        return parsed.withColumn("reason", reason).drop("fits")
-
-    def rows(self, lines: DataFrame) -> DataFrame:
-        """The typed fields of the good lines."""
-        return accepted(self.parse(lines)).select(*self.fields)
+        fault = F.when(self._has_separators(), "bad_value").otherwise("bad_layout")
+        columns = {**self._typed_fields(), "reason": F.when(F.col("tidy").isNull(), fault)}
+        return _with_fields(lines, {"tidy": self._tidy()}).withColumns(columns).drop("tidy")
+
+    def rows(self, lines: DataFrame, *kept: str) -> DataFrame:
+        """The typed fields of the good lines, followed by their ``kept`` columns."""
+        good = _with_fields(lines, {"tidy": self._tidy()}).filter(F.col("tidy").isNotNull())
+        return good.withColumns(self._typed_fields()).select(*self.fields, *kept)
 
     def line(self) -> Column:
         """The line for a row that has this layout's fields."""
-        parts = []
-        for (name, kind), closer in zip(self.fields.items(), [*self.separators, ""]):
-            parts += [kind.show(F.col(name)), F.lit(closer)]
-        return F.concat(*parts).alias("line")
+        fields = [kind.show(F.col(name)) for name, kind in self.fields.items()]
+        return self._join(fields).alias("line")
+
+    def _cut(self, line: Column) -> list[Column]:
+        heads = [*(before(line, separator) for separator in self.separators), line]
+        tails = (F.substring_index(*cut, -1) for cut in zip(heads[1:], self.separators))
+        return [heads[0], *tails]
+
+    def _join(self, fields: list[Column]) -> Column:
+        parts = chain.from_iterable(zip(map(F.lit, self.separators), fields[1:]))
+        return F.concat(fields[0], *parts)
+
+    def _has_separators(self) -> Column:
+        return F.regexp_replace(strip_padding(F.col("line")), r"[^\t:,]++", "") == self.separators
+
+    def _tidy(self) -> Column:
+        """A good line without its padding, null for a bad one.
+
+        Stage files are huge and nearly all their lines are usual, which a single pattern tells.
+        Only the others are taken apart and checked field by field.
+        """
+        line, kinds = F.col("line"), self.fields.values()
+        usual = "".join(kind.usual + end for kind, end in zip(kinds, [*self.separators, r"\z"]))
+        fields = [strip_padding(field) for field in self._cut(strip_padding(line))]
+        checks = (kind.is_valid(field) for kind, field in zip(kinds, fields))
+        is_good = reduce(and_, checks, self._has_separators())
+        return F.when(line.rlike(rf"\A{usual}"), line).when(is_good, self._join(fields))
+
+    def _typed_fields(self) -> dict[str, Column]:
+        texts = zip(self.fields.items(), self._cut(F.col("tidy")))
+        return {name: text.try_cast(kind.sql_type) for (name, kind), text in texts}
 
 
 COOCCURRENCE = Layout({"item_a": ID, "item_b": ID, "cooc": COUNT}, ":\t")

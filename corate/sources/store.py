@@ -10,11 +10,13 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corate.operators.lookup import lookup
 from corate.sources.filesystem import last_match, publish_small_file, read_small_file, require_new
 from corate.sources.scratch import scratch_path
 
@@ -81,16 +83,15 @@ class TableStore:
 
         ``among`` holds values of some key columns. Only matching rows are folded and returned.
         """
-        folders = self.folders(table)
-        if not folders:
+        layers = self._layers(table)
+        if not layers:
             if like is None:
                 raise KeyError(f"No table {table.name!r} in {self.root}")
             return like.limit(0)
-        schema = StructType.fromJson(self._tables[table.name]["schema"])
-        rows = self.spark.read.schema(schema).parquet(*folders)
+        rows = self._scan(table, layers)
         if among is not None:
-            rows = rows.join(among.distinct(), among.columns, "left_semi").select(*rows.columns)
-        return rows if len(folders) == 1 else table.fold(rows)
+            rows = lookup(rows, among.distinct(), *among.columns, how="left_semi")
+        return rows if len(layers) == 1 else table.fold(rows)
 
     @contextmanager
     def change(self, label: str, sequence: int = 0) -> Iterator[None]:
@@ -107,21 +108,23 @@ class TableStore:
         finally:
             self._tables, self._changing = committed, False
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table."""
-        self._add_layer(table, [], rows, level=0)
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of a table, and return a scan of them."""
+        return self._add_layer(table, [], rows, level=0)
 
-    def merge(self, table: Table, rows: DataFrame) -> None:
-        """Fold ``rows`` into a table, at a cost that follows the batch rather than the table.
+    def merge(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Fold a batch into a table, at a cost that follows the batch, and return a scan of it.
 
         ``rows`` must be folded already, that is, have the form of the table itself.
         """
-        layers, level, peers = self._layers(table), 0, LAYERS_PER_LEVEL - 1
-        while [layer["level"] for layer in layers[-peers:]] == [level] * peers:
-            absorbed = [self._path(table, layer) for layer in layers[-peers:]]
-            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(*absorbed))
-            layers, level = layers[:-peers], level + 1
-        self._add_layer(table, layers, table.fold(rows) if level else rows, level)
+        stored = self._add_layer(table, self._layers(table), rows, level=0)
+        for level in count():
+            layers = self._layers(table)
+            below, top = layers[:-LAYERS_PER_LEVEL], layers[-LAYERS_PER_LEVEL:]
+            if [layer["level"] for layer in top] != [level] * LAYERS_PER_LEVEL:
+                break
+            self._add_layer(table, below, table.fold(self._scan(table, top)), level + 1)
+        return stored
 
     def _layers(self, table: Table) -> list[dict]:
         return self._tables.get(table.name, {}).get("layers", [])
@@ -129,9 +132,14 @@ class TableStore:
     def _path(self, table: Table, layer: dict) -> str:
         return f"{self.root}/{table.name}/{layer['folder']}"
 
-    def _add_layer(self, table: Table, below: list[dict], rows: DataFrame, level: int) -> None:
+    def _scan(self, table: Table, layers: list[dict]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._tables[table.name]["schema"]))
+        return reader.parquet(*(self._path(table, layer) for layer in layers))
+
+    def _add_layer(self, table: Table, below: list[dict], rows: DataFrame, level: int) -> DataFrame:
         if not self._changing:
             raise RuntimeError("Tables can only be written inside TableStore.change")
         layer = {"folder": f"{self.version + 1:012d}-{uuid.uuid4().hex}", "level": level}
         rows.write.parquet(self._path(table, layer), mode="errorifexists")
         self._tables[table.name] = {"schema": rows.schema.jsonValue(), "layers": [*below, layer]}
+        return self._scan(table, [layer])

@@ -11,6 +11,7 @@ from corate.models.rating_factors import (
     USER_VECTORS,
     RatingFactors,
 )
+from corate.operators.lookup import lookup
 from corate.operators.ratings import is_on_scale, rating_matrix, usable_ratings
 from corate.plans.upkeep import HISTORIES
 from corate.sources.store import TableStore
@@ -49,10 +50,9 @@ def _apply(store: TableStore, events: DataFrame) -> None:
         return
     settings = RatingFactors.load(store).settings
     for key, other in (("user_id", "item_id"), ("item_id", "user_id")):
-        rated = (
-            store.read(HISTORIES, among=events.select(key))
-            .join(store.read(_VECTORS[other]), other, "left")
-            .withColumn("vector", F.coalesce("vector", start_vector(other, settings.length)))
+        cells = store.read(HISTORIES, among=events.select(key))
+        rated = lookup(cells, store.read(_VECTORS[other]), other, how="left").withColumn(
+            "vector", F.coalesce("vector", start_vector(other, settings.length))
         )
         vectors = settings.refit(rated, key).withColumn("version", F.lit(store.version + 1))
         store.merge(_VECTORS[key], vectors)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from corate.operators.histories import assemble_histories, count_entries
+from corate.operators.lookup import lookup
 from corate.operators.ranking import LIST_SIZE
 from corate.operators.ratings import usable_ratings
 from corate.plans.recommender import Recommender
@@ -65,7 +66,7 @@ def serve_requests(requests: DataFrame, root: str, lists: DataFrame) -> DataStre
         menus = asked.groupBy("user_id").agg(ranked["item_id"].cast("array<string>").alias("menu"))
         wanted = F.greatest(F.coalesce("list_size", F.lit(LIST_SIZE)), F.lit(0))
         served = F.slice(F.coalesce("menu", F.array()), 1, wanted)
-        answers = batch.join(menus, "user_id", "left").select(
+        answers = lookup(batch, menus, "user_id", how="left").select(
             "request_id",
             "user_id",
             F.size(served).cast("bigint").alias("served"),

@@ -28,7 +28,8 @@ class Feed:
         first, last = self.rows.agg(F.min(self.arrival), F.max(self.arrival)).first()
         first, span = first or 0, (last or 0) - (first or 0) + 1
         edges = [first + span * step // count for step in range(count + 1)]
-        return [self.rows.filter(self.arrival.between(a, b - 1)) for a, b in pairwise(edges)]
+        arrival = F.coalesce(self.arrival, F.lit(first))
+        return [self.rows.filter(arrival.between(a, b - 1)) for a, b in pairwise(edges)]
 
     def deliver(self, rows: DataFrame, inbox: str) -> DataFrame:
         """Add rows to a folder and return the stream of everything in it."""

@@ -42,8 +42,8 @@ def track_trending(
             F.count("*").alias("events"), F.sum("rating").alias("rating_sum")
         )
         store.merge(LATE_RATINGS, events.filter(is_late))
-        store.merge(DAILY_TOTALS, totals)
-        starts = on_time.select("day").distinct().select(shifted("day", -1).alias("window_start"))
+        totals = store.merge(DAILY_TOTALS, totals)
+        starts = totals.select("day").distinct().select(shifted("day", -1).alias("window_start"))
         touched = materialize(starts.distinct())
         windows = (
             store.read(DAILY_TOTALS, among=touched.select(shifted("window_start", 1).alias("day")))
