@@ -98,8 +98,9 @@ class Grid:
 
         types = dict(self.ratings.dtypes)
         schema = f"user_id {types['user_id']}, item_id {types['item_b']}, score double, weight double"
-        cells = self.ratings.groupBy("cell").cogroup(self.columns.groupBy("cell"))
-        return cells.applyInArrow(sum_cell, schema)
+        # Both sides descend from the ratings; fresh aliases keep their columns apart.
+        left, right = (side.toDF(*side.columns) for side in (self.ratings, self.columns))
+        return left.groupBy("cell").cogroup(right.groupBy("cell")).applyInArrow(sum_cell, schema)
 
 
 @dataclass(frozen=True)

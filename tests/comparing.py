@@ -5,10 +5,12 @@ from collections.abc import Iterable
 from datetime import datetime
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from corate.sources.tables import SCHEMAS
+from tests import brute_force
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -24,6 +26,16 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_lists_up_to_ties(frame: DataFrame, scored: dict, k: int = 5) -> None:
+    """The ``(user, rank, movie, score)`` rows are the best of ``scored``, ties in any order."""
+    rows = sorted(rows_of(frame))
+    expected = sorted(brute_force.lists(scored, k, -math.inf))
+    assert [row[:2] for row in rows] == [row[:2] for row in expected]
+    assert len({(user, movie) for user, _, movie, _ in rows}) == len(rows)
+    for (user, _, movie, score), wanted in zip(rows, expected):
+        assert _same(score, wanted[3]) and _same(score, scored[user][movie])
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns, types and rows of a DuckDB statement over the same tables."""
     with duckdb.connect() as database:
@@ -35,7 +47,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(frame, _tuples(expected))
 
 
-def _tuples(table) -> list[tuple]:
+def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 

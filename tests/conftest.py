@@ -12,7 +12,7 @@ from tests.odd_tables import write_odd_tables
 def spark():
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             # Tiny inputs never repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

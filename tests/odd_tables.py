@@ -12,7 +12,7 @@ TEXT_USERS = ["7", "007", "u7", "U7", "10", "2", "gä st", "7\xa0", "ｕ", "𝐮
 TEXT_MOVIES = ["1", "01", "10", "2", "m 3", "ö", "𝐦", "ｍ", "A", "a"]
 STARS = [1.0, 2.0, 2.5, 3.0, 3.5, 4.0, 4.0, 5.0]
 ODD_NUMBERS = ["+4.50", "3e0", ".5", "5.", "-1", "0", " 4 ", "\x1f2\x0b", "", "NaN", "1e999", "4d"]
-ODD_NUMBERS += ["0x10", "٣", "3,5", "4\xa0", "4 ", "1_0", ".", "e5", "4\x7f", "Infinity"]
+ODD_NUMBERS += ["0x10", "٣", "3,5", "4\xa0", "4\u2028", "1_0", ".", "e5", "4\x7f", "Infinity"]
 ODD_COUNTS = ["+3", "007", "0", "-2", "2.0", "1e1", "", " 5 ", str(2**33), str(2**63), "x"]
 ODD_IDS = ["", " ", " 7 ", "a:b", "a,b", "a\tb", "7\t", "\x012"]
 

@@ -1,27 +1,43 @@
-"""Every job that has a SQL statement returns exactly its rows."""
+"""Every job that has a SQL statement returns exactly its rows, and no job fails on odd input."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from corate.cli import all_jobs
-from tests.comparing import assert_matches_sql
+from tests.building import write_tables
+from tests.comparing import assert_matches_sql, rows_of
 
 JOBS = all_jobs()
-STATEMENTS = {
-    name: statement
-    for name, job in JOBS.items()
-    if (statement := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None))
-}
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), STATEMENTS[name], odd_dir)
-
-
-@pytest.mark.parametrize(
-    "name", ["run_all_stages", "recommend_top_k", "recommend_parts_from_orders", "movie_components"]
-)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), STATEMENTS[name], small_dir)
+ON_SAMPLE = ["run_all_stages", "recommend_top_k", "recommend_parts_from_orders", "movie_components"]
+CASES = [(name, tables) for tables in ("odd", "empty") for name in JOBS]
+CASES += [(name, "sample") for name in ON_SAMPLE]
+
+
+def check(spark, name: str, data_dir: str) -> None:
+    job = JOBS[name]
+    statement = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None)
+    if statement:
+        assert_matches_sql(job(spark, data_dir), statement, data_dir)
+    else:
+        assert not any(value is None for row in rows_of(job(spark, data_dir)) for value in row)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_dir, small_dir, tmp_path_factory):
+    """The selected cases, run several at a time: on tiny tables a job mostly waits for planning."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    folders = {"odd": odd_dir, "empty": empty_dir, "sample": small_dir}
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(check, spark, case["name"], folders[case["tables"]])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job(outcomes, name, tables):
+    outcomes[name, tables].result()
