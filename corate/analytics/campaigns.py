@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from corate.functions.calendar import utc_date
 from corate.graph.structure import connected_components
-from corate.operators.lookup import lookup
 from corate.operators.minhash import band_buckets, confirm
 from corate.operators.ratings import usable_ratings, with_min_count
-from corate.sources.scratch import materialize
+from corate.scale.lookup import lookup
+from corate.scale.scratch import materialize
 
 # Imaginary ratings at the overall mean, which steady the consensus on a rarely rated movie.
 _PRIOR_RATINGS = 5
@@ -36,7 +36,8 @@ def find_campaigns(
     ``accounts`` is the size of the campaign, ``votes`` and ``mean_rating`` are the account's.
     """
     cells = materialize(_voting_cells(ratings))
-    repeated = cells.filter(F.col("busiest_day") >= min_daily_votes).withColumn("kind", F.lit("repeated"))
+    is_flood = F.col("busiest_day") >= min_daily_votes
+    repeated = cells.filter(is_flood).withColumn("kind", F.lit("repeated"))
     rings = _copy_rings(cells, min_overlap, min_movies)
     copied = cells.join(rings, "user_id").withColumn("kind", F.lit("copied"))
     suspects = materialize(copied.unionByName(repeated, allowMissingColumns=True))
@@ -111,7 +112,6 @@ def _copy_rings(cells: DataFrame, min_overlap: float, min_movies: int) -> DataFr
     leaders = buckets.groupBy("bucket").agg(F.min("owner").alias("owner_a"))
     candidates = lookup(buckets.toDF("owner_b", "bucket"), leaders, "bucket").drop("bucket")
     candidates = candidates.filter(F.col("owner_a") != F.col("owner_b")).distinct()
-    links = confirm(candidates, entries, min_overlap).drop("jaccard").toDF("item_a", "item_b")
-    links = materialize(links)
-    accounts = links.select(F.explode(F.array("item_a", "item_b")).alias("item_id")).distinct()
-    return connected_components(accounts, links).drop("component_size").toDF("user_id", "copy_ring")
+    links = materialize(confirm(candidates, entries, min_overlap).drop("jaccard"))
+    accounts = links.select(F.explode(F.array("owner_a", "owner_b"))).distinct()
+    return connected_components(links, accounts).drop("size").toDF("user_id", "copy_ring")

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import sum_or_zero
 from corate.operators.cooccurrence import cooccurrence_matrix, corated
-from corate.operators.lookup import lookup
 from corate.operators.ranking import LIST_SIZE
 from corate.operators.ratings import LIKED_FROM, timed_ratings
 from corate.operators.scoring import scores_for
 from corate.plans.recommender import Recommender
-from corate.sources.scratch import materialize
+from corate.scale.lookup import lookup
+from corate.scale.scratch import materialize
 
 TRAINING_END = datetime(2024, 11, 1, tzinfo=UTC)
 
@@ -107,10 +107,12 @@ def blend_with_movie_means(holdout: Holdout) -> DataFrame:
         (F.sum("rating_sum") / F.sum("rating_rows")).alias("mean")
     )
     cells = lookup(holdout.scored_test_cells().dropna(subset="score"), means, "item_id")
-    score_var, mean_var, overlap = F.var_pop("score"), F.var_pop("mean"), F.covar_pop("score", "mean")
+    score_var, mean_var = F.var_pop("score"), F.var_pop("mean")
+    overlap = F.covar_pop("score", "mean")
     score_gain, mean_gain = F.covar_pop("score", "actual"), F.covar_pop("mean", "actual")
     determinant = score_var * mean_var - overlap * overlap
-    is_unique = (F.least(score_var, mean_var) > 1e-20) & (determinant > 1e-12 * score_var * mean_var)
+    both_vary = F.least(score_var, mean_var) > 1e-20
+    is_unique = both_vary & (determinant > 1e-12 * score_var * mean_var)
     divisor = F.when(is_unique, determinant)
     score_weight = (score_gain * mean_var - mean_gain * overlap) / divisor
     mean_weight = (mean_gain * score_var - score_gain * overlap) / divisor

@@ -9,8 +9,8 @@ from corate.functions.numeric import hash_bucket
 from corate.operators.cooccurrence import corated, mirror, shared_raters
 from corate.operators.minhash import similar_sets
 from corate.operators.ratings import movie_raters, with_min_count
-from corate.operators.tiling import tiled_join, tiled_self_join
-from corate.sources.scratch import materialize
+from corate.scale.scratch import materialize
+from corate.scale.tiling import tiled_join, tiled_self_join
 
 # A pair with this many sampled raters is estimated with a standard error of at most 10%.
 MIN_SAMPLED_RATERS = 100
@@ -38,16 +38,18 @@ def association_rules(matrix: DataFrame, min_support: int = 5, one_in: int = 100
     extended = tiled_self_join(held, ["user_id", "item_a"], "item_b")
     triples = frequent(extended, "item_a", "item_b_a", "item_b_b").toDF("x", "y", "z", "support")
 
-    def rule(*movies: str) -> Column:
-        return F.struct(*map(Column.alias, map(F.col, movies), ("item_a", "item_b", "item_id")))
+    def rule(first: str, second: str, implied: str) -> Column:
+        given = F.col(first).alias("item_a"), F.col(second).alias("item_b")
+        return F.struct(*given, F.col(implied).alias("item_id"))
 
+    rotations = F.array(rule("x", "y", "z"), rule("x", "z", "y"), rule("y", "z", "x"))
     from_one = (
         mirror(pairs)
         .join(singles.toDF("item_a", "given_support"), "item_a")
         .select(F.col("item_a").cast("string"), "item_b", "support", "given_support")
     )
     from_two = (
-        triples.select(F.inline(F.array(rule(*"xyz"), rule(*"xzy"), rule(*"yzx"))), "support")
+        triples.select(F.inline(rotations), "support")
         .join(pairs.withColumnRenamed("support", "given_support"), ["item_a", "item_b"])
         .withColumn("given_ids", F.concat_ws(",", "item_a", "item_b"))
         .select("given_ids", "item_id", "support", "given_support")
@@ -57,7 +59,8 @@ def association_rules(matrix: DataFrame, min_support: int = 5, one_in: int = 100
     return (
         from_two.union(from_one)
         .join(singles.toDF("item_id", "raters"), "item_id")
-        .select("given_ids", "item_id", "support", confidence.alias("confidence"), lift.alias("lift"))
+        .withColumns({"confidence": confidence, "lift": lift})
+        .select("given_ids", "item_id", "support", "confidence", "lift")
     )
 
 
@@ -78,7 +81,7 @@ def estimate_strong_pairs(matrix: DataFrame, min_raters: int = 20, one_in: int =
     estimated = sampled.filter(a.isin(head) & b.isin(head)).select(a, b, F.col("raters") * one_in)
     tail = cells.filter(~F.col("item_id").isin(head)).toDF("user_id", "item_a")
     counted = (
-        tiled_join(tail, cells.toDF("user_id", "item_b"), ["user_id"], (a, b))
+        tiled_join(tail, cells.toDF("user_id", "item_b"), ["user_id"], ("item_a", "item_b"))
         .filter((a < b) | b.isin(head))
         .groupBy(F.least(a, b), F.greatest(a, b))
         .count()
@@ -92,7 +95,8 @@ def _well_sampled_head(chart: list, sampled: DataFrame) -> list:
     """The longest start of the chart in which every two movies are a sampled pair."""
     if not chart:
         return []
-    later_place = F.greatest(*(F.array_position(F.lit(chart), F.col(end)) for end in ("item_a", "item_b")))
+    movies = F.lit(chart)
+    later_place = F.greatest(*(F.array_position(movies, F.col(f"item_{end}")) for end in "ab"))
     pairs_above = dict(sampled.groupBy(later_place).count().collect())
     length = 1
     while pairs_above.get(length + 1) == length:

@@ -13,7 +13,7 @@ from corate.operators.ratings import (
     usable_ratings,
 )
 from corate.plans.recommender import Recommender
-from corate.sources.scratch import materialize
+from corate.scale.scratch import materialize
 
 # 2**14 registers give a sketch a standard error below 1%.
 SKETCH_PRECISION = 14

@@ -9,7 +9,7 @@ from corate.functions.numeric import sum_or_zero
 from corate.operators.ranking import LIST_SIZE
 from corate.operators.ratings import movie_raters
 from corate.plans.recommender import Recommender
-from corate.sources.scratch import materialize
+from corate.scale.scratch import materialize
 
 COOC_THRESHOLDS = (0, 1, 2, 5, 10, 20, 50)
 SCORE_THRESHOLDS = (2.0, 2.5, 3.0, 3.5, 4.0, 4.5)

@@ -12,8 +12,8 @@ from corate.jobs import files, learning, lists, matrices, reports, steps, stream
 from corate.operators.ranking import LIST_SIZE
 from corate.operators.scoring import SCORE_THRESHOLD
 from corate.plans import history_files, loading, text_stages
+from corate.scale.filesystem import require_new
 from corate.session import build_session
-from corate.sources.filesystem import require_new
 from corate.sources.layouts import DUMP_SEPARATORS
 
 _STAGES = [stage.name for stage in fields(text_stages.StageFolders)]

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.cooccurrence import cooccurrence_matrix, mirror, off_diagonal, shared_raters
-from corate.operators.iteration import carrier, iterate
-from corate.operators.lookup import lookup
-from corate.operators.sizing import measure
-from corate.sources.scratch import materialize
+from corate.scale.iteration import carrier, iterate
+from corate.scale.lookup import lookup
+from corate.scale.scratch import materialize
+from corate.scale.sizing import measure
 
 
 def pagerank(matrix: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -5,10 +5,10 @@ from itertools import count, cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.operators.cooccurrence import mirror, off_diagonal, shared_raters
-from corate.operators.lookup import lookup
-from corate.operators.sizing import broadcast_if_small, measure
-from corate.sources.scratch import materialize
+from corate.graph.components import connected_components
+from corate.operators.cooccurrence import shared_raters
+from corate.scale.scratch import materialize
+from corate.scale.sizing import broadcast_if_small, measure
 
 # How many small removals are chained onto the stored cells before these are rewritten.
 _REMOVALS_PER_REWRITE = 4
@@ -17,45 +17,8 @@ _REMOVALS_PER_REWRITE = 4
 def movie_islands(matrix: DataFrame, min_raters: int = 2) -> DataFrame:
     """The connected components of the movies that ``min_raters`` shared raters link."""
     links = shared_raters(matrix).filter(F.col("raters") >= min_raters).drop("raters")
-    return connected_components(matrix.select("item_id").distinct(), links)
-
-
-def connected_components(movies: DataFrame, links: DataFrame) -> DataFrame:
-    """``(item_id, component_id, component_size)``; a component is named by its lowest movie.
-
-    Uses randomised contraction (Bögeholz et al., ICDE 2020). Each pass shrinks the graph by a
-    constant factor in expectation, so even a long chain needs only logarithmically many.
-    """
-    links, merges = materialize(links), []
-    while not links.isEmpty():
-        merges.append(materialize(_pick_leaders(links, seed=len(merges))))
-        links = materialize(_contract(links, merges[-1]))
-    levels = [movies.select("item_id", F.col("item_id").alias("leader")), *merges]
-    roots = levels.pop()
-    for level in reversed(levels):
-        roots = level.join(roots.toDF("leader", "root"), "leader", "left").select(
-            "item_id", F.coalesce("root", "leader").alias("leader")
-        )
-    roots = materialize(roots)
-    components = roots.groupBy("leader").agg(
-        F.min("item_id").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return lookup(roots, components, "leader").drop("leader")
-
-
-def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked movie, whichever of it and its neighbours has the lowest hash."""
-    own, other = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in links.columns)
-    leaders = mirror(links).groupBy("item_a").agg(F.min(F.least(own, other))["id"])
-    return leaders.toDF("item_id", "leader")
-
-
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    for side in "ab":
-        links = links.join(leaders.toDF(f"item_{side}", f"leader_{side}"), f"item_{side}")
-    ends = ("leader_a", "leader_b")
-    merged = links.select(F.least(*ends).alias("item_a"), F.greatest(*ends).alias("item_b"))
-    return off_diagonal(merged).distinct()
+    components = connected_components(materialize(links), matrix.select("item_id").distinct())
+    return components.toDF("item_id", "component_id", "component_size")
 
 
 def dense_core(matrix: DataFrame, min_movies: int = 5, min_raters: int = 5) -> DataFrame:

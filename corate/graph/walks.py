@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.operators.cooccurrence import mirror, shared_raters
-from corate.operators.iteration import iterate
 from corate.operators.ranking import LIST_SIZE, strongest_neighbours, top_k
 from corate.operators.scoring import filter_scores, unseen_scores
-from corate.sources.scratch import materialize
+from corate.scale.iteration import iterate
+from corate.scale.scratch import materialize
 
 
 def random_walk_lists(
@@ -38,7 +38,7 @@ def _walk_from_every_movie(
     """``(item_a, item_b, mass)``: how much of a walk that starts at b ends at a."""
     nearest = strongest_neighbours(mirror(shared_raters(matrix)), neighbours, "raters")
     chance = F.col("raters") / F.sum("raters").over(Window.partitionBy("item_a"))
-    moves = materialize(nearest.select("item_a", F.col("item_b").alias("to"), chance.alias("chance")))
+    moves = materialize(nearest.select("item_a", "item_b", chance).toDF("item_a", "to", "chance"))
     origins = moves.select("item_a", F.col("item_a").alias("item_b")).distinct()
 
     def step(masses: DataFrame, _iteration: int) -> DataFrame:

@@ -92,7 +92,8 @@ FROM files LEFT JOIN stored USING (kind, file_name)"""
 
 AUDIT_STORED_MATRIX = f"""
 WITH {MATRIX_ROWS},
-    cells AS (SELECT item_a, item_b, max(cooc) AS cooc, count(*) AS n FROM matrix_rows GROUP BY ALL),
+    cells AS (
+        SELECT item_a, item_b, max(cooc) AS cooc, count(*) AS n FROM matrix_rows GROUP BY ALL),
     diagonal AS (SELECT item_a FROM cells WHERE item_a = item_b)
 SELECT * FROM (
     SELECT c.item_a, c.item_b, c.cooc, m.cooc AS mirror_cooc, c.n > 1 AS repeated,

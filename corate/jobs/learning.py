@@ -13,7 +13,7 @@ from corate.models.likes import LikeModel
 from corate.models.rating_factors import RatingFactors
 from corate.models.retrieval import best_by_dot_product
 from corate.operators.ratings import LIKED_FROM, is_on_scale
-from corate.sources.scratch import materialize, scratch_path
+from corate.scale.scratch import materialize, scratch_path
 from corate.sources.store import TableStore
 from corate.sources.tables import read_table
 

@@ -12,7 +12,7 @@ from corate.plans import serving, variants
 from corate.plans.recommender import ratings_from_orders, recommend
 from corate.plans.shortlist import shortlisted_lists
 from corate.plans.text_stages import model_from_lines
-from corate.sources.scratch import materialize
+from corate.scale.scratch import materialize
 from corate.sources.tables import read_table
 
 

@@ -7,7 +7,7 @@ from corate.graph import propagation, structure
 from corate.jobs.inputs import matrix_of
 from corate.operators import ratings, similarity
 from corate.operators.cooccurrence import cooccurrence_matrix
-from corate.sources.scratch import materialize
+from corate.scale.scratch import materialize
 from corate.sources.tables import read_table
 
 

@@ -7,7 +7,7 @@ from corate.analytics.evaluation import Holdout
 from corate.jobs.inputs import matrix_of, recommender_of
 from corate.operators.cooccurrence import cooccurrence_matrix
 from corate.operators.ratings import rating_matrix
-from corate.sources.scratch import materialize
+from corate.scale.scratch import materialize
 from corate.sources.tables import read_table
 
 

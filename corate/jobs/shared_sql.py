@@ -41,7 +41,8 @@ def cooc(threshold: int = 0) -> str:
     """The co-occurrence matrix of ``cells``."""
     return f"""cooc AS (
         SELECT a.item_id AS item_a, b.item_id AS item_b, sum(a.n * b.n)::BIGINT AS cooc
-        FROM cells a JOIN cells b USING (user_id) GROUP BY ALL HAVING sum(a.n * b.n) > {threshold})"""
+        FROM cells a JOIN cells b USING (user_id)
+        GROUP BY ALL HAVING sum(a.n * b.n) > {threshold})"""
 
 
 def _stage_rows(name: str, table: str, separators: str, columns: str, condition: str) -> str:
@@ -76,7 +77,8 @@ MATRIX = f"{USED}, {CELLS}"
 FROM_USED = f"{CELLS}, {cooc()}, {SCORES}, {LISTS}"
 RECOMMENDER = f"{USED}, {FROM_USED}"
 HOLDOUT = f"""train AS (SELECT * FROM used WHERE rated_at < {TRAINING_END}),
-    cells AS (SELECT user_id, item_id, max(rating) AS rating, count(*) AS n FROM train GROUP BY ALL),
+    cells AS (
+        SELECT user_id, item_id, max(rating) AS rating, count(*) AS n FROM train GROUP BY ALL),
     test AS (SELECT user_id, item_id, max(rating) AS actual
         FROM used ANTI JOIN cells USING (user_id, item_id) GROUP BY ALL),
     {cooc()}, {SCORES}, {LISTS}"""

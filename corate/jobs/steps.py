@@ -9,8 +9,8 @@ from corate.jobs.inputs import dump_folders, matrix_of, text_folder
 from corate.operators import cooccurrence, histories, ranking, ratings, scoring
 from corate.plans import recommender, staged_run
 from corate.plans.text_stages import model_from_lines
+from corate.scale.scratch import scratch_path
 from corate.sources import layouts, text_files
-from corate.sources.scratch import scratch_path
 from corate.sources.store import TableStore
 from corate.sources.tables import read_table
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import snap_to_zero
-from corate.operators.iteration import Carry, carrier, iterate
-from corate.operators.sizing import measure
-from corate.sources.scratch import materialize
+from corate.scale.iteration import Carry, carrier, iterate
+from corate.scale.scratch import materialize
+from corate.scale.sizing import measure
 
 
 @dataclass(frozen=True)

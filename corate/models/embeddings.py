@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.vectors import hashed_vector, norm, vector_mean
-from corate.operators.iteration import iterate
-from corate.operators.lookup import lookup
 from corate.operators.ratings import movie_raters
+from corate.scale.iteration import iterate
+from corate.scale.lookup import lookup
 
 
 def embed_movies(

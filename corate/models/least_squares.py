@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.vectors import hashed_vector
-from corate.operators.iteration import carrier
-from corate.operators.sizing import measure
-from corate.sources.scratch import materialize
+from corate.scale.iteration import carrier
+from corate.scale.scratch import materialize
+from corate.scale.sizing import measure
 
 # Takes the ratings joined with the other side's vectors, the key to fit, and those vectors.
 Refit = Callable[[DataFrame, str, DataFrame], DataFrame]

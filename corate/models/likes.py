@@ -6,14 +6,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.analytics.profiles import viewer_facets
 from corate.models.biases import Biases
 from corate.operators.ratings import LIKED_FROM
-from corate.sources.filesystem import exists, require_new
-from corate.sources.scratch import materialize
+from corate.scale.filesystem import exists, require_new
+from corate.scale.scratch import materialize
 
 _DAMPING = 2.0
 _TRAIT_SLOTS = 1024
@@ -45,8 +45,12 @@ class LikeModel:
             return untrained
         rows = untrained._with_features(matrix, viewers, movies)
         residual = F.col("rating") - biases.mean - F.col("user_bias") - F.col("movie_bias")
+
+        def own_share(cells: Column) -> Column:
+            return residual / (cells - 1 + _DAMPING)
+
         unseen = {
-            f"{side}_bias": F.col(f"{side}_bias") - residual / (F.col(f"{side}_cells") - 1 + _DAMPING)
+            f"{side}_bias": F.col(f"{side}_bias") - own_share(F.col(f"{side}_cells"))
             for side in _SIDES
         }
         label = (F.col("rating") >= LIKED_FROM).cast("double").alias("label")
@@ -87,12 +91,13 @@ class LikeModel:
         for (side, key), biases in zip(_SIDES.items(), (self.user_biases, self.movie_biases)):
             cells = cells.join(biases.toDF(key, f"{side}_cells", f"{side}_bias"), key, "left")
         segments = (F.concat(F.lit(f"{name}="), value) for name, value in viewer_facets().items())
+        accounts = viewers.select("user_id", F.array(*segments).alias("segments"))
         user_traits, movie_traits = (
             F.coalesce(F.array_compact(name), F.array(F.lit(f"no {name}")))
             for name in ("segments", "genres")
         )
         return (
-            cells.join(viewers.select("user_id", F.array(*segments).alias("segments")), "user_id", "left")
+            cells.join(accounts, "user_id", "left")
             .join(movies.select("item_id", "genres"), "item_id", "left")
             .fillna(0.0, ["user_bias", "movie_bias"])
             .withColumn("traits", F.concat(user_traits, movie_traits))

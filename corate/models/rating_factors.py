@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from corate.functions.numeric import clip
 from corate.functions.vectors import dot, gram_sum, weighted_sum
 from corate.models.least_squares import alternate, solve
-from corate.operators.lookup import lookup
 from corate.operators.ratings import HIGHEST_RATING, LOWEST_RATING
+from corate.scale.lookup import lookup
 from corate.sources.store import Table, TableStore
 
 
@@ -66,8 +66,11 @@ class RatingFactors:
         cells = matrix.select("user_id", "item_id", "rating")
         mean = cells.agg(F.avg("rating")).first()[0] or (LOWEST_RATING + HIGHEST_RATING) / 2
         chosen = FactorSettings(mean, **settings)
-        sides = alternate(cells, lambda rated, key, _: chosen.refit(rated, key), chosen.length, iterations)
-        return cls(chosen, *sides)
+
+        def refit(rated: DataFrame, key: str, _other_side: DataFrame) -> DataFrame:
+            return chosen.refit(rated, key)
+
+        return cls(chosen, *alternate(cells, refit, chosen.length, iterations))
 
     @classmethod
     def load(cls, store: TableStore) -> "RatingFactors":

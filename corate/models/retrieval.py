@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import clip, hash_bucket
 from corate.functions.vectors import norm
-from corate.operators.numbering import number_rows
 from corate.operators.ranking import LIST_SIZE, top_per_group
 from corate.operators.scoring import exclude_seen
-from corate.operators.tiling import tiled_join
-from corate.sources.scratch import materialize
+from corate.scale.numbering import number_rows
+from corate.scale.scratch import materialize
+from corate.scale.tiling import tiled_join
 
 BAND_MOVIES = 2048
 BLOCK_USERS = 2048
@@ -82,21 +82,20 @@ def _search(askers: DataFrame, bands: DataFrame) -> DataFrame:
             side["vector"].combine_chunks().flatten().to_numpy().reshape(len(side), -1)
             for side in (users, movies)
         )
-        products = tastes @ traits.T
-        bars, depths = users["bar"].to_numpy(), users["depth"].to_numpy()
-        hopeful = np.flatnonzero(products.max(axis=1) > bars)
-        order = np.argsort(-products[hopeful], axis=1)
-        passing = (products[hopeful] > bars[hopeful, None]).sum(axis=1)
-        rows, places = np.nonzero(np.arange(len(movies)) < np.minimum(passing, depths[hopeful])[:, None])
-        user, movie = hopeful[rows], order[rows, places]
-        columns = [users["user_id"].take(user), movies["item_id"].take(movie), products[user, movie]]
-        return pa.table(columns, names=["user_id", "item_id", "affinity"])
-
-    askers = materialize(askers)
-    tiles = materialize(askers.select("block", "band").distinct())
+        products, bars = tastes @ traits.T, users["bar"].to_numpy()
+        hopeful = products.max(axis=1) > bars
+        users, products, bars = users.filter(hopeful), products[hopeful], bars[hopeful]
+        wanted = np.minimum((products > bars[:, None]).sum(axis=1), users["depth"].to_numpy())
+        user, place = np.nonzero(np.arange(len(movies)) < wanted[:, None])
+        movie = np.argsort(-products, axis=1)[user, place]
+        found = [users["user_id"].take(user), movies["item_id"].take(movie), products[user, movie]]
+        return pa.table(found, names=["user_id", "item_id", "affinity"])
+
+    askers, tile = materialize(askers), ["block", "band"]
+    tiles = materialize(askers.select(*tile).distinct())
     offers = tiled_join(tiles, bands, ["band"], ("block", "item_id"))
     tasks = int(askers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.repartition(tasks, "block", "band").groupBy("block", "band") for side in (askers, offers))
+    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (askers, offers))
     types = dict(askers.dtypes + bands.dtypes)
     schema = f"user_id {types['user_id']}, item_id {types['item_id']}, affinity double"
     return left.cogroup(right).applyInArrow(multiply, schema)

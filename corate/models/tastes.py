@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.ratings import movie_genres
-from corate.sources.scratch import materialize
+from corate.scale.scratch import materialize
 
 # Profiles are dense vectors, so genres must be a vocabulary rather than free text.
 MAX_GENRES = 10_000
@@ -17,7 +17,7 @@ MAX_GENRES = 10_000
 def genre_profiles(matrix: DataFrame, movies: DataFrame) -> tuple[DataFrame, list[str]]:
     """``(user_id, votes, profile)`` with each user's share of votes per genre, and the genres."""
     tags = movie_genres(movies)
-    genres = [row.genre for row in tags.select("genre").distinct().orderBy("genre").take(MAX_GENRES + 1)]
+    genres = sorted(row.genre for row in tags.select("genre").distinct().take(MAX_GENRES + 1))
     if len(genres) > MAX_GENRES:
         raise ValueError(f"The catalogue has more than {MAX_GENRES} different genres")
     tallies = (

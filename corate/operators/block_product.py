@@ -1,7 +1,7 @@
 """The arithmetic inside one cell of a :class:`~corate.operators.grid.Grid`.
 
 Spark has brought a block of users and the matrix columns of their movies together. Summing their
-product on Arrow arrays takes a tenth of the CPU time of a row-by-row hash aggregate.
+product on Arrow arrays takes a fraction of the CPU time of a row-by-row hash aggregate.
 """
 
 from collections.abc import Iterator
@@ -19,25 +19,23 @@ MAX_TABLE = 4_000_000
 ROUNDING_MARGIN = 0.002
 
 
-def sum_terms(ratings: pa.Table, columns: pa.Table, average: bool) -> pa.Table:
-    """``(user_id, item_id, score, weight)`` for every unrated movie that a user's terms reach.
+def sum_terms(
+    ratings: pa.Table, columns: pa.Table, average: bool, skip_rated: bool, at_least: float
+) -> pa.Table:
+    """``(user_id, item_id, score, weight)`` for each movie a user reaches with such a score.
 
-    ``ratings`` has ``user_id``, ``item_b``, ``rating`` and optionally ``keep``. ``columns`` has
-    ``item_b`` and the arrays ``item_id``, ``cooc`` and optionally ``offset``.
+    ``ratings`` has ``user_id``, ``item_b``, ``rating`` and optionally ``keep``, the length of the
+    user's list. ``columns`` has ``item_b`` and the arrays ``item_id``, ``cooc`` and optionally
+    ``offset``. A (user, movie) is numbered ``user * span + movie``, in the order of both ids.
     """
     ratings = ratings.sort_by([("user_id", "ascending"), ("item_b", "ascending")])
-    arrays = columns.drop_columns("item_b")
-    entries = {name: pc.list_flatten(arrays[name]) for name in arrays.column_names}
-    users, movies = pc.unique(ratings["user_id"]), pc.unique(entries["item_id"]).sort()
-    user, movie = _codes(ratings["user_id"], users), _codes(entries.pop("item_id"), movies)
-    values = {name: array.to_numpy().astype(float) for name, array in entries.items()}
-    rating, rated = ratings["rating"].to_numpy(), _codes(ratings["item_b"], movies)
-    keep = ratings["keep"].to_numpy() if "keep" in ratings.column_names else None
-
-    # A rated movie without a column gets the code after the last, and so an empty column.
-    column = _codes(ratings["item_b"], columns["item_b"].combine_chunks())
-    lengths = np.append(pc.list_value_length(columns["item_id"]).to_numpy(), 0)
-    length, start = lengths[column], (np.cumsum(lengths) - lengths)[column]
+    candidates = pc.list_flatten(columns["item_id"])
+    users, movies = pc.unique(ratings["user_id"]), pc.unique(candidates).sort()
+    user, movie = _codes(ratings["user_id"], users), _codes(candidates, movies)
+    rated = _codes(ratings["item_b"], movies) if skip_rated else None
+    rating, keep = _numbers(ratings, "rating"), _numbers(ratings, "keep")
+    cooc, offset = _numbers(columns, "cooc"), _numbers(columns, "offset")
+    start, length = _column_ranges(ratings, columns)
 
     span = len(movies) + 1
     table = np.empty(MAX_TABLE + span, np.int32)
@@ -45,16 +43,16 @@ def sum_terms(ratings: pa.Table, columns: pa.Table, average: bool) -> pa.Table:
     for rows in _chunks(user, length, max(1, MAX_TABLE // span)):
         terms, base = length[rows], user[rows] * span
         entry = np.repeat(start[rows] - np.cumsum(terms) + terms, terms) + np.arange(terms.sum())
-        weight = values["cooc"][entry]
+        weight = cooc[entry]
         score = weight * np.repeat(rating[rows], terms)
-        if "offset" in values:
-            score += values["offset"][entry]
+        if offset is not None:
+            score += offset[entry]
         keys = np.repeat(base - base[0], terms) + movie[entry]
         keys, score, weight = _sum_by_key(keys, table, score, weight)
-        keys += base[0]
-        if average:
-            score = score / weight
-        chosen = _absent(keys, base + rated[rows])
+        keys, score = keys + base[0], score / weight if average else score
+        chosen = np.flatnonzero(~(score < at_least))
+        if rated is not None:
+            chosen = chosen[~np.isin(keys[chosen], base + rated[rows], kind="table")]
         if keep is not None:
             owner, candidate = np.divmod(keys[chosen], span)
             wanted = keep[rows][np.searchsorted(user[rows], owner)]
@@ -62,14 +60,31 @@ def sum_terms(ratings: pa.Table, columns: pa.Table, average: bool) -> pa.Table:
         found.append((keys[chosen], score[chosen], weight[chosen]))
 
     keys, score, weight = map(np.concatenate, zip(*found))
-    result = [users.take(keys // span), movies.take(keys % span), score, weight]
+    owner, candidate = np.divmod(keys, span)
+    result = [users.take(owner), movies.take(candidate), score, weight]
     return pa.table(result, names=["user_id", "item_id", "score", "weight"])
 
 
 def _codes(ids: pa.ChunkedArray, known: pa.Array) -> np.ndarray:
+    """The place of each id among the known ones; an unknown id gets the place after the last."""
     return pc.index_in(ids, known).fill_null(len(known)).to_numpy().astype(int)
 
 
+def _numbers(rows: pa.Table, name: str) -> np.ndarray | None:
+    """All numbers in a column, or in its arrays, if there is such a column."""
+    if name not in rows.column_names:
+        return None
+    values = pc.list_flatten(rows[name]) if pa.types.is_list(rows[name].type) else rows[name]
+    return np.asarray(values, float)
+
+
+def _column_ranges(ratings: pa.Table, columns: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Where the column of each rating's movie starts among all entries, and how long it is."""
+    column = _codes(ratings["item_b"], columns["item_b"].combine_chunks())
+    lengths = np.append(pc.list_value_length(columns["item_id"]).to_numpy(), 0)
+    return (np.cumsum(lengths) - lengths)[column], lengths[column]
+
+
 def _run_starts(ascending: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(ascending, prepend=-1) != 0)
 
@@ -82,30 +97,26 @@ def _chunks(user: np.ndarray, terms: np.ndarray, max_users: int) -> Iterator[sli
 
 
 def _sum_by_key(keys: np.ndarray, table: np.ndarray, *terms: np.ndarray) -> list[np.ndarray]:
-    """The distinct keys in order, and the sums of each array of terms.
+    """The distinct keys and the sums of each array of terms. Users stay in order.
 
     Writing every place into a table leaves one place per key, so the terms need not be sorted.
     """
     places = np.arange(len(keys), dtype=table.dtype)
     table[keys] = places
     leader = table[keys]
-    distinct = np.sort(keys[np.flatnonzero(leader == places)])
-    return [distinct, *(np.bincount(leader, values)[table[distinct]] for values in terms)]
-
-
-def _absent(keys: np.ndarray, unwanted: np.ndarray) -> np.ndarray:
-    """The places of those sorted, distinct keys that are not unwanted."""
-    places = np.searchsorted(keys, unwanted)
-    return np.delete(np.arange(len(keys)), places[np.append(keys, -1)[places] == unwanted])
+    distinct = np.flatnonzero(leader == places)
+    return [keys[distinct], *(np.bincount(leader, values)[distinct] for values in terms)]
 
 
-def _contenders(user: np.ndarray, movie: np.ndarray, score: np.ndarray, k: np.ndarray) -> np.ndarray:
+def _contenders(
+    user: np.ndarray, movie: np.ndarray, score: np.ndarray, k: np.ndarray
+) -> np.ndarray:
     """The places of the rows that may be among their user's best ``k``, rounded or not.
 
-    Beyond the ``k`` best exact scores, a movie can only enter by rounding to the same value as
-    one of them and having the lower id.
+    Beyond ``k`` best exact scores, a movie can only enter by rounding to the same value as one
+    of them and having the lower id.
     """
-    order = np.lexsort((-score, user))
+    order = np.lexsort((movie, -score, user))
     movie, score, firsts = movie[order], score[order], _run_starts(user)
     sizes = np.diff(firsts, append=len(user))
     leads = np.arange(len(user)) - np.repeat(firsts, sizes) < k

@@ -1,33 +1,42 @@
 """The co-occurrence matrix: C(a, b) sums, over users, events for a times events for b.
 
-The matrix is symmetric, so only the half with ``item_a <= item_b`` is counted and shuffled,
-and mirrored afterwards. Repeated events enter as a factor instead of as more pairs.
+There are two ways to count it, with the same result. Short histories are paired up: the half
+with ``item_a <= item_b`` is summed on the map side, shuffled and mirrored. Long histories would
+shuffle many times their own size that way, so each movie's row is summed in one place instead.
+Either way, repeated events enter as a factor and no history is shortened.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.operators.tiling import tiled_join, tiled_self_join
-from corate.sources.scratch import materialize
+from corate.operators.grid import Grid
+from corate.scale.lookup import lookup
+from corate.scale.scratch import materialize
+from corate.scale.tiling import Tiling, tiled_join, tiled_self_join
 
+# Summing rows beats shuffling pairs from this many partners per rating and pairs in all.
+LONG_HISTORY = 32
+MANY_PAIRS = 30_000_000
+# Rows are summed as doubles, which hold integers exactly up to here.
+_EXACT_IN_DOUBLES = 2**52
 
-def corated(matrix: DataFrame, *values: str, diagonal: bool = False) -> DataFrame:
+
+def corated(matrix: DataFrame, *values: str) -> DataFrame:
     """``(user_id, item_a, item_b)`` for every two movies of a user, the lower id first.
 
-    Each of ``values`` comes along for both movies, as ``<value>_a`` and ``<value>_b``. Long
-    histories are cut into tiles, never shortened. Aggregate the result rather than storing it.
+    Each of ``values`` comes along for both movies, as ``<value>_a`` and ``<value>_b``. A heavy
+    rater's pairs are spread over many tasks. Aggregate the result rather than storing it.
     """
     cells = matrix.select("user_id", F.col("item_id").alias("item"), *values)
-    return tiled_self_join(cells, ["user_id"], "item", diagonal)
+    return tiled_self_join(cells, ["user_id"], "item")
 
 
-def mirror(half: DataFrame) -> DataFrame:
-    """Add the row ``(b, a)`` for every row ``(a, b)`` off the diagonal."""
-    a, b = F.col("item_a"), F.col("item_b")
-    flips = F.when(a == b, F.lit([False])).otherwise(F.lit([False, True]))
-    flipped = F.col("flipped")
+def mirror(cells: DataFrame, where: Column | None = None) -> DataFrame:
+    """Add the row ``(b, a)`` for the chosen rows ``(a, b)``, by default all off the diagonal."""
+    a, b, flipped = F.col("item_a"), F.col("item_b"), F.col("flipped")
+    flips = F.when(a != b if where is None else where, F.lit([False, True]))
     return (
-        half.withColumn("flipped", F.explode(flips))
+        cells.withColumn("flipped", F.explode(flips.otherwise(F.lit([False]))))
         .withColumns(
             {"item_a": F.when(flipped, b).otherwise(a), "item_b": F.when(flipped, a).otherwise(b)}
         )
@@ -35,12 +44,13 @@ def mirror(half: DataFrame) -> DataFrame:
     )
 
 
-def item_pairs(matrix: DataFrame) -> DataFrame:
+def item_pairs(matrix: DataFrame, tiling: Tiling | None = None) -> DataFrame:
     """``(user_id, item_a, item_b, pairs)``: what each user adds to a cell with a <= b."""
+    cells = matrix.select("user_id", F.col("item_id").alias("item"), "rating_rows")
+    tiling = tiling or Tiling.for_self_join(cells, ["user_id"])
     pairs = F.col("rating_rows_a") * F.col("rating_rows_b")
-    return corated(matrix, "rating_rows", diagonal=True).select(
-        "user_id", "item_a", "item_b", pairs.alias("pairs")
-    )
+    matches = tiling.self_join(cells, "item", diagonal=True)
+    return matches.select("user_id", "item_a", "item_b", pairs.alias("pairs"))
 
 
 def count_cooccurrence(pairs: DataFrame) -> DataFrame:
@@ -55,7 +65,35 @@ def prune_cooccurrence(cooccurrence: DataFrame, threshold: int = 0) -> DataFrame
 
 def cooccurrence_matrix(matrix: DataFrame, threshold: int = 0) -> DataFrame:
     """The pruned co-occurrence matrix of a stored rating matrix."""
-    return prune_cooccurrence(count_cooccurrence(item_pairs(matrix)), threshold)
+    tiling = Tiling.for_self_join(matrix, ["user_id"])
+    is_long = tiling.matches >= max(MANY_PAIRS, LONG_HISTORY * tiling.left_rows)
+    if is_long and _trace(matrix) < _EXACT_IN_DOUBLES:
+        return prune_cooccurrence(_count_by_rows(matrix, threshold), threshold)
+    return prune_cooccurrence(count_cooccurrence(item_pairs(matrix, tiling)), threshold)
+
+
+def _trace(matrix: DataFrame) -> float:
+    """The sum of the diagonal, which no cell exceeds."""
+    return matrix.agg(F.sum(F.pow("rating_rows", 2))).first()[0]
+
+
+def _count_by_rows(matrix: DataFrame, threshold: int) -> DataFrame:
+    """Add up the histories of each movie's raters, on a grid where users and movies swap roles.
+
+    The grid leaves off the movies with too many raters for one task. Their cells with all other
+    movies follow by symmetry. Their pairs with each other repeat so often that pairing is cheap.
+    """
+    cells = matrix.select("item_id", "user_id", "rating_rows")
+    histories = cells.toDF("item_a", "item_b", "cooc")
+    grid = Grid.lay_out(histories, cells.toDF("user_id", "item_id", "rating"))
+    sums = grid.sums(average=False, skip_rated=False, at_least=threshold + 1)
+    rows = sums.select("user_id", "item_id", F.col("score").cast("bigint")).toDF(*histories.columns)
+    if grid.heavy is None:
+        return rows
+    popular = materialize(grid.heavy.select("user_id", "item_id", "rating").toDF(*cells.columns))
+    marks = popular.select("item_id", F.lit(True)).toDF("item_b", "is_popular").distinct()
+    rows = mirror(lookup(rows, marks, "item_b", how="left"), F.col("is_popular")).drop("is_popular")
+    return rows.unionByName(count_cooccurrence(item_pairs(popular)))
 
 
 def shared_raters(matrix: DataFrame) -> DataFrame:
@@ -93,7 +131,8 @@ def cooccurrence_change(matrix: DataFrame, change: DataFrame) -> DataFrame:
         .agg(F.sum("old").alias("old"), F.sum(F.col("old") + F.col("step")).alias("new"))
     )
     changed = cells.filter(F.col("old") != F.col("new")).toDF("user_id", "a", "old_a", "new_a")
-    pairs = tiled_join(changed, cells.toDF("user_id", "b", "old_b", "new_b"), ["user_id"], ("a", "b"))
+    partners = cells.toDF("user_id", "b", "old_b", "new_b")
+    pairs = tiled_join(changed, partners, ["user_id"], ("a", "b"))
     # Two changed movies meet twice, once from either side.
     once = pairs.filter((F.col("old_b") == F.col("new_b")) | (F.col("a") <= F.col("b")))
     moves = once.select(

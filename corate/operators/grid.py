@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import hash_bucket
 from corate.operators import block_product
-from corate.operators.sizing import broadcast_if_small, measure, task_count
-from corate.operators.tiling import join_in_tiles, key_sizes
+from corate.scale.sizing import broadcast_if_small, measure, task_count
+from corate.scale.tiling import Tiling, key_sizes
 
 # The terms of an average cell. Neither one user's terms in a cell, nor the copies of one column
 # that a single task sends out, may exceed it.
@@ -66,12 +66,13 @@ class Grid:
         ratings = ratings.withColumn("block", hash_bucket(shape.blocks, "user_id"))
         routes, packed = ratings.select("item_b", "block").distinct(), _pack(weights, shape.slices)
         if shape.has_busy_columns:
-            busy = _busy_columns(movies, shape.blocks)
-            columns = join_in_tiles(routes, packed, ["item_b"], ("block", "slice"), busy, shape.tasks)
+            tiling = Tiling(["item_b"], _busy_columns(movies, shape.blocks), shape.tasks)
+            columns = tiling.join(routes, packed, ("block", "slice"))
         else:
             columns = packed.join(routes.hint("merge"), "item_b")
         every_slice = F.explode(F.sequence(F.lit(0), F.lit(shape.slices - 1)))
-        return cls(shape.place(ratings.withColumn("slice", every_slice)), shape.place(columns), heavy)
+        ratings = ratings.withColumn("slice", every_slice)
+        return cls(shape.place(ratings), shape.place(columns), heavy)
 
     def unseen_terms(self) -> DataFrame:
         """``(user_id, item_id, item_b, cooc, rating)`` for every term of an unrated movie.
@@ -90,14 +91,17 @@ class Grid:
             .select("user_id", "item_id", "item_b", "cooc", "rating")
         )
 
-    def unseen_sums(self, average: bool) -> DataFrame:
-        """The sums of :meth:`unseen_terms`; see :func:`~corate.operators.block_product.sum_terms`."""
+    def sums(
+        self, average: bool = True, skip_rated: bool = True, at_least: float = -math.inf
+    ) -> DataFrame:
+        """``(user_id, item_id, score, weight)``: the terms summed inside their cells."""
 
         def sum_cell(ratings: pa.Table, columns: pa.Table) -> pa.Table:
-            return block_product.sum_terms(ratings, columns.drop_columns("cell"), average)
+            return block_product.sum_terms(ratings, columns, average, skip_rated, at_least)
 
-        types = dict(self.ratings.dtypes)
-        schema = f"user_id {types['user_id']}, item_id {types['item_b']}, score double, weight double"
+        user = self.ratings.schema["user_id"].dataType.simpleString()
+        movie = self.columns.schema["item_id"].dataType.elementType.simpleString()
+        schema = f"user_id {user}, item_id {movie}, score double, weight double"
         # Both sides descend from the ratings; fresh aliases keep their columns apart.
         left, right = (side.toDF(*side.columns) for side in (self.ratings, self.columns))
         return left.groupBy("cell").cogroup(right.groupBy("cell")).applyInArrow(sum_cell, schema)
@@ -141,8 +145,8 @@ class _Shape:
         )
 
     def place(self, rows: DataFrame) -> DataFrame:
-        cell = F.col("block") * self.slices + F.col("slice")
-        return rows.withColumn("cell", cell).drop("block", "slice").repartitionById(self.tasks, "cell")
+        placed = rows.withColumn("cell", F.col("block") * self.slices + F.col("slice"))
+        return placed.drop("block", "slice").repartitionById(self.tasks, "cell")
 
 
 def _profile(movies: DataFrame, matrix: DataFrame) -> tuple[list[Row], int, int]:

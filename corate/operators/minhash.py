@@ -9,10 +9,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.operators.lookup import lookup
-from corate.operators.sizing import task_count
-from corate.operators.tiling import tiled_join, tiled_self_join
-from corate.sources.scratch import materialize
+from corate.scale.lookup import lookup
+from corate.scale.scratch import materialize
+from corate.scale.sizing import task_count
+from corate.scale.tiling import tiled_join, tiled_self_join
 
 # The chance of missing a pair whose similarity is exactly the threshold; it falls fast above.
 MISS_CHANCE = 0.005
@@ -85,7 +85,8 @@ def similar_sets(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
 
 
 def _representatives(sets: DataFrame, min_size: int) -> DataFrame:
-    """``(owner, copy)``: the lowest owner of each set, by a 128-bit fingerprint, and all of them."""
+    """``(owner, copy)``: every set's owner as ``copy``, with the lowest owner of an equal set."""
+    # Equal sets are recognised by their size and a 128-bit hash that ignores order.
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "member")).alias(seed) for seed in ("high", "low"))
     prints = sets.groupBy("owner").agg(F.count("*").alias("size"), *halves)
     prints = prints.filter(F.col("size") >= min_size).withColumnRenamed("owner", "copy")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import is_finite
-from corate.operators.lookup import lookup
-from corate.sources.scratch import materialize
+from corate.scale.lookup import lookup
+from corate.scale.scratch import materialize
 
 # The star scale, and the rating from which a user is said to like a movie.
 LOWEST_RATING = 1.0

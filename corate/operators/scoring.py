@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import round_to_thousandths
 from corate.operators.grid import Grid
-from corate.operators.tiling import tiled_join
+from corate.scale.tiling import tiled_join
 
 # Only scores strictly above this are worth recommending.
 SCORE_THRESHOLD = 2.5
@@ -89,7 +89,7 @@ def unseen_scores(
     """
     keep = [] if contenders_for is None else [F.lit(contenders_for).alias("keep")]
     grid = Grid.lay_out(cooccurrence, matrix.select(*_CELL, "rating", *keep))
-    scores = grid.unseen_sums(average)
+    scores = grid.sums(average)
     if grid.heavy is not None:
         contributions = weigh_candidates(_unseen_candidates(cooccurrence, grid.heavy))
         scores = scores.unionByName(weighted_scores(contributions, average))

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from corate.functions.calendar import micros
 from corate.functions.numeric import clip, snap_to_zero
 from corate.operators.cooccurrence import corated, shared_raters
-from corate.operators.lookup import lookup
-from corate.operators.numbering import number_rows
 from corate.operators.ranking import top_per_group
 from corate.operators.ratings import movie_raters, timed_ratings, usable_ratings
-from corate.operators.sizing import broadcast_if_small, measure
-from corate.sources.scratch import materialize
+from corate.scale.lookup import lookup
+from corate.scale.numbering import number_rows
+from corate.scale.scratch import materialize
+from corate.scale.sizing import broadcast_if_small, measure
 
 # The 99.9% point of the chi-squared distribution with one degree of freedom.
 SIGNIFICANT_LLR = 10.83
+HALF_LIFE = timedelta(days=90)
 # The most movies of one user that a single task puts in order.
 MAX_SORTED_HISTORY = 100_000
 
@@ -89,14 +90,15 @@ def adjusted_cosine(matrix: DataFrame, min_raters: int = 3) -> DataFrame:
 
 
 def recent_cooccurrence(ratings: DataFrame, recent: int = 20) -> DataFrame:
-    """``(item_a, item_b, cooc)`` over each user's ``recent`` latest movies; undated ones go last."""
+    """``(item_a, item_b, cooc)`` over each user's ``recent`` latest movies, undated ones last."""
     cells = usable_ratings(ratings).groupBy("user_id", "item_id")
     latest = cells.agg(F.max("rated_at").alias("rated_at"))
     kept = top_per_group(latest, ["user_id"], ["rated_at"], "item_id", recent)
-    return shared_raters(materialize(kept.select("user_id", "item_id"))).toDF("item_a", "item_b", "cooc")
+    pairs = shared_raters(materialize(kept.select("user_id", "item_id")))
+    return pairs.withColumnRenamed("raters", "cooc")
 
 
-def decayed_cooccurrence(ratings: DataFrame, half_life: timedelta = timedelta(days=90)) -> DataFrame:
+def decayed_cooccurrence(ratings: DataFrame, half_life: timedelta = HALF_LIFE) -> DataFrame:
     """``(item_a, item_b, raters, strength)``, where ratings fade with their age.
 
     Age is measured from the latest rating of all, so results do not depend on the clock.
@@ -116,7 +118,7 @@ def decayed_cooccurrence(ratings: DataFrame, half_life: timedelta = timedelta(da
 
 
 def transitions(ratings: DataFrame) -> DataFrame:
-    """How often users first rate ``next_id`` right after first rating ``item_id``, and its share."""
+    """How often ``next_id`` is the next new movie after ``item_id``, and in what share of cases."""
     cells = timed_ratings(ratings).groupBy("user_id", "item_id")
     steps = _successors(materialize(cells.agg(F.min("rated_at").alias("rated_at"))))
     counts = steps.groupBy("item_id", "next_id").agg(F.count("*").alias("transitions"))

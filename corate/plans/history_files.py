@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from corate.operators.histories import history_lines
 from corate.plans.text_stages import storable_ratings
+from corate.scale.filesystem import exists, publish_small_file, read_small_file, require_new
 from corate.sources import layouts
-from corate.sources.filesystem import exists, publish_small_file, read_small_file, require_new
 from corate.sources.text_files import read_lines, write_lines
 
 # Lists the deliveries that a merged folder holds. Readers skip names with an underscore.

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import sum_or_zero
 from corate.operators.ratings import is_on_scale
+from corate.scale.filesystem import require_new
+from corate.scale.scratch import materialize
 from corate.sources import layouts
-from corate.sources.filesystem import require_new
-from corate.sources.scratch import materialize
 from corate.sources.text_files import clean_ratings, read_lines, write_lines
 
 log = logging.getLogger(__name__)

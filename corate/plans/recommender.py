@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import round_up
 from corate.operators.cooccurrence import cooccurrence_matrix
-from corate.operators.lookup import lookup
 from corate.operators.ranking import LIST_SIZE, top_k
 from corate.operators.ratings import stored_matrix
 from corate.operators.scoring import SCORE_THRESHOLD, filter_scores, round_scores, unseen_scores
-from corate.sources.scratch import materialize
+from corate.scale.lookup import lookup
+from corate.scale.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.operators.lookup import lookup
-from corate.operators.numbering import number_rows
 from corate.operators.ranking import LIST_SIZE, strongest_neighbours, top_k, top_per_group
 from corate.operators.ratings import movie_raters
 from corate.operators.scoring import evidence_for, exclude_seen
-from corate.operators.tiling import TILE_SIDE, tiled_join
 from corate.plans.recommender import Recommender
-from corate.sources.scratch import materialize
+from corate.scale.lookup import lookup
+from corate.scale.numbering import number_rows
+from corate.scale.scratch import materialize
+from corate.scale.tiling import TILE_SIDE, tiled_join
 
 
 def lists_for_requests(model: Recommender, requests: DataFrame) -> DataFrame:

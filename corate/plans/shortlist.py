@@ -1,69 +1,62 @@
 """Nearly exact lists from a shortlist of the catalogue.
 
-A score is an average. A well-connected candidate averages over most of a user's ratings and
-lands near their mean, while the top of a list goes to candidates with little, one-sided
-evidence. The shortlist of width w therefore holds the w least connected neighbours of every
-movie. A shortlisted movie keeps its whole matrix row, so its scores are the true ones.
+A score is an average. A popular candidate averages over most of a user's ratings and lands near
+their mean, while the top of a list goes to candidates with little, one-sided evidence. So a
+movie's *prominence* is the number of its neighbours that have fewer raters, and the shortlist
+holds the least prominent movies. They keep their whole matrix rows, so their scores are true.
 
-How wide the shortlist must be depends on the data. A pilot sample of users is scored exactly,
-and the narrowest width that serves them well enough is used. If none does, all is scored.
+Where to end the shortlist depends on the data. A pilot sample of users is scored exactly, and
+the shortlist is made just long enough to serve them well, up to the whole catalogue.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import hash_bucket
-from corate.operators.cooccurrence import off_diagonal
-from corate.operators.lookup import lookup
-from corate.operators.ranking import LIST_SIZE, top_per_group
+from corate.operators.ranking import LIST_SIZE, top_k, top_per_group
+from corate.operators.similarity import with_audiences
 from corate.plans.recommender import Recommender
-from corate.sources.scratch import materialize
-
-WIDTHS = (8, 16, 32, 64, 128, 256, 512)
-_WHOLE_CATALOGUE = 2**31 - 1
+from corate.scale.scratch import materialize
 
 
 def shortlisted_lists(
     model: Recommender,
     k: int = LIST_SIZE,
     tolerance: float = 0.1,
-    target_share: float = 0.94,
+    target_share: float = 0.95,
     pilot_users: int = 1000,
 ) -> DataFrame:
     """Lists in which about ``target_share`` of the places are within ``tolerance`` of exact."""
-    entries = materialize(entry_widths(model.cooccurrence))
+    movies = materialize(prominence(model))
     users = model.matrix.agg(F.approx_count_distinct("user_id")).first()[0]
-    pilot = model.matrix.filter(hash_bucket(max(1, users // pilot_users), "user_id", F.lit(1)) == 0)
-    exact = Recommender(pilot, model.cooccurrence).predictions()
-    shares = served_shares(exact.join(entries, "item_id", "left"), k, tolerance)
-    for width in WIDTHS:
-        if shares[width] >= target_share:
-            return model.offering(entries.filter(F.col("entry_width") <= width)).lists(k)
+    is_pilot = hash_bucket(max(1, users // pilot_users), F.lit("pilot"), "user_id") == 0
+    pilot = Recommender(model.matrix.filter(is_pilot), model.cooccurrence).predictions()
+    needs = _prominence_needed(materialize(pilot.join(movies, "item_id")), k, tolerance)
+    limit = needs.agg(F.percentile_approx("prominence", target_share)).first()[0]
+    if limit is not None:
+        model = model.offering(movies.filter(F.col("prominence") <= limit))
     return model.lists(k)
 
 
-def entry_widths(cooccurrence: DataFrame) -> DataFrame:
-    """``(item_id, entry_width)``: the narrowest shortlist that holds each movie."""
-    cells = off_diagonal(cooccurrence)
-    obscurity = cells.groupBy("item_a").agg((-F.sum(F.col("cooc") * 1.0)).alias("obscurity"))
-    picks = top_per_group(
-        lookup(cells, obscurity, "item_a"), ["item_b"], ["obscurity"], "item_a", max(WIDTHS)
+def prominence(model: Recommender) -> DataFrame:
+    """``(item_id, prominence)`` for every candidate of a model."""
+    return (
+        with_audiences(model.cooccurrence, model.matrix)
+        .groupBy(F.col("item_a").alias("item_id"))
+        .agg(F.count_if(F.col("raters_b") < F.col("raters_a")).alias("prominence"))
     )
-    return picks.groupBy(F.col("item_a").alias("item_id")).agg(F.min("rank").alias("entry_width"))
 
 
-def served_shares(predictions: DataFrame, k: int, tolerance: float) -> dict[int, float]:
-    """Per width, the share of the exact lists' places that its shortlist fills nearly as well."""
-    width = F.col("width")
-    offered = predictions.withColumn("width", F.explode(F.lit([*WIDTHS, _WHOLE_CATALOGUE])))
-    offered = offered.filter(F.coalesce("entry_width", F.lit(_WHOLE_CATALOGUE)) <= width)
-    exact_score = F.max("score").over(Window.partitionBy("user_id", "rank"))
-    served = dict(
-        top_per_group(offered, ["user_id", "width"], ["score"], "item_id", k)
-        .withColumn("loss", exact_score - F.col("score"))
-        .groupBy(width)
-        .agg(F.count_if(F.col("loss") <= tolerance))
-        .collect()
+def _prominence_needed(predictions: DataFrame, k: int, tolerance: float) -> DataFrame:
+    """For each place of the exact lists, how far a shortlist must reach to fill it nearly as well.
+
+    Place n is served once the shortlist holds n movies that score within the tolerance of it.
+    """
+    places = top_k(predictions, k).drop("item_id").toDF("user_id", "place", "exact_score")
+    stand_ins = (
+        predictions.join(places, "user_id")
+        .filter(F.col("score") >= F.col("exact_score") - tolerance)
+        .withColumn("obscurity", -F.col("prominence"))
     )
-    places = served.get(_WHOLE_CATALOGUE, 1)
-    return {candidate: served.get(candidate, 0) / places for candidate in WIDTHS}
+    ranked = top_per_group(stand_ins, ["user_id", "place"], ["obscurity"], "item_id", k)
+    return ranked.filter(F.col("rank") == F.col("place"))

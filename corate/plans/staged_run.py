@@ -18,7 +18,7 @@ from corate.operators.scoring import (
     unseen_contributions,
     weighted_scores,
 )
-from corate.sources.scratch import materialize, scratch_scope
+from corate.scale.scratch import materialize, scratch_scope
 from corate.sources.store import Table, TableStore
 
 # Histories are stored one distinct entry per row, so that no user has to fit into one.

@@ -21,9 +21,9 @@ from corate.operators.scoring import (
     weighted_scores,
 )
 from corate.plans.recommender import Recommender
+from corate.scale.filesystem import require_new
+from corate.scale.scratch import materialize, scratch_scope
 from corate.sources import layouts, text_files
-from corate.sources.filesystem import require_new
-from corate.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,8 @@ def build_cooccurrence(
     require_new(spark, output_dir)
     lines = text_files.read_lines(spark, histories_dir)
     # Taken straight off the scan, these numbers are the same whenever a task is retried.
-    entries = layouts.parse_history_lines(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
+    entries = layouts.parse_history_lines(numbered)
     cells = entries.groupBy(F.col("line_id").alias("user_id"), "item_id").agg(
         F.count("*").alias("rating_rows")
     )
@@ -109,7 +110,8 @@ def build_predictions(
     """Stage four: sum contributions into rounded scores and keep those above the threshold."""
     require_new(spark, output_dir)
     scores = round_scores(weighted_scores(text_files.read_contributions(spark, contributions_dir)))
-    text_files.write_predictions(filter_scores(scores, score_threshold), output_dir, check_ids=False)
+    predictions = filter_scores(scores, score_threshold)
+    text_files.write_predictions(predictions, output_dir, check_ids=False)
 
 
 def build_recommendations(

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.cooccurrence import cooccurrence_change, cooccurrence_matrix, sum_counts
-from corate.operators.lookup import lookup
 from corate.operators.ratings import combine_matrices, rating_matrix, stored_matrix, usable_ratings
-from corate.sources.scratch import materialize
+from corate.scale.lookup import lookup
+from corate.scale.scratch import materialize
 from corate.sources.store import Table, TableStore
 
 
@@ -48,7 +48,9 @@ def absorb_ratings(store: TableStore, batch: DataFrame) -> DataFrame:
     return store.merge(COOCCURRENCE, moves)
 
 
-def add_batch(store: TableStore, name: str, batch: DataFrame, keep_events: bool = False) -> DataFrame:
+def add_batch(
+    store: TableStore, name: str, batch: DataFrame, keep_events: bool = False
+) -> DataFrame:
     """Add a named batch of events, unless the store has it, and report the changed cells.
 
     With ``keep_events`` they are also stored in ``EVENTS``, which :func:`retract` needs.
@@ -72,13 +74,15 @@ def retract(store: TableStore, retractions: DataFrame) -> DataFrame:
     """
     events = store.read(EVENTS)
     wishes = retractions.groupBy("user_id", "item_id").agg(F.max("requested_at").alias("until"))
-    wipes = wishes.filter(F.col("item_id").isNull()).select("user_id", F.col("until").alias("all_until"))
+    wipes = wishes.filter(F.col("item_id").isNull()).drop("item_id").toDF("user_id", "all_until")
     judged = lookup(events, wishes, "user_id", "item_id", how="left").join(wipes, "user_id", "left")
     is_erased = F.coalesce(F.col("received_at") <= F.greatest("until", "all_until"), F.lit(False))
-    losses = stored_matrix(judged.filter(is_erased)).withColumn("rating_rows", -F.col("rating_rows"))
-    if losses.isEmpty():
+    erased = stored_matrix(judged.filter(is_erased))
+    if erased.isEmpty():
         return _changed_cells(store, store.read(COOCCURRENCE).limit(0))
-    moves = materialize(cooccurrence_change(store.read(HISTORIES, among=losses.select("user_id")), losses))
+    histories = store.read(HISTORIES, among=erased.select("user_id"))
+    losses = erased.withColumn("rating_rows", -F.col("rating_rows"))
+    moves = materialize(cooccurrence_change(histories, losses))
     with store.change("retract", store.version):
         store.replace(EVENTS, judged.filter(~is_erased).select(*events.columns))
         store.replace(HISTORIES, rating_matrix(store.read(EVENTS)).drop("conflicting"))
@@ -129,5 +133,6 @@ def publish_lists(store: TableStore, lists: DataFrame) -> DataFrame:
         changes = store.replace(LIST_CHANGES, list_changes(published, lists))
         unchanged = published.join(changes, ["user_id", "rank"], "left_anti")
         upserts = changes.filter(F.col("change_kind") != "delete")
-        store.replace(LISTS, unchanged.union(upserts.select("user_id", "rank", "new_item_id", "new_score")))
+        new_rows = upserts.select("user_id", "rank", "new_item_id", "new_score")
+        store.replace(LISTS, unchanged.union(new_rows))
     return changes

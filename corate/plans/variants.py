@@ -8,7 +8,7 @@ from corate.operators.ranking import LIST_SIZE, strongest_neighbours, top_k
 from corate.operators.scoring import unseen_scores
 from corate.operators.similarity import cosine_weights
 from corate.plans.recommender import Recommender
-from corate.sources.scratch import materialize
+from corate.scale.scratch import materialize
 
 
 def nearest_neighbour_model(

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.sources.scratch import materialize
+from corate.scale.scratch import materialize
 
 
 def number_runs(rows: DataFrame, run: list[str], name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corate.sources.filesystem import locate
+from corate.scale.filesystem import locate
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 

@@ -1 +1 @@
-"""Where data comes from and goes to: typed tables, text files, scratch space, table stores."""
+"""Where data comes from and goes to: typed tables, text files and table stores."""

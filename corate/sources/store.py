@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corate.operators.lookup import lookup
-from corate.sources.filesystem import last_match, publish_small_file, read_small_file, require_new
-from corate.sources.scratch import scratch_path
+from corate.scale.filesystem import last_match, publish_small_file, read_small_file, require_new
+from corate.scale.lookup import lookup
+from corate.scale.scratch import scratch_path
 
 # This many layers of one level are rewritten as one layer of the next. After n merges a table
 # therefore has O(log n) layers, and each row has been rewritten O(log n) times.

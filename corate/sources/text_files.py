@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from corate.functions.text import checked_id
 from corate.operators.histories import user_histories
-from corate.operators.numbering import number_runs
 from corate.operators.ranking import order_recommendations
+from corate.scale.numbering import number_runs
+from corate.scale.scratch import scratch_path
 from corate.sources import layouts
-from corate.sources.scratch import scratch_path
 
 OnBad = Literal["drop", "fail"]
 

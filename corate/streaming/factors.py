@@ -11,9 +11,9 @@ from corate.models.rating_factors import (
     USER_VECTORS,
     RatingFactors,
 )
-from corate.operators.lookup import lookup
 from corate.operators.ratings import is_on_scale, rating_matrix, usable_ratings
 from corate.plans.upkeep import HISTORIES
+from corate.scale.lookup import lookup
 from corate.sources.store import TableStore
 from corate.streaming.sink import write_to_store
 
@@ -31,7 +31,7 @@ def maintain_factors(ratings: DataFrame, root: str) -> DataStreamWriter:
 
 
 def current_factors(store: TableStore) -> DataFrame:
-    """``(kind, entity_id, bias, factors, version)``; ``version`` is the commit of the last refit."""
+    """``(kind, entity_id, bias, factors, version)``, with the store version of the last refit."""
     model = RatingFactors.load(store)
     sides = model.users.select(F.lit("user"), "*").union(model.movies.select(F.lit("movie"), "*"))
     return sides.toDF("kind", "entity_id", "vector", "version").select(

@@ -26,7 +26,9 @@ def match_followups(requests: DataFrame, ratings: DataFrame, root: str) -> DataS
     among all ratings, and what earlier requests find among its ratings.
     """
     asked = requests.select("request_id", "user_id", F.col("requested_at").alias("time"))
-    rated = timed_ratings(ratings).select("rating_id", "user_id", "rating", F.col("rated_at").alias("time"))
+    rated = timed_ratings(ratings).select(
+        "rating_id", "user_id", "rating", F.col("rated_at").alias("time")
+    )
     events = asked.unionByName(rated, allowMissingColumns=True).withColumns(
         {
             "slot": time_slot("time", FOLLOWUP_SPAN),
@@ -78,7 +80,7 @@ def _following(requests: DataFrame, moments: DataFrame) -> DataFrame:
             F.struct(F.lit(-1).alias("way"), "slot", (-F.col("offset")).alias("offset")),
             F.struct(F.lit(1).alias("way"), forward_slot.alias("slot"), "offset"),
         )
-        return rows.select(*(name for name in rows.columns if name not in ("slot", "offset")), F.inline(ways))
+        return rows.select(*rows.drop("slot", "offset").columns, F.inline(ways))
 
     probes = both_ways(requests.filter(F.col("user_id").isNotNull()), F.col("slot") + 1)
     timeline = probes.unionByName(both_ways(moments, F.col("slot")), allowMissingColumns=True)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from corate.operators.histories import assemble_histories, count_entries
-from corate.operators.lookup import lookup
 from corate.operators.ranking import LIST_SIZE
 from corate.operators.ratings import usable_ratings
 from corate.plans.recommender import Recommender
 from corate.plans.upkeep import COOCCURRENCE, HISTORIES, LISTS, absorb_ratings
-from corate.sources.scratch import materialize
+from corate.scale.lookup import lookup
+from corate.scale.scratch import materialize
 from corate.sources.store import Table, TableStore
 from corate.streaming.sink import write_to_store
 

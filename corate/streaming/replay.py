@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from corate.sources.scratch import scratch_path
+from corate.scale.scratch import scratch_path
 from corate.sources.store import TableStore
 from corate.sources.text_files import stream_lines
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from corate.sources.scratch import scratch_path, scratch_scope
+from corate.scale.scratch import scratch_path, scratch_scope
 from corate.sources.store import TableStore
 
 _LABEL = "stream"

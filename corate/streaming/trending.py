@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from corate.functions.calendar import micros, utc_date
 from corate.operators.ranking import top_per_group
 from corate.operators.ratings import timed_ratings
-from corate.sources.scratch import materialize
+from corate.scale.scratch import materialize
 from corate.sources.store import Table, TableStore
 from corate.streaming.sink import write_to_store
 

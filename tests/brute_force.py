@@ -86,5 +86,5 @@ def similar_pairs(sets: dict, threshold: float, min_size: int) -> dict:
 def chance_to_outrank(positives: list[float], negatives: list[float]) -> float:
     """The area under the ROC curve, ties counting half."""
     negatives = sorted(negatives)
-    wins = sum(bisect_left(negatives, value) + bisect_right(negatives, value) for value in positives)
+    wins = sum(find(negatives, p) for p in positives for find in (bisect_left, bisect_right))
     return wins / (2 * len(positives) * len(negatives))

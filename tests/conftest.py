@@ -15,7 +15,7 @@ def spark():
             "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             # Tiny inputs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "3",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

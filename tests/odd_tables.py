@@ -47,11 +47,12 @@ def _typed_tables(draw: random.Random) -> dict[str, list[tuple]]:
         for number in range(60)
     ]
     genres = [None, [], ["drama"], ["war", None, "war"], ["Drama", "war"], ["comedy", "drama"]]
+    availability = [True, True, False, None]
     return {
         "ratings": ratings + ratings[::17],
         "list_requests": requests + requests[::7],
         "movies": [
-            (movie, pick([None, " A, B ", "Ö"]), None, pick(genres), pick([True, True, False, None]))
+            (movie, pick([None, " A, B ", "Ö"]), None, pick(genres), pick(availability))
             for movie in [*MOVIES[1:], 98]
         ],
         "viewers": [
@@ -88,7 +89,8 @@ def _line_tables(draw: random.Random) -> dict[str, list[tuple]]:
         made = [line() for _ in range(count)]
         for name, values in {**odd, "c": ODD_COUNTS}.items():
             made += [line(**{name: value}) for value in values if f"{{{name}}}" in layout]
-        made += [f"{start}{line()}{end}" for start in ("", " \t") for end in ("\t ", ",x", "\tx", ":")]
+        endings = ("\t ", ",x", "\tx", ":")
+        made += [f"{start}{line()}{end}" for start in ("", " \t") for end in endings]
         return made + [made[0][:cut] for cut in range(len(made[0]))] + made[:3] + [" \t", ",,"]
 
     def table(texts: list[str]) -> list[tuple]:

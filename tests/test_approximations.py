@@ -73,7 +73,8 @@ def test_copies_pair_with_each_other_and_with_near_copies(spark):
 
 def test_strong_pairs_are_sampled_only_where_that_is_safe(spark):
     # Movies 3 and 4 are both popular but share few raters, which a sample would misjudge.
-    audiences = [range(6000), range(5000), range(500, 5000), range(3000), range(2975, 5900), range(19)]
+    spans = [(0, 6000), (0, 5000), (500, 5000), (0, 3000), (2975, 5900), (0, 19)]
+    audiences = [range(*span) for span in spans]
     ratings = [(user, movie, 3.0) for movie, users in enumerate(audiences) for user in users]
     true = {(a, b): n for (a, b), n in brute_force.shared_raters(ratings).items() if a < b < 5}
     rows = rows_of(patterns.estimate_strong_pairs(matrix_frame(spark, ratings + ratings[:9])))
@@ -86,7 +87,8 @@ def test_planted_campaigns_are_found_and_left_out(spark, tmp_path):
     # All accounts and their votes are made up for the test.
     honest = [(user, (user * 7 + step) % 40, 3.0) for user in range(100) for step in range(5)]
     disguise = [(movie, 3.0) for movie in range(10, 22)]
-    ring = [(user, *vote) for user in (500, 501, 502) for vote in [*disguise, (1, 5.0), (user, 3.0)]]
+    copied = [*disguise, (1, 5.0)]
+    ring = [(user, *vote) for user in (500, 501, 502) for vote in [*copied, (user, 3.0)]]
     flood = [(user, 2, 1.0) for user in (600, 601) for _ in range(12)]
     events = [(n, *vote, at(), at()) for n, vote in enumerate(honest + ring + flood)]
     redelivered = [(-1, 700, 3, 5.0, at(), at())] * 20

@@ -31,7 +31,7 @@ def test_rounding_follows_the_exact_value_of_the_double(spark):
 
 def test_rounding_of_every_decimal_tie_and_its_neighbours(spark):
     ties = [odd / 2000 for odd in range(-10_001, 10_002, 2)]
-    values = [near for tie in ties for near in (tie, math.nextafter(tie, 9), math.nextafter(tie, -9))]
+    values = [math.nextafter(tie, towards) for tie in ties for towards in (-9, tie, 9)]
     values += [2.0**power + step / 1024 for power in range(38, 46) for step in range(70)]
     assert_maps(spark, round_to_thousandths, "double", {value: round(value, 3) for value in values})
 
@@ -64,7 +64,7 @@ def test_integers_must_fit_64_bits(spark):
 
 
 def test_scores_print_with_one_decimal_at_least_and_no_exponent(spark):
-    cases = {4.0: "4.0", 3.25: "3.25", 2.501: "2.501", 1e7: "10000000.0", 1e9 + 0.125: "1000000000.125"}
+    cases = {float(text): text for text in ("4.0", "3.25", "2.501", "10000000.0", "1000000000.125")}
     assert_maps(spark, format_score, "double", cases)
 
 

@@ -4,9 +4,9 @@ from collections import Counter
 
 import pytest
 
-from corate.graph import propagation, structure, walks
+from corate.graph import components, propagation, structure, walks
 from corate.models.biases import Biases
-from corate.operators import iteration, sizing
+from corate.scale import iteration, sizing
 from tests import brute_force
 from tests.building import frame, matrix_frame
 from tests.comparing import assert_lists_up_to_ties, assert_rows
@@ -72,7 +72,9 @@ def test_biases(matrix, either_way):
             unexplained = sum(rating - mean - biases[other][by] for by, rating in cells.items())
             biases[kind][key] = unexplained / (len(cells) + 2)
     expected = [
-        (kind, key, len(cells), biases[kind][key]) for kind in sides for key, cells in sides[kind].items()
+        (kind, key, len(cells), biases[kind][key])
+        for kind in sides
+        for key, cells in sides[kind].items()
     ]
     assert_rows(Biases.fit(matrix).table(), expected)
 
@@ -81,8 +83,9 @@ def test_components_of_a_long_chain(spark):
     chain = [(step * 37 % 101, (step + 1) * 37 % 101) for step in range(100)]
     links = frame(spark, [*chain, (300, 301)], "item_a bigint, item_b bigint")
     movies = frame(spark, [(movie,) for movie in [*range(101), 300, 301, -7]], "item_id bigint")
-    expected = [*((movie, 0, 101) for movie in range(101)), (300, 300, 2), (301, 300, 2), (-7, -7, 1)]
-    assert_rows(structure.connected_components(movies, links), expected)
+    expected = [(movie, 0, 101) for movie in range(101)]
+    expected += [(300, 300, 2), (301, 300, 2), (-7, -7, 1)]
+    assert_rows(components.connected_components(links, movies), expected)
 
 
 def test_core_peels_a_whole_cascade(spark, either_way):
@@ -93,7 +96,8 @@ def test_core_peels_a_whole_cascade(spark, either_way):
 
 @pytest.mark.parametrize("minimum", [3, 9])
 def test_core(matrix, minimum):
-    cells = [(u, *cell) for u, rated in brute_force.histories(RATINGS).items() for cell in rated.items()]
+    histories = brute_force.histories(RATINGS)
+    cells = [(user, *cell) for user, rated in histories.items() for cell in rated.items()]
     for _ in RATINGS:
         movies, raters = Counter(cell[0] for cell in cells), Counter(cell[1] for cell in cells)
         cells = [cell for cell in cells if min(movies[cell[0]], raters[cell[1]]) >= minimum]
@@ -112,7 +116,8 @@ def test_random_walk(matrix):
             arrived = Counter(dict.fromkeys(rated, 0.3 / len(rated)))
             for a, amount in mass.items():
                 for b in nearest(a):
-                    arrived[b] += 0.7 * amount * SHARED[a, b] / sum(SHARED[a, c] for c in nearest(a))
+                    chance = SHARED[a, b] / sum(SHARED[a, other] for other in nearest(a))
+                    arrived[b] += 0.7 * amount * chance
             mass = arrived
         masses[user] = {movie: amount for movie, amount in mass.items() if movie not in rated}
     assert_lists_up_to_ties(walks.random_walk_lists(matrix), masses)

@@ -29,11 +29,12 @@ def outcomes(request, spark, odd_dir, small_dir, tmp_path_factory):
     """The selected cases, run several at a time: on tiny tables a job mostly waits for planning."""
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
     folders = {"odd": odd_dir, "empty": empty_dir, "sample": small_dir}
-    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
     pool = ThreadPoolExecutor(6)
     yield {
-        (case["name"], case["tables"]): pool.submit(check, spark, case["name"], folders[case["tables"]])
-        for case in selected
+        (name, tables): pool.submit(check, spark, name, folders[tables])
+        for name, tables in selected
     }
     pool.shutdown(cancel_futures=True)
 

@@ -35,7 +35,7 @@ def test_factor_model_beats_the_mean(spark, medium_dir):
     train, raters, later = split(medium_dir)
     rows = rows_of(learning.factor_model_predictions(spark, medium_dir))
     known = {cell: stars for cell, stars in later.items() if cell[0] in train and cell[1] in raters}
-    assert sorted(row[:3] for row in rows) == sorted((*cell, stars) for cell, stars in known.items())
+    assert sorted((row[:2], row[2]) for row in rows) == sorted(known.items())
     mean = fmean(rating for rated in train.values() for rating in rated.values())
     actual, predicted = np.array([row[2:] for row in rows]).T
     assert 1 <= predicted.min() and predicted.max() <= 5
@@ -66,7 +66,8 @@ def test_implicit_lists_are_exact_and_rival_popularity(spark, medium_dir, tmp_pa
     train, raters, later = split(medium_dir)
     lists = learning.implicit_factor_recommendations(spark, medium_dir, f"{tmp_path}/vectors")
     users, movies = (
-        dict(rows_of(spark.read.parquet(f"{tmp_path}/vectors/{side}"))) for side in ("users", "movies")
+        dict(rows_of(spark.read.parquet(f"{tmp_path}/vectors/{side}")))
+        for side in ("users", "movies")
     )
     assert_lists_up_to_ties(lists, products(users, movies, train))
 
@@ -79,7 +80,7 @@ def test_implicit_lists_are_exact_and_rival_popularity(spark, medium_dir, tmp_pa
 def products(users, movies, seen):
     traits = np.array(list(movies.values()))
     return {
-        user: {m: p for m, p in zip(movies, (traits @ taste).tolist()) if m not in seen.get(user, ())}
+        user: {m: p for m, p in zip(movies, traits @ taste) if m not in seen.get(user, ())}
         for user, taste in users.items()
     }
 
@@ -105,7 +106,8 @@ def test_retrieval_is_exact_over_many_bands(spark, monkeypatch):
 
 def test_embeddings_tell_close_pairs_from_far_ones(spark, medium_dir):
     ratings = brute_force.usable_rows(medium_dir)
-    rows, shared = rows_of(learning.movie_embeddings(spark, medium_dir)), brute_force.shared_raters(ratings)
+    rows = rows_of(learning.movie_embeddings(spark, medium_dir))
+    shared = brute_force.shared_raters(ratings)
     sizes = {movie: len(users) for movie, users in brute_force.audiences(ratings).items()}
     assert {row[0]: row[1] for row in rows} == {m: size for m, size in sizes.items() if size >= 5}
     assert all(len(row[2]) == 16 and math.hypot(*row[2]) == pytest.approx(1) for row in rows)
@@ -144,5 +146,6 @@ def test_like_model_ranks_and_is_calibrated(spark, medium_dir):
 def test_blend_is_null_without_a_unique_fit(spark, tmp_path):
     early = [(0, user, movie, 10 / 3, at(), at()) for user in range(5) for movie in range(user + 1)]
     later = [(0, user, 4, 1.0 + user, TRAINING_END, TRAINING_END) for user in range(4)]
-    blend = learning.blend_scores_with_movie_means(spark, write_tables(tmp_path, ratings=early + later))
+    data_dir = write_tables(tmp_path, ratings=early + later)
+    blend = learning.blend_scores_with_movie_means(spark, data_dir)
     assert_rows(blend, [(4, None, None, None, None)])

@@ -50,8 +50,10 @@ def test_separate_steps_and_fused_steps_agree(model):
     candidates = scoring.join_candidates(model.cooccurrence, model.matrix)
     contributions = scoring.weigh_candidates(scoring.exclude_seen(candidates, model.matrix))
     assert (candidates.count(), contributions.count()) == (45, 17)
-    assert_rows(scoring.unseen_contributions(model.cooccurrence, model.matrix), rows_of(contributions))
-    assert_rows(model.scores(), rows_of(scoring.round_scores(scoring.weighted_scores(contributions))))
+    fused = scoring.unseen_contributions(model.cooccurrence, model.matrix)
+    assert_rows(fused, rows_of(contributions))
+    scores = scoring.round_scores(scoring.weighted_scores(contributions))
+    assert_rows(model.scores(), rows_of(scores))
 
 
 @pytest.mark.parametrize("k", [-1, 0, 1, 2, 5])

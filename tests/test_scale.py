@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from corate import Recommender
 from corate.jobs import lists, lists_sql, matrices, matrices_sql
-from corate.operators import block_product, grid, scoring, similarity, sizing, tiling
+from corate.operators import block_product, cooccurrence, grid, scoring, similarity
 from corate.operators.cooccurrence import cooccurrence_matrix, corated
-from corate.operators.lookup import lookup
-from corate.operators.numbering import number_rows
 from corate.operators.ranking import top_k
 from corate.plans import serving
+from corate.scale import sizing, tiling
+from corate.scale.lookup import lookup
+from corate.scale.numbering import number_rows
 from tests import brute_force
 from tests.building import frame, matrix_frame, ratings_frame
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -32,6 +33,7 @@ def nothing_is_small(settings, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(sizing, "SMALLEST_TASK", 1e-9)
     monkeypatch.setattr(tiling, "TILE_SIDE", 8)
+    monkeypatch.setattr(cooccurrence, "MANY_PAIRS", 1)
 
 
 @pytest.fixture(scope="module")
@@ -49,11 +51,20 @@ def largest_task_share(rows) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-def test_tiles_count_every_pair_once(model):
+@pytest.mark.parametrize(("long_history", "cell_terms"), [(10**6, 10**6), (1, 10**6), (1, 100)])
+def test_every_way_of_counting_gives_the_same_matrix(model, monkeypatch, long_history, cell_terms):
+    monkeypatch.setattr(cooccurrence, "LONG_HISTORY", long_history)
+    monkeypatch.setattr(grid, "CELL_TERMS", cell_terms)
     expected = [(*cell, count) for cell, count in brute_force.cooccurrence(RATINGS).items()]
     assert_rows(cooccurrence_matrix(model.matrix), expected)
 
 
+def test_counts_beyond_the_precision_of_doubles_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "LONG_HISTORY", 1)
+    matrix = frame(spark, [(1, 1, 2**30 + 1)], "user_id int, item_id int, rating_rows bigint")
+    assert_rows(cooccurrence_matrix(matrix), [(1, 1, (2**30 + 1) ** 2)])
+
+
 def test_one_long_history_is_spread_over_all_tasks(spark):
     pairs = corated(matrix_frame(spark, [(1, movie, 3.0) for movie in range(120)]))
     assert pairs.count() == 120 * 119 / 2
@@ -63,7 +74,8 @@ def test_one_long_history_is_spread_over_all_tasks(spark):
 def test_tiled_join_equals_a_plain_join(spark):
     left = frame(spark, [(n % 3 and n or 0, n) for n in range(90)] + [(None, 1)], "key int, x int")
     right = frame(spark, [(n % 2, n) for n in range(50)] + [(None, 1), (7, 7)], "key int, y int")
-    assert_rows(tiling.tiled_join(left, right, ["key"], ("x", "y")), rows_of(left.join(right, "key")))
+    tiled = tiling.tiled_join(left, right, ["key"], ("x", "y"))
+    assert_rows(tiled, rows_of(left.join(right, "key")))
 
 
 def test_a_blockbuster_is_spread_over_all_tasks(spark):

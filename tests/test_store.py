@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from corate import TableStore
-from corate.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
+from corate.scale.scratch import materialize, scratch_path, scratch_scope, shared_folder
 from corate.sources.store import Table
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -36,7 +36,8 @@ def test_a_scope_frees_only_its_own_scratch_tables(spark, tmp_path):
     outside = materialize(rows)
     with scratch_scope(spark):
         inside, named = materialize(rows), materialize(rows, f"{tmp_path}/named")
-    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (outside, named, inside)]
+    tables = outside, named, inside
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
     assert [file.exists() for file in files] == [True, True, False]
 
 

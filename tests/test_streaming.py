@@ -92,7 +92,9 @@ def test_factor_stream_learns_newcomers_and_leaves_the_rest(spark):
     store = replay(factors.maintain_factors, feed(spark, "ratings", *batches), deliveries=2)
 
     untouched = factors.current_factors(store).filter("version = 1").select("kind", "entity_id")
-    assert_rows(untouched, [*(("user", n) for n in range(10, 20)), *(("movie", n) for n in (6, 7, 8))])
+    idle_users = [("user", user) for user in range(10, 20)]
+    assert_rows(untouched, [*idle_users, ("movie", 6), ("movie", 7), ("movie", 8)])
     unseen = frame(spark, [(99, 8), (15, 8), (15, 77)], "user_id bigint, item_id bigint")
-    predicted = {row[:2]: row.predicted for row in RatingFactors.load(store).predict(unseen).collect()}
+    rows = RatingFactors.load(store).predict(unseen).collect()
+    predicted = {row[:2]: row.predicted for row in rows}
     assert predicted == pytest.approx({(99, 8): 3.0, (15, 8): 4.0, (15, 77): 5.0}, abs=0.5)

@@ -29,13 +29,14 @@ BAD_LINES = {
 
 def test_full_run_from_the_command_line(spark, tmp_path):
     ratings = write_text(tmp_path / "in", RATING_LINES[:5], [*RATING_LINES[5:], *BAD_LINES])
-    histories, matrix, contributions, predictions, lists = (str(tmp_path / name) for name in "hmcpl")
+    histories, matrix, contributions, predictions, lists = (f"{tmp_path}/{n}" for n in range(5))
     main(["run", ratings, histories, matrix, contributions, predictions, lists, "2"])
 
     assert sorted(stored_lines(histories))[:2] == ["1\tA:5,B:3", "2\tA:4,B:2,C:5"]
     assert sorted(stored_lines(matrix))[:3] == ["A:A\t3", "A:B\t2", "A:C\t1"]
     assert sorted(stored_lines(contributions))[:3] == ["1:C\t5.0,1", "1:C\t6.0,2", "1:D\t3.0,1"]
-    assert [len(stored_lines(stage)) for stage in (matrix, contributions, predictions)] == [17, 17, 6]
+    sizes = [len(stored_lines(stage)) for stage in (matrix, contributions, predictions)]
+    assert sizes == [17, 17, 6]
     assert stored_lines(lists) == ["1\tC:3.667", "1\tD:4.0", "2\tD:3.667", "6\tB:3.0", "6\tA:3.0"]
 
     main(["top-k", predictions, str(tmp_path / "five")])
@@ -79,7 +80,7 @@ def test_line_numbers_follow_files_and_splits(spark, tmp_path, settings):
         for rank, movie, score in [(3, "6", 2.0), (2, "2", 2.0), (1, "3", 3.0)]
     ]
     assert len(list((tmp_path / "lists").glob("part-*"))) > 1
-    assert stored_lines(output) == [f"{user}\t{movie}:{score}" for user, _, movie, score in expected]
+    assert stored_lines(output) == ["{0}\t{2}:{3}".format(*row) for row in expected]
     numbered = [(*row, line_no) for line_no, row in enumerate(expected, 1)]
     assert_rows(text_stages.read_recommendations(spark, output), numbered)
 
@@ -88,7 +89,7 @@ def test_contributions_round_trip(spark, tmp_path):
     rows = [("ü 1", "007", 1.2e10, 2**40), ("1", "=", -0.1 - 0.2, 1), ("1", "2", 1e-9, 3)] * 2
     schema, folder = "user_id string, item_id string, weighted double, cooc bigint", f"{tmp_path}/c"
     text_files.write_contributions(frame(spark, rows, schema), folder)
-    assert sorted(map(tuple, text_files.read_contributions(spark, folder).collect())) == sorted(rows)
+    assert sorted(text_files.read_contributions(spark, folder).collect()) == sorted(rows)
 
 
 def test_histories_round_trip(spark, tmp_path):
@@ -114,7 +115,12 @@ def test_bad_rating_lines_are_quarantined_with_their_reason(spark, tmp_path):
 
 
 def test_bad_stage_lines_have_a_reason(spark):
-    faults = {"a:b": "bad_layout", "a:b:c\t1": "bad_layout", "a:b\t0": "bad_value", " a: b\t+2": None}
+    faults = {
+        "a:b": "bad_layout",
+        "a:b:c\t1": "bad_layout",
+        "a:b\t0": "bad_value",
+        " a: b\t+2": None,
+    }
     parsed = layouts.COOCCURRENCE.parse(frame(spark, [(line,) for line in faults], "line string"))
     assert_rows(parsed.select("line", "reason"), faults.items())
 

@@ -37,7 +37,8 @@ def test_restart_reuses_finished_stages_and_ignores_unfinished_ones(spark, store
     restarted = StagedRun(TableStore(spark, store.root))
     assert restarted.run(events(spark, [])) == ["contributions", "predictions", "recommendations"]
     assert restarted.run(events(spark, [])) == []
-    assert restarted.store.folders(staged_run.COOCCURRENCE) == store.folders(staged_run.COOCCURRENCE)
+    for finished in (staged_run.HISTORIES, staged_run.COOCCURRENCE):
+        assert restarted.store.folders(finished) == store.folders(finished)
     lists = restarted.store.read(staged_run.RECOMMENDATIONS)
     assert_rows(lists, brute_force.lists(brute_force.scores(RATINGS)))
     with pytest.raises(ValueError, match="k=3"):
