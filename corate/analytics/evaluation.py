@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,6 @@ from corate.plans.recommender import Recommender
 from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
 
-TRAINING_END = datetime(2024, 11, 1, tzinfo=UTC)
-
 
 @dataclass(frozen=True)
 class Holdout:
@@ -31,7 +29,7 @@ class Holdout:
     test: DataFrame
 
     @classmethod
-    def split(cls, ratings: DataFrame, training_end: datetime = TRAINING_END) -> "Holdout":
+    def split(cls, ratings: DataFrame, training_end: datetime) -> "Holdout":
         """Split the usable events by ``rated_at``, in one pass."""
         early = F.when(F.col("rated_at") < F.lit(training_end), F.col("rating"))
         cells = materialize(
@@ -153,7 +151,7 @@ def cross_validate(
 
     weights = [F.when(F.col("cooc") > t, F.col("cooc").cast("double")) for t in thresholds]
     errors = (
-        lookup(pairs.filter(fold_a != fold_b), counts, "item_a", "item_b")
+        lookup(pairs.filter(fold_a != fold_b), materialize(counts), "item_a", "item_b")
         .select("user_id", F.inline(F.array(as_evidence("a", "b"), as_evidence("b", "a"))))
         .groupBy("user_id", "item_id", "fold")
         .agg(F.array(*(F.sum(w * F.col("gap")) / F.sum(w) for w in weights)).alias("errors"))

@@ -9,6 +9,7 @@ from corate.functions.numeric import hash_bucket
 from corate.operators.cooccurrence import corated, mirror, shared_raters
 from corate.operators.minhash import similar_sets
 from corate.operators.ratings import movie_raters, with_min_count
+from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
 from corate.scale.tiling import tiled_join, tiled_self_join
 
@@ -32,7 +33,7 @@ def association_rules(matrix: DataFrame, min_support: int = 5, one_in: int = 100
         return counts.filter(is_frequent)
 
     singles = materialize(frequent(matrix, "item_id"))
-    held = corated(materialize(matrix.join(singles, "item_id").select("user_id", "item_id")))
+    held = corated(materialize(lookup(matrix, singles, "item_id").select("user_id", "item_id")))
     pairs = materialize(frequent(held, "item_a", "item_b"))
     held = materialize(held.join(pairs, ["item_a", "item_b"], "left_semi"))
     extended = tiled_self_join(held, ["user_id", "item_a"], "item_b")

@@ -13,6 +13,7 @@ from corate.operators.ratings import (
     usable_ratings,
 )
 from corate.plans.recommender import Recommender
+from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
 
 # 2**14 registers give a sketch a standard error below 1%.
@@ -114,8 +115,7 @@ def segment_favourites(matrix: DataFrame, viewers: DataFrame, k: int = LIST_SIZE
     facets = viewer_facets()
     accounts = viewers.select("user_id", *(value.alias(name) for name, value in facets.items()))
     fans = (
-        matrix.filter(F.col("rating") >= LIKED_FROM)
-        .join(accounts, "user_id")
+        lookup(matrix.filter(F.col("rating") >= LIKED_FROM), accounts, "user_id")
         .unpivot("item_id", list(facets), "facet", "segment")
         .groupBy("facet", "segment", "item_id")
         .agg(F.count("*").alias("fans"))
@@ -126,10 +126,10 @@ def segment_favourites(matrix: DataFrame, viewers: DataFrame, k: int = LIST_SIZE
 
 def audience_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``(genre, period, sketch)``: a HyperLogLog sketch of the raters per genre and UTC month."""
+    month = utc_month("received_at").alias("period")
+    events = usable_ratings(ratings).select("item_id", "user_id", month)
     return (
-        usable_ratings(ratings)
-        .select("item_id", "user_id", utc_month("received_at").alias("period"))
-        .join(movie_genres(movies), "item_id")
+        lookup(events, movie_genres(movies), "item_id")
         .groupBy("genre", "period")
         .agg(F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("sketch"))
     )

@@ -52,8 +52,10 @@ def _run_job(
 ) -> None:
     """Run a ready-made job on a folder of tables and write its result as Parquet."""
     require_new(spark, result_dir)
-    options = {"output": output} if output else {}
-    all_jobs()[name](spark, data_dir, **options).write.parquet(result_dir)
+    job, options = all_jobs()[name], {"output": output} if output else {}
+    if output and "output" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{name} stores nothing but its result, so it takes no --output")
+    job(spark, data_dir, **options).write.parquet(result_dir)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -4,6 +4,8 @@ The arithmetic is spelled out per element, because higher-order array functions
 while these expressions are compiled.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,20 +22,24 @@ def norm(vector: str, length: int) -> Column:
 
 def vector_mean(vector: str, length: int) -> Column:
     """The aggregate that averages an array column element by element."""
-    return F.array(*(F.expr(f"avg({vector}[{i}])") for i in range(length)))
+    return _array(f"avg({vector}[{i}])" for i in range(length))
 
 
 def weighted_sum(vector: str, weight: str, length: int) -> Column:
     """The aggregate that sums an array column times a number column."""
-    return F.array(*(F.expr(f"sum({vector}[{i}] * {weight})") for i in range(length)))
+    return _array(f"sum({vector}[{i}] * {weight})" for i in range(length))
 
 
 def gram_sum(vector: str, length: int) -> Column:
     """The aggregate that sums each vector's outer product, as its upper triangle row by row."""
     sums = (f"sum({vector}[{i}] * {vector}[{j}])" for i in range(length) for j in range(i, length))
-    return F.expr(f"array({', '.join(sums)})")
+    return _array(sums)
 
 
 def hashed_vector(key: str, length: int, scale: float) -> Column:
     """A pseudo-random vector within ``scale`` of zero, always the same for the same key."""
-    return F.array(*(F.xxhash64(key, F.lit(i)) * (scale / 2**63) for i in range(length)))
+    return _array(f"xxhash64({key}, {i}) * {scale / 2**63}D" for i in range(length))
+
+
+def _array(elements: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(elements)})")

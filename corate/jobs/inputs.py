@@ -1,5 +1,7 @@
 """The inputs that many jobs share."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from corate.sources.layouts import DUMP_SEPARATORS
 from corate.sources.tables import read_table
 from corate.sources.text_files import write_lines
 
+# Ratings given before this moment train a model, and later ones test it.
+TRAINING_END = datetime(2024, 11, 1, tzinfo=UTC)
+
 
 def matrix_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating matrix of the ``ratings`` table."""

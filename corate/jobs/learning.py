@@ -1,10 +1,12 @@
 """Jobs that learn a model from the ratings."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.analytics.evaluation import Holdout, blend_with_movie_means
-from corate.jobs.inputs import matrix_of
+from corate.jobs.inputs import TRAINING_END, matrix_of
 from corate.models import tastes
 from corate.models.biases import Biases
 from corate.models.embeddings import embed_movies
@@ -13,7 +15,7 @@ from corate.models.likes import LikeModel
 from corate.models.rating_factors import RatingFactors
 from corate.models.retrieval import best_by_dot_product
 from corate.operators.ratings import LIKED_FROM, is_on_scale
-from corate.scale.scratch import materialize, scratch_path
+from corate.scale.scratch import materialize, new_folder
 from corate.sources.store import TableStore
 from corate.sources.tables import read_table
 
@@ -24,20 +26,27 @@ def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_model_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    training_end: datetime = TRAINING_END,
 ) -> DataFrame:
     """Store a factor model of the earlier ratings, and predict the later ones with it."""
-    holdout, store = _star_holdout(spark, data_dir), TableStore.create(spark, output)
+    store, holdout = TableStore.create(spark, output), _star_holdout(spark, data_dir, training_end)
     with store.change("train factors"):
         RatingFactors.fit(holdout.train).save(store)
     return RatingFactors.load(TableStore(spark, store.root)).predict(holdout.test)
 
 
 def implicit_factor_recommendations(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    training_end: datetime = TRAINING_END,
 ) -> DataFrame:
     """Store vectors learned from who rated what, and list each user's closest unseen movies."""
-    output, train = output or scratch_path(spark, "vectors"), _star_holdout(spark, data_dir).train
+    output = new_folder(spark, output)
+    train = _star_holdout(spark, data_dir, training_end).train
     users, movies = fit_implicit_factors(train)
     users, movies = materialize(users, f"{output}/users"), materialize(movies, f"{output}/movies")
     return best_by_dot_product(users, movies, train, RANK)
@@ -56,16 +65,21 @@ def user_taste_clusters(spark: SparkSession, data_dir: str, output: str | None =
     return tastes.assign_clusters(profiles, centres)
 
 
-def blend_scores_with_movie_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def blend_scores_with_movie_means(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
     """How best to mix the co-occurrence score with a movie's own mean rating."""
-    return blend_with_movie_means(_star_holdout(spark, data_dir))
+    return blend_with_movie_means(_star_holdout(spark, data_dir, training_end))
 
 
 def like_probability_model(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    training_end: datetime = TRAINING_END,
 ) -> DataFrame:
     """Store a model of who likes what, and give its chance for every later rating."""
-    output, holdout = output or scratch_path(spark, "likes"), _star_holdout(spark, data_dir)
+    output, holdout = new_folder(spark, output), _star_holdout(spark, data_dir, training_end)
     viewers, movies = (read_table(spark, data_dir, name) for name in ("viewers", "movies"))
     LikeModel.fit(holdout.train, viewers, movies).save(output)
     liked = (F.col("actual") >= LIKED_FROM).alias("liked")
@@ -73,5 +87,5 @@ def like_probability_model(
     return LikeModel.load(spark, output).predict(cells, viewers, movies)
 
 
-def _star_holdout(spark: SparkSession, data_dir: str) -> Holdout:
-    return Holdout.split(read_table(spark, data_dir, "ratings").filter(is_on_scale()))
+def _star_holdout(spark: SparkSession, data_dir: str, training_end: datetime) -> Holdout:
+    return Holdout.split(read_table(spark, data_dir, "ratings").filter(is_on_scale()), training_end)

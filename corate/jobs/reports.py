@@ -1,10 +1,12 @@
 """Jobs that report on the ratings and on the quality of the recommender."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corate.analytics import campaigns, evaluation, profiles, tuning
 from corate.analytics.evaluation import Holdout
-from corate.jobs.inputs import matrix_of, recommender_of
+from corate.jobs.inputs import TRAINING_END, matrix_of, recommender_of
 from corate.operators.cooccurrence import cooccurrence_matrix
 from corate.operators.ratings import rating_matrix
 from corate.scale.scratch import materialize
@@ -63,14 +65,20 @@ def catalogue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.exposure(model.lists(), model.matrix, read_table(spark, data_dir, "movies"))
 
 
-def holdout_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_rating_error(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
     """The predictor's error and coverage on later ratings, by length of history."""
-    return evaluation.rating_error(Holdout.split(read_table(spark, data_dir, "ratings")))
+    holdout = Holdout.split(read_table(spark, data_dir, "ratings"), training_end)
+    return evaluation.rating_error(holdout)
 
 
-def holdout_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_ranking_quality(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
     """Per user, how well the list finds the movies that they went on to like."""
-    return evaluation.ranking_quality(Holdout.split(read_table(spark, data_dir, "ratings")))
+    holdout = Holdout.split(read_table(spark, data_dir, "ratings"), training_end)
+    return evaluation.ranking_quality(holdout)
 
 
 def cross_validate_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

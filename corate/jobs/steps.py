@@ -9,7 +9,7 @@ from corate.jobs.inputs import dump_folders, matrix_of, text_folder
 from corate.operators import cooccurrence, histories, ranking, ratings, scoring
 from corate.plans import recommender, staged_run
 from corate.plans.text_stages import model_from_lines
-from corate.scale.scratch import scratch_path
+from corate.scale.scratch import new_folder
 from corate.sources import layouts, text_files
 from corate.sources.store import TableStore
 from corate.sources.tables import read_table
@@ -131,7 +131,7 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Lists by way of five stored tables. If ``output`` holds a stopped run, it is resumed."""
-    store = TableStore(spark, output or scratch_path(spark, "stages"))
+    store = TableStore(spark, output or new_folder(spark))
     staged_run.StagedRun(store).run(read_table(spark, data_dir, "ratings"))
     return store.read(staged_run.RECOMMENDATIONS)
 
@@ -171,6 +171,6 @@ def _stored_model(spark: SparkSession, data_dir: str) -> recommender.Recommender
 def _export(
     write: Callable[[DataFrame, str], None], rows: DataFrame, output: str | None
 ) -> DataFrame:
-    output = output or scratch_path(rows.sparkSession, "export")
+    output = new_folder(rows.sparkSession, output)
     write(rows, output)
     return text_files.read_lines(rows.sparkSession, output).select("line")

@@ -37,14 +37,16 @@ def update_cooccurrence(
     ratings, store = read_table(spark, data_dir, "ratings"), TableStore.create(spark, output)
     is_new = F.col("received_at") >= F.lit(last_run)
     upkeep.add_batch(store, f"before {last_run.isoformat()}", ratings.filter(~is_new))
-    return upkeep.add_batch(store, f"since {last_run.isoformat()}", ratings.filter(is_new))
+    moves = upkeep.add_batch(store, f"since {last_run.isoformat()}", ratings.filter(is_new))
+    return upkeep.changed_cells(store, moves)
 
 
 def apply_retractions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the ratings and their matrix, erase the withdrawn ones, and report what changed."""
     store = TableStore.create(spark, output)
     upkeep.add_batch(store, "all", read_table(spark, data_dir, "ratings"), keep_events=True)
-    return upkeep.retract(store, read_table(spark, data_dir, "retractions"))
+    moves = upkeep.retract(store, read_table(spark, data_dir, "retractions"))
+    return upkeep.changed_cells(store, moves)
 
 
 def refresh_recommendation_table(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from corate.functions.vectors import hashed_vector, norm, vector_mean
 from corate.operators.ratings import movie_raters
-from corate.scale.iteration import iterate
 from corate.scale.lookup import lookup
+from corate.scale.scratch import materialize
 
 
 def embed_movies(
@@ -19,23 +19,21 @@ def embed_movies(
     (Chen et al., CIKM 2019), at a cost linear in the ratings: no pair is ever formed.
     """
     cells = matrix.select("user_id", "item_id")
-    start = (
+    movies = (
         movie_raters(matrix)
         .filter(F.col("raters") >= min_raters)
         .withColumn("embedding", hashed_vector("item_id", length, 1.0))
     )
-
-    def smooth(movies: DataFrame, _iteration: int) -> DataFrame:
-        rated = lookup(cells, movies, "item_id")
+    unit = F.transform("centre", lambda value: value / F.col("radius"))
+    for _ in range(iterations):
+        rated = lookup(cells, materialize(movies), "item_id")
         users = rated.groupBy("user_id").agg(vector_mean("embedding", length).alias("taste"))
-        centres = (
-            lookup(cells, users, "user_id")
+        movies = (
+            lookup(cells, materialize(users), "user_id")
             .groupBy("item_id")
             .agg(F.count("*").alias("raters"), vector_mean("taste", length).alias("centre"))
             .filter(F.col("raters") >= min_raters)
             .withColumn("radius", norm("centre", length))
+            .select("item_id", "raters", unit.alias("embedding"))
         )
-        unit = F.transform("centre", lambda value: value / F.col("radius"))
-        return centres.select("item_id", "raters", unit.alias("embedding"))
-
-    return iterate(start, smooth, iterations)
+    return movies

@@ -13,6 +13,7 @@ from corate.analytics.profiles import viewer_facets
 from corate.models.biases import Biases
 from corate.operators.ratings import LIKED_FROM
 from corate.scale.filesystem import exists, require_new
+from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
 
 _DAMPING = 2.0
@@ -89,16 +90,15 @@ class LikeModel:
 
     def _with_features(self, cells: DataFrame, viewers: DataFrame, movies: DataFrame) -> DataFrame:
         for (side, key), biases in zip(_SIDES.items(), (self.user_biases, self.movie_biases)):
-            cells = cells.join(biases.toDF(key, f"{side}_cells", f"{side}_bias"), key, "left")
+            named = biases.toDF(key, f"{side}_cells", f"{side}_bias")
+            cells = lookup(cells, named, key, how="left")
         segments = (F.concat(F.lit(f"{name}="), value) for name, value in viewer_facets().items())
         accounts = viewers.select("user_id", F.array(*segments).alias("segments"))
         user_traits, movie_traits = (
             F.coalesce(F.array_compact(name), F.array(F.lit(f"no {name}")))
             for name in ("segments", "genres")
         )
-        return (
-            cells.join(accounts, "user_id", "left")
-            .join(movies.select("item_id", "genres"), "item_id", "left")
-            .fillna(0.0, ["user_bias", "movie_bias"])
-            .withColumn("traits", F.concat(user_traits, movie_traits))
-        )
+        cells = lookup(cells, accounts, "user_id", how="left")
+        cells = lookup(cells, movies.select("item_id", "genres"), "item_id", how="left")
+        traits = F.concat(user_traits, movie_traits)
+        return cells.fillna(0.0, ["user_bias", "movie_bias"]).withColumn("traits", traits)

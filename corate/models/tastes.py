@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.ratings import movie_genres
+from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
 
 # Profiles are dense vectors, so genres must be a vocabulary rather than free text.
@@ -21,7 +22,7 @@ def genre_profiles(matrix: DataFrame, movies: DataFrame) -> tuple[DataFrame, lis
     if len(genres) > MAX_GENRES:
         raise ValueError(f"The catalogue has more than {MAX_GENRES} different genres")
     tallies = (
-        matrix.join(tags, "item_id")
+        lookup(matrix, tags, "item_id")
         .groupBy("user_id", "genre")
         .count()
         .groupBy("user_id")

@@ -10,7 +10,7 @@ from corate.functions.numeric import clip, snap_to_zero
 from corate.operators.cooccurrence import corated, shared_raters
 from corate.operators.ranking import top_per_group
 from corate.operators.ratings import movie_raters, timed_ratings, usable_ratings
-from corate.scale.lookup import lookup
+from corate.scale.lookup import as_lookup_table, lookup
 from corate.scale.numbering import number_rows
 from corate.scale.scratch import materialize
 from corate.scale.sizing import broadcast_if_small, measure
@@ -25,8 +25,9 @@ MAX_SORTED_HISTORY = 100_000
 def with_audiences(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     """Add ``raters_a`` and ``raters_b``, the number of raters of either movie, as doubles."""
     audiences = movie_raters(matrix).select("item_id", F.col("raters").cast("double"))
+    audiences = as_lookup_table(audiences, "item_id")
     for side in "ab":
-        pairs = lookup(pairs, audiences.toDF(f"item_{side}", f"raters_{side}"), f"item_{side}")
+        pairs = pairs.join(audiences.toDF(f"item_{side}", f"raters_{side}"), f"item_{side}")
     return pairs
 
 
@@ -121,7 +122,7 @@ def transitions(ratings: DataFrame) -> DataFrame:
     """How often ``next_id`` is the next new movie after ``item_id``, and in what share of cases."""
     cells = timed_ratings(ratings).groupBy("user_id", "item_id")
     steps = _successors(materialize(cells.agg(F.min("rated_at").alias("rated_at"))))
-    counts = steps.groupBy("item_id", "next_id").agg(F.count("*").alias("transitions"))
+    counts = materialize(steps.groupBy("item_id", "next_id").agg(F.count("*").alias("transitions")))
     totals = counts.groupBy("item_id").agg(F.sum("transitions").alias("total"))
     share = F.col("transitions") / F.col("total")
     return lookup(counts, totals, "item_id").select(*counts.columns, share.alias("share"))

@@ -6,7 +6,7 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import sum_or_zero
@@ -77,8 +77,10 @@ def convert_dumps(spark: SparkSession, dump_dirs: dict[str, str], output_dir: st
     )
     fits = F.col("reason").isNull() & ~F.concat("user_id", "item_id").contains(",")
     line = F.concat_ws(",", "user_id", "item_id", "rating_text")
-    write_lines(parsed.filter(fits).select(line.alias("line")), output_dir)
-    rejected = parsed.filter(~fits).count()
+    tally = Observation()
+    counted = parsed.observe(tally, F.count_if(~fits).alias("rejected"))
+    write_lines(counted.filter(fits).select(line.alias("line")), output_dir)
+    rejected = tally.get["rejected"]
     log.log(logging.WARNING if rejected else logging.INFO, "Rejected %d dump lines", rejected)
     return rejected
 

@@ -48,7 +48,7 @@ def lists_with_fallback(model: Recommender, viewers: DataFrame, k: int = LIST_SI
     )
     short = accounts.join(counts, "user_id", "left").fillna(0).filter(F.col("listed") < k)
     chart = number_rows(movie_raters(model.matrix), [F.desc("raters"), "item_id"], "place")
-    offers = exclude_seen(_chart_places(short, k).join(chart, "place"), taken)
+    offers = exclude_seen(lookup(_chart_places(short, k), chart, "place"), taken)
     popular = (
         top_per_group(offers, ["user_id"], [], "place", k)
         .select("user_id", (F.col("listed") + F.col("rank")).alias("rank"), "item_id")
@@ -76,7 +76,7 @@ def available_lists(model: Recommender, movies: DataFrame, k: int = LIST_SIZE) -
     """Lists of movies that can be watched now, with titles. Other movies are never scored."""
     available = movies.filter("available").select("item_id", "title")
     lists = model.offering(available).lists(k)
-    return lists.join(available, "item_id").select(*lists.columns, "title")
+    return lookup(lists, available, "item_id")
 
 
 def explain_lists(model: Recommender, k: int = LIST_SIZE, reasons: int = 3) -> DataFrame:
@@ -112,8 +112,7 @@ def also_rated(cooccurrence: DataFrame, movies: DataFrame, size: int = 10) -> Da
     """For each movie, the others with the highest counts, and their titles where known."""
     titles = movies.select(F.col("item_id").alias("item_b"), "title")
     return (
-        strongest_neighbours(cooccurrence, size)
-        .join(titles, "item_b", "left")
+        lookup(strongest_neighbours(cooccurrence, size), titles, "item_b", how="left")
         .select("item_a", "rank", "item_b", "cooc", "title")
         .toDF("item_id", "rank", "other_id", "cooc", "other_title")
     )

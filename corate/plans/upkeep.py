@@ -51,55 +51,66 @@ def absorb_ratings(store: TableStore, batch: DataFrame) -> DataFrame:
 def add_batch(
     store: TableStore, name: str, batch: DataFrame, keep_events: bool = False
 ) -> DataFrame:
-    """Add a named batch of events, unless the store has it, and report the changed cells.
+    """Add a named batch of events, unless the store has it, and return how the cells moved.
 
     With ``keep_events`` they are also stored in ``EVENTS``, which :func:`retract` needs.
     """
     label = f"batch {name}"
     if store.has_applied(label):
-        return _changed_cells(store, store.read(COOCCURRENCE).limit(0))
+        return _no_moves(store)
     with store.change(label):
         if keep_events:
             store.merge(EVENTS, usable_ratings(batch))
-        moves = absorb_ratings(store, batch)
-    return _changed_cells(store, moves)
+        return absorb_ratings(store, batch)
 
 
 def retract(store: TableStore, retractions: DataFrame) -> DataFrame:
-    """Erase withdrawn events, take them out of the matrix, and report the changed cells.
+    """Erase withdrawn events, take them out of the matrix, and return how its cells moved.
 
     A retraction covers what its user had sent by ``requested_at``, for one movie or, if it names
     none, for all. Only the pairs of those users are recounted. The tables are rewritten rather
     than masked, so the current files no longer hold anything erased.
     """
-    events = store.read(EVENTS)
-    wishes = retractions.groupBy("user_id", "item_id").agg(F.max("requested_at").alias("until"))
-    wipes = wishes.filter(F.col("item_id").isNull()).drop("item_id").toDF("user_id", "all_until")
-    judged = lookup(events, wishes, "user_id", "item_id", how="left").join(wipes, "user_id", "left")
-    is_erased = F.coalesce(F.col("received_at") <= F.greatest("until", "all_until"), F.lit(False))
-    erased = stored_matrix(judged.filter(is_erased))
-    if erased.isEmpty():
-        return _changed_cells(store, store.read(COOCCURRENCE).limit(0))
-    histories = store.read(HISTORIES, among=erased.select("user_id"))
-    losses = erased.withColumn("rating_rows", -F.col("rating_rows"))
-    moves = materialize(cooccurrence_change(histories, losses))
+    erased, kept = _split_retracted(store.read(EVENTS), retractions)
+    losses = stored_matrix(erased).withColumn("rating_rows", -F.col("rating_rows"))
+    if losses.isEmpty():
+        return _no_moves(store)
+    users = losses.select("user_id").distinct()
+    moves = materialize(cooccurrence_change(store.read(HISTORIES, among=users), losses))
+    cells = moves.select("item_a", "item_b")
     with store.change("retract", store.version):
-        store.replace(EVENTS, judged.filter(~is_erased).select(*events.columns))
-        store.replace(HISTORIES, rating_matrix(store.read(EVENTS)).drop("conflicting"))
-        store.replace(COOCCURRENCE, sum_counts(store.read(COOCCURRENCE).unionByName(moves)))
-    return _changed_cells(store, moves)
+        remaining = lookup(store.replace(EVENTS, kept), users, "user_id", how="left_semi")
+        store.replace(HISTORIES, rating_matrix(remaining).drop("conflicting"), among=users)
+        lowered = sum_counts(store.read(COOCCURRENCE, among=cells).unionByName(moves))
+        store.replace(COOCCURRENCE, lowered, among=cells)
+    return moves
 
 
-def _changed_cells(store: TableStore, moves: DataFrame) -> DataFrame:
-    """``(item_a, item_b, old_cooc, new_cooc)``, with the new count read from the store."""
+def changed_cells(store: TableStore, moves: DataFrame) -> DataFrame:
+    """``(item_a, item_b, old_cooc, new_cooc)`` for the latest moves, as the store has them."""
+    stored = store.read(COOCCURRENCE, among=moves.select("item_a", "item_b"))
     new = F.coalesce("cooc", F.lit(0))
     return (
         moves.withColumnRenamed("cooc", "move")
-        .join(store.read(COOCCURRENCE), ["item_a", "item_b"], "left")
+        .join(stored, ["item_a", "item_b"], "left")
         .select("item_a", "item_b", (new - F.col("move")).alias("old_cooc"), new.alias("new_cooc"))
     )
 
 
+def _no_moves(store: TableStore) -> DataFrame:
+    return store.read(COOCCURRENCE).filter(F.lit(False))
+
+
+def _split_retracted(events: DataFrame, retractions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    wishes = retractions.groupBy("user_id", "item_id").agg(F.max("requested_at").alias("until"))
+    wipes = wishes.filter(F.col("item_id").isNull()).drop("item_id").toDF("user_id", "all_until")
+    judged = lookup(events, wishes, "user_id", "item_id", how="left")
+    judged = lookup(judged, wipes, "user_id", how="left")
+    is_erased = F.coalesce(F.col("received_at") <= F.greatest("until", "all_until"), F.lit(False))
+    erased, kept = (judged.filter(side).select(*events.columns) for side in (is_erased, ~is_erased))
+    return erased, kept
+
+
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes, per user and rank, that turn old lists into new ones."""
     old, new = (
@@ -131,8 +142,8 @@ def publish_lists(store: TableStore, lists: DataFrame) -> DataFrame:
     published = store.read(LISTS, like=lists)
     with store.change("publish lists", store.version):
         changes = store.replace(LIST_CHANGES, list_changes(published, lists))
-        unchanged = published.join(changes, ["user_id", "rank"], "left_anti")
-        upserts = changes.filter(F.col("change_kind") != "delete")
-        new_rows = upserts.select("user_id", "rank", "new_item_id", "new_score")
-        store.replace(LISTS, unchanged.union(new_rows))
+        upserts = changes.filter(F.col("change_kind") != "delete").selectExpr(
+            "user_id", "rank", "new_item_id AS item_id", "new_score AS score"
+        )
+        store.replace(LISTS, upserts, among=changes.select("user_id", "rank"))
     return changes

@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.scale.sizing import measure
 
-def lookup(rows: DataFrame, aggregate: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate that has one row per key.
 
-    Adaptive execution broadcasts the aggregate if it measures small, and otherwise splits the
-    rows of a hot key over many tasks. But it only splits a join that reads both sides straight
-    from a shuffle, and an aggregate is already partitioned by its keys. Scattering the aggregate
-    first gives it the shuffle that makes the split possible.
+def as_lookup_table(table: DataFrame, *keys: str) -> DataFrame:
+    """Prepare a table with few rows per key to be joined to rows whose keys may be hot.
+
+    The table is measured, which evaluates it one extra time. If it is small it is broadcast, and
+    the other side is not shuffled at all. Otherwise adaptive execution splits the hot keys. It
+    only does that for a join that reads both sides straight from a shuffle, and an aggregate is
+    already partitioned by its keys, so the table is scattered first.
     """
-    joined = rows.join(aggregate.repartition(F.xxhash64(*keys)), list(keys), how)
+    if measure(table).fits_broadcast:
+        return F.broadcast(table)
+    return table.repartition(F.xxhash64(*keys))
+
+
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join rows to :func:`as_lookup_table`, keeping the order of their columns."""
+    joined = rows.join(as_lookup_table(table, *keys), list(keys), how)
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])

@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corate.scale.filesystem import locate
+from corate.scale.filesystem import locate, require_new
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -45,6 +45,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{parent}/{name}-{uuid.uuid4().hex}"
 
 
+def new_folder(spark: SparkSession, folder: str | None = None) -> str:
+    """Where to put an output: the given folder, which must not exist, or else a scratch path."""
+    if folder is None:
+        return scratch_path(spark, "output")
+    require_new(spark, folder)
+    return folder
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made inside the block, so that endless jobs do not pile them up."""

@@ -5,6 +5,15 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from corate.functions.numeric import sum_or_zero
 
@@ -28,15 +37,24 @@ class Size(NamedTuple):
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The memory that one row of numbers, strings and vectors takes in a hash table."""
-    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
-    vectors = [16 + 8 * F.size(name) for name, kind in rows.dtypes if kind == "array<double>"]
-    fixed = F.lit(24 + 8 * len(rows.columns))
-    return sum((F.coalesce(size, F.lit(0)) for size in texts + vectors), fixed)
+    """About the memory that one row takes in a hash table."""
+    extras = (_extra_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    fixed = F.lit(24 + 8 * len(rows.columns)).cast("bigint")
+    return sum((F.coalesce(size, F.lit(0)) for size in extras if size is not None), fixed)
+
+
+def _extra_bytes(value: Column, kind: DataType) -> Column | None:
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return 16 + 8 * F.array_size(value)
+    if isinstance(kind, ArrayType):
+        return 16 + 16 * F.array_size(value) + F.octet_length(value.cast("string"))
+    if isinstance(kind, StringType | BinaryType | StructType | MapType):
+        return 8 + F.octet_length(value.cast("string"))
+    return None
 
 
 def measure(rows: DataFrame) -> Size:
-    """Count the rows and bytes of a frame of numbers, strings and vectors."""
+    """Count the rows and bytes of a frame."""
     return Size(*rows.agg(F.count("*"), sum_or_zero(row_bytes(rows))).first())
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corate.scale.filesystem import last_match, publish_small_file, read_small_file, require_new
+from corate.scale.filesystem import last_match, publish_small_file, read_small_file
 from corate.scale.lookup import lookup
-from corate.scale.scratch import scratch_path
+from corate.scale.scratch import new_folder
 
 # This many layers of one level are rewritten as one layer of the next. After n merges a table
 # therefore has O(log n) layers, and each row has been rewritten O(log n) times.
@@ -64,9 +64,7 @@ class TableStore:
     @classmethod
     def create(cls, spark: SparkSession, root: str | None = None) -> "TableStore":
         """An empty store in a new folder, by default in scratch space."""
-        root = root or scratch_path(spark, "store")
-        require_new(spark, root)
-        return cls(spark, root)
+        return cls(spark, new_folder(spark, root))
 
     def has_applied(self, label: str, sequence: int = 0) -> bool:
         """Whether the change with this label and sequence number, or a later one, is committed."""
@@ -87,7 +85,7 @@ class TableStore:
         if not layers:
             if like is None:
                 raise KeyError(f"No table {table.name!r} in {self.root}")
-            return like.limit(0)
+            return like.filter(F.lit(False))
         rows = self._scan(table, layers)
         if among is not None:
             rows = lookup(rows, among.distinct(), *among.columns, how="left_semi")
@@ -108,8 +106,14 @@ class TableStore:
         finally:
             self._tables, self._changing = committed, False
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a table, and return a scan of them."""
+    def replace(self, table: Table, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """Rewrite a table as ``rows``, and return a scan of it.
+
+        If ``among`` holds values of some key columns, stored rows that match none of them stay.
+        """
+        if among is not None and self._layers(table):
+            others = lookup(self.read(table), among.distinct(), *among.columns, how="left_anti")
+            rows = others.unionByName(rows)
         return self._add_layer(table, [], rows, level=0)
 
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:

@@ -51,8 +51,7 @@ def maintain_lists(ratings: DataFrame, root: str, k: int = LIST_SIZE) -> DataStr
         histories = materialize(store.read(HISTORIES, among=stale))
         needed = histories.select(F.col("item_id").alias("item_b"))
         fresh = Recommender(histories, materialize(store.read(COOCCURRENCE, among=needed))).lists(k)
-        others = store.read(LISTS, like=fresh).join(stale, "user_id", "left_anti")
-        store.replace(LISTS, others.unionByName(fresh))
+        store.replace(LISTS, fresh, among=stale)
 
     return write_to_store(ratings.select("user_id", "item_id", "rating"), root, apply)
 

@@ -58,7 +58,6 @@ def track_trending(
         fresh = top_per_group(windows, ["window_start"], ["events"], "item_id", size).select(
             "window_start", "rank", "item_id", "events", "mean_rating"
         )
-        others = store.read(CHARTS, like=fresh).join(touched, "window_start", "left_anti")
-        store.replace(CHARTS, others.unionByName(fresh))
+        store.replace(CHARTS, fresh, among=touched)
 
     return write_to_store(timed_ratings(ratings).dropDuplicates(["rating_id"]), root, apply)

@@ -8,8 +8,8 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from corate.analytics.evaluation import TRAINING_END
 from corate.jobs import learning
+from corate.jobs.inputs import TRAINING_END
 from corate.models import retrieval
 from corate.models.rating_factors import RatingFactors
 from tests import brute_force

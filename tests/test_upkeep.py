@@ -66,7 +66,8 @@ def test_retractions_erase_rows_and_cells_once(spark, store):
     retractions = frame(spark, wishes, SCHEMAS["retractions"])
     kept = [row for row in EVENTS if row[1] != 0 or row[0] > (80 if row[2] == 0 else 70)]
 
-    assert upkeep.retract(store, retractions).filter("new_cooc = 0").count() > 0
+    changes = upkeep.changed_cells(store, upkeep.retract(store, retractions))
+    assert changes.filter("new_cooc = 0").count() > 0
     assert upkeep.retract(store, retractions).count() == 0
     assert_rows(store.read(upkeep.EVENTS), kept)
     assert_stored_matrix(store, [row[1:4] for row in kept])
