@@ -7,7 +7,8 @@ them, and would give a blockbuster's terms to one task.
 Instead, users are hashed into *blocks* and candidate movies into *slices*. The grid cell of a
 block and a slice receives the block's ratings and, once per movie rated there, that movie's
 neighbours in the slice as one array. All terms of a (user, candidate) thus arise in one cell and
-are summed where they arise. A blockbuster is spread over all blocks, and nothing is broadcast.
+are summed where they arise. A blockbuster is spread over all blocks, and neither factor is
+broadcast.
 
 The grid is sized from the measured inputs, so that a cell's work stays bounded at any scale. The
 rare user who would overfill a cell alone is left off the grid, for a tiled join to handle.
@@ -18,21 +19,13 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import hash_bucket
 from corate.operators import block_product
-from corate.scale.sizing import broadcast_if_small, measure, task_count
-from corate.scale.tiling import Tiling, key_sizes
-
-# The terms of an average cell. Neither one user's terms in a cell, nor the copies of one column
-# that a single task sends out, may exceed it.
-CELL_TERMS = 8_000_000
-# The expected length of the longest array of neighbours.
-MAX_ARRAY = 8192
-# What one more shuffled row costs, in array entries.
-_ROW_COST = 10
+from corate.operators.grid_shape import GridShape, choose_shape
+from corate.scale.tiling import Tiling
 
 # The arithmetic travels with each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(block_product)
@@ -55,24 +48,21 @@ class Grid:
     def lay_out(cls, weights: DataFrame, matrix: DataFrame) -> "Grid":
         """Place ``(item_a, item_b, cooc, ...)`` and ``(user_id, item_id, rating, ...)`` rows."""
         ratings, heavy = matrix.withColumnRenamed("item_id", "item_b"), None
-        movies = key_sizes(ratings, weights, ["item_b"]).toDF("item_b", "raters", "neighbours")
-        shape = _Shape.cheapest(movies, matrix)
-        if shape.heavy_above is not None:
-            users = matrix.groupBy("user_id").count().filter(F.col("count") > shape.heavy_above)
-            users = broadcast_if_small(users, measure(users))
-            heavy = matrix.join(users, "user_id", "left_semi")
-            ratings = ratings.join(users, "user_id", "left_anti")
+        shape = choose_shape(ratings, weights)
+        if shape.heavy_users is not None:
+            heavy = matrix.join(shape.heavy_users, "user_id", "left_semi")
+            ratings = ratings.join(shape.heavy_users, "user_id", "left_anti")
 
         ratings = ratings.withColumn("block", hash_bucket(shape.blocks, "user_id"))
         routes, packed = ratings.select("item_b", "block").distinct(), _pack(weights, shape.slices)
-        if shape.has_busy_columns:
-            tiling = Tiling(["item_b"], _busy_columns(movies, shape.blocks), shape.tasks)
+        if shape.busy_columns is not None:
+            tiling = Tiling(["item_b"], shape.busy_columns, shape.tasks)
             columns = tiling.join(routes, packed, ("block", "slice"))
         else:
             columns = packed.join(routes.hint("merge"), "item_b")
         every_slice = F.explode(F.sequence(F.lit(0), F.lit(shape.slices - 1)))
         ratings = ratings.withColumn("slice", every_slice)
-        return cls(shape.place(ratings), shape.place(columns), heavy)
+        return cls(_place(ratings, shape), _place(columns, shape), heavy)
 
     def unseen_terms(self) -> DataFrame:
         """``(user_id, item_id, item_b, cooc, rating)`` for every term of an unrated movie.
@@ -107,65 +97,6 @@ class Grid:
         return left.groupBy("cell").cogroup(right.groupBy("cell")).applyInArrow(sum_cell, schema)
 
 
-@dataclass(frozen=True)
-class _Shape:
-    blocks: int
-    slices: int
-    tasks: int
-    heavy_above: int | None
-    has_busy_columns: bool
-
-    @classmethod
-    def cheapest(cls, movies: DataFrame, matrix: DataFrame) -> "_Shape":
-        """Among the shapes with enough cells, the one that shuffles the least."""
-        classes, ratings, longest_history = _profile(movies, matrix)
-        work = sum(c.movies * c.raters * c.neighbours for c in classes) + _ROW_COST * ratings
-        tasks = task_count(matrix.sparkSession, work, CELL_TERMS)
-        cells = max(tasks, math.ceil(work / CELL_TERMS))
-        longest_column = max((c.max_neighbours for c in classes), default=1)
-
-        def cost(slices: int) -> float:
-            return _ROW_COST * ratings * slices + sum(
-                c.movies
-                * min(cells / slices, c.raters)
-                * (c.neighbours + _ROW_COST * min(slices, c.neighbours))
-                for c in classes
-            )
-
-        choices = (2**doublings for doublings in range(cells.bit_length()))
-        slices = max(min(choices, key=cost), math.ceil(longest_column / MAX_ARRAY))
-        blocks = math.ceil(cells / slices)
-        history_limit = CELL_TERMS // (math.ceil(longest_column / slices) + _ROW_COST)
-        return cls(
-            blocks,
-            slices,
-            tasks,
-            history_limit if longest_history > history_limit else None,
-            any(min(blocks, c.max_raters) * c.max_neighbours > CELL_TERMS for c in classes),
-        )
-
-    def place(self, rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn("cell", F.col("block") * self.slices + F.col("slice"))
-        return placed.drop("block", "slice").repartitionById(self.tasks, "cell")
-
-
-def _profile(movies: DataFrame, matrix: DataFrame) -> tuple[list[Row], int, int]:
-    """Size classes of the movies, the number of ratings, and the longest history.
-
-    A class is a pair of binary magnitudes, so at most 63 * 63 rows are collected.
-    """
-    classes = movies.groupBy(F.floor(F.log2("raters")), F.floor(F.log2("neighbours"))).agg(
-        F.count("*").alias("movies"),
-        *(F.avg(size).alias(size) for size in ("raters", "neighbours")),
-        *(F.max(size).alias(f"max_{size}") for size in ("raters", "neighbours")),
-    )
-    histories = matrix.groupBy("user_id").count()
-    totals = histories.agg(F.sum("count").alias("ratings"), F.max("count").alias("longest"))
-    rows = classes.unionByName(totals, allowMissingColumns=True).collect()
-    (total,) = (row for row in rows if row.movies is None)
-    return [row for row in rows if row.movies], total.ratings or 0, total.longest or 0
-
-
 def _pack(weights: DataFrame, slices: int) -> DataFrame:
     """One row per rated movie and slice, in which every other column is an array."""
     cells = weights.withColumnRenamed("item_a", "item_id")
@@ -178,11 +109,6 @@ def _pack(weights: DataFrame, slices: int) -> DataFrame:
     )
 
 
-def _busy_columns(movies: DataFrame, blocks: int) -> DataFrame:
-    """The movies whose column goes to so many blocks that several tasks must send it."""
-    copies = F.least("raters", F.lit(blocks))
-    pieces = F.least(F.ceil(copies * F.col("neighbours") / CELL_TERMS), copies).cast("int")
-    busy = movies.filter(pieces > 1).select(
-        "item_b", pieces.alias("left_pieces"), F.lit(1).alias("right_pieces")
-    )
-    return broadcast_if_small(busy, measure(busy))
+def _place(rows: DataFrame, shape: GridShape) -> DataFrame:
+    placed = rows.withColumn("cell", F.col("block") * shape.slices + F.col("slice"))
+    return placed.drop("block", "slice").repartitionById(shape.tasks, "cell")

@@ -16,7 +16,7 @@ from corate.scale.tiling import tiled_join
 # Only scores strictly above this are worth recommending.
 SCORE_THRESHOLD = 2.5
 
-_CELL = ["user_id", "item_id"]
+_KEY = ["user_id", "item_id"]
 
 
 def join_candidates(cooccurrence: DataFrame, matrix: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def join_candidates(cooccurrence: DataFrame, matrix: DataFrame) -> DataFrame:
 
 def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
     """Drop the rows for movies that their user has seen. Repeated rows stay."""
-    return candidates.join(seen, _CELL, "left_anti")
+    return candidates.join(seen, _KEY, "left_anti")
 
 
 def weigh_candidates(candidates: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def weigh_candidates(candidates: DataFrame) -> DataFrame:
     weighted = F.col("cooc") * F.col("rating")
     if "offset" in candidates.columns:
         weighted += F.col("offset")
-    return candidates.select(*_CELL, weighted.alias("weighted"), "cooc")
+    return candidates.select(*_KEY, weighted.alias("weighted"), "cooc")
 
 
 def weighted_scores(contributions: DataFrame, average: bool = True) -> DataFrame:
@@ -50,7 +50,7 @@ def weighted_scores(contributions: DataFrame, average: bool = True) -> DataFrame
     # As a double the divisor is exact up to 2**53 and cannot overflow.
     total, weight = F.sum("weighted"), F.sum(F.col("cooc").cast("double"))
     score = total / weight if average else total
-    return contributions.groupBy(*_CELL).agg(score.alias("score"), weight.alias("weight"))
+    return contributions.groupBy(*_KEY).agg(score.alias("score"), weight.alias("weight"))
 
 
 def round_scores(predictions: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def unseen_contributions(cooccurrence: DataFrame, matrix: DataFrame) -> DataFram
     Both inputs should be stored tables with one row per key. A cell of ``matrix`` without a
     rating rules its movie out but contributes nothing.
     """
-    grid = Grid.lay_out(cooccurrence, matrix.select(*_CELL, "rating"))
+    grid = Grid.lay_out(cooccurrence, matrix.select(*_KEY, "rating"))
     candidates = grid.unseen_terms()
     if grid.heavy is not None:
         candidates = candidates.unionByName(_unseen_candidates(cooccurrence, grid.heavy))
@@ -88,7 +88,7 @@ def unseen_scores(
     ``matrix`` that holds one per user, scores that cannot reach such a list may be left out.
     """
     keep = [] if contenders_for is None else [F.lit(contenders_for).alias("keep")]
-    grid = Grid.lay_out(cooccurrence, matrix.select(*_CELL, "rating", *keep))
+    grid = Grid.lay_out(cooccurrence, matrix.select(*_KEY, "rating", *keep))
     scores = grid.sums(average)
     if grid.heavy is not None:
         contributions = weigh_candidates(_unseen_candidates(cooccurrence, grid.heavy))

@@ -10,13 +10,13 @@ The inputs are scanned once to measure them and once to join them, so pass store
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import hash_bucket, sum_or_zero
 from corate.scale.sizing import Size, broadcast_if_small, row_bytes, task_count
 
-# Rows of one key that a tile takes from each side.
+# A tile holds about the square of this many matches.
 TILE_SIDE = 1024
 
 _PIECES = ("left_pieces", "right_pieces")
@@ -53,16 +53,17 @@ class Tiling:
     def for_sizes(cls, sizes: DataFrame, keys: list[str]) -> "Tiling":
         """The tiling for the given :func:`key_sizes`."""
         left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
-        is_hot = F.greatest(left_rows, right_rows) > TILE_SIDE
+        key_matches = left_rows.cast("double") * right_rows
+        is_hot = key_matches > TILE_SIDE**2
         rows, matches, *hot_size = sizes.agg(
             sum_or_zero(left_rows),
-            sum_or_zero(left_rows.cast("double") * right_rows),
+            sum_or_zero(key_matches),
             F.count_if(is_hot),
             sum_or_zero(F.when(is_hot, row_bytes(sizes))),
         ).first()
         hot_keys = None
         if any(hot_size):
-            pieces = (F.ceil(side / TILE_SIDE).cast("int") for side in (left_rows, right_rows))
+            pieces = _pieces(left_rows, right_rows), _pieces(right_rows, left_rows)
             hot = sizes.filter(is_hot).select(*keys, *pieces)
             hot_keys = broadcast_if_small(hot.toDF(*keys, *_PIECES), Size(*hot_size))
         return cls(keys, hot_keys, task_count(sizes.sparkSession, matches), rows, matches)
@@ -108,6 +109,11 @@ class Tiling:
         )
 
 
+def _pieces(rows: Column, opposite_rows: Column) -> Column:
+    """Tiles are square, or longer where the opposite side is too short for that."""
+    return F.ceil(rows * F.least(opposite_rows, F.lit(TILE_SIDE)) / TILE_SIDE**2).cast("int")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: list[str], members: tuple[str, str]
 ) -> DataFrame:

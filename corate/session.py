@@ -5,8 +5,11 @@ from pyspark.sql import SparkSession
 # Fixed when the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat their plans, so keep and share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 # Applied only where neither the caller nor the cluster has set a value.
 RUNTIME_DEFAULTS = {

@@ -15,7 +15,7 @@ fields are trimmed, quotes mean nothing, and ids stay exact text: ``7`` is not `
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import chain
 from operator import and_
 
@@ -67,12 +67,12 @@ def parse_rating_lines(lines: DataFrame, separator: str | None = ",") -> DataFra
     fields are ignored and the rating's range is not checked. Without a separator, the reason
     is ``unknown_layout``.
     """
-    line, parts = F.col("line"), F.col("parts")
+    line = F.col("line")
+    parts = F.split(line, F.lit(separator and re.escape(separator)), 4)
     names = ("user_id", "item_id", "rating_text")
     fields = _with_fields(
         lines,
-        {"parts": F.split(line, F.lit(separator and re.escape(separator)), 4)},
-        {"parts": F.size(parts), **{name: F.get(parts, n) for n, name in enumerate(names)}},
+        {"field_count": F.size(parts), **{name: F.get(parts, n) for n, name in enumerate(names)}},
         {name: trim(F.col(name)) for name in names},
         {"rating": parse_decimal(F.col("rating_text"))},
     )
@@ -81,11 +81,11 @@ def parse_rating_lines(lines: DataFrame, separator: str | None = ",") -> DataFra
         F.when(has_ids & F.col("rating").isNotNull(), None)
         .when(F.lit(separator is None), "unknown_layout")
         .when(trim(line) == "", "blank")
-        .when(parts < 3, "too_short")
+        .when(F.col("field_count") < 3, "too_short")
         .when(~has_ids, "empty_id")
         .otherwise("bad_rating")
     )
-    return fields.withColumn("reason", reason).drop("parts")
+    return fields.withColumn("reason", reason).drop("field_count")
 
 
 def with_storable_ids(ratings: DataFrame) -> DataFrame:
@@ -160,14 +160,14 @@ class Layout:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields and ``reason``: null, ``bad_layout`` or ``bad_value``."""
-        fault = F.when(self._has_separators(), "bad_value").otherwise("bad_layout")
-        columns = {**self._typed_fields(), "reason": F.when(F.col("tidy").isNull(), fault)}
-        return _with_fields(lines, {"tidy": self._tidy()}).withColumns(columns).drop("tidy")
+        fault = F.when(self._has_separators, "bad_value").otherwise("bad_layout")
+        columns = {**self._typed_fields, "reason": F.when(F.col("tidy").isNull(), fault)}
+        return _with_fields(lines, {"tidy": self._tidy}).withColumns(columns).drop("tidy")
 
     def rows(self, lines: DataFrame, *kept: str) -> DataFrame:
         """The typed fields of the good lines, followed by their ``kept`` columns."""
-        good = _with_fields(lines, {"tidy": self._tidy()}).filter(F.col("tidy").isNotNull())
-        return good.withColumns(self._typed_fields()).select(*self.fields, *kept)
+        good = _with_fields(lines, {"tidy": self._tidy}).filter(F.col("tidy").isNotNull())
+        return good.withColumns(self._typed_fields).select(*self.fields, *kept)
 
     def line(self) -> Column:
         """The line for a row that has this layout's fields."""
@@ -183,9 +183,11 @@ class Layout:
         parts = chain.from_iterable(zip(map(F.lit, self.separators), fields[1:]))
         return F.concat(fields[0], *parts)
 
+    @cached_property
     def _has_separators(self) -> Column:
         return F.regexp_replace(strip_padding(F.col("line")), r"[^\t:,]++", "") == self.separators
 
+    @cached_property
     def _tidy(self) -> Column:
         """A good line without its padding, null for a bad one.
 
@@ -196,9 +198,10 @@ class Layout:
         usual = "".join(kind.usual + end for kind, end in zip(kinds, [*self.separators, r"\z"]))
         fields = [strip_padding(field) for field in self._cut(strip_padding(line))]
         checks = (kind.is_valid(field) for kind, field in zip(kinds, fields))
-        is_good = reduce(and_, checks, self._has_separators())
+        is_good = reduce(and_, checks, self._has_separators)
         return F.when(line.rlike(rf"\A{usual}"), line).when(is_good, self._join(fields))
 
+    @cached_property
     def _typed_fields(self) -> dict[str, Column]:
         texts = zip(self.fields.items(), self._cut(F.col("tidy")))
         return {name: text.try_cast(kind.sql_type) for (name, kind), text in texts}

@@ -14,7 +14,8 @@ def spark():
         {
             "spark.master": "local[8]",
             "spark.driver.memory": "4g",
-            # Tiny inputs never repay the optimizing compiler.
+            # Tiny inputs repay neither large memory pages nor the optimizing compiler.
+            "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "3",
             # No result may depend on the session's time zone.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corate import Recommender
 from corate.jobs import lists, lists_sql, matrices, matrices_sql
-from corate.operators import block_product, cooccurrence, grid, scoring, similarity
+from corate.operators import block_product, cooccurrence, grid, grid_shape, scoring, similarity
 from corate.operators.cooccurrence import cooccurrence_matrix, corated
 from corate.operators.ranking import top_k
 from corate.plans import serving
@@ -54,7 +54,7 @@ def largest_task_share(rows) -> float:
 @pytest.mark.parametrize(("long_history", "cell_terms"), [(10**6, 10**6), (1, 10**6), (1, 100)])
 def test_every_way_of_counting_gives_the_same_matrix(model, monkeypatch, long_history, cell_terms):
     monkeypatch.setattr(cooccurrence, "LONG_HISTORY", long_history)
-    monkeypatch.setattr(grid, "CELL_TERMS", cell_terms)
+    monkeypatch.setattr(grid_shape, "CELL_TERMS", cell_terms)
     expected = [(*cell, count) for cell, count in brute_force.cooccurrence(RATINGS).items()]
     assert_rows(cooccurrence_matrix(model.matrix), expected)
 
@@ -86,8 +86,8 @@ def test_a_blockbuster_is_spread_over_all_tasks(spark):
 
 @pytest.mark.parametrize(("cell_terms", "max_array"), [(10**6, 7), (400, 100), (200, 20)])
 def test_grid_shape_does_not_change_scores(model, monkeypatch, cell_terms, max_array):
-    monkeypatch.setattr(grid, "CELL_TERMS", cell_terms)
-    monkeypatch.setattr(grid, "MAX_ARRAY", max_array)
+    monkeypatch.setattr(grid_shape, "CELL_TERMS", cell_terms)
+    monkeypatch.setattr(grid_shape, "MAX_ARRAY", max_array)
     monkeypatch.setattr(block_product, "CHUNK_TERMS", 50)
     monkeypatch.setattr(block_product, "MAX_TABLE", 30)
     layout = grid.Grid.lay_out(model.cooccurrence, model.matrix)
@@ -102,6 +102,18 @@ def test_grid_shape_does_not_change_scores(model, monkeypatch, cell_terms, max_a
     )
 
 
+def test_one_long_column_does_not_multiply_all_ratings(spark, monkeypatch):
+    monkeypatch.setattr(grid_shape, "CELL_TERMS", 100)
+    ratings = [(0, 0, 4.0), *((user, 1, 3.0) for user in range(400))]
+    cells = {(movie, 0): 1 for movie in range(300)} | {(2, 1): 1}
+    rows = [(*cell, count) for cell, count in cells.items()]
+    weights = frame(spark, rows, "item_a bigint, item_b bigint, cooc bigint")
+    model = Recommender(matrix_frame(spark, ratings), weights)
+    layout = grid.Grid.lay_out(weights, model.matrix)
+    assert (layout.ratings.count(), layout.heavy.count()) == (399, 2)
+    assert_rows(model.lists(), brute_force.lists(brute_force.scores(ratings, cells)))
+
+
 def test_lists_need_no_broadcast_and_are_cut_before_the_shuffle(model):
     plan = final_plan(model.lists())
     assert not re.search("Broadcast|Cartesian|SinglePartition|BatchEvalPython", plan)
@@ -148,6 +160,6 @@ def test_fallback_of_long_histories(spark, odd_dir, monkeypatch):
 
 
 def test_slope_one_for_users_off_the_grid(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(grid, "CELL_TERMS", 120)
+    monkeypatch.setattr(grid_shape, "CELL_TERMS", 120)
     result = lists.recommend_by_rating_differences(spark, odd_dir)
     assert_matches_sql(result, lists_sql.RECOMMEND_BY_RATING_DIFFERENCES, odd_dir)
