@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from corate.functions.numeric import hash_bucket
 from corate.operators import block_product
 from corate.operators.grid_shape import GridShape, choose_shape
+from corate.scale.lookup import lookup
 from corate.scale.tiling import Tiling
 
 # The arithmetic travels with each task, so executors do not need this package installed.
@@ -52,6 +53,9 @@ class Grid:
         if shape.heavy_users is not None:
             heavy = matrix.join(shape.heavy_users, "user_id", "left_semi")
             ratings = ratings.join(shape.heavy_users, "user_id", "left_anti")
+        if shape.needed_share < 0.5:
+            needed = ratings.select("item_b").distinct()
+            weights = lookup(weights, needed, "item_b", how="left_semi")
 
         ratings = ratings.withColumn("block", hash_bucket(shape.blocks, "user_id"))
         routes, packed = ratings.select("item_b", "block").distinct(), _pack(weights, shape.slices)

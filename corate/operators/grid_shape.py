@@ -31,7 +31,8 @@ class GridShape:
     """``blocks`` by ``slices`` cells, worked on by ``tasks`` tasks.
 
     ``heavy_users`` would overfill a cell alone. ``busy_columns`` go to so many blocks that several
-    tasks must send them. Both are ``None`` if there are none.
+    tasks must send them. Both are ``None`` if there are none. ``needed_share`` is the part of the
+    weights that meets any rating.
     """
 
     blocks: int
@@ -39,6 +40,7 @@ class GridShape:
     tasks: int
     heavy_users: DataFrame | None
     busy_columns: DataFrame | None
+    needed_share: float
 
 
 def choose_shape(ratings: DataFrame, weights: DataFrame) -> GridShape:
@@ -47,14 +49,14 @@ def choose_shape(ratings: DataFrame, weights: DataFrame) -> GridShape:
     ``ratings`` and ``weights`` are the two factors, which meet in their column ``item_b``.
     """
     movies = key_sizes(ratings, weights, ["item_b"]).toDF("item_b", "raters", "neighbours")
-    classes, rating_count, longest_history = _profile(movies, ratings)
-    work = sum(c.movies * c.raters * c.neighbours for c in classes) + _ROW_COST * rating_count
+    classes, totals = _profile(movies, ratings, weights)
+    work = sum(c.movies * c.raters * c.neighbours for c in classes) + _ROW_COST * totals.ratings
     tasks = task_count(ratings.sparkSession, work, CELL_TERMS)
     cells = max(tasks, math.ceil(work / CELL_TERMS))
     longest_column = max((c.max_neighbours for c in classes), default=1)
 
     loads, load_classes = None, []
-    if longest_history * (longest_column + _ROW_COST) > CELL_TERMS:
+    if totals.longest_history * (longest_column + _ROW_COST) > CELL_TERMS:
         loads = materialize(_large_loads(ratings, movies))
         by_need = loads.groupBy("slices_needed").agg(F.sum("terms").alias("terms"))
         load_classes = by_need.collect()
@@ -67,7 +69,7 @@ def choose_shape(ratings: DataFrame, weights: DataFrame) -> GridShape:
             for c in classes
         )
         terms_left_off = sum(c.terms for c in load_classes if c.slices_needed > slices)
-        return column_copies + _ROW_COST * (rating_count * slices + terms_left_off)
+        return column_copies + _ROW_COST * (totals.ratings * slices + terms_left_off)
 
     cheapest = min((2**doublings for doublings in range(cells.bit_length())), key=cost)
     slices = max(cheapest, math.ceil(longest_column / MAX_ARRAY))
@@ -79,21 +81,26 @@ def choose_shape(ratings: DataFrame, weights: DataFrame) -> GridShape:
         heavy_users = as_lookup_table(too_large.select("user_id"), "user_id")
     if any(min(blocks, c.max_raters) * c.max_neighbours > CELL_TERMS for c in classes):
         busy_columns = as_lookup_table(_busy_columns(movies, blocks), "item_b")
-    return GridShape(blocks, slices, tasks, heavy_users, busy_columns)
+    needed_share = sum(c.movies * c.neighbours for c in classes) / max(1, totals.weights)
+    return GridShape(blocks, slices, tasks, heavy_users, busy_columns, needed_share)
 
 
-def _profile(movies: DataFrame, ratings: DataFrame) -> tuple[list[Row], int, int]:
-    """Size classes of the movies, the number of ratings and the longest history, in one job."""
+def _profile(movies: DataFrame, ratings: DataFrame, weights: DataFrame) -> tuple[list[Row], Row]:
+    """Size classes of the movies, and the totals of both factors, in one job."""
     classes = movies.groupBy(F.floor(F.log2("raters")), F.floor(F.log2("neighbours"))).agg(
         F.count("*").alias("movies"),
         *(F.avg(size).alias(size) for size in ("raters", "neighbours")),
         *(F.max(size).alias(f"max_{size}") for size in ("raters", "neighbours")),
     )
-    histories = ratings.groupBy("user_id").count()
-    totals = histories.agg(F.sum("count").alias("ratings"), F.max("count").alias("longest"))
+    histories = ratings.groupBy("user_id").agg(F.count("*").alias("history"))
+    weight_count = weights.agg(F.count("*").alias("weights"))
+    totals = histories.unionByName(weight_count, allowMissingColumns=True).agg(
+        sum_or_zero("history").alias("ratings"),
+        F.coalesce(F.max("history"), F.lit(0)).alias("longest_history"),
+        F.max("weights").alias("weights"),
+    )
     rows = classes.unionByName(totals, allowMissingColumns=True).collect()
-    (total,) = (row for row in rows if row.movies is None)
-    return [row for row in rows if row.movies], total.ratings or 0, total.longest or 0
+    return [row for row in rows if row.movies], next(row for row in rows if not row.movies)
 
 
 def _large_loads(ratings: DataFrame, movies: DataFrame) -> DataFrame:

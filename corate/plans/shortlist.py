@@ -6,7 +6,8 @@ movie's *prominence* is the number of its neighbours that have fewer raters, and
 holds the least prominent movies. They keep their whole matrix rows, so their scores are true.
 
 Where to end the shortlist depends on the data. A pilot sample of users is scored exactly, and
-the shortlist is made just long enough to serve them well, up to the whole catalogue.
+the shortlist is made just long enough to serve them well. Users whose list it cannot fill are
+scored on the whole catalogue, so no list is shorter than the exact one.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from corate.functions.numeric import hash_bucket
 from corate.operators.ranking import LIST_SIZE, top_k, top_per_group
 from corate.operators.similarity import with_audiences
 from corate.plans.recommender import Recommender
+from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
 
 
@@ -33,9 +35,11 @@ def shortlisted_lists(
     pilot = Recommender(model.matrix.filter(is_pilot), model.cooccurrence).predictions()
     needs = _prominence_needed(materialize(pilot.join(movies, "item_id")), k, tolerance)
     limit = needs.agg(F.percentile_approx("prominence", target_share)).first()[0]
-    if limit is not None:
-        model = model.offering(movies.filter(F.col("prominence") <= limit))
-    return model.lists(k)
+    lists = materialize(model.offering(movies.filter(F.col("prominence") <= limit)).lists(k))
+    served = lists.filter(F.col("rank") == k).select("user_id")
+    others = materialize(lookup(model.matrix, served, "user_id", how="left_anti"))
+    exact_lists = Recommender(others, model.cooccurrence).lists(k)
+    return lists.join(served, "user_id", "left_semi").unionByName(exact_lists)
 
 
 def prominence(model: Recommender) -> DataFrame:

@@ -23,7 +23,8 @@ def test_shortlisted_lists_have_true_scores_and_are_nearly_as_good(spark, data_d
     rows = rows_of(lists.approx_top_k(spark, data_dir))
     assert all(2.5 < score == scored[user][movie] for user, _, movie, score in rows)
     found, exact = {row[:2]: row[3] for row in rows}, brute_force.lists(scored)
-    assert sum(found.get(row[:2], 0) >= row[3] - 0.1 for row in exact) >= 0.9 * len(exact)
+    assert len(rows) == len(exact)
+    assert sum(found[row[:2]] >= row[3] - 0.1 for row in exact) >= 0.9 * len(exact)
 
 
 def test_score_quantiles_are_scores_near_their_rank(spark, data_dir):

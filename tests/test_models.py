@@ -1,6 +1,7 @@
 """Learned models: accuracy on held-out ratings, and the exact parts against NumPy."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 from statistics import fmean
@@ -17,6 +18,31 @@ from tests.building import at, frame, matrix_frame, read_rows, write_tables
 from tests.comparing import assert_lists_up_to_ties, assert_rows, rows_of
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory):
+    """Four audiences with their own movies, generous and strict raters, and some odd rows."""
+    draw = random.Random(1)
+    events = [
+        (2**40 + user, movie, 1.5 + user % 3 / 2 + movie % 5 / 2, at(days=draw.randrange(366)))
+        for user in range(400)
+        for movie in draw.choices(range(user % 4, 60, 4), k=10)
+    ]
+    events += [(None, 1, 4.0, at()), (1, None, 4.0, at()), (1, 1, math.nan, at())]
+    events += [(2, 1, 70.0, at()), (3, 1, 4.0, None), (4, 99, 5.0, at(days=360))]
+    ratings = [(number, *event, at()) for number, event in enumerate(events)]
+    return write_tables(
+        tmp_path_factory.mktemp("planted"),
+        ratings=ratings + ratings[:40],
+        movies=[(1, None, None, ["war", None], None), (2, None, None, None, None)],
+        viewers=[(2**40, 999, " f", None, None)],
+    )
+
+
+@pytest.fixture(params=["planted_dir", "medium_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def split(data_dir):
     """Training histories, training audiences, and the later cells with their highest rating."""
     rows = [row for row in brute_force.usable_rows(data_dir, "rated_at") if 1 <= row[2] <= 5]
@@ -31,9 +57,9 @@ def split(data_dir):
     return train, brute_force.audiences(early), later
 
 
-def test_factor_model_beats_the_mean(spark, medium_dir):
-    train, raters, later = split(medium_dir)
-    rows = rows_of(learning.factor_model_predictions(spark, medium_dir))
+def test_factor_model_beats_the_mean(spark, data_dir):
+    train, raters, later = split(data_dir)
+    rows = rows_of(learning.factor_model_predictions(spark, data_dir))
     known = {cell: stars for cell, stars in later.items() if cell[0] in train and cell[1] in raters}
     assert sorted((row[:2], row[2]) for row in rows) == sorted(known.items())
     mean = fmean(rating for rated in train.values() for rating in rated.values())
@@ -62,9 +88,9 @@ def test_later_ratings_do_not_reach_the_factor_model(spark, tmp_path_factory):
     assert prediction(1.0) == pytest.approx(prediction(5.0))
 
 
-def test_implicit_lists_are_exact_and_rival_popularity(spark, medium_dir, tmp_path):
-    train, raters, later = split(medium_dir)
-    lists = learning.implicit_factor_recommendations(spark, medium_dir, f"{tmp_path}/vectors")
+def test_implicit_lists_are_exact_and_rival_popularity(spark, data_dir, tmp_path):
+    train, raters, later = split(data_dir)
+    lists = learning.implicit_factor_recommendations(spark, data_dir, f"{tmp_path}/vectors")
     users, movies = (
         dict(rows_of(spark.read.parquet(f"{tmp_path}/vectors/{side}")))
         for side in ("users", "movies")
@@ -104,9 +130,9 @@ def test_retrieval_is_exact_over_many_bands(spark, monkeypatch):
     assert_lists_up_to_ties(lists, products(users, movies, seen))
 
 
-def test_embeddings_tell_close_pairs_from_far_ones(spark, medium_dir):
-    ratings = brute_force.usable_rows(medium_dir)
-    rows = rows_of(learning.movie_embeddings(spark, medium_dir))
+def test_embeddings_tell_close_pairs_from_far_ones(spark, data_dir):
+    ratings = brute_force.usable_rows(data_dir)
+    rows = rows_of(learning.movie_embeddings(spark, data_dir))
     shared = brute_force.shared_raters(ratings)
     sizes = {movie: len(users) for movie, users in brute_force.audiences(ratings).items()}
     assert {row[0]: row[1] for row in rows} == {m: size for m, size in sizes.items() if size >= 5}
@@ -135,8 +161,8 @@ def test_users_join_the_nearest_taste_centre(spark, request, tmp_path, tables):
     assert sum(row[3] ** 2 for row in rows) <= 0.75 * ((profiles - profiles.mean(0)) ** 2).sum()
 
 
-def test_like_model_ranks_and_is_calibrated(spark, medium_dir):
-    rows, later = rows_of(learning.like_probability_model(spark, medium_dir)), split(medium_dir)[2]
+def test_like_model_ranks_and_is_calibrated(spark, data_dir):
+    rows, later = rows_of(learning.like_probability_model(spark, data_dir)), split(data_dir)[2]
     assert sorted(row[:3] for row in rows) == sorted((*cell, r >= 4) for cell, r in later.items())
     liked, others = ([row[3] for row in rows if row[2] == outcome] for outcome in (True, False))
     assert brute_force.chance_to_outrank(liked, others) >= 0.72
