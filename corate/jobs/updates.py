@@ -43,8 +43,9 @@ def update_cooccurrence(
 
 def apply_retractions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the ratings and their matrix, erase the withdrawn ones, and report what changed."""
-    store = TableStore.create(spark, output)
-    upkeep.add_batch(store, "all", read_table(spark, data_dir, "ratings"), keep_events=True)
+    ratings, store = read_table(spark, data_dir, "ratings"), TableStore.create(spark, output)
+    upkeep.keep_events(store, like=ratings)
+    upkeep.add_batch(store, "all", ratings)
     moves = upkeep.retract(store, read_table(spark, data_dir, "retractions"))
     return upkeep.changed_cells(store, moves)
 

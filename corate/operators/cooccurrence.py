@@ -72,6 +72,21 @@ def cooccurrence_matrix(matrix: DataFrame, threshold: int = 0) -> DataFrame:
     return prune_cooccurrence(count_cooccurrence(item_pairs(matrix, tiling)), threshold)
 
 
+def cooccurrence_columns(matrix: DataFrame, movies: DataFrame, threshold: int = 0) -> DataFrame:
+    """At least those cells of :func:`cooccurrence_matrix` whose ``item_b`` is one of ``movies``.
+
+    Single columns cannot use the symmetry, so if they hold most ratings, all are counted.
+    """
+    cells = matrix.select("user_id", "item_id", "rating_rows")
+    wanted = lookup(cells, movies.select("item_id").distinct(), "item_id", how="left_semi")
+    if 2 * wanted.count() > cells.count():
+        return cooccurrence_matrix(matrix, threshold)
+    left, right = cells.toDF("user_id", "item_a", "a"), wanted.toDF("user_id", "item_b", "b")
+    pairs = tiled_join(left, right, ["user_id"], ("item_a", "item_b"))
+    counts = pairs.groupBy("item_a", "item_b").agg(F.sum(F.col("a") * F.col("b")).alias("cooc"))
+    return prune_cooccurrence(counts, threshold)
+
+
 def _trace(matrix: DataFrame) -> float:
     """The sum of the diagonal, which no cell exceeds."""
     return matrix.agg(F.sum(F.pow("rating_rows", 2))).first()[0]

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import hash_bucket
@@ -58,14 +58,8 @@ class Grid:
             weights = lookup(weights, needed, "item_b", how="left_semi")
 
         ratings = ratings.withColumn("block", hash_bucket(shape.blocks, "user_id"))
-        routes, packed = ratings.select("item_b", "block").distinct(), _pack(weights, shape.slices)
-        if shape.busy_columns is not None:
-            tiling = Tiling(["item_b"], shape.busy_columns, shape.tasks)
-            columns = tiling.join(routes, packed, ("block", "slice"))
-        else:
-            columns = packed.join(routes.hint("merge"), "item_b")
-        every_slice = F.explode(F.sequence(F.lit(0), F.lit(shape.slices - 1)))
-        ratings = ratings.withColumn("slice", every_slice)
+        columns = _copy_to_blocks(_pack(weights, shape.slices), ratings, shape)
+        ratings = ratings.withColumn("slice", _each_of(shape.slices))
         return cls(_place(ratings, shape), _place(columns, shape), heavy)
 
     def unseen_terms(self) -> DataFrame:
@@ -113,6 +107,20 @@ def _pack(weights: DataFrame, slices: int) -> DataFrame:
     )
 
 
+def _copy_to_blocks(columns: DataFrame, ratings: DataFrame, shape: GridShape) -> DataFrame:
+    routes = ratings.select("item_b", "block").distinct()
+    if shape.busy_columns is not None:
+        tiling = Tiling(["item_b"], shape.busy_columns, shape.tasks)
+        return tiling.join(routes, columns, ("block", "slice"))
+    if shape.is_routed:
+        return columns.join(routes.hint("merge"), "item_b")
+    return columns.withColumn("block", _each_of(shape.blocks))
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
 def _place(rows: DataFrame, shape: GridShape) -> DataFrame:
     placed = rows.withColumn("cell", F.col("block") * shape.slices + F.col("slice"))
     return placed.drop("block", "slice").repartitionById(shape.tasks, "cell")

@@ -32,7 +32,8 @@ class GridShape:
 
     ``heavy_users`` would overfill a cell alone. ``busy_columns`` go to so many blocks that several
     tasks must send them. Both are ``None`` if there are none. ``needed_share`` is the part of the
-    weights that meets any rating.
+    weights that meets any rating. ``is_routed`` says whether it pays to find out which blocks
+    need a column, rather than send it to all.
     """
 
     blocks: int
@@ -41,6 +42,7 @@ class GridShape:
     heavy_users: DataFrame | None
     busy_columns: DataFrame | None
     needed_share: float
+    is_routed: bool
 
 
 def choose_shape(ratings: DataFrame, weights: DataFrame) -> GridShape:
@@ -62,12 +64,7 @@ def choose_shape(ratings: DataFrame, weights: DataFrame) -> GridShape:
         load_classes = by_need.collect()
 
     def cost(slices: int) -> float:
-        column_copies = sum(
-            c.movies
-            * min(cells / slices, c.raters)
-            * (c.neighbours + _ROW_COST * min(slices, c.neighbours))
-            for c in classes
-        )
+        column_copies = _column_copies(classes, cells / slices, slices)
         terms_left_off = sum(c.terms for c in load_classes if c.slices_needed > slices)
         return column_copies + _ROW_COST * (totals.ratings * slices + terms_left_off)
 
@@ -81,8 +78,19 @@ def choose_shape(ratings: DataFrame, weights: DataFrame) -> GridShape:
         heavy_users = as_lookup_table(too_large.select("user_id"), "user_id")
     if any(min(blocks, c.max_raters) * c.max_neighbours > CELL_TERMS for c in classes):
         busy_columns = as_lookup_table(_busy_columns(movies, blocks), "item_b")
-    needed_share = sum(c.movies * c.neighbours for c in classes) / max(1, totals.weights)
-    return GridShape(blocks, slices, tasks, heavy_users, busy_columns, needed_share)
+    needed = sum(c.movies * c.neighbours for c in classes)
+    spared = blocks * needed - _column_copies(classes, blocks, slices)
+    is_routed = spared > max(CELL_TERMS, blocks * needed / 4)
+    needed_share = needed / max(1, totals.weights)
+    return GridShape(blocks, slices, tasks, heavy_users, busy_columns, needed_share, is_routed)
+
+
+def _column_copies(classes: list[Row], blocks: float, slices: int) -> float:
+    """The cost of sending each column, slice by slice, to the blocks with one of its raters."""
+    return sum(
+        c.movies * min(blocks, c.raters) * (c.neighbours + _ROW_COST * min(slices, c.neighbours))
+        for c in classes
+    )
 
 
 def _profile(movies: DataFrame, ratings: DataFrame, weights: DataFrame) -> tuple[list[Row], Row]:

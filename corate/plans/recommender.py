@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import round_up
-from corate.operators.cooccurrence import cooccurrence_matrix
+from corate.operators.cooccurrence import cooccurrence_columns, cooccurrence_matrix
 from corate.operators.ranking import LIST_SIZE, top_k
 from corate.operators.ratings import stored_matrix
 from corate.operators.scoring import SCORE_THRESHOLD, filter_scores, round_scores, unseen_scores
@@ -27,16 +27,23 @@ class Recommender:
     cooccurrence: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, cooc_threshold: int = 0) -> "Recommender":
-        """Build both tables from rating events, which are read once."""
+    def fit(
+        cls, ratings: DataFrame, cooc_threshold: int = 0, users: DataFrame | None = None
+    ) -> "Recommender":
+        """Build both tables from rating events, which are read once.
+
+        With ``users``, the result scores like :meth:`for_users`, but spares the matrix columns
+        that none of them needs.
+        """
         matrix = stored_matrix(ratings)
-        return cls(matrix, materialize(cooccurrence_matrix(matrix, cooc_threshold)))
+        if users is None:
+            return cls(matrix, materialize(cooccurrence_matrix(matrix, cooc_threshold)))
+        own = _rows_of(matrix, users)
+        return cls(own, materialize(cooccurrence_columns(matrix, own, cooc_threshold)))
 
     def for_users(self, users: DataFrame) -> "Recommender":
         """Score only these ``user_id`` values. The weights still come from everybody."""
-        wanted = users.select("user_id").distinct()
-        cells = lookup(self.matrix, wanted, "user_id", how="left_semi")
-        return replace(self, matrix=materialize(cells))
+        return replace(self, matrix=_rows_of(self.matrix, users))
 
     def offering(self, movies: DataFrame) -> "Recommender":
         """Score only these ``item_id`` values. Ratings of all movies still count as evidence."""
@@ -70,10 +77,7 @@ def recommend(
     users: DataFrame | None = None,
 ) -> DataFrame:
     """The top-k lists for ``(user_id, item_id, rating)`` events, for all users or those given."""
-    model = Recommender.fit(ratings, cooc_threshold)
-    if users is not None:
-        model = model.for_users(users)
-    return model.lists(k, score_threshold)
+    return Recommender.fit(ratings, cooc_threshold, users).lists(k, score_threshold)
 
 
 def ratings_from_orders(orders: DataFrame, line_items: DataFrame) -> DataFrame:
@@ -83,3 +87,8 @@ def ratings_from_orders(orders: DataFrame, line_items: DataFrame) -> DataFrame:
         F.col("l_partkey").alias("item_id"),
         round_up(F.col("l_quantity") / 10).alias("rating"),
     )
+
+
+def _rows_of(matrix: DataFrame, users: DataFrame) -> DataFrame:
+    wanted = users.select("user_id").distinct()
+    return materialize(lookup(matrix, wanted, "user_id", how="left_semi"))

@@ -39,8 +39,10 @@ def upsert_ratings(store: TableStore, batch: DataFrame) -> None:
 def absorb_ratings(store: TableStore, batch: DataFrame) -> DataFrame:
     """Within an open change, add events to ``HISTORIES`` and ``COOCCURRENCE``.
 
-    Returns the amounts by which the cells moved.
+    Returns the amounts by which the cells moved. A store that has ``EVENTS`` gets them too.
     """
+    if store.folders(EVENTS):
+        store.merge(EVENTS, usable_ratings(batch))
     users = batch.select("user_id")
     known = store.read(HISTORIES, among=users) if store.folders(HISTORIES) else None
     cells = store.merge(HISTORIES, rating_matrix(batch).drop("conflicting"))
@@ -48,19 +50,20 @@ def absorb_ratings(store: TableStore, batch: DataFrame) -> DataFrame:
     return store.merge(COOCCURRENCE, moves)
 
 
-def add_batch(
-    store: TableStore, name: str, batch: DataFrame, keep_events: bool = False
-) -> DataFrame:
-    """Add a named batch of events, unless the store has it, and return how the cells moved.
+def keep_events(store: TableStore, like: DataFrame) -> None:
+    """Make a new store keep all events that it absorbs, which :func:`retract` needs."""
+    if store.folders(HISTORIES):
+        raise ValueError(f"{store.root} has absorbed ratings already")
+    with store.change("keep events"):
+        store.replace(EVENTS, like.filter(F.lit(False)))
 
-    With ``keep_events`` they are also stored in ``EVENTS``, which :func:`retract` needs.
-    """
+
+def add_batch(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
+    """Add a named batch of events, unless the store has it, and return how the cells moved."""
     label = f"batch {name}"
     if store.has_applied(label):
         return _no_moves(store)
     with store.change(label):
-        if keep_events:
-            store.merge(EVENTS, usable_ratings(batch))
         return absorb_ratings(store, batch)
 
 

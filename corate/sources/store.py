@@ -121,6 +121,8 @@ class TableStore:
 
         ``rows`` must be folded already, that is, have the form of the table itself.
         """
+        if self._layers(table) and rows.schema.simpleString() != self._schema(table).simpleString():
+            raise ValueError(f"The batch does not have the columns of {table.name!r}")
         stored = self._add_layer(table, self._layers(table), rows, level=0)
         for level in count():
             layers = self._layers(table)
@@ -136,8 +138,11 @@ class TableStore:
     def _path(self, table: Table, layer: dict) -> str:
         return f"{self.root}/{table.name}/{layer['folder']}"
 
+    def _schema(self, table: Table) -> StructType:
+        return StructType.fromJson(self._tables[table.name]["schema"])
+
     def _scan(self, table: Table, layers: list[dict]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(self._tables[table.name]["schema"]))
+        reader = self.spark.read.schema(self._schema(table))
         return reader.parquet(*(self._path(table, layer) for layer in layers))
 
     def _add_layer(self, table: Table, below: list[dict], rows: DataFrame, level: int) -> DataFrame:

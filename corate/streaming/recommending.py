@@ -35,7 +35,7 @@ def current_histories(store: TableStore) -> DataFrame:
 
 def maintain_cooccurrence(ratings: DataFrame, root: str) -> DataStreamWriter:
     """Pair each batch with itself and its users' stored histories, and add that to the matrix."""
-    return write_to_store(ratings.select("user_id", "item_id", "rating"), root, absorb_ratings)
+    return write_to_store(usable_ratings(ratings), root, absorb_ratings)
 
 
 def maintain_lists(ratings: DataFrame, root: str, k: int = LIST_SIZE) -> DataStreamWriter:
@@ -53,7 +53,7 @@ def maintain_lists(ratings: DataFrame, root: str, k: int = LIST_SIZE) -> DataStr
         fresh = Recommender(histories, materialize(store.read(COOCCURRENCE, among=needed))).lists(k)
         store.replace(LISTS, fresh, among=stale)
 
-    return write_to_store(ratings.select("user_id", "item_id", "rating"), root, apply)
+    return write_to_store(usable_ratings(ratings), root, apply)
 
 
 def serve_requests(requests: DataFrame, root: str, lists: DataFrame) -> DataStreamWriter:

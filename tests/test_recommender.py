@@ -66,9 +66,11 @@ def test_pruned_cells_leave_both_sums(spark):
     assert_rows(lists, [(1, 1, "C", 3.0), (6, 1, "B", 3.0)])
 
 
-def test_scoring_some_users_equals_filtering_the_result(spark):
-    users = frame(spark, [(1,), (1,), (None,), (99,)], "user_id bigint")
-    assert_rows(recommend(ratings_frame(spark, RATINGS), users=users), LISTS[:2])
+@pytest.mark.parametrize("user", [1, 2])
+def test_scoring_some_users_equals_filtering_the_result(spark, user):
+    users = frame(spark, [(user,), (user,), (None,), (99,)], "user_id bigint")
+    lists = recommend(ratings_frame(spark, RATINGS), users=users)
+    assert_rows(lists, [row for row in LISTS if row[0] == user])
 
 
 def test_repeats_multiply_counts_but_give_one_rating(spark):

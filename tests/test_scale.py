@@ -114,6 +114,14 @@ def test_one_long_column_does_not_multiply_all_ratings(spark, monkeypatch):
     assert_rows(model.lists(), brute_force.lists(brute_force.scores(ratings, cells)))
 
 
+def test_columns_of_small_audiences_go_only_where_they_are_needed(spark, monkeypatch):
+    monkeypatch.setattr(grid_shape, "CELL_TERMS", 100)
+    ratings = [(user, user + step, 3.0 + step) for user in range(150) for step in range(2)]
+    model = Recommender.fit(ratings_frame(spark, ratings))
+    assert grid.Grid.lay_out(model.cooccurrence, model.matrix).columns.count() <= len(ratings)
+    assert_rows(model.lists(), brute_force.lists(brute_force.scores(ratings)))
+
+
 def test_lists_need_no_broadcast_and_are_cut_before_the_shuffle(model):
     plan = final_plan(model.lists())
     assert not re.search("Broadcast|Cartesian|SinglePartition|BatchEvalPython", plan)

@@ -88,3 +88,10 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 def test_writing_outside_a_change_is_refused(spark, tmp_path):
     with pytest.raises(RuntimeError):
         TableStore(spark, str(tmp_path)).replace(LOG, amounts(spark, ("a", 1)))
+
+
+def test_a_batch_with_other_columns_is_refused(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="columns"), store.change("mixed"):
+        store.merge(LOG, amounts(spark, ("a", 1)))
+        store.merge(LOG, amounts(spark, ("a", 1)).drop("amount"))

@@ -58,10 +58,14 @@ def test_a_batch_is_added_once(spark, store):
     assert upkeep.add_batch(store, "second", events(spark, EVENTS[60:])).count() > 0
     assert upkeep.add_batch(store, "second", events(spark, EVENTS[60:])).count() == 0
     assert_stored_matrix(store, RATINGS)
+    with pytest.raises(ValueError, match="already"):
+        upkeep.keep_events(store, like=events(spark, []))
 
 
 def test_retractions_erase_rows_and_cells_once(spark, store):
-    upkeep.add_batch(store, "all", events(spark, EVENTS), keep_events=True)
+    upkeep.keep_events(store, like=events(spark, []))
+    upkeep.add_batch(store, "first", events(spark, EVENTS[:50]))
+    upkeep.add_batch(store, "second", events(spark, EVENTS[50:]))
     wishes = [(1, 0, None, at(days=70)), (2, 0, 0, at(days=80)), (3, 99, None, at(days=99))]
     retractions = frame(spark, wishes, SCHEMAS["retractions"])
     kept = [row for row in EVENTS if row[1] != 0 or row[0] > (80 if row[2] == 0 else 70)]
