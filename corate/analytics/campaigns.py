@@ -39,20 +39,12 @@ def find_campaigns(
     is_flood = F.col("busiest_day") >= min_daily_votes
     repeated = cells.filter(is_flood).withColumn("kind", F.lit("repeated"))
     rings = _copy_rings(cells, min_overlap, min_movies)
-    copied = cells.join(rings, "user_id").withColumn("kind", F.lit("copied"))
+    copied = lookup(cells, rings, "user_id").withColumn("kind", F.lit("copied"))
     suspects = materialize(copied.unionByName(repeated, allowMissingColumns=True))
 
-    overall_mean = cells.agg(F.avg("mean_rating")).scalar()
-    others = (
-        cells.join(suspects, ["user_id", "item_id"], "left_anti")
-        .groupBy("item_id")
-        .agg(F.sum("mean_rating").alias("total"), F.count("*").alias("raters"))
-    )
-    steadied = (F.col("total") + _PRIOR_RATINGS * overall_mean) / (F.col("raters") + _PRIOR_RATINGS)
     shift = F.col("mean_rating") - F.col("consensus")
     deviant = materialize(
-        lookup(suspects, others, "item_id", how="left")
-        .withColumn("consensus", F.coalesce(steadied, overall_mean))
+        _with_consensus(suspects, cells)
         .filter(F.abs(shift) >= min_shift)
         .withColumn("direction", F.when(shift > 0, "push").otherwise("sink"))
         .withColumn("campaign", F.struct("kind", "copy_ring", "item_id", "direction"))
@@ -99,6 +91,19 @@ def _voting_cells(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _with_consensus(suspects: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add what the unsuspected raters think of each movie, one vote per rater."""
+    overall_mean = F.lit(cells.agg(F.avg("mean_rating")).first()[0])
+    total = F.sum("mean_rating") + _PRIOR_RATINGS * overall_mean
+    others = (
+        cells.join(suspects, ["user_id", "item_id"], "left_anti")
+        .groupBy("item_id")
+        .agg((total / (F.count("*") + _PRIOR_RATINGS)).alias("consensus"))
+    )
+    judged = lookup(suspects, others, "item_id", how="left")
+    return judged.withColumn("consensus", F.coalesce("consensus", overall_mean))
+
+
 def _copy_rings(cells: DataFrame, min_overlap: float, min_movies: int) -> DataFrame:
     """``(user_id, copy_ring)`` for the accounts that have a near copy.
 

@@ -135,6 +135,24 @@ def cross_validate(
     """
     fold = (F.pmod("user_id", folds) + F.pmod("item_id", folds)) % folds
     cells = matrix.withColumn("fold", fold.cast("int"))
+    errors = (
+        _held_out_errors(cells, thresholds, folds)
+        .groupBy("fold", "step")
+        .agg(F.count("error").alias("scored"), F.sqrt(F.avg(F.pow("error", 2))).alias("rmse"))
+    )
+    settings = matrix.sparkSession.range(folds, numPartitions=1).select(
+        F.col("id").alias("fold"), F.posexplode(F.lit(list(thresholds))).alias("step", "threshold")
+    )
+    return (
+        settings.join(cells.groupBy("fold").agg(F.count("*").alias("test_cells")), "fold", "left")
+        .join(errors, ["fold", "step"], "left")
+        .select("fold", F.col("threshold").cast("bigint"), "test_cells", "scored", "rmse")
+        .fillna(0, ["test_cells", "scored"])
+    )
+
+
+def _held_out_errors(cells: DataFrame, thresholds: Sequence[int], folds: int) -> DataFrame:
+    """``(fold, step, error)`` of each cell under the ``step``-th threshold, null if unscored."""
     fold_a, fold_b = F.col("fold_a"), F.col("fold_b")
     pairs = corated(cells, "fold", "rating", "rating_rows")
     events = F.col("rating_rows_a") * F.col("rating_rows_b")
@@ -150,21 +168,10 @@ def cross_validate(
         )
 
     weights = [F.when(F.col("cooc") > t, F.col("cooc").cast("double")) for t in thresholds]
-    errors = (
+    return (
         lookup(pairs.filter(fold_a != fold_b), materialize(counts), "item_a", "item_b")
         .select("user_id", F.inline(F.array(as_evidence("a", "b"), as_evidence("b", "a"))))
         .groupBy("user_id", "item_id", "fold")
         .agg(F.array(*(F.sum(w * F.col("gap")) / F.sum(w) for w in weights)).alias("errors"))
         .select("fold", F.posexplode("errors").alias("step", "error"))
-        .groupBy("fold", "step")
-        .agg(F.count("error").alias("scored"), F.sqrt(F.avg(F.pow("error", 2))).alias("rmse"))
-    )
-    settings = matrix.sparkSession.range(folds, numPartitions=1).select(
-        F.col("id").alias("fold"), F.posexplode(F.lit(list(thresholds))).alias("step", "threshold")
-    )
-    return (
-        settings.join(cells.groupBy("fold").agg(F.count("*").alias("test_cells")), "fold", "left")
-        .join(errors, ["fold", "step"], "left")
-        .select("fold", F.col("threshold").cast("bigint"), "test_cells", "scored", "rmse")
-        .fillna(0, ["test_cells", "scored"])
     )

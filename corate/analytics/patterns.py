@@ -38,6 +38,18 @@ def association_rules(matrix: DataFrame, min_support: int = 5, one_in: int = 100
     held = materialize(held.join(pairs, ["item_a", "item_b"], "left_semi"))
     extended = tiled_self_join(held, ["user_id", "item_a"], "item_b")
     triples = frequent(extended, "item_a", "item_b_a", "item_b_b").toDF("x", "y", "z", "support")
+    confidence = F.col("support") / F.col("given_support")
+    lift = confidence * users / F.col("raters")
+    return (
+        _rules(singles, pairs, triples)
+        .join(singles.toDF("item_id", "raters"), "item_id")
+        .withColumns({"confidence": confidence, "lift": lift})
+        .select("given_ids", "item_id", "support", "confidence", "lift")
+    )
+
+
+def _rules(singles: DataFrame, pairs: DataFrame, triples: DataFrame) -> DataFrame:
+    """``(given_ids, item_id, support, given_support)`` for each member of each set."""
 
     def rule(first: str, second: str, implied: str) -> Column:
         given = F.col(first).alias("item_a"), F.col(second).alias("item_b")
@@ -55,14 +67,7 @@ def association_rules(matrix: DataFrame, min_support: int = 5, one_in: int = 100
         .withColumn("given_ids", F.concat_ws(",", "item_a", "item_b"))
         .select("given_ids", "item_id", "support", "given_support")
     )
-    confidence = F.col("support") / F.col("given_support")
-    lift = confidence * users / F.col("raters")
-    return (
-        from_two.union(from_one)
-        .join(singles.toDF("item_id", "raters"), "item_id")
-        .withColumns({"confidence": confidence, "lift": lift})
-        .select("given_ids", "item_id", "support", "confidence", "lift")
-    )
+    return from_two.union(from_one)
 
 
 def estimate_strong_pairs(matrix: DataFrame, min_raters: int = 20, one_in: int = 8) -> DataFrame:

@@ -65,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
     known = {**_ARGUMENTS, "name": {"choices": list(all_jobs()), "metavar": "name"}}
 
     def add(name: str, run: Callable[..., None], *arguments: str) -> None:
-        summary = inspect.getdoc(run).splitlines()[0]
+        summary = inspect.getdoc(run).splitlines()[0].replace("``", "")
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
         for argument in arguments:

@@ -33,6 +33,7 @@ class Size(NamedTuple):
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether every executor can hold a copy."""
         return self.bytes <= BROADCAST_BYTES
 
 

@@ -2,11 +2,22 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from corate import build_session
 from tests.odd_tables import write_odd_tables
 
+# Every example runs Spark jobs, so they are few, slow and the same each time.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -36,7 +36,7 @@ def test_rounding_of_every_decimal_tie_and_its_neighbours(spark):
     assert_maps(spark, round_to_thousandths, "double", {value: round(value, 3) for value in values})
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10)
 @given(st.lists(st.floats(allow_nan=False), min_size=50))
 def test_rounding_of_any_double(spark, values):
     assert_maps(spark, round_to_thousandths, "double", {value: round(value, 3) for value in values})

@@ -3,7 +3,7 @@
 import math
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from corate import Recommender, recommend
@@ -118,7 +118,6 @@ def test_histories_round_trip_with_repeats(spark):
     assert_rows(explode_histories(user_histories(ratings_frame(spark, ratings))), ratings)
 
 
-@settings(max_examples=5, deadline=None, database=None)
 @given(
     st.lists(
         st.tuples(st.integers(0, 8), st.sampled_from("1a2öｍ𝐦:Z"), st.integers(-2, 12)), min_size=20
