@@ -1,15 +1,26 @@
 """Connected components by randomised contraction (Bögeholz et al., ICDE 2020).
 
-Every node merges into whichever of itself and its neighbours has the lowest hash. Each such pass
-shrinks the graph by a constant factor in expectation, so even a long chain needs only
-logarithmically many. A hub is one row of an aggregate; its neighbours are never gathered.
+Every node draws a lot and merges into the node with the lowest lot that any task can reach from
+it over the links which that task holds. This includes all its neighbours, so each pass shrinks
+the graph by a constant factor in expectation, and even a long chain needs only logarithmically
+many. A hub is one row per task; its neighbours are never gathered.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.graph import union_find
 from corate.scale.lookup import lookup
-from corate.scale.scratch import materialize
+from corate.scale.scratch import RollingTable, materialize, materialize_scoped
+
+cloudpickle.register_pickle_by_value(union_find)
+
+# The links that one task unites in memory.
+LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -17,33 +28,51 @@ def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
     ``links`` is a stored table with two columns of nodes. ``nodes`` lists each node once.
     """
-    links = links.toDF("a", "b")
-    merges = [nodes.toDF("node").withColumn("leader", F.col("node"))]
-    while not links.isEmpty():
-        merges.append(materialize(_pick_leaders(links, seed=len(merges))))
-        links = materialize(_contract(links, merges[-1]))
-    roots = merges.pop()
-    for merge in reversed(merges):
-        followed = merge.join(roots.toDF("leader", "root"), "leader", "left")
-        roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(roots)
+    placed = nodes.toDF("node").join(component_leaders(links), "node", "left")
+    roots = materialize(placed.select("node", F.coalesce("leader", "node").alias("leader")))
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return lookup(roots, components, "leader").drop("leader")
 
 
-def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def drawn(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node"))
+def component_leaders(links: DataFrame) -> DataFrame:
+    """A stored ``(node, leader)`` for every node of a stored table of links.
+
+    Nodes are connected exactly if they have the same leader, which is some node among them.
+    """
+    return materialize_scoped(links.sparkSession, lambda: _leaders(links.toDF("a", "b")))
 
-    ends = links.withColumn("node", F.explode(F.array("a", "b")))
-    return ends.groupBy("node").agg(F.min(F.least(drawn("a"), drawn("b")))["node"].alias("leader"))
+
+def _leaders(links: DataFrame) -> DataFrame:
+    merges, remaining = [], RollingTable()
+    while count := links.count():
+        merges.append(materialize(_pick_leaders(links, count, seed=len(merges))))
+        links = remaining.store(_contract(links, merges[-1]))
+    roots = merges.pop() if merges else links.toDF("node", "leader")
+    for merge in reversed(merges):
+        followed = lookup(merge, roots.toDF("leader", "root"), "leader", how="left")
+        roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
+        roots = remaining.store(roots)
+    return roots
+
+
+def _pick_leaders(links: DataFrame, count: int, seed: int) -> DataFrame:
+    lots = {f"lot_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
+    kind = links.schema["a"].dataType.simpleString()
+    unite = partial(union_find.local_leaders, limit=LINKS_PER_TASK)
+    return (
+        links.coalesce(math.ceil(count / LINKS_PER_TASK))
+        .withColumns(lots)
+        .mapInArrow(unite, f"node {kind}, leader {kind}, lot BIGINT")
+        .groupBy("node")
+        .agg(F.min_by("leader", "lot").alias("leader"))
+    )
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
-        links = links.join(leaders.toDF(end, f"leader_{end}"), end)
+        links = lookup(links, leaders.toDF(end, f"leader_{end}"), end)
     ends = "leader_a", "leader_b"
     merged = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return merged.filter(F.col("a") != F.col("b")).distinct()

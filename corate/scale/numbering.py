@@ -1,9 +1,9 @@
-"""Consecutive row numbers without moving all rows to one task."""
+"""Consecutive row numbers and running totals without moving all rows to one task."""
 
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.scale.scratch import materialize
@@ -32,3 +32,18 @@ def number_rows(rows: DataFrame, order: list[Column | str], name: str) -> DataFr
     """Number rows from 1 in an order that must have no ties."""
     ranges = rows.orderBy(*order).withColumn("sorted_range", F.spark_partition_id())
     return number_runs(ranges, ["sorted_range"], name).drop("sorted_range")
+
+
+def total_before(rows: DataFrame, order: list[Column | str], weight: str, name: str) -> DataFrame:
+    """Add the sum of an integer ``weight`` over all earlier rows, in an order without ties."""
+    ranges = materialize(rows.orderBy(*order).withColumn("sorted_range", F.spark_partition_id()))
+    totals = ranges.groupBy("sorted_range").agg(F.sum(weight).alias("total"))
+    table = totals.toArrow().sort_by("sorted_range")
+    shifts = list(accumulate(table["total"].to_pylist(), initial=0))[:-1]
+    lookup = table.select(["sorted_range"]).append_column("shift", pa.array(shifts, pa.int64()))
+    so_far = Window.partitionBy("sorted_range").orderBy(*order)
+    return (
+        ranges.join(F.broadcast(rows.sparkSession.createDataFrame(lookup)), "sorted_range")
+        .withColumn(name, F.col("shift") + F.sum(weight).over(so_far) - F.col(weight))
+        .drop("sorted_range", "shift")
+    )

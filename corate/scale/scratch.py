@@ -7,7 +7,7 @@ true size. Each application works in a freshly named subfolder, the only thing e
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -72,3 +72,27 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or scratch_path(spark, "table")
     rows.write.parquet(folder, mode="errorifexists")
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_scoped(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and free the scratch tables that it made on the way."""
+    folder = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return materialize(build(), folder)
+
+
+class RollingTable:
+    """The stored state of a loop. Storing a new state frees the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows, which may derive from the previous state, and scan them."""
+        spark = rows.sparkSession
+        previous, self._folder = self._folder, scratch_path(spark, "state")
+        stored = materialize(rows, self._folder)
+        if previous:
+            system, location = locate(spark, previous)
+            system.delete(location, True)
+        return stored
