@@ -45,7 +45,7 @@ def component_leaders(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame) -> DataFrame:
-    merges, remaining = [], RollingTable()
+    merges, remaining = [], RollingTable(links.sparkSession)
     while count := links.count():
         merges.append(materialize(_pick_leaders(links, count, seed=len(merges))))
         links = remaining.store(_contract(links, merges[-1]))

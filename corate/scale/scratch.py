@@ -82,17 +82,18 @@ def materialize_scoped(spark: SparkSession, build: Callable[[], DataFrame]) -> D
 
 
 class RollingTable:
-    """The stored state of a loop. Storing a new state frees the one before it."""
+    """The stored state of a loop. Storing a new state frees the one before it.
 
-    def __init__(self) -> None:
-        self._folder: str | None = None
+    The states belong to the scope in which the table was made.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder, self._states = spark, scratch_path(spark, "loop"), 0
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write rows, which may derive from the previous state, and scan them."""
-        spark = rows.sparkSession
-        previous, self._folder = self._folder, scratch_path(spark, "state")
-        stored = materialize(rows, self._folder)
-        if previous:
-            system, location = locate(spark, previous)
-            system.delete(location, True)
+        self._states += 1
+        stored = materialize(rows, f"{self._folder}/{self._states}")
+        system, previous = locate(self._spark, f"{self._folder}/{self._states - 1}")
+        system.delete(previous, True)
         return stored
