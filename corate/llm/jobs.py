@@ -1,12 +1,33 @@
-"""Every corpus operator as a job of ``(spark, data_dir)`` that returns a report per row."""
+"""Every corpus operator as a job of ``(spark, data_dir)`` over a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.llm import near_duplicates, substrings
+from corate.llm import (
+    byte_bpe,
+    embedding_duplicates,
+    html_extraction,
+    licenses,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    substrings,
+)
 from corate.llm.bayes_lsh import MinHashTest
 from corate.llm.columns import text_or_empty
-from corate.llm.tables import read_table
+from corate.llm.tables import read_table, tokenizer_file
+from corate.llm.toxicity import ToxicityModel
+
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEPARATOR_ID = 1
+TOXIC_FROM = 0.3
+# Spark hides settings with "secret" in their name from its listings.
+KEY_SETTING = "spark.corate.pseudonym.secret"
+PUBLIC_TRIAL_KEY = "public key for trial runs"
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +42,72 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     spaced = F.trim(F.regexp_replace(text_or_empty(), r"\s{2,}|[\x09-\x0D]", " "))
     digest = F.sha2(spaced, 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest, "removed")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distances from its language, and whether it is kept."""
+    return quality.judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms for personal data, and a list of these."""
+    return pii.find_pseudonyms(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's ``KEY_SETTING``. Without one, anybody can undo the pseudonyms."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        logging.getLogger(__name__).warning("%s is not set; using a public key", KEY_SETTING)
+    return key or PUBLIC_TRIAL_KEY
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    texts = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.93 or more."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return embedding_duplicates.embedding_duplicate_groups(embeddings)
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document, and report its token count and a digest of each."""
+    ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
+    encoded = byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks)
+    return byte_bpe.decode_documents(encoded, ranks).select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from three quarters of the labels, then score every document."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scores = ToxicityModel.fit(docs, labels.filter(~_is_held_out())).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    docs = read_table(spark, data_dir, "documents")
+    pieces = packing.pack_documents(docs, tokenizer, SEPARATOR_ID)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
