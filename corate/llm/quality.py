@@ -24,6 +24,8 @@ from corate.scale.scratch import materialize, materialize_scoped
 # A text with more copies than this, and than this share of all rows, shapes no reference.
 _MASS_COPIES = 10
 _MASS_SHARE = 0.001
+# For the histogram of common words, a word stands for the letters that it starts with.
+_LETTER = r"[\pL\pM]"
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,9 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.17
-    max_word_distance: float = 0.3
-    noise_margin: float = 3.0
+    max_class_distance: float = 0.14
+    max_word_distance: float = 0.25
+    noise_margin: float = 2.0
     common_words: int = 16
     min_reference_words: int = 2000
 
@@ -97,10 +99,6 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(divergence) / 2)
 
 
-def _plain_words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}]+"), "")
-
-
 def _references(texts: DataFrame, rules: QualityRules) -> DataFrame:
     limit = max(_MASS_COPIES, _MASS_SHARE * texts.count())
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
@@ -125,11 +123,13 @@ def _class_shares(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    words = texts.dropna(subset="lang").select("lang", F.explode(_plain_words("text")).alias("word"))
+    starts = F.regexp_extract_all(F.lower("text"), F.lit(rf"(?=\S)({_LETTER}*+)\S*+"), 1)
+    words = texts.dropna(subset="lang").select("lang", F.explode(starts).alias("word"))
     counts = materialize(words.groupBy("lang", "word").count())
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     charts = (
-        counts.withColumn("place", place)
+        counts.filter(F.col("word") != "")
+        .withColumn("place", place)
         .filter(F.col("place") <= rules.common_words)
         .groupBy("lang")
         .agg(
@@ -158,41 +158,41 @@ def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None)
         rows,
         n_words=F.size("words").cast("bigint"),
         n_dup_lines=repeated_lines(text),
-        classes=F.col("class_counts"),
-        common=let(_plain_words(text), _common_word_counts),
+        common=_common_word_counts(text),
     )
-    class_distance = jensen_shannon(F.col("classes"), F.coalesce("class_shares", pooled_shares))
+    class_distance = jensen_shannon(F.col("class_counts"), F.coalesce("class_shares", pooled_shares))
     word_distance = jensen_shannon(F.col("common"), F.col("word_counts"))
-    n_words, n_plain = F.col("n_words"), total(F.col("common"))
+    n_words = F.col("n_words")
     rows = bind(
         rows,
         base_failed=(n_words < rules.min_words)
         | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words),
         class_distance=F.when(n_words >= rules.min_words, class_distance),
-        word_distance=F.when(n_plain >= rules.min_words, word_distance),
+        word_distance=F.when(n_words >= rules.min_words, word_distance),
     )
 
-    def diverges(distance: str, limit: float, bins: Column, sample: Column) -> Column:
+    def diverges(distance: str, limit: float, histogram: Column) -> Column:
         """A sample of ``n`` from the reference diverges by ``(bins - 1) / (8 n ln 2)`` or so."""
-        noise = F.try_divide(bins - 1, sample * (8 * math.log(2)))
+        noise = F.try_divide(F.size(histogram) - 1, total(histogram) * (8 * math.log(2)))
         return (F.col(distance) ** 2 > limit**2 + rules.noise_margin * noise).eqNullSafe(True)
 
     return rows.withColumn(
         "kept",
         ~F.col("base_failed")
-        & ~diverges("class_distance", rules.max_class_distance, F.size("classes"), n_words)
-        & ~diverges("word_distance", rules.max_word_distance, F.size("common"), n_plain),
+        & ~diverges("class_distance", rules.max_class_distance, F.col("class_counts"))
+        & ~diverges("word_distance", rules.max_word_distance, F.col("common")),
     )
 
 
-def _common_word_counts(words: Column) -> Column:
-    """How often each of ``common_words`` occurs, and then how many other words there are."""
-    hits = F.filter(words, lambda word: F.array_contains("common_words", word))
+def _common_word_counts(text: Column) -> Column:
+    """How often each of ``common_words`` occurs, and then how many other ``words`` there are."""
+    choices = F.array_join("common_words", "|")
+    pattern = F.concat(F.lit(r"(?<!\S)(?:"), choices, F.lit(f")(?!{_LETTER})"))
 
     def histogram(found: Column) -> Column:
         counts = F.transform(
             "common_words", lambda word: F.size(found) - F.size(F.array_remove(found, word))
         )
-        return F.array_append(counts, F.size(words) - F.size(found))
+        return F.array_append(counts, F.size("words") - F.size(found))
 
-    return let(hits, histogram)
+    return let(F.regexp_extract_all(F.lower(text), pattern, 0), histogram)

@@ -3,15 +3,20 @@
 Everything is computed within the row, in time that grows as ``n log n`` with its length.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.llm.columns import bind, let
 
-# The character classes besides letters that are not upper case, white space and all the rest.
-_RARE_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，""")
-_COMMON_CLASSES = r"\p{Ll}\p{Lo}\p{Lm}\p{M}\s"
-CHARACTER_CLASSES = len(_RARE_CLASSES) + 3
+CHARACTER_CLASSES = 6
+
+# Most of a text is small letters and white space. The other classes are counted in what is left.
+_COMMON_ASCII = "[a-z ]+"
+_COMMON = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}\s]+"
+_CAPITALS = r"\p{Lu}\p{Lt}"
+_PROSE_PUNCTUATION = r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，"""
 
 
 def words_of(text: Column) -> Column:
@@ -22,10 +27,12 @@ def words_of(text: Column) -> Column:
 def with_character_counts(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``words``, ``word_chars``, ``n_symbols`` and the histogram ``class_counts``.
 
-    Its classes are lower-case or caseless letters, white space, capitals, digits, the punctuation
-    of prose, and everything else.
+    Its classes are small or caseless letters, white space, capitals, the punctuation of prose,
+    numbers and everything else. A run of digits counts once, so that one long account number
+    does not outweigh a short text.
     """
-    rows = bind(rows, words=words_of(text), rare=F.regexp_replace(text, f"[{_COMMON_CLASSES}]+", ""))
+    uncommon = F.regexp_replace(F.regexp_replace(text, _COMMON_ASCII, ""), _COMMON, "")
+    rows = bind(rows, words=words_of(text), rare=uncommon)
 
     def count(characters: str) -> Column:
         return F.length(F.regexp_replace("rare", f"[^{characters}]+", ""))
@@ -34,12 +41,19 @@ def with_character_counts(rows: DataFrame, text: Column) -> DataFrame:
         rows,
         word_chars=F.length(F.concat_ws("", "words")).cast("bigint"),
         n_symbols=count("#*$%&|<>").cast("bigint"),
-        rare_counts=F.array(*map(count, _RARE_CLASSES)),
+        rare_counts=F.array(F.length("rare"), *map(count, (_CAPITALS, _PROSE_PUNCTUATION, r"\pN"))),
+    )
+    in_words = F.col("word_chars")
+    rare, capitals, punctuation, digits = (F.col("rare_counts")[place] for place in range(4))
+    counts = F.array(
+        in_words - rare,
+        F.length(text) - in_words,
+        capitals,
+        punctuation,
+        F.when(digits > 0, F.regexp_count(text, F.lit(r"\pN+"))).otherwise(0),
+        rare - capitals - punctuation - digits,
     )
-    named = [F.col("rare_counts")[place] for place in range(len(_RARE_CLASSES))]
-    in_words, rare = F.col("word_chars"), F.length("rare")
-    counts = F.array(in_words - rare, F.length(text) - in_words, *named, rare - sum(named))
-    return rows.withColumn("class_counts", counts).drop("rare", "rare_counts")
+    return bind(rows, class_counts=counts).drop("rare", "rare_counts")
 
 
 def repeated_lines(text: Column) -> Column:
@@ -57,14 +71,10 @@ def with_repeated_words(rows: DataFrame, width: int = 3) -> DataFrame:
     words = F.col("words")
 
     def window(start: Column) -> list[Column]:
-        return [F.get(words, start + offset) for offset in range(width)]
+        return [words[start + offset if offset else start] for offset in range(width)]
 
-    def with_equal_neighbour(entries: Column, key) -> Column:
-        return F.filter(
-            entries,
-            lambda entry, place: (key(entry) == key(F.get(entries, place + 1)))
-            | (key(entry) == key(F.get(entries, place - 1))),
-        )
+    def same_hash(left: Column, right: Column) -> Column:
+        return F.shiftright(left.bitwiseXOR(right), 31) == 0
 
     def spelled(number: Column) -> Column:
         start = number.bitwiseAND(2**31 - 1).cast("int")
@@ -77,9 +87,19 @@ def with_repeated_words(rows: DataFrame, width: int = 3) -> DataFrame:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
     numbers = F.transform(firsts, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), 31) + at)
     rows = bind(bind(rows, numbers=numbers), by_hash=F.sort_array("numbers")).drop("numbers")
-    suspects = with_equal_neighbour(F.col("by_hash"), lambda number: F.shiftright(number, 31))
-    repeated = let(
-        F.sort_array(F.transform(suspects, spelled)),
-        lambda entries: with_equal_neighbour(entries, lambda entry: entry["text"]),
-    )
+    suspects = F.sort_array(F.transform(_like_a_neighbour(F.col("by_hash"), same_hash), spelled))
+    repeated = let(suspects, lambda own: _like_a_neighbour(own, lambda a, b: a["text"] == b["text"]))
     return bind(rows, n_repeat_words=let(F.sort_array(repeated["start"]), covered)).drop("by_hash")
+
+
+def _like_a_neighbour(entries: Column, are_alike: Callable[[Column, Column], Column]) -> Column:
+    """The entries that are like the one before or after them, each once."""
+
+    def members(starts: Column) -> Column:
+        places = F.array_union(starts, F.transform(starts, lambda place: place + 1))
+        return F.transform(places, lambda place: entries[place])
+
+    def start_of_pair(entry: Column, place: Column) -> Column:
+        return F.when(are_alike(entry, F.get(entries, place + 1)), place).otherwise(-1)
+
+    return let(F.array_remove(F.transform(entries, start_of_pair), -1), members)
