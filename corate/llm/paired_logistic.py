@@ -19,8 +19,8 @@ class Penalties:
     ``counterfactual`` weighs half the squared change of the logit under a swap.
     """
 
-    lasso: float = 0.3
-    ridge: float = 0.02
+    lasso: float = 0.05
+    ridge: float = 0.1
     counterfactual: float = 5.0
 
 

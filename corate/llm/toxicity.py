@@ -4,9 +4,10 @@ Labelled data mention some groups mostly in abuse, so a plain classifier learns
 names. Here every labelled sentence with an identity term is paired with copies in which the term
 is swapped, and the change of the score between them is part of the loss.
 
-A text's features are its lower-case words and their first bytes, which stand in for stems. Spark
-counts them, selects the telling ones and builds the examples and swaps. Only that bounded matrix
-is collected and fitted. Scoring is one pass without a shuffle.
+A text's features are its lower-case words and their first bytes, which stand in for stems, and
+whether each occurs more than once. Spark counts them, selects the telling ones and builds the
+examples and swaps. Only that bounded matrix is collected and fitted. Scoring is one pass without
+a shuffle.
 """
 
 from collections.abc import Iterator
@@ -27,7 +28,9 @@ from corate.llm.paired_logistic import Penalties, Swap, fit_weights, sigmoid
 from corate.llm.words import Words, utf8
 from corate.scale.scratch import materialize, scratch_scope
 
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7)
+# A feature must raise the log-likelihood of the labels by this much, which chance rarely does.
+MIN_EVIDENCE = 7.0
 
 _WORD_BYTES = bytes(value > 127 or bytes([value]).isalnum() for value in range(256))
 _FILTER_SLOTS = 2**20
@@ -87,39 +90,43 @@ class ToxicityModel:
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the hash, for each occurrence of a feature."""
+    """The number of the text and an even hash, for each occurrence of a word or stem."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\x00-\x7F]", " ")
     words = Words.of(utf8(plain), _WORD_BYTES)
-    owners, lengths = np.repeat(np.arange(len(texts)), words.counts), words.ends - words.starts
-    stems = [(lengths >= size, words.hashes(seed=size, prefix=size)) for size in STEM_BYTES]
-    return (
-        np.concatenate([owners, *(owners[has_stem] for has_stem, _ in stems)]),
-        np.concatenate([words.hashes(), *(own[has_stem] for has_stem, own in stems)]).view(np.int64),
-    )
+    owners, hashes = [np.repeat(np.arange(len(texts)), words.counts)], [words.hashes()]
+    for size in STEM_BYTES:
+        has_stem = np.flatnonzero(words.ends - words.starts >= size)
+        words = words._replace(starts=words.starts[has_stem], ends=words.ends[has_stem])
+        owners.append(owners[-1][has_stem])
+        hashes.append(words.hashes(seed=size, prefix=size))
+    return np.concatenate(owners), np.concatenate(hashes).view(np.int64) << 1
 
 
-def _distinct_pairs(texts: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(texts << 32 | features)
-    pairs = pairs[run_bounds(pairs)[:-1]]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _features(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a feature. An odd feature marks a repeated occurrence."""
+    distinct, numbers = np.unique(hashes, return_inverse=True)
+    pairs = np.sort(owners << 32 | numbers)
+    bounds = run_bounds(pairs)
+    owners, features = pairs[bounds[:-1]] >> 32, distinct[pairs[bounds[:-1]] & 0xFFFFFFFF]
+    is_repeated = np.diff(bounds) > 1
+    return np.append(owners, owners[is_repeated]), np.append(features, features[is_repeated] + 1)
 
 
 class _FeatureIndex:
     """Finds a few chosen features in texts. A bitmap rules out most others at a glance."""
 
     def __init__(self, features: np.ndarray) -> None:
-        self._order = np.argsort(features)
-        self._sorted = features[self._order]
+        self._features = pa.array(features)
         self._may_hold = np.zeros(_FILTER_SLOTS, bool)
-        self._may_hold[features & _FILTER_SLOTS - 1] = True
+        self._may_hold[features >> 1 & _FILTER_SLOTS - 1] = True
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text's number and the number of a feature that it has."""
         owners, hashes = _occurrences(texts)
-        likely = np.flatnonzero(self._may_hold[hashes & _FILTER_SLOTS - 1])
-        places = np.searchsorted(self._sorted, hashes[likely]).clip(max=len(self._sorted) - 1)
-        is_found = self._sorted[places] == hashes[likely]
-        return _distinct_pairs(owners[likely[is_found]], self._order[places[is_found]])
+        likely = np.flatnonzero(self._may_hold[hashes >> 1 & _FILTER_SLOTS - 1])
+        owners, features = _features(owners[likely], hashes[likely])
+        numbers = pc.index_in(features, self._features).fill_null(-1).to_numpy()
+        return owners[numbers >= 0], numbers[numbers >= 0]
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -137,13 +144,12 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features that lean most surely towards toxic texts, by the G-test, strongest first."""
+    """The features whose texts are mostly toxic, the surest by the G-test first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in portions(batches, "text"):
-            owners, hashes = _occurrences(rows["text"])
-            features, numbers = np.unique(hashes, return_inverse=True)
-            owners, numbers = _distinct_pairs(owners, numbers)
+            owners, held = _features(*_occurrences(rows["text"]))
+            features, numbers = np.unique(held, return_inverse=True)
             is_toxic = rows["toxic"].to_numpy()[owners] == 1
             sides = {"toxic": numbers[is_toxic], "clean": numbers[~is_toxic]}
             counts = {name: np.bincount(own, minlength=len(features)) for name, own in sides.items()}
@@ -156,12 +162,14 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         parts = [F.when(n > 0, n * F.log(n)).otherwise(0.0) for n in (*counts, sum(counts))]
         return sum(parts[:-1]) - parts[-1]
 
-    gain = information(toxic, clean) + information(all_toxic - toxic, total - all_toxic - clean)
+    all_toxic, all_clean = F.lit(all_toxic), F.lit(total - all_toxic)
+    apart = information(toxic, clean) + information(all_toxic - toxic, all_clean - clean)
+    gain = apart - information(all_toxic, all_clean)
     chosen = (
         examples.mapInArrow(count, "feature BIGINT, toxic BIGINT, clean BIGINT")
         .groupBy("feature")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .filter((toxic > 1) & (toxic * total > (toxic + clean) * all_toxic))
+        .filter((toxic > clean) & (toxic * all_clean > clean * all_toxic) & (gain > MIN_EVIDENCE))
         .orderBy(gain.desc(), "feature")
         .limit(limit)
     )
