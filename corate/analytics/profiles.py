@@ -28,17 +28,21 @@ def monthly_profile(ratings: DataFrame) -> DataFrame:
         F.when(usable, F.col("item_id")).alias("movie"),
         (usable & ~is_on_scale()).alias("off_scale"),
     ]
-    rows = ratings.select(utc_month("received_at").alias("period"), "rating_id", *counted)
+    period = F.explode(F.array(utc_month("received_at"), F.lit("all"))).alias("period")
+    rows = ratings.select(period, F.lit(True).alias("is_row"), "rating_id", *counted)
+    # The overall line is there even without any rating.
+    blanks = [F.lit(None)] * (len(rows.columns) - 1)
+    nothing = ratings.sparkSession.range(1, numPartitions=1).select(F.lit("all"), *blanks)
     measures = [
-        F.count("*").alias("row_count"),
+        F.count("is_row").alias("row_count"),
         F.count_distinct("rating_id").alias("events"),
-        F.count_if(F.col("user").isNull()).alias("invalid"),
+        F.count_if(F.col("is_row") & F.col("user").isNull()).alias("invalid"),
         F.count_if("off_scale").alias("out_of_range"),
         F.count_distinct("user").alias("users"),
         F.count_distinct("movie").alias("movies"),
         F.count_distinct("user", "movie").alias("cells"),
     ]
-    periods = rows.groupBy("period").agg(*measures).union(rows.agg(F.lit("all"), *measures))
+    periods = rows.union(nothing).groupBy("period").agg(*measures)
     possible_cells = F.col("users").cast("double") * F.col("movies")
     return periods.withColumn("density", F.try_divide("cells", possible_cells))
 

@@ -7,6 +7,7 @@ from corate.operators.cooccurrence import mirror, shared_raters
 from corate.operators.ranking import LIST_SIZE, strongest_neighbours, top_k
 from corate.operators.scoring import filter_scores, unseen_scores
 from corate.scale.iteration import iterate
+from corate.scale.lookup import lookup_in
 from corate.scale.scratch import materialize
 
 
@@ -40,14 +41,15 @@ def _walk_from_every_movie(
     chance = F.col("raters") / F.sum("raters").over(Window.partitionBy("item_a"))
     moves = materialize(nearest.select("item_a", "item_b", chance).toDF("item_a", "to", "chance"))
     origins = moves.select("item_a", F.col("item_a").alias("item_b")).distinct()
+    with_moves = lookup_in(moves)
 
     def step(masses: DataFrame, _iteration: int) -> DataFrame:
         moved = (1 - restart) * F.col("mass") * F.col("chance")
         return (
             origins.withColumn("mass", F.lit(restart))
-            .union(masses.join(moves, "item_a").select("to", "item_b", moved))
+            .union(with_moves(masses, "item_a").select("to", "item_b", moved))
             .groupBy("item_a", "item_b")
             .agg(F.sum("mass").alias("mass"))
         )
 
-    return iterate(origins.withColumn("mass", F.lit(1.0)), step, steps)
+    return iterate(origins.withColumn("mass", F.lit(1.0)), step, steps, store_every=1)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.vectors import hashed_vector
 from corate.scale.iteration import carrier
-from corate.scale.scratch import materialize
+from corate.scale.scratch import RollingTable
 from corate.scale.sizing import measure
 
 # Takes the ratings joined with the other side's vectors, the key to fit, and those vectors.
@@ -54,11 +54,12 @@ def alternate(
         cells.select(key).distinct().withColumn("vector", start_vector(key, length))
         for key in ("user_id", "item_id")
     )
+    user_state, movie_state = RollingTable(cells.sparkSession), RollingTable(cells.sparkSession)
     with (
         carrier(cells, "item_id", "user_id", measure(movies)) as to_users,
         carrier(cells, "user_id", "item_id", measure(users)) as to_movies,
     ):
         for _ in range(iterations):
-            users = materialize(refit(to_users(movies), "user_id", movies))
-            movies = materialize(refit(to_movies(users), "item_id", users))
+            users = user_state.store(refit(to_users(movies), "user_id", movies))
+            movies = movie_state.store(refit(to_movies(users), "item_id", users))
     return users, movies

@@ -31,10 +31,10 @@ def sum_terms(
     ratings = ratings.sort_by([("user_id", "ascending"), ("item_b", "ascending")])
     candidates = pc.list_flatten(columns["item_id"])
     users, movies = pc.unique(ratings["user_id"]), pc.unique(candidates).sort()
-    user, movie = _codes(ratings["user_id"], users), _codes(candidates, movies)
-    rated = _codes(ratings["item_b"], movies) if skip_rated else None
-    rating, keep = _numbers(ratings, "rating"), _numbers(ratings, "keep")
-    cooc, offset = _numbers(columns, "cooc"), _numbers(columns, "offset")
+    user, movie = codes_of(ratings["user_id"], users), codes_of(candidates, movies)
+    rated = codes_of(ratings["item_b"], movies) if skip_rated else None
+    rating, keep = numbers_in(ratings, "rating"), numbers_in(ratings, "keep")
+    cooc, offset = numbers_in(columns, "cooc"), numbers_in(columns, "offset")
     start, length = _column_ranges(ratings, columns)
 
     span = len(movies) + 1
@@ -65,12 +65,12 @@ def sum_terms(
     return pa.table(result, names=["user_id", "item_id", "score", "weight"])
 
 
-def _codes(ids: pa.ChunkedArray, known: pa.Array) -> np.ndarray:
+def codes_of(ids: pa.ChunkedArray, known: pa.Array) -> np.ndarray:
     """The place of each id among the known ones; an unknown id gets the place after the last."""
     return pc.index_in(ids, known).fill_null(len(known)).to_numpy().astype(int)
 
 
-def _numbers(rows: pa.Table, name: str) -> np.ndarray | None:
+def numbers_in(rows: pa.Table, name: str) -> np.ndarray | None:
     """All numbers in a column, or in its arrays, if there is such a column."""
     if name not in rows.column_names:
         return None
@@ -80,7 +80,7 @@ def _numbers(rows: pa.Table, name: str) -> np.ndarray | None:
 
 def _column_ranges(ratings: pa.Table, columns: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Where the column of each rating's movie starts among all entries, and how long it is."""
-    column = _codes(ratings["item_b"], columns["item_b"].combine_chunks())
+    column = codes_of(ratings["item_b"], columns["item_b"].combine_chunks())
     lengths = np.append(pc.list_value_length(columns["item_id"]).to_numpy(), 0)
     return (np.cumsum(lengths) - lengths)[column], lengths[column]
 

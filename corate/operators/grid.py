@@ -15,6 +15,7 @@ rare user who would overfill a cell alone is left off the grid, for a tiled join
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from corate.functions.numeric import hash_bucket
 from corate.operators import block_product
 from corate.operators.grid_shape import GridShape, choose_shape
-from corate.scale.lookup import lookup
+from corate.scale.lookup import lookup, lookup_in
 from corate.scale.tiling import Tiling
 
 # The arithmetic travels with each task, so executors do not need this package installed.
@@ -51,8 +52,9 @@ class Grid:
         ratings, heavy = matrix.withColumnRenamed("item_id", "item_b"), None
         shape = choose_shape(ratings, weights)
         if shape.heavy_users is not None:
-            heavy = matrix.join(shape.heavy_users, "user_id", "left_semi")
-            ratings = ratings.join(shape.heavy_users, "user_id", "left_anti")
+            among_heavy = lookup_in(shape.heavy_users)
+            heavy = among_heavy(matrix, "user_id", how="left_semi")
+            ratings = among_heavy(ratings, "user_id", how="left_anti")
         if shape.needed_share < 0.5:
             needed = ratings.select("item_b").distinct()
             weights = lookup(weights, needed, "item_b", how="left_semi")
@@ -87,12 +89,16 @@ class Grid:
         def sum_cell(ratings: pa.Table, columns: pa.Table) -> pa.Table:
             return block_product.sum_terms(ratings, columns, average, skip_rated, at_least)
 
+        return self.scores_by(sum_cell)
+
+    def scores_by(self, kernel: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+        """The ``(user_id, item_id, score, weight)`` of ``kernel(ratings, columns)`` for each cell."""
         user = self.ratings.schema["user_id"].dataType.simpleString()
         movie = self.columns.schema["item_id"].dataType.elementType.simpleString()
         schema = f"user_id {user}, item_id {movie}, score double, weight double"
         # Both sides descend from the ratings; fresh aliases keep their columns apart.
         left, right = (side.toDF(*side.columns) for side in (self.ratings, self.columns))
-        return left.groupBy("cell").cogroup(right.groupBy("cell")).applyInArrow(sum_cell, schema)
+        return left.groupBy("cell").cogroup(right.groupBy("cell")).applyInArrow(kernel, schema)
 
 
 def _pack(weights: DataFrame, slices: int) -> DataFrame:

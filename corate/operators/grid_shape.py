@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import sum_or_zero
-from corate.scale.lookup import as_lookup_table, lookup
+from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
-from corate.scale.sizing import task_count
+from corate.scale.sizing import broadcast_if_small, measure, task_count
 from corate.scale.tiling import key_sizes
 
 # The terms of an average cell. Neither one user's terms in a cell, nor the copies of one column
@@ -75,9 +75,10 @@ def choose_shape(ratings: DataFrame, weights: DataFrame) -> GridShape:
     heavy_users = busy_columns = None
     if any(c.slices_needed > slices for c in load_classes):
         too_large = loads.filter(F.col("slices_needed") > slices)
-        heavy_users = as_lookup_table(too_large.select("user_id"), "user_id")
+        heavy_users = too_large.select("user_id")
     if any(min(blocks, c.max_raters) * c.max_neighbours > CELL_TERMS for c in classes):
-        busy_columns = as_lookup_table(_busy_columns(movies, blocks), "item_b")
+        busy_columns = materialize(_busy_columns(movies, blocks))
+        busy_columns = broadcast_if_small(busy_columns, measure(busy_columns))
     needed = sum(c.movies * c.neighbours for c in classes)
     spared = blocks * needed - _column_copies(classes, blocks, slices)
     is_routed = spared > max(CELL_TERMS, blocks * needed / 4)

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.scale.lookup import as_lookup_table, lookup
+from corate.scale.lookup import lookup, lookup_in
 from corate.scale.scratch import materialize
 from corate.scale.sizing import task_count
 from corate.scale.tiling import tiled_join, tiled_self_join
@@ -43,9 +43,9 @@ def band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
 
 def confirm(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those ``(owner_a, owner_b)`` candidates whose exact ``jaccard`` reaches the threshold."""
-    sizes = as_lookup_table(sets.groupBy("owner").count(), "owner")
-    for side in "ab":
-        candidates = candidates.join(sizes.toDF(f"owner_{side}", f"size_{side}"), f"owner_{side}")
+    with_size = lookup_in(sets.groupBy("owner").count())
+    for owner, size in (("owner_a", "size_a"), ("owner_b", "size_b")):
+        candidates = with_size(candidates, owner, columns=(owner, size))
     best_case = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
     candidates = materialize(candidates.filter(best_case >= threshold))
     shared = F.count("*")

@@ -81,19 +81,31 @@ def unseen_scores(
     matrix: DataFrame,
     contenders_for: int | Column | None = None,
     average: bool = True,
+    skip_rated: bool = True,
 ) -> DataFrame:
     """The :func:`weighted_scores` of :func:`unseen_contributions`, which never become rows.
 
-    ``cooc`` may be any positive weight. Given ``contenders_for``, a list length or a column of
-    ``matrix`` that holds one per user, scores that cannot reach such a list may be left out.
+    ``cooc`` may be any weight, a positive one if scores are averaged. Given ``contenders_for``, a
+    list length or a column of ``matrix`` that holds one per user, scores that cannot reach such a
+    list may be left out. Without ``skip_rated``, candidates need not be movies at all.
     """
     keep = [] if contenders_for is None else [F.lit(contenders_for).alias("keep")]
     grid = Grid.lay_out(cooccurrence, matrix.select(*_KEY, "rating", *keep))
-    scores = grid.sums(average)
-    if grid.heavy is not None:
-        contributions = weigh_candidates(_unseen_candidates(cooccurrence, grid.heavy))
-        scores = scores.unionByName(weighted_scores(contributions, average))
-    return scores
+    return with_heavy_users(grid.sums(average, skip_rated), grid, cooccurrence, average, skip_rated)
+
+
+def with_heavy_users(
+    scores: DataFrame,
+    grid: Grid,
+    cooccurrence: DataFrame,
+    average: bool = True,
+    skip_rated: bool = True,
+) -> DataFrame:
+    """Add to the scores from a grid all scores of the users that were left off it."""
+    if grid.heavy is None:
+        return scores
+    matches = (_unseen_candidates if skip_rated else join_candidates)(cooccurrence, grid.heavy)
+    return scores.unionByName(weighted_scores(weigh_candidates(matches), average))
 
 
 def evidence_for(cells: DataFrame, cooccurrence: DataFrame, matrix: DataFrame) -> DataFrame:

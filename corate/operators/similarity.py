@@ -10,7 +10,7 @@ from corate.functions.numeric import clip, snap_to_zero
 from corate.operators.cooccurrence import corated, shared_raters
 from corate.operators.ranking import top_per_group
 from corate.operators.ratings import movie_raters, timed_ratings, usable_ratings
-from corate.scale.lookup import as_lookup_table, lookup
+from corate.scale.lookup import lookup, lookup_in
 from corate.scale.numbering import number_rows
 from corate.scale.scratch import materialize
 from corate.scale.sizing import broadcast_if_small, measure
@@ -25,9 +25,9 @@ MAX_SORTED_HISTORY = 100_000
 def with_audiences(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     """Add ``raters_a`` and ``raters_b``, the number of raters of either movie, as doubles."""
     audiences = movie_raters(matrix).select("item_id", F.col("raters").cast("double"))
-    audiences = as_lookup_table(audiences, "item_id")
+    with_raters = lookup_in(audiences)
     for side in "ab":
-        pairs = pairs.join(audiences.toDF(f"item_{side}", f"raters_{side}"), f"item_{side}")
+        pairs = with_raters(pairs, f"item_{side}", columns=(f"item_{side}", f"raters_{side}"))
     return pairs
 
 

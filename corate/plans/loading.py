@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from corate.functions.numeric import sum_or_zero
 from corate.operators.ratings import is_on_scale
 from corate.scale.filesystem import require_new
+from corate.scale.lookup import lookup_in
 from corate.scale.scratch import materialize
 from corate.sources import layouts
 from corate.sources.text_files import clean_ratings, read_lines, write_lines
@@ -119,9 +120,9 @@ def audit_matrix(stored_cells: DataFrame) -> DataFrame:
         *((F.count_if(way) > 1).alias(f"{name}_again") for name, way in directions.items()),
     )
     pairs = materialize(pairs)
-    diagonal = pairs.filter(F.col("low") == F.col("high")).select("low", F.lit(True))
+    with_diagonal = lookup_in(pairs.filter("low = high").select("low", F.lit(True)))
     for end in ("low", "high"):
-        pairs = pairs.join(diagonal.toDF(end, f"has_{end}"), end, "left")
+        pairs = with_diagonal(pairs, end, how="left", columns=(end, f"has_{end}"))
 
     def cell(*columns: str) -> Column:
         names = ("item_a", "item_b", "cooc", "mirror_cooc", "repeated")

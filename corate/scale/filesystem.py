@@ -1,6 +1,8 @@
 """The few folder operations that the DataFrame API lacks, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -55,3 +57,17 @@ def publish_small_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"Another writer has published {path}")
+
+
+@contextmanager
+def published_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a draft folder that becomes the new folder ``path`` if the block succeeds."""
+    require_new(spark, path)
+    system, location = locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    try:
+        yield draft.toString()
+        if system.exists(location) or not system.rename(draft, location):
+            raise FileExistsError(f"Another writer has published {path}")
+    finally:
+        system.delete(draft, True)

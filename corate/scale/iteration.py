@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import hash_bucket, sum_or_zero
-from corate.scale.scratch import materialize
+from corate.scale.scratch import RollingTable, materialize, scratch_scope
 from corate.scale.sizing import Size, broadcast_if_small, measure, task_count
 
 Carry = Callable[[DataFrame], DataFrame]
@@ -71,10 +72,12 @@ def iterate(
     """Apply ``step(values, iteration)`` repeatedly and return the stored result.
 
     Storing the values now and then keeps plans short and bounds the work that a lost executor
-    can undo.
+    can undo. Earlier values, and whatever the steps stored on the way, are then freed.
     """
-    for iteration in range(1, times + 1):
-        values = step(values, iteration)
-        if iteration % store_every == 0 or iteration == times:
-            values = materialize(values)
+    state = RollingTable(values.sparkSession)
+    for iterations in batched(range(1, times + 1), store_every):
+        with scratch_scope(values.sparkSession):
+            for iteration in iterations:
+                values = step(values, iteration)
+            values = state.store(values)
     return values

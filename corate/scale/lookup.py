@@ -1,25 +1,64 @@
 """Many-to-one joins in which no task has to handle a whole hot key."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.scale.sizing import measure
+from corate.functions.numeric import hash_bucket
+from corate.scale.scratch import materialize, reusable
+from corate.scale.sizing import broadcast_if_small, measure
+
+# A key with more rows than this is joined in several pieces.
+ROWS_PER_PIECE = 250_000
 
 
-def as_lookup_table(table: DataFrame, *keys: str) -> DataFrame:
-    """Prepare a table with few rows per key to be joined to rows whose keys may be hot.
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join rows to a table with few rows per key, keeping the order of their columns.
 
-    The table is measured, which evaluates it one extra time. If it is small it is broadcast, and
-    the other side is not shuffled at all. Otherwise adaptive execution splits the hot keys. It
-    only does that for a join that reads both sides straight from a shuffle, and an aggregate is
-    already partitioned by its keys, so the table is scattered first.
+    The table is computed once and measured. If it is small it is broadcast, and the rows are not
+    shuffled at all. Otherwise their keys are counted first, and the rows of a hot key are salted
+    into pieces that each get a copy of its entries. No setting of the session is needed for that.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if measure(table).fits_broadcast:
-        return F.broadcast(table)
-    return table.repartition(F.xxhash64(*keys))
+    return lookup_in(table)(rows, *keys, how=how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join rows to :func:`as_lookup_table`, keeping the order of their columns."""
-    joined = rows.join(as_lookup_table(table, *keys), list(keys), how)
-    return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
+def lookup_in(table: DataFrame) -> Callable[..., DataFrame]:
+    """:func:`lookup` for several joins with one table, whose ``columns`` each join may rename."""
+    table = reusable(table)
+    is_small = measure(table).fits_broadcast
+
+    def join(rows: DataFrame, *keys: str, how: str = "inner", columns: tuple = ()) -> DataFrame:
+        named = table.toDF(*(columns or table.columns))
+        if is_small:
+            joined = rows.join(F.broadcast(named), list(keys), how)
+        else:
+            joined = salted_join(rows, named, list(keys), how)
+        return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
+
+    return join
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup` without a broadcast. ``rows`` are read twice.
+
+    Null counts as a key too: it matches nothing, but its rows would still meet in one task.
+    """
+    key, pieces = F.xxhash64(*keys).alias("hot_key"), F.col("hot_pieces")
+    needed = F.ceil(F.count("*") / ROWS_PER_PIECE).cast("int").alias("hot_pieces")
+    hot = materialize(rows.groupBy(key).agg(needed).filter(pieces > 1))
+    size = measure(hot)
+    if not size.rows:
+        return rows.join(table, keys, how)
+    hot = broadcast_if_small(hot, size)
+    like_rows = F.xxhash64(*(F.col(name).try_cast(dict(rows.dtypes)[name]) for name in keys))
+    salt = F.when(pieces > 1, hash_bucket(pieces, F.struct(*rows.columns).cast("string")))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(pieces - 1, F.lit(0))))
+    salted, copied = (
+        side.withColumn("hot_key", hashed)
+        .join(hot, "hot_key", "left")
+        .select(*side.columns, piece.alias("hot_piece"))
+        for side, hashed, piece in ((rows, key, salt.otherwise(0)), (table, like_rows, every_salt))
+    )
+    return salted.join(copied, [*keys, "hot_piece"], how).drop("hot_piece")

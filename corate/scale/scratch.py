@@ -5,6 +5,7 @@ true size. Each application works in a freshly named subfolder, the only thing e
 """
 
 import functools
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corate.scale.filesystem import locate, require_new
 
+# The steps of a plan that are worth doing only once.
+_COSTLY_STEP = re.compile(r"^[ :+-]*(?:Aggregate|Deduplicate|Join|Window|\w+InArrow) ", re.MULTILINE)
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -74,6 +78,12 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read again: as they are if they only scan, and otherwise stored."""
+    plan = rows._jdf.queryExecution().analyzed().treeString()
+    return materialize(rows) if _COSTLY_STEP.search(plan) else rows
+
+
 def materialize_scoped(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns, and free the scratch tables that it made on the way."""
     folder = scratch_path(spark, "table")

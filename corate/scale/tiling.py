@@ -20,6 +20,7 @@ from corate.scale.sizing import Size, broadcast_if_small, row_bytes, task_count
 TILE_SIDE = 1024
 
 _PIECES = ("left_pieces", "right_pieces")
+_TILE = ("left_piece", "right_piece")
 
 
 def key_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -76,28 +77,45 @@ class Tiling:
 
     def join(self, left: DataFrame, right: DataFrame, members: tuple[str, str]) -> DataFrame:
         """Inner join. ``members`` tell the rows of a key apart, on the left and on the right."""
-        tile = []
-        if self.hot_keys is not None:
-            tile = ["left_piece", "right_piece"]
-            left = self._copy_to_tiles(left, members[0], "left", "right")
-            right = self._copy_to_tiles(right, members[1], "right", "left")
-        left, right = (side.repartition(self.tasks, *self.keys, *tile) for side in (left, right))
-        return left.join(right.hint("merge"), [*self.keys, *tile]).drop(*tile)
+        return self._join_tiles(left, right, members, F.lit(True)).drop(*_TILE)
 
     def self_join(self, rows: DataFrame, member: str, diagonal: bool = False) -> DataFrame:
         """Match rows that share a key, the lower ``member`` first.
 
         Every other column ``c`` comes back as ``c_a`` and ``c_b``. With ``diagonal`` a row also
-        matches itself. ``member`` must be unique within a key.
+        matches itself. ``member`` must be unique within a key. Of two tiles that mirror each
+        other only one is built, and its matches are put in order afterwards.
         """
+        values = [name for name in rows.columns if name not in self.keys]
         left, right = (
-            rows.toDF(*(name if name in self.keys else f"{name}_{side}" for name in rows.columns))
+            rows.select(*self.keys, *(F.col(name).alias(f"{name}_{side}") for name in values))
             for side in "ab"
         )
         members = f"{member}_a", f"{member}_b"
-        first, second = map(F.col, members)
+        (first, second), (left_piece, right_piece) = map(F.col, members), map(F.col, _TILE)
         in_order = first <= second if diagonal else first < second
-        return self.join(left, right, members).filter(in_order)
+        matches = self._join_tiles(left, right, members, left_piece <= right_piece)
+        if self.hot_keys is None:
+            return matches.filter(in_order)
+        ordered = {
+            f"{name}_{own}": F.when(in_order, F.col(f"{name}_{own}")).otherwise(
+                F.col(f"{name}_{other}")
+            )
+            for name in values
+            for own, other in ("ab", "ba")
+        }
+        return matches.filter(in_order | (left_piece < right_piece)).withColumns(ordered).drop(*_TILE)
+
+    def _join_tiles(
+        self, left: DataFrame, right: DataFrame, members: tuple[str, str], is_built: Column
+    ) -> DataFrame:
+        keys = self.keys
+        if self.hot_keys is not None:
+            keys = [*keys, *_TILE]
+            left = self._copy_to_tiles(left, members[0], "left", "right").filter(is_built)
+            right = self._copy_to_tiles(right, members[1], "right", "left").filter(is_built)
+        left, right = (side.repartition(self.tasks, *keys) for side in (left, right))
+        return left.join(right.hint("merge"), keys)
 
     def _copy_to_tiles(self, rows: DataFrame, member: str, side: str, other: str) -> DataFrame:
         own, opposite = (F.coalesce(f"{name}_pieces", F.lit(1)) for name in (side, other))
