@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.jobs.lists import recommend_top_k
+from corate.plans.recommender import recommend
 from corate.plans.upkeep import COOCCURRENCE, LISTS
+from corate.sources.store import TableStore
 from corate.sources.tables import read_table
 from corate.streaming import factors, followups, ingest, recommending, sessions, trending
 from corate.streaming.replay import Feed, replay
@@ -45,7 +46,10 @@ def stream_serve_requests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the lists, then answer a stream of requests from them."""
-    serve = partial(recommending.serve_requests, lists=recommend_top_k(spark, data_dir))
+    published = TableStore.create(spark)
+    with published.change("publish lists"):
+        published.replace(LISTS, recommend(read_table(spark, data_dir, "ratings")))
+    serve = partial(recommending.serve_requests, lists_root=published.root)
     return replay(serve, _requests(spark, data_dir), root=output).read(recommending.ANSWERS)
 
 

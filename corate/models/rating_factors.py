@@ -22,8 +22,8 @@ def _newest_vectors(rows: DataFrame) -> DataFrame:
 
 
 SETTINGS = Table("factor_settings")
-USER_VECTORS = Table("user_vectors", _newest_vectors)
-MOVIE_VECTORS = Table("movie_vectors", _newest_vectors)
+USER_VECTORS = Table("user_vectors", _newest_vectors, key="user_id")
+MOVIE_VECTORS = Table("movie_vectors", _newest_vectors, key="item_id")
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,11 @@ class FactorSettings:
     bias_penalty: float = 2.0
     factor_penalty: float = 10.0
 
+    @classmethod
+    def load(cls, store: TableStore) -> "FactorSettings":
+        """The settings of the model in a store."""
+        return cls(**store.read(SETTINGS).first().asDict())
+
     @property
     def length(self) -> int:
         """A vector holds the bias, then the factors."""
@@ -75,8 +80,7 @@ class RatingFactors:
     @classmethod
     def load(cls, store: TableStore) -> "RatingFactors":
         """The model in a store."""
-        settings = FactorSettings(**store.read(SETTINGS).first().asDict())
-        return cls(settings, store.read(USER_VECTORS), store.read(MOVIE_VECTORS))
+        return cls(FactorSettings.load(store), store.read(USER_VECTORS), store.read(MOVIE_VECTORS))
 
     def save(self, store: TableStore) -> None:
         """Replace the model in a store, as part of an open change."""

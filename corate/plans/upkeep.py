@@ -4,6 +4,8 @@ These functions write to a :class:`~corate.sources.store.TableStore`. Readers se
 take effect completely or not at all.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
 from corate.sources.store import Table, TableStore
 
+log = logging.getLogger(__name__)
+
 
 def latest_ratings(events: DataFrame) -> DataFrame:
     """Per user and movie, the event that arrived last, ties to the higher ``rating_id``."""
@@ -22,11 +26,13 @@ def latest_ratings(events: DataFrame) -> DataFrame:
     )
 
 
-EVENTS = Table("ratings")
-LATEST_RATINGS = Table("latest_ratings", latest_ratings)
-HISTORIES = Table("histories", combine_matrices)
-COOCCURRENCE = Table("cooccurrence", sum_counts)
-LISTS = Table("lists")
+EVENTS = Table("ratings", key="user_id")
+LATEST_RATINGS = Table("latest_ratings", latest_ratings, key="user_id")
+HISTORIES = Table("histories", combine_matrices, key="user_id")
+# The rows of HISTORIES again, for the streams that also look them up by movie.
+AUDIENCES = Table("audiences", combine_matrices, key="item_id")
+COOCCURRENCE = Table("cooccurrence", sum_counts, key="item_b")
+LISTS = Table("lists", key="user_id")
 LIST_CHANGES = Table("list_changes")
 
 
@@ -36,23 +42,34 @@ def upsert_ratings(store: TableStore, batch: DataFrame) -> None:
         store.merge(LATEST_RATINGS, latest_ratings(usable_ratings(batch)))
 
 
-def absorb_ratings(store: TableStore, batch: DataFrame) -> DataFrame:
+def extend_histories(store: TableStore, batch: DataFrame, by_movie: bool = False) -> DataFrame:
+    """Within an open change, add events to ``HISTORIES``, and return their rating matrix.
+
+    With ``by_movie`` from its first batch on, a store keeps ``AUDIENCES`` as well.
+    """
+    cells = store.merge(HISTORIES, rating_matrix(batch).drop("conflicting"))
+    if by_movie or store.has(AUDIENCES):
+        store.merge(AUDIENCES, cells)
+    return cells
+
+
+def absorb_ratings(store: TableStore, batch: DataFrame, by_movie: bool = False) -> DataFrame:
     """Within an open change, add events to ``HISTORIES`` and ``COOCCURRENCE``.
 
     Returns the amounts by which the cells moved. A store that has ``EVENTS`` gets them too.
     """
-    if store.folders(EVENTS):
+    if store.has(EVENTS):
         store.merge(EVENTS, usable_ratings(batch))
     users = batch.select("user_id")
-    known = store.read(HISTORIES, among=users) if store.folders(HISTORIES) else None
-    cells = store.merge(HISTORIES, rating_matrix(batch).drop("conflicting"))
+    known = store.read(HISTORIES, among=users) if store.has(HISTORIES) else None
+    cells = extend_histories(store, batch, by_movie)
     moves = cooccurrence_matrix(cells) if known is None else cooccurrence_change(known, cells)
     return store.merge(COOCCURRENCE, moves)
 
 
 def keep_events(store: TableStore, like: DataFrame) -> None:
     """Make a new store keep all events that it absorbs, which :func:`retract` needs."""
-    if store.folders(HISTORIES):
+    if store.has(HISTORIES):
         raise ValueError(f"{store.root} has absorbed ratings already")
     with store.change("keep events"):
         store.replace(EVENTS, like.filter(F.lit(False)))
@@ -71,33 +88,38 @@ def retract(store: TableStore, retractions: DataFrame) -> DataFrame:
     """Erase withdrawn events, take them out of the matrix, and return how its cells moved.
 
     A retraction covers what its user had sent by ``requested_at``, for one movie or, if it names
-    none, for all. Only the pairs of those users are recounted. The tables are rewritten rather
-    than masked, so the current files no longer hold anything erased.
+    none, for all. Only the files of those users are read and rewritten, and only their pairs are
+    recounted. The files that held the erased events are then deleted, as far as this store object
+    wrote them; those of earlier runs are logged, see :meth:`TableStore.purge`.
     """
-    erased, kept = _split_retracted(store.read(EVENTS), retractions)
+    events = store.read(EVENTS, among=retractions.select("user_id"))
+    erased, kept = _split_retracted(events, retractions)
     losses = stored_matrix(erased).withColumn("rating_rows", -F.col("rating_rows"))
     if losses.isEmpty():
         return _no_moves(store)
-    users = losses.select("user_id").distinct()
-    moves = materialize(cooccurrence_change(store.read(HISTORIES, among=users), losses))
-    cells = moves.select("item_a", "item_b")
+    users = materialize(losses.select("user_id").distinct())
+    remaining = materialize(lookup(kept, users, "user_id", how="left_semi"))
+    cells = rating_matrix(remaining).drop("conflicting")
     with store.change("retract", store.version):
-        remaining = lookup(store.replace(EVENTS, kept), users, "user_id", how="left_semi")
-        store.replace(HISTORIES, rating_matrix(remaining).drop("conflicting"), among=users)
-        lowered = sum_counts(store.read(COOCCURRENCE, among=cells).unionByName(moves))
-        store.replace(COOCCURRENCE, lowered, among=cells)
+        histories = store.read(HISTORIES, among=users)
+        moves = store.merge(COOCCURRENCE, cooccurrence_change(histories, losses))
+        store.replace(EVENTS, remaining, among=users)
+        store.replace(HISTORIES, cells, among=users)
+        if store.has(AUDIENCES):
+            store.replace(AUDIENCES, cells, among=histories.select("user_id", "item_id"))
+    if left := [folder for table in (EVENTS, HISTORIES, AUDIENCES) for folder in store.purge(table)]:
+        log.warning("Obsolete folders of earlier runs may hold erased ratings: %s", left)
     return moves
 
 
 def changed_cells(store: TableStore, moves: DataFrame) -> DataFrame:
-    """``(item_a, item_b, old_cooc, new_cooc)`` for the latest moves, as the store has them."""
-    stored = store.read(COOCCURRENCE, among=moves.select("item_a", "item_b"))
-    new = F.coalesce("cooc", F.lit(0))
-    return (
-        moves.withColumnRenamed("cooc", "move")
-        .join(stored, ["item_a", "item_b"], "left")
-        .select("item_a", "item_b", (new - F.col("move")).alias("old_cooc"), new.alias("new_cooc"))
+    """``(item_a, item_b, old_cooc, new_cooc)``: the moved cells around the store's last change."""
+    cells = moves.select("item_a", "item_b")
+    old, new = (
+        version.read(COOCCURRENCE, like=moves, among=cells).withColumnRenamed("cooc", name)
+        for version, name in ((store.previous(), "old_cooc"), (store, "new_cooc"))
     )
+    return old.join(new, cells.columns, "full").fillna(0, ["old_cooc", "new_cooc"])
 
 
 def _no_moves(store: TableStore) -> DataFrame:
@@ -144,7 +166,8 @@ def publish_lists(store: TableStore, lists: DataFrame) -> DataFrame:
     """
     published = store.read(LISTS, like=lists)
     with store.change("publish lists", store.version):
-        changes = store.replace(LIST_CHANGES, list_changes(published, lists))
+        store.replace(LIST_CHANGES, list_changes(published, lists))
+        changes = store.read(LIST_CHANGES)
         upserts = changes.filter(F.col("change_kind") != "delete").selectExpr(
             "user_id", "rank", "new_item_id AS item_id", "new_score AS score"
         )

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corate.scale.filesystem import last_match, publish_small_file, read_small_file
+from corate.scale.filesystem import last_match, locate, publish_small_file, read_small_file
 from corate.scale.lookup import lookup
 from corate.scale.scratch import new_folder
+from corate.sources.layers import Layer, split_layers, write_layer
 
 # This many layers of one level are rewritten as one layer of the next. After n merges a table
 # therefore has O(log n) layers, and each row has been rewritten O(log n) times.
@@ -32,47 +33,61 @@ class Table:
     ``fold`` says what a merge means: it reduces rows of several batches to the table's rows,
     for instance by adding counts or keeping the newest version of a key. It must keep the
     schema and accept its own output. The default keeps all rows, which makes a merge an append.
+
+    ``key`` is the column by which rows are looked up or replaced. Doing so touches only the
+    files of those keys.
     """
 
     name: str
     fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    key: str | None = None
 
     @classmethod
     def of_sums(cls, name: str, *keys: str) -> "Table":
-        """A table with one row per key, in which a merge adds up all other columns."""
+        """One row per keys, looked up by the first; a merge adds up all other columns."""
 
         def add_up(rows: DataFrame) -> DataFrame:
             sums = (F.sum(column).alias(column) for column in rows.columns if column not in keys)
-            return rows.groupBy(*keys).agg(*sums)
+            return rows.groupBy(*keys).agg(*sums).select(*rows.columns)
 
-        return cls(name, add_up)
+        return cls(name, add_up, keys[0])
 
 
 class TableStore:
     """The tables under ``root`` as of the moment it was opened, plus its own later changes."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        newest = last_match(spark, f"{self.root}/_manifests/*.json")
+        name = "*" if version is None else f"{version:012d}"
+        newest = last_match(spark, f"{self.root}/_manifests/{name}.json")
         manifest = json.loads(read_small_file(spark, newest)) if newest else {}
         self.version: int = manifest.get("version", 0)
         self._applied: dict[str, int] = manifest.get("applied", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self._changing = False
+        self._written: set[str] = set()
 
     @classmethod
     def create(cls, spark: SparkSession, root: str | None = None) -> "TableStore":
         """An empty store in a new folder, by default in scratch space."""
         return cls(spark, new_folder(spark, root))
 
+    def previous(self) -> "TableStore":
+        """The tables as they were before the last change, as far as they have not been purged."""
+        return TableStore(self.spark, self.root, max(0, self.version - 1))
+
     def has_applied(self, label: str, sequence: int = 0) -> bool:
         """Whether the change with this label and sequence number, or a later one, is committed."""
         return self._applied.get(label, -1) >= sequence
 
+    def has(self, table: Table) -> bool:
+        """Whether the table has been stored, with or without rows."""
+        return table.name in self._tables
+
     def folders(self, table: Table) -> list[str]:
         """The data folders that make up a table now. Its other folders are obsolete."""
-        return [self._path(table, layer) for layer in self._layers(table)]
+        return self._paths(table, self._layers(table))
 
     def read(
         self, table: Table, like: DataFrame | None = None, among: DataFrame | None = None
@@ -81,15 +96,15 @@ class TableStore:
 
         ``among`` holds values of some key columns. Only matching rows are folded and returned.
         """
-        layers = self._layers(table)
-        if not layers:
+        if not self.has(table):
             if like is None:
                 raise KeyError(f"No table {table.name!r} in {self.root}")
             return like.filter(F.lit(False))
+        layers, _ = self._split(table, among)
         rows = self._scan(table, layers)
         if among is not None:
             rows = lookup(rows, among.distinct(), *among.columns, how="left_semi")
-        return rows if len(layers) == 1 else table.fold(rows)
+        return rows if len(layers) <= 1 else table.fold(rows)
 
     @contextmanager
     def change(self, label: str, sequence: int = 0) -> Iterator[None]:
@@ -106,49 +121,87 @@ class TableStore:
         finally:
             self._tables, self._changing = committed, False
 
-    def replace(self, table: Table, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
-        """Rewrite a table as ``rows``, and return a scan of it.
+    def replace(self, table: Table, rows: DataFrame, among: DataFrame | None = None) -> None:
+        """Make ``rows`` the table.
 
-        If ``among`` holds values of some key columns, stored rows that match none of them stay.
+        If ``among`` holds values of some key columns, stored rows that match none of them stay,
+        and only the buckets of those values are rewritten.
         """
-        if among is not None and self._layers(table):
-            others = lookup(self.read(table), among.distinct(), *among.columns, how="left_anti")
-            rows = others.unionByName(rows)
-        return self._add_layer(table, [], rows, level=0)
+        untouched = []
+        if among is not None and self.has(table):
+            touched, untouched = self._split(table, among)
+            stored = self._scan(table, touched)
+            others = lookup(stored, among.distinct(), *among.columns, how="left_anti")
+            rows = (others if len(touched) <= 1 else table.fold(others)).unionByName(rows)
+        self._add_layer(table, untouched, rows, level=0)
+        self._compact(table)
 
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:
         """Fold a batch into a table, at a cost that follows the batch, and return a scan of it.
 
         ``rows`` must be folded already, that is, have the form of the table itself.
         """
-        if self._layers(table) and rows.schema.simpleString() != self._schema(table).simpleString():
+        if self.has(table) and rows.schema.simpleString() != self._schema(table).simpleString():
             raise ValueError(f"The batch does not have the columns of {table.name!r}")
-        stored = self._add_layer(table, self._layers(table), rows, level=0)
-        for level in count():
-            layers = self._layers(table)
-            below, top = layers[:-LAYERS_PER_LEVEL], layers[-LAYERS_PER_LEVEL:]
-            if [layer["level"] for layer in top] != [level] * LAYERS_PER_LEVEL:
-                break
-            self._add_layer(table, below, table.fold(self._scan(table, top)), level + 1)
-        return stored
+        layer = self._add_layer(table, self._layers(table), rows, level=0)
+        self._compact(table)
+        return self._scan(table, [layer])
 
-    def _layers(self, table: Table) -> list[dict]:
-        return self._tables.get(table.name, {}).get("layers", [])
+    def purge(self, table: Table) -> list[str]:
+        """Delete the obsolete folders of a table that this very object has written.
 
-    def _path(self, table: Table, layer: dict) -> str:
-        return f"{self.root}/{table.name}/{layer['folder']}"
+        Readers of earlier versions lose them. Obsolete folders of other runs are not touched but
+        returned, for whoever manages retention.
+        """
+        if self._changing:
+            raise RuntimeError("A table cannot be purged during a change")
+        parent, current = f"{self.root}/{table.name}", set(self.folders(table))
+        system, location = locate(self.spark, parent)
+        found = set()
+        for layer in system.globStatus(location.suffix("/*")) or []:
+            folder, buckets = layer.getPath(), system.globStatus(layer.getPath().suffix("/*=*"))
+            inner = [f"/{bucket.getPath().getName()}" for bucket in buckets]
+            if inner or system.globStatus(folder.suffix("/*.parquet")):
+                found.update(f"{parent}/{folder.getName()}{part}" for part in inner or [""])
+        for folder in found & self._written - current:
+            system.delete(locate(self.spark, folder)[1], True)
+        return sorted(found - self._written - current)
+
+    def _layers(self, table: Table) -> list[Layer]:
+        return [Layer(**layer) for layer in self._tables.get(table.name, {}).get("layers", [])]
+
+    def _split(self, table: Table, among: DataFrame | None) -> tuple[list[Layer], list[Layer]]:
+        """What may hold rows that match ``among``, and what cannot."""
+        if among is None or table.key not in among.columns:
+            return self._layers(table), []
+        key = F.col(table.key).try_cast(self._schema(table)[table.key].dataType)
+        return split_layers(self._layers(table), among.select(key.alias("key")))
+
+    def _paths(self, table: Table, layers: list[Layer]) -> list[str]:
+        return [path for layer in layers for path in layer.paths(f"{self.root}/{table.name}")]
 
     def _schema(self, table: Table) -> StructType:
         return StructType.fromJson(self._tables[table.name]["schema"])
 
-    def _scan(self, table: Table, layers: list[dict]) -> DataFrame:
+    def _scan(self, table: Table, layers: list[Layer]) -> DataFrame:
         reader = self.spark.read.schema(self._schema(table))
-        return reader.parquet(*(self._path(table, layer) for layer in layers))
+        return reader.parquet(*self._paths(table, layers), recursiveFileLookup=True)
 
-    def _add_layer(self, table: Table, below: list[dict], rows: DataFrame, level: int) -> DataFrame:
+    def _compact(self, table: Table) -> None:
+        for level in count():
+            layers = self._layers(table)
+            alike = [layer for layer in layers if layer.level == level]
+            if len(alike) < LAYERS_PER_LEVEL:
+                return
+            others = [layer for layer in layers if layer.level != level]
+            self._add_layer(table, others, table.fold(self._scan(table, alike)), level + 1)
+
+    def _add_layer(self, table: Table, others: list[Layer], rows: DataFrame, level: int) -> Layer:
         if not self._changing:
             raise RuntimeError("Tables can only be written inside TableStore.change")
-        layer = {"folder": f"{self.version + 1:012d}-{uuid.uuid4().hex}", "level": level}
-        rows.write.parquet(self._path(table, layer), mode="errorifexists")
-        self._tables[table.name] = {"schema": rows.schema.jsonValue(), "layers": [*below, layer]}
-        return self._scan(table, [layer])
+        folder = f"{self.version + 1:012d}-{uuid.uuid4().hex}"
+        layer = write_layer(rows, table.key, f"{self.root}/{table.name}", folder, level)
+        self._written.update(self._paths(table, [layer]))
+        layers = [one._asdict() for one in (*others, layer)]
+        self._tables[table.name] = {"schema": rows.schema.jsonValue(), "layers": layers}
+        return layer

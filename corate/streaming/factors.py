@@ -9,14 +9,17 @@ from corate.models.rating_factors import (
     MOVIE_VECTORS,
     SETTINGS,
     USER_VECTORS,
+    FactorSettings,
     RatingFactors,
 )
-from corate.operators.ratings import is_on_scale, rating_matrix, usable_ratings
-from corate.plans.upkeep import HISTORIES
+from corate.operators.ratings import is_on_scale, usable_ratings
+from corate.plans.upkeep import AUDIENCES, HISTORIES, extend_histories
 from corate.scale.lookup import lookup
+from corate.scale.scratch import materialize
 from corate.sources.store import TableStore
 from corate.streaming.sink import write_to_store
 
+_RATINGS = {"user_id": HISTORIES, "item_id": AUDIENCES}
 _VECTORS = {"user_id": USER_VECTORS, "item_id": MOVIE_VECTORS}
 
 
@@ -44,14 +47,15 @@ def current_factors(store: TableStore) -> DataFrame:
 
 
 def _apply(store: TableStore, events: DataFrame) -> None:
-    store.merge(HISTORIES, rating_matrix(events).drop("conflicting"))
-    if not store.folders(SETTINGS):
+    extend_histories(store, events, by_movie=True)
+    if not store.has(SETTINGS):
         RatingFactors.fit(store.read(HISTORIES), iterations=3).save(store)
         return
-    settings = RatingFactors.load(store).settings
+    settings = FactorSettings.load(store)
     for key, other in (("user_id", "item_id"), ("item_id", "user_id")):
-        cells = store.read(HISTORIES, among=events.select(key))
-        rated = lookup(cells, store.read(_VECTORS[other]), other, how="left").withColumn(
+        cells = materialize(store.read(_RATINGS[key], among=events.select(key)))
+        opposite = store.read(_VECTORS[other], among=cells.select(other))
+        rated = lookup(cells, opposite, other, how="left").withColumn(
             "vector", F.coalesce("vector", start_vector(other, settings.length))
         )
         vectors = settings.refit(rated, key).withColumn("version", F.lit(store.version + 1))

@@ -13,8 +13,9 @@ from corate.streaming.sink import write_to_store
 
 FOLLOWUP_SPAN = timedelta(hours=1)
 
-REQUESTS = Table("requests")
-RATING_MOMENTS = Table.of_sums("rating_moments", "user_id", "slot", "offset")
+# A batch falls into few time slots, so these are found by slot.
+REQUESTS = Table("requests", key="slot")
+RATING_MOMENTS = Table.of_sums("rating_moments", "slot", "user_id", "offset")
 FOLLOWUPS = Table.of_sums("followups", "request_id", "user_id")
 
 

@@ -8,7 +8,7 @@ from corate.operators.histories import assemble_histories, count_entries
 from corate.operators.ranking import LIST_SIZE
 from corate.operators.ratings import usable_ratings
 from corate.plans.recommender import Recommender
-from corate.plans.upkeep import COOCCURRENCE, HISTORIES, LISTS, absorb_ratings
+from corate.plans.upkeep import AUDIENCES, COOCCURRENCE, HISTORIES, LISTS, absorb_ratings
 from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
 from corate.sources.store import Table, TableStore
@@ -46,8 +46,8 @@ def maintain_lists(ratings: DataFrame, root: str, k: int = LIST_SIZE) -> DataStr
     """
 
     def apply(store: TableStore, events: DataFrame) -> None:
-        moved = absorb_ratings(store, events).select(F.col("item_b").alias("item_id"))
-        stale = materialize(store.read(HISTORIES, among=moved).select("user_id").distinct())
+        moved = absorb_ratings(store, events, by_movie=True).select(F.col("item_b").alias("item_id"))
+        stale = materialize(store.read(AUDIENCES, among=moved).select("user_id").distinct())
         histories = materialize(store.read(HISTORIES, among=stale))
         needed = histories.select(F.col("item_id").alias("item_b"))
         fresh = Recommender(histories, materialize(store.read(COOCCURRENCE, among=needed))).lists(k)
@@ -56,12 +56,15 @@ def maintain_lists(ratings: DataFrame, root: str, k: int = LIST_SIZE) -> DataStr
     return write_to_store(usable_ratings(ratings), root, apply)
 
 
-def serve_requests(requests: DataFrame, root: str, lists: DataFrame) -> DataStreamWriter:
-    """Append to ``ANSWERS`` the start of the user's stored list, once per request."""
+def serve_requests(requests: DataFrame, root: str, lists_root: str) -> DataStreamWriter:
+    """Append to ``ANSWERS`` the start of the user's list, once per request.
+
+    Each batch reads its users' rows from the newest ``LISTS`` of the store at ``lists_root``.
+    """
     ranked = F.sort_array(F.collect_list(F.struct("rank", "item_id")))
 
     def apply(store: TableStore, batch: DataFrame) -> None:
-        asked = lists.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        asked = TableStore(store.spark, lists_root).read(LISTS, among=batch.select("user_id"))
         menus = asked.groupBy("user_id").agg(ranked["item_id"].cast("array<string>").alias("menu"))
         wanted = F.greatest(F.coalesce("list_size", F.lit(LIST_SIZE)), F.lit(0))
         served = F.slice(F.coalesce("menu", F.array()), 1, wanted)

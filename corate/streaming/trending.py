@@ -15,7 +15,7 @@ from corate.streaming.sink import write_to_store
 
 DAILY_TOTALS = Table.of_sums("daily_totals", "day", "item_id")
 LATE_RATINGS = Table("late_ratings")
-CHARTS = Table("charts")
+CHARTS = Table("charts", key="window_start")
 
 
 def track_trending(

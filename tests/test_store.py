@@ -6,7 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from corate import TableStore
-from corate.scale.scratch import materialize, scratch_path, scratch_scope, shared_folder
+from corate.scale.scratch import (
+    RollingTable,
+    materialize,
+    scratch_path,
+    scratch_scope,
+    shared_folder,
+)
+from corate.sources import layers
 from corate.sources.store import Table
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -41,6 +48,48 @@ def test_a_scope_frees_only_its_own_scratch_tables(spark, tmp_path):
     assert [file.exists() for file in files] == [True, True, False]
 
 
+def test_a_loop_keeps_only_its_newest_state(spark):
+    state = RollingTable(spark)
+    first = state.store(amounts(spark, ("a", 1)))
+    second = state.store(first.union(first))
+    assert not Path(first.inputFiles()[0].removeprefix("file://")).exists()
+    assert_rows(second, [("a", 1)] * 2)
+
+
+def test_keys_are_read_and_replaced_in_their_buckets_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "BUCKET_BYTES", 1500)
+    store, totals = TableStore(spark, str(tmp_path)), {str(n): n for n in range(4000)}
+    with store.change("load"):
+        store.merge(TOTALS, amounts(spark, *totals.items()))
+        store.merge(TOTALS, amounts(spark, *((str(n), 1) for n in range(1000))))
+    totals |= {str(n): n + 1 for n in range(1000)}
+    before, keys = set(store.folders(TOTALS)), frame(spark, [("7",), ("8",)], "key string")
+    found = store.read(TOTALS, among=keys)
+    assert_rows(found, [("7", 8), ("8", 9)])
+    assert sum(str(tmp_path) in file for file in found.inputFiles()) <= 4 < len(before) / 8
+
+    with store.change("correct"):
+        store.replace(TOTALS, amounts(spark, ("7", -1)), among=keys)
+    del totals["8"]
+    assert_rows(TableStore(spark, str(tmp_path)).read(TOTALS), (totals | {"7": -1}).items())
+    assert len(before - set(store.folders(TOTALS))) <= 4
+    assert_rows(store.previous().read(TOTALS, among=keys), [("7", 8), ("8", 9)])
+    assert_rows(store.read(TOTALS, among=keys.limit(0)), [])
+
+
+def test_purging_spares_what_other_runs_wrote(spark, tmp_path):
+    earlier = TableStore(spark, str(tmp_path))
+    with earlier.change("first"):
+        earlier.replace(LOG, amounts(spark, ("foreign", 1)))
+    store = TableStore(spark, str(tmp_path))
+    for key in ("obsolete", "current"):
+        with store.change(key):
+            store.replace(LOG, amounts(spark, (key, 1)))
+    assert store.purge(LOG) == earlier.folders(LOG)
+    on_disk = spark.read.parquet(f"{tmp_path}/log", recursiveFileLookup=True)
+    assert_rows(on_disk, [("foreign", 1), ("current", 1)])
+
+
 def test_merges_fold_and_are_compacted(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     for batch in range(17):

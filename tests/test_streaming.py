@@ -5,9 +5,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from corate import TableStore
+from corate.jobs.inputs import TRAINING_END
 from corate.models.rating_factors import RatingFactors
+from corate.operators.ratings import is_on_scale, stored_matrix
 from corate.sources import store as store_module
-from corate.sources.tables import SCHEMAS
+from corate.sources.tables import SCHEMAS, read_table
 from corate.streaming import factors, followups, ingest, recommending, sessions, trending
 from corate.streaming.replay import Feed, replay
 from tests.building import at, frame
@@ -98,3 +100,15 @@ def test_factor_stream_learns_newcomers_and_leaves_the_rest(spark):
     rows = RatingFactors.load(store).predict(unseen).collect()
     predicted = {row[:2]: row.predicted for row in rows}
     assert predicted == pytest.approx({(99, 8): 3.0, (15, 8): 4.0, (15, 77): 5.0}, abs=0.5)
+
+
+def test_factor_stream_predicts_as_well_as_training_afresh(spark, medium_dir):
+    ratings = read_table(spark, medium_dir, "ratings").filter(is_on_scale())
+    is_known = F.col("received_at") < F.lit(TRAINING_END)
+    known, later = ratings.filter(is_known), stored_matrix(ratings.filter(~is_known))
+    store = replay(factors.maintain_factors, Feed(known, F.unix_micros("received_at")))
+    streamed, afresh = (
+        model.predict(later).selectExpr("count(*)", "sqrt(avg(pow(predicted - rating, 2)))").first()
+        for model in (RatingFactors.load(store), RatingFactors.fit(stored_matrix(known)))
+    )
+    assert streamed[0] == afresh[0] > 100 and streamed[1] < 1.03 * afresh[1]

@@ -4,6 +4,7 @@ import pytest
 
 from corate import StagedRun, TableStore
 from corate.plans import staged_run, upkeep
+from corate.sources import layers
 from corate.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.building import at, frame
@@ -45,6 +46,40 @@ def test_restart_reuses_finished_stages_and_ignores_unfinished_ones(spark, store
         StagedRun(restarted.store, k=3).run(events(spark, []))
 
 
+def test_control_totals_account_for_every_stage(spark, store):
+    ratings = [(1, 1, 5.0), (1, 1, 4.0), (1, 2, 2.0), (2, 2, 3.0), (2, 3, 1.0), (3, 1, 4.0)]
+    run = StagedRun(store)
+    run.run(events(spark, [(0, *rating, None, at()) for rating in ratings]))
+    expected = [("histories", 3, 19.0), ("cooccurrence", 7, 14.0), ("contributions", 3, 16.0)]
+    expected += [("predictions", 2, 7.0), ("recommendations", 2, 7.0)]
+    assert_rows(run.control_totals(), expected)
+
+
+def test_one_user_costs_a_small_share_of_the_files(spark, store, monkeypatch):
+    monkeypatch.setattr(layers, "BUCKET_BYTES", 2500)
+    many = [(n, n // 2, n // 2 + n % 2, 4.0, None, at()) for n in range(8000)]
+    upkeep.keep_events(store, like=events(spark, []))
+    upkeep.add_batch(store, "all", events(spark, many))
+    tables, scan, opened = (upkeep.EVENTS, upkeep.HISTORIES, upkeep.COOCCURRENCE), store._scan, set()
+
+    def files() -> set[str]:
+        return {file for table in tables for file in store.read(table).inputFiles()}
+
+    def watched_scan(*arguments):
+        opened.update(scan(*arguments).inputFiles())
+        return scan(*arguments)
+
+    before, new = files(), (-1, 7, 99, 5.0, None, at())
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_scan", watched_scan)
+        upkeep.add_batch(store, "one", events(spark, [new]))
+        upkeep.retract(store, frame(spark, [(1, 8, None, at())], SCHEMAS["retractions"]))
+    assert len(before & opened) < 0.15 * len(before) and len(before - files()) < 0.1 * len(before)
+    kept = [row for row in [*many, new] if row[1] != 8]
+    assert_rows(spark.read.parquet(f"{store.root}/ratings", recursiveFileLookup=True), kept)
+    assert_stored_matrix(store, [row[1:4] for row in kept])
+
+
 def test_the_last_rating_wins_in_any_order_of_batches(spark, store):
     old, new = [(1, 1, 1, 5.0, None, at(days=1))], [(2, 1, 1, 2.0, None, at(days=2))]
     tied = [(0, 1, 1, 4.0, None, at(days=2))]
@@ -71,7 +106,10 @@ def test_retractions_erase_rows_and_cells_once(spark, store):
     kept = [row for row in EVENTS if row[1] != 0 or row[0] > (80 if row[2] == 0 else 70)]
 
     changes = upkeep.changed_cells(store, upkeep.retract(store, retractions))
+    old, new = (brute_force.cooccurrence([row[1:4] for row in rows]) for rows in (EVENTS, kept))
+    assert_rows(changes, [(*cell, old[cell], new[cell]) for cell in old if old[cell] != new[cell]])
     assert changes.filter("new_cooc = 0").count() > 0
+    assert_rows(spark.read.parquet(f"{store.root}/ratings", recursiveFileLookup=True), kept)
     assert upkeep.retract(store, retractions).count() == 0
     assert_rows(store.read(upkeep.EVENTS), kept)
     assert_stored_matrix(store, [row[1:4] for row in kept])
