@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corate.operators.histories import history_lines
 from corate.plans.text_stages import storable_ratings
-from corate.scale.filesystem import exists, publish_small_file, read_small_file, require_new
+from corate.scale.filesystem import exists, publish_small_file, published_folder, read_small_file
 from corate.sources import layouts
 from corate.sources.text_files import read_lines, write_lines
 
@@ -16,26 +16,31 @@ LEDGER = "_deliveries.json"
 
 
 def merge_histories(
-    spark: SparkSession, histories_dir: str, ratings_dir: str, output_dir: str
+    spark: SparkSession,
+    histories_dir: str,
+    ratings_dir: str,
+    output_dir: str,
+    delivery_id: str | None = None,
 ) -> None:
     """Write stored histories plus a delivery of ratings to a new folder, one line per user.
 
-    A delivery is recognised by its file names and lines, and is never added twice: repeating a
-    finished merge does nothing, and merging into histories that hold it only copies them.
+    A delivery is never added twice: repeating a finished merge does nothing, and merging into
+    histories that hold it only copies them. It is known by ``delivery_id``, by default a digest of
+    its lines whatever their files and order. The folder appears with its ledger or not at all.
     """
-    delivery = read_lines(spark, ratings_dir)
-    fingerprint = _fingerprint(delivery)
+    histories, delivery = (read_lines(spark, folder) for folder in (histories_dir, ratings_dir))
+    delivery_id = delivery_id or _digest(delivery)
     merged = _read_ledger(spark, histories_dir).get("deliveries", [])
-    ledger = {"source": histories_dir, "deliveries": sorted({*merged, fingerprint})}
+    ledger = {"source": _digest(histories), "deliveries": sorted({*merged, delivery_id})}
     if _read_ledger(spark, output_dir) == ledger:
         return
-    require_new(spark, output_dir)
-    stored = layouts.parse_history_lines(read_lines(spark, histories_dir), strict=True)
+    stored = layouts.parse_history_lines(histories, strict=True)
     entries = layouts.with_storable_ids(stored).filter(F.col("rating").isNotNull())
-    if fingerprint not in merged:
+    if delivery_id not in merged:
         entries = entries.unionByName(storable_ratings(delivery), allowMissingColumns=True)
-    write_lines(history_lines(entries), output_dir)
-    publish_small_file(spark, f"{output_dir}/{LEDGER}", json.dumps(ledger))
+    with published_folder(spark, output_dir) as draft:
+        write_lines(history_lines(entries), draft)
+        publish_small_file(spark, f"{draft}/{LEDGER}", json.dumps(ledger))
 
 
 def describe_histories(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +52,9 @@ def describe_histories(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _fingerprint(lines: DataFrame) -> str:
-    digest = F.sum(F.xxhash64("file_name", "line").cast("decimal(38,0)"))
-    return "{}:{}".format(*lines.agg(F.count("*"), digest).first())
+def _digest(lines: DataFrame) -> str:
+    total = F.sum(F.xxhash64("line").cast("decimal(38,0)"))
+    return "{}:{}".format(*lines.agg(F.count("*"), total).first())
 
 
 def _read_ledger(spark: SparkSession, folder: str) -> dict:

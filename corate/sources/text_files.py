@@ -7,12 +7,13 @@ that have just been read from such files.
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.functions.text import checked_id
 from corate.operators.histories import user_histories
 from corate.operators.ranking import order_recommendations
+from corate.scale.lookup import lookup
 from corate.scale.numbering import number_runs
 from corate.scale.scratch import scratch_path
 from corate.sources import layouts
@@ -20,22 +21,39 @@ from corate.sources import layouts
 OnBad = Literal["drop", "fail"]
 
 _ID_COLUMNS = ("user_id", "item_id", "item_a", "item_b")
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def guarded_line() -> Column:
+    """``line`` as it is stored: with one more space before a leading byte order mark.
+
+    Hadoop drops that character at the start of a file, but in an id it is text like any other.
+    """
+    line = F.col("line")
+    is_exposed = F.ltrim(line).startswith(_BYTE_ORDER_MARK)
+    return F.when(is_exposed, F.concat(F.lit(" "), line)).otherwise(line)
+
+
+def _unguarded_line() -> Column:
+    stored = F.col("value")
+    is_guarded = stored.startswith(" ") & F.ltrim(stored).startswith(_BYTE_ORDER_MARK)
+    return F.when(is_guarded, F.substr(stored, F.lit(2))).otherwise(stored).alias("line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file or folder, as ``(file_name, line)``."""
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
+    return spark.read.text(path).select("_metadata.file_name", _unguarded_line())
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that land in a folder."""
-    return spark.readStream.text(folder).select("_metadata.file_name", F.col("value").alias("line"))
+    return spark.readStream.text(folder).select("_metadata.file_name", _unguarded_line())
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, line, line_no)``, counting from 1 through the files in name order."""
     lines = spark.read.text(folder).select(
-        "_metadata.file_name", "_metadata.file_block_start", F.col("value").alias("line")
+        "_metadata.file_name", "_metadata.file_block_start", _unguarded_line()
     )
     return number_runs(lines, ["file_name", "file_block_start"], "line_no").drop("file_block_start")
 
@@ -43,10 +61,24 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 def write_lines(lines: DataFrame, folder: str | None = None) -> str:
     """Write the ``line`` column to a new folder, by default in scratch space; return the folder."""
     folder = folder or scratch_path(lines.sparkSession, "lines")
-    lines.select("line").write.mode("errorifexists").text(folder)
+    lines.select(guarded_line()).write.mode("errorifexists").text(folder)
     return folder
 
 
+def reread_as_files(lines: DataFrame) -> DataFrame:
+    """Unpack archived ``(file_name, line)`` rows and read them back under their own file names.
+
+    A name may be unfit for a path, so each file's folder is named after a hash of it.
+    """
+    spark, archived = lines.sparkSession, F.sha2("file_name", 256).alias("archived")
+    folder = scratch_path(spark, "lines")
+    lines.select(archived, guarded_line()).write.partitionBy("archived").text(folder)
+    in_path = F.regexp_extract("_metadata.file_path", r"archived=(\w+)/[^/]*$", 1).alias("archived")
+    stored = spark.read.text(folder, recursiveFileLookup=True).select(in_path, _unguarded_line())
+    names = lines.select(archived, "file_name").distinct()
+    return lookup(stored, names, "archived").select("file_name", "line")
+
+
 def clean_ratings(lines: DataFrame, on_bad: OnBad = "drop", separator: str = ",") -> DataFrame:
     """Turn rating lines into ``(user_id, item_id, rating)``; drop bad lines or fail on them."""
     if on_bad not in ("drop", "fail"):

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from corate.scale.scratch import scratch_path
 from corate.sources.store import TableStore
-from corate.sources.text_files import stream_lines
+from corate.sources.text_files import guarded_line, stream_lines
 
 DELIVERIES = 3
 
@@ -35,7 +35,7 @@ class Feed:
         """Add rows to a folder and return the stream of everything in it."""
         spark = rows.sparkSession
         if self.as_text:
-            rows.select("line").write.mode("append").text(inbox)
+            rows.select(guarded_line()).write.mode("append").text(inbox)
             return stream_lines(spark, inbox)
         rows.write.mode("append").parquet(inbox)
         return spark.readStream.schema(rows.schema).parquet(inbox)

@@ -8,10 +8,11 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from corate import StageFolders, run_text_stages
 from corate.cli import main
-from corate.plans import loading, text_stages
+from corate.jobs import files
+from corate.plans import history_files, loading, text_stages
 from corate.plans.history_files import merge_histories
 from corate.sources import layouts, text_files
-from tests.building import frame, stored_lines, write_text
+from tests.building import frame, stored_lines, write_tables, write_text
 from tests.comparing import assert_rows
 
 RATING_LINES = "1,A,5 1,B,3 2,A,4 2,B,2 2,C,5 3,B,1 3,C,4 3,D,2 4,A,2 4,D,3 5,E,5 6,C,3".split()
@@ -165,3 +166,52 @@ def test_a_delivery_is_merged_once(spark, tmp_path):
     assert stored_lines(third) == ["1\tA:5,A:5,B:2"]
     with pytest.raises(FileExistsError):
         merge_histories(spark, stored, another, first)
+
+
+def test_a_delivery_is_known_by_its_lines_unless_it_has_an_id(spark, tmp_path):
+    stored = write_text(tmp_path / "h", ["1\tA:5"])
+    first, second, third = (str(tmp_path / name) for name in ("first", "second", "third"))
+    merge_histories(spark, stored, write_text(tmp_path / "r", ["1,B,3", "1,C,4"]), first)
+    split_anew = write_text(tmp_path / "s", [], ["1,C,4"], ["1,B,3"])
+    merge_histories(spark, first, split_anew, second)
+    merge_histories(spark, second, split_anew, third, delivery_id="the next day")
+    assert stored_lines(second) == ["1\tA:5,B:3,C:4"]
+    assert stored_lines(third) == ["1\tA:5,B:3,B:3,C:4,C:4"]
+
+
+def test_a_merge_that_dies_before_its_ledger_leaves_nothing(spark, tmp_path, monkeypatch):
+    def crash(*_arguments):
+        raise InterruptedError
+
+    folders = write_text(tmp_path / "h", ["1\tA:5"]), write_text(tmp_path / "r", ["1,B,3"])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(history_files, "publish_small_file", crash)
+        merge_histories(spark, *folders, f"{tmp_path}/merged")
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["h", "r"]
+    merge_histories(spark, *folders, f"{tmp_path}/merged")
+    assert stored_lines(tmp_path / "merged") == ["1\tA:5,B:3"]
+
+
+def test_the_merge_job_can_be_run_again(spark, tmp_path):
+    lines = {"history_lines": [(1, "h", "1\tA:5")], "rating_lines": [(1, "r", "1,B,3")]}
+    data_dir = write_tables(tmp_path, **lines)
+    for _ in range(2):
+        merged = files.merge_history_files(spark, data_dir, f"{tmp_path}/merged")
+        assert_rows(merged, [("1", 2, 1, "A:5,B:3")])
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_byte_order_mark_in_an_id_survives_in_any_line(spark, order):
+    lines = [("\ufeff1,A,5",), (" \ufeff1,B,4",), ("1,C,3",)][::order]
+    folder = text_files.write_lines(frame(spark, lines, "line string").coalesce(1))
+    assert_rows(text_files.read_lines(spark, folder).select("line"), lines)
+    users = text_files.read_ratings(spark, folder).select("user_id")
+    assert_rows(users, [("\ufeff1",), ("\ufeff1",), ("1",)])
+
+
+def test_quarantined_lines_name_their_own_file(spark, tmp_path):
+    bad = [("march.csv", "1,A"), ("in/box=1 %.csv", "2"), ("", "x"), ("n" * 400, "y")]
+    lines = [(number, *line) for number, line in enumerate([*bad, ("march.csv", "1,A,5")])]
+    data_dir = write_tables(tmp_path, rating_lines=lines)
+    assert_rows(files.load_rating_lines(spark, data_dir, f"{tmp_path}/out"), [("1", "A", 5.0)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("file_name", "line"), bad)
