@@ -54,10 +54,3 @@ def checked_id(identifier: Column) -> Column:
     survives = is_storable_id(text) & (trim(text) == text) & ~text.rlike(r"[\r\n]")
     complaint = F.format_string("The id '%s' cannot be stored in a text file", text)
     return F.when(survives, text).otherwise(F.raise_error(complaint))
-
-
-def format_score(score: Column) -> Column:
-    """Print a score with at least one decimal and no further trailing zeros: 4.0, 3.25."""
-    # A plain cast would switch to an exponent from ten million on.
-    in_full = F.call_function("format_number", score, F.lit("0.0#########"))
-    return F.when(F.abs(score) >= 1e7, in_full).otherwise(score.cast("string"))

@@ -136,4 +136,6 @@ STORED_SCORES = f"""{CONTRIBUTION_ROWS},
     scores AS (SELECT user_id, item_id, {rounded("score")} AS score FROM exact)"""
 STORED_LISTS = f"""{PREDICTION_ROWS}, lists AS (SELECT user_id, rank, item_id, score
     FROM {best("prediction_rows", "user_id", "score DESC, item_id")})"""
-PREDICTION_LINE = "user_id || chr(9) || item_id || ':' || score AS line"
+# From ten million on, a score has one digit before the point and an exponent.
+PREDICTION_LINE = r"""user_id || chr(9) || item_id || ':' || if(abs(score) < 1e7, score::VARCHAR,
+    regexp_replace(printf('%.14E', score), '(\.\d+?)0*E\+0*', '\1E')) AS line"""

@@ -14,7 +14,7 @@ fields are trimmed, quotes mean nothing, and ids stay exact text: ``7`` is not `
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import chain
 from operator import and_
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from corate.functions.text import (
     after,
     before,
-    format_score,
     is_storable_id,
     parse_decimal,
     parse_integer,
@@ -142,13 +141,11 @@ class FieldType:
     sql_type: str
     usual: str
     is_valid: Callable[[Column], Column]
-    show: Callable[[Column], Column] = lambda value: value.cast("string")
 
 
 ID = FieldType("string", r"[^\x00-\x20:,]++", lambda text: text != "")
 COUNT = FieldType("bigint", "[1-9][0-9]{0,17}+", lambda text: parse_integer(text) > 0)
 AMOUNT = FieldType("double", r"[0-9]{1,18}+\.[0-9]++", lambda text: parse_decimal(text).isNotNull())
-SCORE = replace(AMOUNT, show=format_score)
 
 
 @dataclass(frozen=True)
@@ -171,7 +168,7 @@ class Layout:
 
     def line(self) -> Column:
         """The line for a row that has this layout's fields."""
-        fields = [kind.show(F.col(name)) for name, kind in self.fields.items()]
+        fields = [F.col(name).cast("string") for name in self.fields]
         return self._join(fields).alias("line")
 
     def _cut(self, line: Column) -> list[Column]:
@@ -209,4 +206,4 @@ class Layout:
 
 COOCCURRENCE = Layout({"item_a": ID, "item_b": ID, "cooc": COUNT}, ":\t")
 CONTRIBUTIONS = Layout({"user_id": ID, "item_id": ID, "weighted": AMOUNT, "cooc": COUNT}, ":\t,")
-PREDICTIONS = Layout({"user_id": ID, "item_id": ID, "score": SCORE}, "\t:")
+PREDICTIONS = Layout({"user_id": ID, "item_id": ID, "score": AMOUNT}, "\t:")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from corate.functions.calendar import time_slot, utc_date, utc_month, utc_quarter
 from corate.functions.numeric import round_to_thousandths, round_up
-from corate.functions.text import format_score, parse_decimal, parse_integer, trim
+from corate.functions.text import parse_decimal, parse_integer, trim
+from corate.sources.layouts import PREDICTIONS
 from tests.building import at, frame
 from tests.comparing import rows_of
 
@@ -63,9 +64,11 @@ def test_integers_must_fit_64_bits(spark):
     assert_maps(spark, parse_integer, "string", cases)
 
 
-def test_scores_print_with_one_decimal_at_least_and_no_exponent(spark):
-    cases = {float(text): text for text in ("4.0", "3.25", "2.501", "10000000.0", "1000000000.125")}
-    assert_maps(spark, format_score, "double", cases)
+def test_scores_print_with_one_decimal_at_least_and_an_exponent_from_ten_million(spark):
+    texts = ["4.0", "3.25", "2.501", "9999999.999", "1.0E7", "1.23456785E7", "1.000000000125E9"]
+    rows = [(1, 2, float(text)) for text in texts]
+    scores = frame(spark, rows, "user_id int, item_id int, score double")
+    assert rows_of(scores.select(PREDICTIONS.line())) == [(f"1\t2:{text}",) for text in texts]
 
 
 @pytest.mark.parametrize(
