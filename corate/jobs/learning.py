@@ -60,8 +60,8 @@ def movie_embeddings(spark: SparkSession, data_dir: str, output: str | None = No
 def user_taste_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the centres of eight taste segments, and place every user in the nearest."""
     movies = read_table(spark, data_dir, "movies")
-    profiles, genres = tastes.genre_profiles(matrix_of(spark, data_dir), movies)
-    centres = materialize(tastes.learn_centres(profiles, genres), output)
+    profiles = tastes.genre_profiles(matrix_of(spark, data_dir), movies)
+    centres = materialize(tastes.learn_centres(profiles), output)
     return tastes.assign_clusters(profiles, centres)
 
 

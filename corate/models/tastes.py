@@ -1,68 +1,85 @@
-"""Taste segments: users clustered by the genres they rate."""
+"""Taste segments: users clustered by the genres they rate.
 
-import json
+Profiles and centres are sparse tables with a row per genre, so genres may be free text. k-means
+(Spark's own) sees each profile as a count sketch of fixed width, which keeps distances nearly,
+and exactly as long as there are no more genres than that. The centres are then the true means of
+its clusters, and users are assigned by their true distances.
+"""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.functions.numeric import hash_bucket, snap_to_zero, sum_or_zero
 from corate.operators.ratings import movie_genres
 from corate.scale.lookup import lookup
+from corate.scale.numbering import number_rows
 from corate.scale.scratch import materialize
 
-# Profiles are dense vectors, so genres must be a vocabulary rather than free text.
-MAX_GENRES = 10_000
+SKETCH_WIDTH = 64
 
+# Squared distances that agree to so many decimals are tied, whatever the order of their terms.
+_TIE_DECIMALS = 13
 
-def genre_profiles(matrix: DataFrame, movies: DataFrame) -> tuple[DataFrame, list[str]]:
-    """``(user_id, votes, profile)`` with each user's share of votes per genre, and the genres."""
-    tags = movie_genres(movies)
-    genres = sorted(row.genre for row in tags.select("genre").distinct().take(MAX_GENRES + 1))
-    if len(genres) > MAX_GENRES:
-        raise ValueError(f"The catalogue has more than {MAX_GENRES} different genres")
-    tallies = (
-        lookup(matrix, tags, "item_id")
-        .groupBy("user_id", "genre")
-        .count()
-        .groupBy("user_id")
-        .agg(
-            F.sum("count").alias("votes"),
-            F.map_from_entries(F.collect_list(F.struct("genre", "count"))).alias("tally"),
-        )
-    )
-    profile = F.transform(
-        F.lit(genres).cast("array<string>"),
-        lambda genre: F.coalesce(F.try_element_at("tally", genre), F.lit(0)) / F.col("votes"),
+
+def genre_profiles(matrix: DataFrame, movies: DataFrame) -> DataFrame:
+    """A stored ``(user_id, votes, genre, share)``: each user's votes and their share per genre."""
+    tallies = materialize(
+        lookup(matrix, movie_genres(movies), "item_id").groupBy("user_id", "genre").count()
     )
-    return materialize(tallies.select("user_id", "votes", profile.alias("profile"))), genres
+    totals = tallies.groupBy("user_id").agg(F.sum("count").alias("votes"))
+    share = (F.col("count") / F.col("votes")).alias("share")
+    return materialize(lookup(tallies, totals, "user_id").select("user_id", "votes", "genre", share))
 
 
-def learn_centres(profiles: DataFrame, genres: list[str], clusters: int = 8) -> DataFrame:
-    """``(cluster_id, centre, genres)`` for up to ``clusters`` centres, by k-means."""
-    centres = []
-    if not profiles.isEmpty():
-        kmeans = KMeans(k=clusters, maxIter=15, tol=1e-3, seed=1)
-        model = kmeans.fit(profiles.select(array_to_vector("profile").alias("features")))
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-    listed = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
-    return profiles.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(listed).alias("cluster_id", "centre"),
-        F.lit(genres).cast("array<string>").alias("genres"),
+def learn_centres(profiles: DataFrame, clusters: int = 8) -> DataFrame:
+    """``(cluster_id, genre, share)`` for up to ``clusters`` centres; shares of 0 have no row."""
+    sketches = materialize(_sketches(profiles))
+    members = sketches.select("user_id", F.lit(0).alias("cluster_id"))
+    if not sketches.isEmpty():
+        points = sketches.withColumn("features", array_to_vector("sketch"))
+        kmeans = KMeans(k=clusters, maxIter=15, tol=1e-3, seed=1, predictionCol="cluster_id")
+        members = materialize(kmeans.fit(points).transform(points).select(*members.columns))
+    totals = lookup(profiles, members, "user_id").groupBy("cluster_id", "genre").sum("share")
+    return lookup(totals, members.groupBy("cluster_id").count(), "cluster_id").select(
+        "cluster_id", "genre", (F.col("sum(share)") / F.col("count")).alias("share")
     )
 
 
 def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """``(user_id, votes, cluster_id, distance)`` for the centre nearest to each profile."""
+    share, cluster = F.col("share"), F.col("cluster_id")
+    norms = dict(centres.groupBy(cluster).agg(F.sum(share * share)).collect()) or {0: 0.0}
+    columns = (sum_or_zero(F.when(cluster == one, share)).alias(f"centre_{one}") for one in norms)
 
-    def distance_to(centre: Column) -> Column:
-        gaps = F.zip_with("profile", centre["centre"], lambda own, its: F.pow(own - its, 2))
-        distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
-        return F.struct(distance.alias("distance"), centre["cluster_id"].alias("cluster_id"))
+    def distance_to(one: int) -> Column:
+        squared = norms[one] + F.sum(share * share) - 2 * sum_or_zero(share * F.col(f"centre_{one}"))
+        return F.struct(
+            F.round(squared, _TIE_DECIMALS).alias("order"),
+            F.lit(one).alias("cluster_id"),
+            F.sqrt(snap_to_zero(squared, 0.1**_TIE_DECIMALS)).alias("distance"),
+        )
 
-    all_centres = centres.agg(F.collect_list(F.struct("cluster_id", "centre"))).scalar()
     return (
-        profiles.withColumn("centres", all_centres)
-        .withColumn("nearest", F.array_min(F.transform("centres", distance_to)))
+        lookup(profiles, centres.groupBy("genre").agg(*columns), "genre", how="left")
+        .groupBy("user_id", "votes")
+        .agg(F.array_min(F.array(*map(distance_to, norms))).alias("nearest"))
         .select("user_id", "votes", "nearest.cluster_id", "nearest.distance")
     )
+
+
+def _sketches(profiles: DataFrame) -> DataFrame:
+    """``(user_id, sketch)``. Genres take the slots in turn, the weightiest first."""
+    weights = profiles.groupBy("genre").agg(F.count("*").alias("users"))
+    slots = number_rows(weights, [F.desc("users"), "genre"], "place").select(
+        "genre",
+        (F.col("place") % SKETCH_WIDTH).alias("slot"),
+        (2 * hash_bucket(2, "genre") - 1).alias("sign"),
+    )
+    sums = lookup(profiles, slots, "genre").groupBy("user_id", "slot")
+    entries = sums.agg(F.sum(F.col("sign") * F.col("share")).alias("value")).groupBy("user_id")
+    sparse = entries.agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("at"))
+    every_slot = F.sequence(F.lit(0), F.lit(SKETCH_WIDTH - 1)).cast("array<bigint>")
+    dense = F.transform(every_slot, lambda slot: F.coalesce(F.try_element_at("at", slot), F.lit(0.0)))
+    return sparse.select("user_id", dense.alias("sketch"))

@@ -142,12 +142,23 @@ def test_embeddings_tell_close_pairs_from_far_ones(spark, data_dir):
     assert brute_force.chance_to_outrank(close, far) >= 0.85
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
+@pytest.fixture
+def free_text_dir(tmp_path_factory):
+    """Four audiences, each with a genre in common among 12,000 that occur once."""
+    tags = [[f"tag {3 * movie + n}" for n in range(3)] for movie in range(4000)]
+    movies = [(movie, "", 2000, [f"kind {movie % 4}", *tags[movie]], True) for movie in range(4000)]
+    ratings = [(movie, movie % 200, movie, 4.0, None, at()) for movie in range(4000)]
+    return write_tables(tmp_path_factory.mktemp("tables"), movies=movies, ratings=ratings)
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir", "free_text_dir"])
 def test_users_join_the_nearest_taste_centre(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     rows = rows_of(learning.user_taste_clusters(spark, data_dir, f"{tmp_path}/centres"))
-    stored = sorted(rows_of(spark.read.parquet(f"{tmp_path}/centres")))
-    centres, names = np.array([centre for _, centre, _ in stored]), stored[0][2]
+    stored = {row[:2]: row[2] for row in rows_of(spark.read.parquet(f"{tmp_path}/centres"))}
+    names, clusters = sorted({genre for _, genre in stored}), {one for one, _ in stored}
+    centres = np.array([[stored.get((one, name), 0.0) for name in names] for one in range(8)])
+    centres[sorted(set(range(8)) - clusters)] = np.inf
     genres, votes = dict(read_rows(data_dir, "movies", "item_id", "genres")), defaultdict(Counter)
     for user, rated in brute_force.histories(brute_force.usable_rows(data_dir)).items():
         for genre in (name for movie in rated for name in set(genres.get(movie) or []) - {None}):
