@@ -1,17 +1,17 @@
 """The islands of the catalogue and the dense core of the ratings."""
 
-from itertools import count, cycle
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.graph.components import connected_components
+from corate.graph.components import component_leaders, connected_components
 from corate.operators.cooccurrence import shared_raters
-from corate.scale.scratch import materialize
-from corate.scale.sizing import broadcast_if_small, measure
+from corate.scale.lookup import lookup, lookup_in
+from corate.scale.scratch import RollingTable, materialize, materialize_scoped, scratch_scope
 
-# How many small removals are chained onto the stored cells before these are rewritten.
-_REMOVALS_PER_REWRITE = 4
+# Every so many steps of peeling, chains of removals are followed to their ends at once.
+STEPS_PER_LEAP = 6
 
 
 def movie_islands(matrix: DataFrame, min_raters: int = 2) -> DataFrame:
@@ -22,21 +22,58 @@ def movie_islands(matrix: DataFrame, min_raters: int = 2) -> DataFrame:
 
 
 def dense_core(matrix: DataFrame, min_movies: int = 5, min_raters: int = 5) -> DataFrame:
-    """The largest part of a rating matrix in which all users and movies have enough cells.
+    """The largest part of a stored rating matrix in which all users and movies have enough cells.
 
-    Thin users and thin movies are peeled off in turn until a side loses nothing. After the first
-    passes few are removed at a time, so the cells are filtered where they lie.
+    Users and movies are counted once, into a table of how many cells each has to spare. A step
+    removes those that fall short, on both sides, and subtracts only their cells from the rest.
     """
-    columns = ["user_id", "item_id", "rating"]
-    cells = matrix.select(*columns)
-    sides = cycle([("user_id", min_movies), ("item_id", min_raters)])
-    for removal in count(1):
-        key, minimum = next(sides)
-        thin = materialize(cells.groupBy(key).count().filter(F.col("count") < minimum).select(key))
-        size = measure(thin)
-        if size.rows == 0 and removal > 1:
+    cells = matrix.select("user_id", "item_id", "rating", _node("user_id"), _node("item_id"))
+    among_core = lookup_in(
+        materialize_scoped(matrix.sparkSession, lambda: _core_nodes(cells, min_movies, min_raters))
+    )
+    for end in ("user_id_node", "item_id_node"):
+        cells = among_core(cells, end, how="left_semi", columns=(end,))
+    return cells.select("user_id", "item_id", "rating")
+
+
+def _node(key: str) -> Column:
+    """One name space for users and movies, whatever the types of their ids."""
+    return F.concat(F.lit(key[0]), F.col(key).cast("string")).alias(f"{key}_node")
+
+
+def _core_nodes(cells: DataFrame, min_movies: int, min_raters: int) -> DataFrame:
+    spark, spare = cells.sparkSession, F.col("spare")
+    pairs = cells.select("user_id_node", "item_id_node").toDF("node", "neighbour")
+    links = pairs.union(pairs.select("neighbour", "node"))
+    needed = F.when(F.col("node").startswith("u"), min_movies).otherwise(min_raters)
+    state = RollingTable(spark)
+    nodes = state.store(links.groupBy("node").agg((F.count("*") - needed).alias("spare")))
+    for step in count(1):
+        doomed = nodes.filter(spare < 0).select("node")
+        if doomed.isEmpty():
             break
-        cells = cells.join(broadcast_if_small(thin, size), key, "left_anti").select(*columns)
-        if not size.fits_broadcast or removal % _REMOVALS_PER_REWRITE == 0:
-            cells = materialize(cells)
-    return cells
+        with scratch_scope(spark):
+            if step % STEPS_PER_LEAP == 0:
+                doomed = doomed.union(_dragged_along(nodes, links))
+            among_doomed = lookup_in(doomed)
+            losses = among_doomed(links, "node", how="left_semi").select("neighbour", F.lit(None))
+            nodes = state.store(
+                among_doomed(nodes, "node", how="left_anti")
+                .union(losses)
+                .groupBy("node")
+                .agg((F.max(spare) - F.count_if(spare.isNull())).alias("spare"))
+                .dropna()
+            )
+    return nodes.select("node")
+
+
+def _dragged_along(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The nodes with nothing to spare that are linked, through others like them, to a short one."""
+    tight = nodes.filter(F.col("spare") <= 0)
+    among_tight = lookup_in(tight.select("node"))
+    chains = links.filter(F.col("node") < F.col("neighbour"))
+    for end in links.columns:
+        chains = among_tight(chains, end, how="left_semi", columns=(end,))
+    leaders = component_leaders(materialize(chains))
+    falling = leaders.join(tight.filter(F.col("spare") < 0), "node").select("leader").distinct()
+    return lookup(leaders, falling, "leader", how="left_semi").select("node")

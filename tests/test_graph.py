@@ -1,6 +1,7 @@
 """Graph algorithms against plain loops."""
 
 from collections import Counter
+from itertools import count
 
 import pytest
 
@@ -79,7 +80,9 @@ def test_biases(matrix, either_way):
     assert_rows(Biases.fit(matrix).table(), expected)
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_components_of_a_long_chain(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     chain = [(step * 37 % 101, (step + 1) * 37 % 101) for step in range(100)]
     links = frame(spark, [*chain, (300, 301)], "item_a bigint, item_b bigint")
     movies = frame(spark, [(movie,) for movie in [*range(101), 300, 301, -7]], "item_id bigint")
@@ -94,6 +97,16 @@ def test_core_peels_a_whole_cascade(spark, either_way):
     assert_rows(structure.dense_core(matrix_frame(spark, core + tail + tail), 2, 2), core)
 
 
+def test_core_leaps_along_a_long_chain(spark, monkeypatch):
+    core = [(user, movie, 4.0) for user in (-1, -2) for movie in (0, -1)]
+    chain = [(step, movie, 2.0) for step in range(500) for movie in (step, step + 1)]
+    ring = [(1000 + step, 1000 + (step + end) % 50, 3.0) for step in range(50) for end in (0, 1)]
+    steps = count(1)
+    monkeypatch.setattr(structure, "count", lambda _first: steps)
+    assert_rows(structure.dense_core(matrix_frame(spark, core + chain + ring), 2, 2), core + ring)
+    assert next(steps) <= structure.STEPS_PER_LEAP + 2
+
+
 @pytest.mark.parametrize("minimum", [3, 9])
 def test_core(matrix, minimum):
     histories = brute_force.histories(RATINGS)
