@@ -7,11 +7,12 @@ posterior probability that it reaches the threshold is too small.
 
 import hashlib
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, lru_cache
-from itertools import pairwise
+from functools import cached_property
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -95,22 +96,6 @@ class MinHashTest:
             survives[alive] = True
         return survives
 
-    def confirm(self, left: list[bytes], right: list[bytes]) -> list[bool]:
-        """Whether each pair of texts reaches the threshold, on the words of their full sets."""
-        width, ratio = self.shingle_words, self.ratio
-
-        @lru_cache(maxsize=2)
-        def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-            words = text.lower().split()
-            return set(zip(*(words[start:] for start in range(min(width, len(words))))))
-
-        def is_similar(first: set, second: set) -> bool:
-            shared = len(first & second)
-            either = len(first) + len(second) - shared
-            return shared * ratio.denominator >= either * ratio.numerator > 0
-
-        return [is_similar(shingles(a), shingles(b)) for a, b in zip(left, right)]
-
     def shingle_sets(self, texts: list[bytes]) -> list[np.ndarray]:
         """Each text's set, as sorted 64-bit hashes."""
         words = Words.of([text.lower() for text in texts])
@@ -144,6 +129,29 @@ class MinHashTest:
             )
 
 
+class FullSets:
+    """The sets of some texts, built on demand from their words themselves rather than hashes."""
+
+    def __init__(self, test: MinHashTest, texts: list[bytes]) -> None:
+        self._texts, self._width = texts, test.shingle_words
+        self._part, self._whole = test.ratio.as_integer_ratio()
+        self._numbers = defaultdict(count().__next__)
+        self._sets: dict[int, set[int]] = {}
+
+    def are_similar(self, a: int, b: int) -> bool:
+        """Whether the texts at two places reach the threshold."""
+        first, second = self._set(a), self._set(b)
+        shared = len(first) - len(first - second)
+        return shared * self._whole >= (len(first) + len(second) - shared) * self._part > 0
+
+    def _set(self, place: int) -> set[int]:
+        if place not in self._sets:
+            words = self._texts[place].lower().split()
+            shingles = zip(*(words[start:] for start in range(min(self._width, len(words)))))
+            self._sets[place] = set(map(self._numbers.__getitem__, map(b" ".join, shingles)))
+        return self._sets[place]
+
+
 def signature_matrix(*columns: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The signatures of the columns, one per row."""
     signatures = b"".join(signature for column in columns for signature in column.to_pylist())

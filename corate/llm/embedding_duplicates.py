@@ -19,14 +19,14 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.numeric import hash_bucket, is_finite
+from corate.functions.numeric import is_finite
 from corate.graph.components import component_leaders
 from corate.graph.union_find import lowest_reachable
 from corate.llm.batches import run_bounds
-from corate.llm.tiles import TILE_SIDE, map_tiles
+from corate.llm.tiles import map_tiles, with_pieces
 from corate.scale.lookup import lookup
 from corate.scale.numbering import number_rows
 from corate.scale.scratch import materialize, materialize_scoped
@@ -113,9 +113,9 @@ def _groups(rows: DataFrame, search: ProjectionSearch) -> DataFrame:
         for passes in batched(range(search.passes(largest)), PASSES_PER_SORT)
     ]
     leaders = component_leaders(reduce(DataFrame.union, found))
-    members = materialize(lookup(nodes, leaders, "node"))
-    firsts = materialize(members.groupBy("leader").agg(F.min("first_id").alias("lowest")))
-    linked = lookup(_count_neighbours(members, search.threshold), firsts, "leader")
+    members = materialize(lookup(nodes, leaders.toDF("node", "group"), "node"))
+    firsts = materialize(members.groupBy("group").agg(F.min("first_id").alias("lowest")))
+    linked = lookup(_count_neighbours(members, search.threshold), firsts, "group")
     return nodes.join(linked, "node", "left").select(
         "digest",
         (F.coalesce("neighbours", "weight") - 1).alias("n_links"),
@@ -173,42 +173,17 @@ def _link_windows(stretch: pa.Table, search: ProjectionSearch) -> pa.Table:
 
 
 def _count_neighbours(members: DataFrame, threshold: float) -> DataFrame:
-    """``(node, leader, neighbours)``: the rows of its component within reach, its own included."""
+    """``(node, group, neighbours)``: the rows of its component within reach, its own included."""
     placed = materialize(_mark_cores(members, threshold))
-    is_core = F.col("is_core")
-
-    def pieces(side: Column) -> Column:
-        return F.ceil(F.count_if(side) / TILE_SIDE).cast("int")
-
-    sizes = placed.groupBy("leader").agg(
-        pieces(~is_core).alias("rim_pieces"),
-        pieces(is_core).alias("core_pieces"),
-        F.sum(F.when(is_core, F.col("weight"))).alias("core_weight"),
-    )
-    sized = lookup(placed, materialize(sizes), "leader")
-    rim_pieces, core_pieces = F.col("rim_pieces"), F.col("core_pieces")
-    own = F.when(is_core, rim_pieces + hash_bucket(core_pieces, "node")).otherwise(
-        hash_bucket(rim_pieces, "node")
-    )
-
-    def tile_side(rows: DataFrame, opposite_pieces: Column, is_left: bool) -> DataFrame:
-        tile = F.xxhash64("leader", *((own, "other") if is_left else ("other", own)))
-        return rows.withColumn("other", F.explode(F.sequence(F.lit(0), opposite_pieces - 1))).select(
-            tile.alias("tile"),
-            F.lit(is_left).alias("is_left"),
-            F.lit(not is_left).alias("is_right"),
-            *placed.columns,
-        )
-
-    rim = tile_side(sized.filter(~is_core), rim_pieces + core_pieces, is_left=True)
-    everyone = tile_side(sized.filter(rim_pieces > 0), rim_pieces, is_left=False)
-    schema = "node BIGINT, leader BIGINT, neighbours BIGINT"
-    compared = map_tiles(rim.union(everyone), partial(_count_in_tile, threshold), schema)
-    return (
-        compared.union(sized.filter(is_core).select("node", "leader", "core_weight"))
-        .groupBy("node", "leader")
-        .agg(F.sum("neighbours").alias("neighbours"))
+    compared = map_tiles(
+        with_pieces(placed, F.lit(1)),
+        partial(_count_in_tile, threshold),
+        "node BIGINT, group BIGINT, neighbours BIGINT",
     )
+    cores = placed.filter("is_core")
+    within_core = lookup(cores.select("node", "group"), cores.groupBy("group").sum("weight"), "group")
+    counts = compared.union(within_core).groupBy("node", "group")
+    return counts.agg(F.sum("neighbours").alias("neighbours"))
 
 
 def _mark_cores(members: DataFrame, threshold: float) -> DataFrame:
@@ -222,13 +197,13 @@ def _mark_cores(members: DataFrame, threshold: float) -> DataFrame:
                 yield rows.drop_columns("centre").append_column("is_core", pa.array(cosines > reach))
 
     means = (
-        members.select("leader", F.posexplode("vector").alias("axis", "value"))
-        .groupBy("leader", "axis")
+        members.select("group", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("group", "axis")
         .agg(F.avg("value").alias("mean"))
     )
     centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre")
-    rows = members.select("node", "leader", "weight", "vector")
-    centred = lookup(rows, materialize(means.groupBy("leader").agg(centre)), "leader")
+    rows = members.select("node", "group", "weight", "vector")
+    centred = lookup(rows, materialize(means.groupBy("group").agg(centre)), "group")
     return centred.mapInArrow(mark, rows.withColumn("is_core", F.lit(True)).schema)
 
 
@@ -238,7 +213,7 @@ def _count_in_tile(threshold: float, rim: pa.Table, others: pa.Table) -> dict[st
     is_link, is_core = left @ right.T >= threshold, others["is_core"].to_numpy()
     counts = is_link @ others["weight"].to_numpy(), rim["weight"].to_numpy() @ is_link[:, is_core]
     counted = pa.concat_tables([rim, others.filter(is_core)])
-    names = {name: counted[name].to_numpy() for name in ("node", "leader")}
+    names = {name: counted[name].to_numpy() for name in ("node", "group")}
     return names | {"neighbours": np.concatenate(counts)}
 
 

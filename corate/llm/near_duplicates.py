@@ -7,9 +7,11 @@ is never expanded into all its pairs:
 1. Every member meets the bucket's first member. This settles buckets of two, and joins the bulk
    of a large group of near copies at a linear cost.
 2. A bucket that still spans several components is searched completely, but only across
-   components, and in tiles of bounded size. Before that, members leave it if too few of their
-   shingles occur in any other component for a link to be possible. This empties the buckets that
-   a common passage fills with unrelated documents.
+   components. Members leave it first if too few of their shingles occur in other components for
+   any link, which empties the buckets that a common passage fills with unrelated documents.
+   Buckets with the same main component are then pooled, since all bands hold much the same ones.
+
+Texts meet in tiles of bounded size, and a tile returns no more links than it has members.
 """
 
 from collections.abc import Iterator
@@ -23,14 +25,16 @@ from pyspark.sql import functions as F
 from corate.functions.numeric import hash_bucket
 from corate.graph.components import component_leaders
 from corate.llm.batches import portions
-from corate.llm.bayes_lsh import SKETCH_FIELDS, MinHashTest, signature_matrix
+from corate.llm.bayes_lsh import SKETCH_FIELDS, FullSets, MinHashTest, signature_matrix
 from corate.llm.columns import document_key, whole_row
-from corate.llm.tiles import TILE_SIDE, map_tiles
+from corate.llm.tiles import map_tiles, with_pieces
 from corate.llm.words import utf8
-from corate.scale.lookup import lookup
+from corate.scale.lookup import lookup, salted_join
 from corate.scale.scratch import materialize, materialize_scoped
 
 _LINKS = "a BIGINT, b BIGINT"
+# In a tile, this many shingles weigh as much as one more text.
+_SHINGLES_PER_LOAD = 128
 
 
 def near_duplicate_groups(docs: DataFrame, test: MinHashTest = MinHashTest()) -> DataFrame:
@@ -91,18 +95,19 @@ def _members(texts: DataFrame, test: MinHashTest) -> DataFrame:
 
     memberships = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = memberships.groupBy("bucket").agg(F.min("node").alias("a"), F.count("*").alias("n"))
-    shared = materialize(lookup(memberships, materialize(buckets.filter("n > 1")), "bucket"))
+    shared = materialize(lookup(memberships, buckets.filter("n > 1"), "bucket"))
+    candidates = lookup(sketches, shared.select("node").distinct(), "node", how="left_semi")
+    candidates = candidates.select("node", "key", "n_shingles", "signature")
 
-    stars = shared.filter("node != a").select("a", F.col("node").alias("b")).distinct()
-    links = _confirmed(_screened(stars, sketches, test), sketches, texts, test)
-    leaders = component_leaders(links)
-    crowded = shared.filter("n > 2").select("bucket", "node")
-    if bridges := _bridges(_with_component(crowded, leaders), sketches, texts, test):
-        leaders = component_leaders(leaders.union(bridges))
+    leaders = component_leaders(_links(_stars(shared, candidates, test), candidates, texts, test))
+    crowded = _with_component(shared.filter("n > 2").select("bucket", "node"), leaders)
+    unsettled = materialize(_in_mixed_buckets(crowded).drop("group"))
+    if not unsettled.isEmpty():
+        bridges = _links(_pools(unsettled, candidates, texts, test), candidates, texts, test)
+        leaders = leaders if bridges.isEmpty() else component_leaders(leaders.union(bridges))
 
-    components = materialize(_with_component(sets, leaders).drop("node"))
     rows = sketches.select("key", "n_shingles", "digest")
-    return lookup(rows, components, "digest", how="left").drop("digest")
+    return _with_component(lookup(rows, sets, "digest", how="left"), leaders).drop("digest", "node")
 
 
 def _with_component(rows: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -110,70 +115,38 @@ def _with_component(rows: DataFrame, leaders: DataFrame) -> DataFrame:
     return placed.select(*rows.columns, F.coalesce("leader", "node").alias("component"))
 
 
-def _for_both_ends(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """Add the ``(node, value)`` of both ends of each pair."""
-    for end in "ab":
-        pairs = lookup(pairs, values.toDF(end, f"{name}_{end}"), end)
-    return pairs
-
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """One ``(key, text)`` for each ``key`` of a stored table. No other text is shuffled."""
+    return lookup(texts, rows.select("key"), "key", how="left_semi").dropDuplicates(["key"])
 
-def _texts_of(nodes: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the ``text`` to rows that each have a ``node`` of their own."""
-    keyed = materialize(nodes.join(sketches.select("node", "key"), "node"))
-    return lookup(texts, keyed, "key").select(*nodes.columns, "text").distinct()
 
+def _stars(shared: DataFrame, candidates: DataFrame, test: MinHashTest) -> DataFrame:
+    """A group for each first member of buckets, with the other members that outlast the screen."""
 
-def _screened(pairs: DataFrame, sketches: DataFrame, test: MinHashTest) -> DataFrame:
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signatures = signature_matrix(batch["signature_a"], batch["signature_b"])
             left, right = np.arange(len(signatures)).reshape(2, -1)
             yield batch.select(["a", "b"]).filter(test.survivors(signatures, left, right))
 
-    signed = _for_both_ends(pairs, sketches.select("node", "signature"), "signature")
-    return signed.mapInArrow(screen, _LINKS)
+    pairs = materialize(shared.filter("node != a").select("a", F.col("node").alias("b")).distinct())
+    signatures = candidates.select("node", "signature")
+    signed = salted_join(pairs, signatures.toDF("a", "signature_a"), ["a"])
+    survivors = signed.join(signatures.toDF("b", "signature_b"), "b").mapInArrow(screen, _LINKS)
+    members = survivors.select(F.col("a").alias("group"), F.explode(F.array("a", "b")).alias("node"))
+    is_core = F.col("node") != F.col("group")
+    return members.distinct().withColumns({"component": F.col("node"), "is_core": is_core})
 
 
-def _confirmed(
-    pairs: DataFrame, sketches: DataFrame, texts: DataFrame, test: MinHashTest
+def _pools(
+    unsettled: DataFrame, candidates: DataFrame, texts: DataFrame, test: MinHashTest
 ) -> DataFrame:
-    """The stored pairs whose full sets reach the threshold."""
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in portions(batches, "text_a"):
-            is_similar = test.confirm(utf8(rows["text_a"]), utf8(rows["text_b"]))
-            yield rows.select(["a", "b"]).filter(is_similar)
-
-    pairs = materialize(pairs)
-    if pairs.isEmpty():
-        return pairs
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = materialize(_texts_of(ends, sketches, texts))
-    return materialize(_for_both_ends(pairs, needed, "text").mapInArrow(confirm, _LINKS))
-
-
-def _bridges(
-    members: DataFrame, sketches: DataFrame, texts: DataFrame, test: MinHashTest
-) -> DataFrame | None:
-    """The links between different components within a bucket, if there are any."""
-    members = materialize(_in_mixed_buckets(members).drop("pieces"))
-    if members.isEmpty():
-        return None
-    nodes = members.select("node", "component").distinct()
-    able = materialize(_able_to_link(_texts_of(nodes, sketches, texts), test))
-    hopeful = lookup(members, able, "node", how="left_semi")
-    signed = lookup(_in_mixed_buckets(hopeful), sketches.select("node", "signature"), "node")
-
-    own, other = hash_bucket(F.col("pieces"), "node"), F.col("other")
-    tiled = signed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).select(
-        F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-        (own <= other).alias("is_left"),
-        (own >= other).alias("is_right"),
-        *("node", "component", "signature"),
-    )
-    pairs = map_tiles(tiled, partial(_screen_tile, test), _LINKS).distinct()
-    links = _confirmed(pairs, sketches, texts, test)
-    return None if links.isEmpty() else links
+    """A group for each main component of buckets, with all others that may link to another."""
+    nodes = unsettled.select("node", "component").distinct()
+    nodes = materialize(nodes.join(candidates.select("node", "key"), "node"))
+    able = _able_to_link(nodes.join(_texts_of(nodes, texts), "key").drop("key"), test)
+    members = _in_mixed_buckets(lookup(unsettled, able, "node", how="left_semi")).drop("bucket")
+    return members.distinct().withColumn("is_core", F.col("component") == F.col("group"))
 
 
 def _is_mixed() -> Column:
@@ -181,10 +154,11 @@ def _is_mixed() -> Column:
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, and the ``pieces`` that each one needs."""
-    pieces = F.ceil(F.count("*") / TILE_SIDE).cast("int")
-    mixed = members.groupBy("bucket").agg(F.when(_is_mixed(), pieces).alias("pieces")).dropna()
-    return lookup(members, materialize(mixed), "bucket")
+    """The members of buckets with several components, and the main one of these as ``group``."""
+    main = F.max(F.struct("count", "component"))["component"]
+    sizes = members.groupBy("bucket", "component").count()
+    mixed = sizes.groupBy("bucket").agg(F.when(_is_mixed(), main).alias("group")).dropna()
+    return lookup(members, mixed, "bucket")
 
 
 def _able_to_link(nodes: DataFrame, test: MinHashTest) -> DataFrame:
@@ -207,7 +181,7 @@ def _able_to_link(nodes: DataFrame, test: MinHashTest) -> DataFrame:
     )
     common = held.groupBy("shingle").agg(F.when(_is_mixed(), F.min("size")).alias("smallest"))
     overlaps = (
-        lookup(held, materialize(common.dropna()), "shingle")
+        lookup(held, common.dropna(), "shingle")
         .groupBy("node", F.col("size").cast("bigint").alias("size"))
         .agg(F.count("*").alias("overlap"), F.min("smallest").alias("smallest"))
     )
@@ -216,12 +190,28 @@ def _able_to_link(nodes: DataFrame, test: MinHashTest) -> DataFrame:
     return overlaps.filter(F.col("overlap") * (part + whole) >= both * part).select("node")
 
 
-def _screen_tile(test: MinHashTest, left: pa.Table, right: pa.Table) -> dict[str, np.ndarray]:
-    """The surviving pairs of a tile whose ends lie in different components."""
-    rows, columns = np.nonzero(
-        left["component"].to_numpy()[:, None] != right["component"].to_numpy()
-    )
-    signatures = signature_matrix(left["signature"], right["signature"])
-    survives = test.survivors(signatures, rows, columns + len(left))
-    ends = left["node"].to_numpy()[rows[survives]], right["node"].to_numpy()[columns[survives]]
-    return {"a": np.minimum(*ends), "b": np.maximum(*ends)}
+def _links(
+    members: DataFrame, candidates: DataFrame, texts: DataFrame, test: MinHashTest
+) -> DataFrame:
+    """Stored links that join whatever the rims of groups are similar to in their group."""
+    members = materialize(members.join(candidates, "node"))
+    pieces = with_pieces(members, 1 + F.col("n_shingles") / _SHINGLES_PER_LOAD)
+    rows = pieces.join(_texts_of(members, texts), "key").drop("key", "n_shingles")
+    return materialize(map_tiles(rows, partial(_link_tile, test), _LINKS))
+
+
+def _link_tile(test: MinHashTest, rim: pa.Table, others: pa.Table) -> dict[str, np.ndarray]:
+    """Screen the pairs across components, and confirm survivors whose ends are still apart."""
+    both = pa.concat_tables([rim, others])
+    nodes, components, is_core = (both[name].to_numpy() for name in ("node", "component", "is_core"))
+    left, right = np.arange(len(rim))[:, None], np.arange(len(rim), len(both))
+    is_due = (components[left] != components[right]) & (is_core[right] | (nodes[left] < nodes[right]))
+    left, right = np.array(np.nonzero(is_due)) + [[0], [len(rim)]]
+    survives = test.survivors(signature_matrix(both["signature"]), left, right)
+
+    sets, links = FullSets(test, utf8(both["text"])), []
+    for a, b in zip(left[survives].tolist(), right[survives].tolist()):
+        if components[a] != components[b] and sets.are_similar(a, b):
+            components = np.where(components == components[b], components[a], components)
+            links.append((a, b))
+    return dict(zip("ab", nodes[np.array(links, np.int64).reshape(-1, 2).T]))

@@ -1,15 +1,22 @@
-"""Comparing the two sides of many small tiles inside tasks, so that pairs never become rows."""
+"""Comparing the rim of a group with all its members inside tasks, so that pairs never become rows.
+
+A group has a *core*, whose members need not meet each other, and a *rim*. Both are hashed into
+pieces of bounded size, and every piece of the rim meets every piece in a tile of its own.
+"""
 
 from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from corate.functions.numeric import hash_bucket, sum_or_zero
 from corate.llm.batches import run_bounds
+from corate.scale.lookup import lookup
 
-# The rows that one side of a tile should hold.
+# The load that one side of a tile should hold.
 TILE_SIDE = 1024
 
 Compare = Callable[[pa.Table, pa.Table], dict[str, np.ndarray]]
@@ -17,18 +24,38 @@ Compare = Callable[[pa.Table, pa.Table], dict[str, np.ndarray]]
 _ROWS_PER_BATCH = 2**14
 
 
-def map_tiles(rows: DataFrame, compare: Compare, schema: str) -> DataFrame:
-    """Call ``compare(left, right)`` once per ``tile``, an integer, and return its columns.
+def with_pieces(members: DataFrame, load: Column) -> DataFrame:
+    """Prepare stored ``(group, node, is_core)`` rows, each with a load of one or more."""
+    is_core = F.col("is_core")
+    pieces = (
+        F.ceil(sum_or_zero(F.when(side, load)) / TILE_SIDE).cast("int").alias(name)
+        for name, side in (("rim_pieces", ~is_core), ("core_pieces", is_core))
+    )
+    return lookup(members, members.groupBy("group").agg(*pieces).filter("rim_pieces > 0"), "group")
+
+
+def map_tiles(members: DataFrame, compare: Compare, schema: str) -> DataFrame:
+    """The columns of ``compare(rim, others)`` for all tiles of rows :func:`with_pieces`.
 
-    The flags ``is_left`` and ``is_right`` put a row on either side or on both. Tiles are streamed
-    from sorted partitions, which is far cheaper for small ones than a grouped map.
+    Each member of a rim meets each member of its group, itself too, exactly once from the left.
+    Tiles are streamed from sorted partitions, which suits small ones better than a grouped map.
     """
+    is_core, rim, core = F.col("is_core"), F.col("rim_pieces"), F.col("core_pieces")
+    own = F.when(is_core, rim + hash_bucket(core, "node")).otherwise(hash_bucket(rim, "node"))
+
+    def tile(left: Column, right: Column) -> Column:
+        sides = (left == own).alias("is_left"), (right == own).alias("is_right")
+        return F.struct(F.xxhash64("group", left, right).alias("tile"), *sides)
+
+    on_right = F.transform(F.sequence(F.lit(0), rim - 1), lambda other: tile(other, own))
+    on_left = F.transform(F.sequence(F.lit(0), rim + core - 1), lambda other: tile(own, other))
+    tiles = F.when(is_core, on_right).otherwise(F.array_union(on_left, on_right))
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results, count = [], 0
         for _, parts in groupby(_slices(batches), key=lambda part: part[0]):
-            tile = pa.Table.from_batches(part for _, part in parts)
-            left, right = tile.filter(tile["is_left"]), tile.filter(tile["is_right"])
+            rows = pa.Table.from_batches(part for _, part in parts)
+            left, right = rows.filter(rows["is_left"]), rows.filter(rows["is_right"])
             if len(left) and len(right):
                 results.append(pa.record_batch(compare(left, right)))
                 count += len(results[-1]) + 1
@@ -38,7 +65,8 @@ def map_tiles(rows: DataFrame, compare: Compare, schema: str) -> DataFrame:
         if results:
             yield pa.concat_batches(results)
 
-    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare_all, schema)
+    tiled = members.select("*", F.inline(tiles)).drop("rim_pieces", "core_pieces")
+    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare_all, schema)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
