@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from corate.functions.numeric import sum_or_zero
@@ -104,9 +105,9 @@ def _cut(rows: DataFrame, window: int) -> DataFrame:
         partial(_fingerprint, steps), parcels.schema("high", "low", "rank", "tie", "place")
     )
     repeats = suspects.groupBy("recipient").applyInArrow(_group, parcels.schema("place"))
-    result = StructType([rows.schema["row"], *StructType.fromDDL(_RESULT)])
+    result = StructType([rows.schema["row"], *StructType.fromDDL(_RESULT)]).toNullable()
     return blocks.cogroup(repeats.groupBy("recipient")).applyInArrow(
-        partial(_rewrite, steps), result.toNullable()
+        partial(_rewrite, steps, to_arrow_type(result["row"].dataType)), result
     )
 
 
@@ -231,7 +232,7 @@ def _is_later(high: np.ndarray, low: np.ndarray, *order: np.ndarray) -> np.ndarr
     return np.any([column != column[earliest] for column in order], axis=0)
 
 
-def _rewrite(steps: _Steps, pages: pa.Table, repeats: pa.Table) -> pa.Table:
+def _rewrite(steps: _Steps, row: pa.DataType, pages: pa.Table, repeats: pa.Table) -> pa.Table:
     block = _Block(pages)
     words, places = block.words, np.sort(parcels.unpack(repeats)["place"])
     texts, removed = [], []
@@ -245,9 +246,9 @@ def _rewrite(steps: _Steps, pages: pa.Table, repeats: pa.Table) -> pa.Table:
         "n_removed": pa.array([sum(end - start for start, end in spans) for spans in removed]),
         "removed": pa.array(removed, pa.list_(span)),
     }
-    with_text = pa.array(block.document_of_row, mask=block.rows["text"].is_null().to_numpy())
+    with_text = pa.array(block.document_of_row, pa.int64(), block.rows["text"].is_null().to_numpy())
     return pa.table(
-        {"row": block.rows["row"], "text": pa.array(texts, pa.string()).take(with_text)}
+        {"row": block.rows["row"].cast(row), "text": pa.array(texts, pa.string()).take(with_text)}
         | {name: column.take(block.document_of_row) for name, column in results.items()}
     )
 
