@@ -1,9 +1,12 @@
 """The corpus operators as plain loops, straight from their definitions."""
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from itertools import combinations
 
+import numpy as np
+
 
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -54,3 +57,43 @@ def without_repeats(docs: list[tuple], window: int) -> list[tuple]:
         kept = " ".join(word for place, word in enumerate(found) if place not in removed)
         results.append((doc_id, len(found), len(removed), kept))
     return results
+
+
+def quality_counts(text: str | None) -> tuple:
+    """``(n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed)``."""
+    found = words(text)
+    lines = [line for line in (text or "").split("\n") if words(line)]
+    windows = list(zip(found, found[1:], found[2:]))
+    counts = Counter(windows)
+    repeated = {at + step for at, one in enumerate(windows) if counts[one] > 1 for step in range(3)}
+    symbols = sum(character in "#*$%&|<>" for character in text or "")
+    failed = len(found) < 50 or 100 * len(repeated) > 50 * len(found)
+    return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+
+
+def base_licenses(text: str | None) -> tuple:
+    """``(n_words, n_base, first_word, last_word, base_labels)``."""
+    phrases = {
+        "gpl": "gnu general public license",
+        "apache": "apache license",
+        "cc-by": "cc by",
+        "mit": "mit license",
+    }
+    found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
+    hits = [
+        (start, label)
+        for label, phrase in zip(phrases, map(str.split, phrases.values()))
+        for start in range(len(found))
+        if found[start : start + len(phrase)] == phrase
+    ]
+    starts, labels = [start for start, _ in hits], ",".join(sorted({label for _, label in hits}))
+    return len(found), len(hits), min(starts, default=None), max(starts, default=None), labels
+
+
+def embedding_duplicates(rows: list[tuple], threshold: float = 0.93) -> list[tuple]:
+    """``(vec_id, n_links, component_id, kept)`` for rows of ``(vec_id, vector, label)``."""
+    ids, vectors, labels = zip(*rows)
+    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    is_link = (units @ units.T >= threshold) & np.equal.outer(labels, labels)
+    lowest = components(ids, [(ids[a], ids[b]) for a, b in zip(*np.nonzero(is_link))])
+    return [(one, int(n) - 1, lowest[one], lowest[one] == one) for one, n in zip(ids, is_link.sum(1))]
