@@ -3,7 +3,7 @@
 Documents are laid end to end by id, and the stream is cut where dynamic programming finds the
 least padding plus truncation penalty. To run in parallel, the stream is first divided into
 shards of a few megabytes of consecutive documents. A shard ends a sequence, which costs about
-one padding token in three thousand. Shards depend on the data alone, not on its partitions.
+one padding token in 1,500. Shards depend on the data alone, not on its partitions.
 """
 
 import math
@@ -29,7 +29,7 @@ from corate.scale.numbering import total_before
 from corate.scale.scratch import materialize
 from corate.scale.sizing import task_count
 
-SHARD_BYTES = 2**23
+SHARD_BYTES = 2**22
 # Long tasks meet fewer words for the first time, and those are the costly ones.
 BYTES_PER_TASK = 2**28
 
@@ -89,6 +89,7 @@ def pack_documents(
             pieces = packer.pack(rows, max(sequence_id, rows["shard"][0].as_py() << 32))
             sequence_id = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
+            pa.default_memory_pool().release_unused()
 
     return (
         lookup(texts, materialize(shards), "key")
