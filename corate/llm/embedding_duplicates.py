@@ -123,7 +123,7 @@ def _groups(rows: DataFrame, search: ProjectionSearch) -> DataFrame:
     )
 
 
-def _sorted_passes(nodes: DataFrame, passes: tuple[int, ...], search: ProjectionSearch) -> DataFrame:
+def _sorted_passes(nodes: DataFrame, passes: tuple, search: ProjectionSearch) -> DataFrame:
     """Links that connect whatever the windows of these passes connect.
 
     Only the keys are sorted. The order is then cut into stretches of equal length that overlap
@@ -137,7 +137,8 @@ def _sorted_passes(nodes: DataFrame, passes: tuple[int, ...], search: Projection
                 for number in passes:
                     planes = np.random.default_rng(number).normal(size=(units.shape[1], _KEY_BITS))
                     bits = np.packbits(units @ planes > 0, axis=1).view(">i8").ravel()
-                    keyed = rows.drop_columns("vector").append_column("key", pa.array(bits.astype("i8")))
+                    keyed = rows.drop_columns("vector")
+                    keyed = keyed.append_column("key", pa.array(bits.astype(np.int64)))
                     yield keyed.append_column("pass", pa.array(np.full(len(rows), number)))
 
     def compare(stretch: pa.Table) -> pa.Table:
@@ -181,7 +182,8 @@ def _count_neighbours(members: DataFrame, threshold: float) -> DataFrame:
         "node BIGINT, group BIGINT, neighbours BIGINT",
     )
     cores = placed.filter("is_core")
-    within_core = lookup(cores.select("node", "group"), cores.groupBy("group").sum("weight"), "group")
+    core_weights = cores.groupBy("group").sum("weight")
+    within_core = lookup(cores.select("node", "group"), core_weights, "group")
     counts = compared.union(within_core).groupBy("node", "group")
     return counts.agg(F.sum("neighbours").alias("neighbours"))
 
@@ -194,7 +196,8 @@ def _mark_cores(members: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             for rows in _by_length(batch):
                 cosines = (_units(rows["vector"]) * _units(rows["centre"])).sum(1)
-                yield rows.drop_columns("centre").append_column("is_core", pa.array(cosines > reach))
+                is_core = pa.array(cosines > reach)
+                yield rows.drop_columns("centre").append_column("is_core", is_core)
 
     means = (
         members.select("group", F.posexplode("vector").alias("axis", "value"))

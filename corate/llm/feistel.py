@@ -14,7 +14,7 @@ ROUNDS = 10
 
 
 def permute(digits: Column, key: Column, inverse: bool = False) -> Column:
-    """The new values for an array of two or more ``(value, radix)``, or with ``inverse`` the old."""
+    """The new values for two or more ``(value, radix)``, or with ``inverse`` the old ones."""
     radices, half = digits["radix"], F.shiftright(F.size(digits), 1)
 
     def one_round(values: Column, number: Column) -> Column:

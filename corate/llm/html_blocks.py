@@ -70,7 +70,7 @@ class _Element(NamedTuple):
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space collapsed."""
-    page, parts = _Page(), _MARKUP.split(html.removeprefix("﻿"))
+    page, parts = _Page(), _MARKUP.split(html.removeprefix("\ufeff"))
     page.add_text(parts[0])
     for slash, name, attributes, text in zip(*(parts[group::5] for group in range(2, 6))):
         if slash:
@@ -127,7 +127,8 @@ class _Page:
         _, region, context, declared_as, is_furniture, is_unread, in_paragraph = self._open[-1]
         names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
         is_named = name not in ("html", "body", "main") and bool(_FURNITURE_NAME.search(names))
-        is_hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
+        style = attributes.get("style", "")
+        is_hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(style))
         is_unread = is_unread or is_hidden or name in _UNREAD or is_named and name not in _BLOCKS
         is_title = name == "header" and bool(declared_as)
         is_furniture = is_furniture or is_named or name in _FURNITURE and not is_title

@@ -118,7 +118,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks are shuffled compressed, at less than half the size of their HTML."""
     compress = zstandard.ZstdCompressor().compress
     for rows in portions(batches, "html"):
-        pages = (json.dumps(read_blocks(html), ensure_ascii=False) for html in rows["html"].tolist())
+        parsed = map(read_blocks, rows["html"].to_pylist())
+        pages = (json.dumps(page, ensure_ascii=False) for page in parsed)
         blocks = pa.array([compress(page.encode()) for page in pages])
         yield rows.drop_columns("html").append_column("blocks", blocks)
 

@@ -26,7 +26,7 @@ def parse_rules(lines: str, priority: int, confidence: float) -> tuple[Rule, ...
     rules = []
     for line in lines.strip().splitlines():
         label, written = line.split(maxsplit=1)
-        keywords = tuple(word.lower() for word in re.findall(r"\b[A-Z0-9]*[A-Z][A-Z0-9]*\b", written))
+        keywords = tuple(map(str.lower, re.findall(r"\b[0-9]*[A-Z][A-Z0-9]*\b", written)))
         pattern = written.lower().replace("~", "(?:version |ver |v ?)?").replace("@", "licen[sc]e")
         rules.append(Rule(label, pattern, keywords, priority, confidence))
     return tuple(rules)
@@ -76,7 +76,7 @@ _WORDING = r"""
     epl-1.0         ECLIPSE org legal EPL v10
     epl-2.0         ECLIPSE org legal EPL (?:2 0|v20)
     cddl            include this CDDL header in each file
-    artistic        under the same terms as (?:the )?PERL(?: 5)?(?: programming language system)? ITSELF
+    artistic        same terms as (?:the )?PERL(?: 5)?(?: programming language system)? ITSELF
     ofl             may be SOLD by itself (?:[^ ]+ ){0,12}FONT software
     ofl             with RESERVED FONT names?
     lppl            this work has the LPPL maintenance status

@@ -40,7 +40,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     keywords = " ".join(sorted({keyword for rule in rules for keyword in rule.keywords}))
 
     lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
-    rows = bind(docs.select("doc_id", "text"), words=F.array_remove(F.split(lowered, _SEPARATORS), ""))
+    words = F.array_remove(F.split(lowered, _SEPARATORS), "")
+    rows = bind(docs.select("doc_id", "text"), words=words)
     rows = bind(
         rows,
         n_words=F.size("words").cast("bigint"),
@@ -107,10 +108,13 @@ def _unsuppressed(found: Column) -> Column:
     distance = (longest * F.size(F.array_distinct(found["number"]))).cast("int")
 
     def is_suppressed(one: Column, place: Column, reach: Column) -> Column:
-        around = F.sequence(F.greatest(place - reach, F.lit(0)), F.least(place + reach, F.size(found) - 1))
+        first, last = F.greatest(place - reach, F.lit(0)), F.least(place + reach, F.size(found) - 1)
+        around = F.sequence(first, last)
         return F.exists(around, lambda other: _suppresses(F.get(found, other), one))
 
-    return let(distance, lambda reach: F.filter(found, lambda one, at: ~is_suppressed(one, at, reach)))
+    return let(
+        distance, lambda reach: F.filter(found, lambda one, at: ~is_suppressed(one, at, reach))
+    )
 
 
 def _suppresses(rival: Column, one: Column) -> Column:

@@ -133,7 +133,7 @@ def _stars(shared: DataFrame, candidates: DataFrame, test: MinHashTest) -> DataF
     signatures = candidates.select("node", "signature")
     signed = salted_join(pairs, signatures.toDF("a", "signature_a"), ["a"])
     survivors = signed.join(signatures.toDF("b", "signature_b"), "b").mapInArrow(screen, _LINKS)
-    members = survivors.select(F.col("a").alias("group"), F.explode(F.array("a", "b")).alias("node"))
+    members = survivors.selectExpr("a AS group", "explode(array(a, b)) AS node")
     is_core = F.col("node") != F.col("group")
     return members.distinct().withColumns({"component": F.col("node"), "is_core": is_core})
 
@@ -177,7 +177,10 @@ def _able_to_link(nodes: DataFrame, test: MinHashTest) -> DataFrame:
         nodes.mapInArrow(shingles, "node BIGINT, component BIGINT, shingles ARRAY<BIGINT>")
     )
     held = sets.select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+        "node",
+        "component",
+        F.size("shingles").alias("size"),
+        F.explode("shingles").alias("shingle"),
     )
     common = held.groupBy("shingle").agg(F.when(_is_mixed(), F.min("size")).alias("smallest"))
     overlaps = (
@@ -203,9 +206,10 @@ def _links(
 def _link_tile(test: MinHashTest, rim: pa.Table, others: pa.Table) -> dict[str, np.ndarray]:
     """Screen the pairs across components, and confirm survivors whose ends are still apart."""
     both = pa.concat_tables([rim, others])
-    nodes, components, is_core = (both[name].to_numpy() for name in ("node", "component", "is_core"))
+    nodes, components, is_core = (both[n].to_numpy() for n in ("node", "component", "is_core"))
     left, right = np.arange(len(rim))[:, None], np.arange(len(rim), len(both))
-    is_due = (components[left] != components[right]) & (is_core[right] | (nodes[left] < nodes[right]))
+    is_apart = components[left] != components[right]
+    is_due = is_apart & (is_core[right] | (nodes[left] < nodes[right]))
     left, right = np.array(np.nonzero(is_due)) + [[0], [len(rim)]]
     survives = test.survivors(signature_matrix(both["signature"]), left, right)
 

@@ -96,7 +96,7 @@ def pack_documents(
         .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         .sortWithinPartitions("shard", "key")
         .select("shard", "key.doc_id", "text")
-        .mapInArrow(pack, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_PIECE_FIELDS}")
+        .mapInArrow(pack, f"doc_id {dict(docs.dtypes)['doc_id']}, {_PIECE_FIELDS}")
     )
 
 

@@ -67,7 +67,8 @@ def _rewritten(docs: DataFrame, key: str, formats: Sequence[Format], inverse: bo
         return F.struct(kind.alias("kind"), F.coalesce(written, value).alias("value"))
 
     candidates = F.regexp_extract_all(text_or_empty("row.text"), F.lit(candidate), 0)
-    rows = bind(docs.select(whole_row()), new=F.transform(F.transform(candidates, classify), replace))
+    replaced = F.transform(F.transform(candidates, classify), replace)
+    rows = bind(docs.select(whole_row()), new=replaced)
     rows = bind(rows, pseudonyms=F.filter("new", lambda one: one["kind"].isNotNull()))
     parts = F.zip_with(F.split(text, candidate), "new.value", lambda a, b: F.concat_ws("", a, b))
     rewritten = F.when(F.size("pseudonyms") > 0, F.array_join(parts, "")).otherwise(text)

@@ -212,7 +212,8 @@ FORMATS = (
     # The last ten digits change, so a number is linked with and without its country code.
     Characters(
         "phone",
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ -]?|\d{3}[ .-])\d{3}[.-]\d{4}|\+[1-9](?:[ ().-]{0,2}\d){7,14}",
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ -]?|\d{3}[ .-])\d{3}[.-]\d{4}"
+        r"|\+[1-9](?:[ ().-]{0,2}\d){7,14}",
         prefix=r"(?:\+\d)?+.*?(?=(?:\d\D*){1,10}$)",
     ),
     CardNumber(

@@ -90,12 +90,13 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     """The distance, from 0 to 1, between two histograms; null if one is null or all zeros."""
 
     def shares(counts: Column) -> Column:
-        return let(total(counts), lambda whole: F.transform(counts, lambda n: F.try_divide(n, whole)))
+        return let(total(counts), lambda of: F.transform(counts, lambda n: F.try_divide(n, of)))
 
     def term(p: Column, q: Column) -> Column:
         return F.when(p == 0, 0.0).otherwise(p * F.log2(2 * p / (p + q)))
 
-    divergence = total(F.zip_with(shares(left), shares(right), lambda p, q: term(p, q) + term(q, p)))
+    terms = F.zip_with(shares(left), shares(right), lambda p, q: term(p, q) + term(q, p))
+    divergence = total(terms)
     return F.sqrt(F.abs(divergence) / 2)
 
 
@@ -153,14 +154,16 @@ def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None)
 
     text = text_or_empty("row.text")
     rows = docs.select(whole_row(), F.col("lang").cast("string"))
-    rows = with_repeated_words(with_character_counts(lookup(rows, references, "lang", how="left"), text))
+    rows = lookup(rows, references, "lang", how="left")
+    rows = with_repeated_words(with_character_counts(rows, text))
     rows = bind(
         rows,
         n_words=F.size("words").cast("bigint"),
         n_dup_lines=repeated_lines(text),
         common=_common_word_counts(text),
     )
-    class_distance = jensen_shannon(F.col("class_counts"), F.coalesce("class_shares", pooled_shares))
+    class_shares = F.coalesce("class_shares", pooled_shares)
+    class_distance = jensen_shannon(F.col("class_counts"), class_shares)
     word_distance = jensen_shannon(F.col("common"), F.col("word_counts"))
     n_words = F.col("n_words")
     rows = bind(

@@ -88,7 +88,7 @@ def with_repeated_words(rows: DataFrame, width: int = 3) -> DataFrame:
     numbers = F.transform(firsts, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), 31) + at)
     rows = bind(bind(rows, numbers=numbers), by_hash=F.sort_array("numbers")).drop("numbers")
     suspects = F.sort_array(F.transform(_like_a_neighbour(F.col("by_hash"), same_hash), spelled))
-    repeated = let(suspects, lambda own: _like_a_neighbour(own, lambda a, b: a["text"] == b["text"]))
+    repeated = let(suspects, lambda own: _like_a_neighbour(own, lambda a, b: a.text == b.text))
     return bind(rows, n_repeat_words=let(F.sort_array(repeated["start"]), covered)).drop("by_hash")
 
 

@@ -152,7 +152,7 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
             features, numbers = np.unique(held, return_inverse=True)
             is_toxic = rows["toxic"].to_numpy()[owners] == 1
             sides = {"toxic": numbers[is_toxic], "clean": numbers[~is_toxic]}
-            counts = {name: np.bincount(own, minlength=len(features)) for name, own in sides.items()}
+            counts = {name: np.bincount(sides[name], minlength=len(features)) for name in sides}
             yield pa.record_batch({"feature": features} | counts)
 
     total, all_toxic = examples.agg(F.count("*"), sum_or_zero("toxic")).first()
@@ -191,7 +191,7 @@ def _design(examples: DataFrame, features: np.ndarray) -> tuple[list[np.ndarray]
     table = examples.mapInArrow(as_bits, "toxic INT, bits BINARY").toArrow()
     table = table.sort_by([("toxic", "ascending"), ("bits", "ascending")])
     bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(-1, width).T.copy()
-    holders = [np.flatnonzero(bits[number // 8] >> number % 8 & 1) for number in range(len(features))]
+    holders = [np.flatnonzero(bits[n // 8] >> n % 8 & 1) for n in range(len(features))]
     return holders, table["toxic"].to_numpy().astype(float)
 
 
@@ -205,16 +205,14 @@ def _swaps(examples: DataFrame, features: np.ndarray, groups: IdentityGroups) ->
         index, numbers = _FeatureIndex(features), pa.list_(pa.int64())
         schema = pa.schema({"lost": numbers, "gained": numbers, "weight": pa.float64()})
         for rows in portions(batches, "text"):
-            mentions = [m for text in rows["text"].tolist() for m in swapped_sentences(text, groups)]
+            texts = rows["text"].to_pylist()
+            mentions = [mention for text in texts for mention in swapped_sentences(text, groups)]
             sentences = [one for original, others in mentions for one in (original, *others)]
             held = {sentence: set() for sentence in sentences}
             for number, feature in zip(*index.find(pa.array(sentences, pa.string()))):
                 held[sentences[number]].add(int(feature))
-            swaps = (
-                Swap(sorted(held[one] - held[other]), sorted(held[other] - held[one]), 1 / len(others))
-                for one, others in mentions
-                for other in others
-            )
+            pairs = [(held[one], held[other], len(own)) for one, own in mentions for other in own]
+            swaps = (Swap(sorted(old - new), sorted(new - old), 1 / n) for old, new, n in pairs)
             yield pa.RecordBatch.from_pylist([swap._asdict() for swap in swaps], schema)
 
     found = examples.mapInArrow(

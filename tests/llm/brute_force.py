@@ -40,7 +40,8 @@ def near_duplicates(docs: list[tuple], width: int) -> list[tuple]:
         shared = len(a & b) if 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b)) else 0
         return shared > 0 and 100 * shared >= 80 * (len(a) + len(b) - shared)
 
-    lowest = components(sets, [(a, b) for a, b in combinations(sets, 2) if is_link(sets[a], sets[b])])
+    links = [(a, b) for a, b in combinations(sets, 2) if is_link(sets[a], sets[b])]
+    lowest = components(sets, links)
     return [(one, len(sets[one]), lowest[one], lowest[one] == one) for one in sets]
 
 
@@ -68,7 +69,8 @@ def quality_counts(text: str | None) -> tuple:
     repeated = {at + step for at, one in enumerate(windows) if counts[one] > 1 for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(found) < 50 or 100 * len(repeated) > 50 * len(found)
-    return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    repeated_lines = len(lines) - len(set(lines))
+    return len(found), len("".join(found)), symbols, repeated_lines, len(repeated), failed
 
 
 def base_licenses(text: str | None) -> tuple:
@@ -96,4 +98,5 @@ def embedding_duplicates(rows: list[tuple], threshold: float = 0.93) -> list[tup
     units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
     is_link = (units @ units.T >= threshold) & np.equal.outer(labels, labels)
     lowest = components(ids, [(ids[a], ids[b]) for a, b in zip(*np.nonzero(is_link))])
-    return [(one, int(n) - 1, lowest[one], lowest[one] == one) for one, n in zip(ids, is_link.sum(1))]
+    counts = (is_link.sum(1) - 1).tolist()
+    return [(one, count, lowest[one], lowest[one] == one) for one, count in zip(ids, counts)]

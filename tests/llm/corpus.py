@@ -20,7 +20,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "ÄÖ İstanbul no break wide \x1c\x85 😀 汉字 \x00 end",
+    "ÄÖ İstanbul no\u00a0break\u2003wide \x1c\x85 😀 汉字 \x00 end",
     "  Two   words\n",
 ]
 

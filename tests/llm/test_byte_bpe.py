@@ -15,7 +15,7 @@ from tests.building import read_rows
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-PARTS = [*"'srevlmdt  \n\t1é汉😀! \x1c", "ing", "aaaa", "<|endoftext|>"]
+PARTS = [*"'srevlmdt  \n\t1é汉😀!\u00a0\x1c", "ing", "aaaa", "<|endoftext|>"]
 texts = st.lists(st.sampled_from(PARTS), max_size=40).map("".join)
 
 
@@ -68,7 +68,7 @@ def test_long_texts_are_dealt_out_and_odd_rows_survive(spark, path, true_ids, mo
     monkeypatch.setattr(byte_bpe, "FAN_IN", 3)
     long = [prose(1, 9000), "a" * 20_001, " " * 5000 + "x", "😀é\r\n" * 2000]
     long.append(prose(2, 2000).replace(" ", "").replace(".", ""))
-    docs = [*enumerate(ODD_TEXTS + long), (None, long[0]), (None, long[0]), (3, "one"), (3, long[3])]
+    docs = [*enumerate(ODD_TEXTS + long), *[(None, long[0])] * 2, (3, "one"), (3, long[3])]
     encoded = byte_bpe.encode_documents(documents(spark, docs), path)
     expected = [(one, true_ids(text), (text or "").encode()) for one, text in docs]
     assert_rows(byte_bpe.decode_documents(encoded, path), expected)

@@ -45,7 +45,8 @@ def test_the_job_returns_the_articles(spark, medium_dir):
 
 def test_only_other_pages_of_the_host_expose_a_template(spark, nothing_is_small, monkeypatch):
     monkeypatch.setattr(html_extraction, "SHARD_BYTES", 60_000)
-    hosts = ["https://Big.example:8080/a", "http://user@big.example/b?c"] * 60 + ["small.example"] * 3
+    hosts = ["https://Big.example:8080/a", "http://user@big.example/b?c"] * 60
+    hosts += ["small.example"] * 3
     pages = [(n, url, unmarked_page(n)) for n, url in enumerate(hosts)]
     lonely = (-1, "http://lonely.example/", unmarked_page(0))
     texts = dict(extract_main_text(frame(spark, [*pages, lonely], SCHEMA)).drop("url").collect())
@@ -75,7 +76,7 @@ def test_a_declared_article_loses_only_what_all_pages_have():
         ("just  text\n", "just text"),
         ("<p>a &lt;b&gt; &amp;amp; &#233;&#xE9;&eacute; 1 < 2", "a <b> &amp; ééé 1 < 2"),
         ("<P>un<B>bro</b>ken<br>line<p title='a > b'>next", "unbroken\nline\nnext"),
-        ('<title>t</title><script>x="</p><p>no"</script><style>p{}</style><!-- <p>no -->yes', "yes"),
+        ('<title>t</title><script>x="</p>no"</script><style>p{}</style><!-- <p>no -->yes', "yes"),
         ("<p>yes</p><script>never closed <p>no", "yes"),
         ("<p>yes<p hidden>no<p style='display: none'>no<p>too<a href='", "yes\ntoo"),
         ("<main><ul><li>one<li>two</ul><table><tr><td>three<td>four", "one\ntwo\nthree\nfour"),

@@ -25,7 +25,8 @@ def path():
 
 def true_ids(path: str, docs: list[tuple]) -> dict:
     tokenizer = Tokenizer.from_file(path)
-    return {one: tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for one, text in docs}
+    encodings = tokenizer.encode_batch([text or "" for _, text in docs], add_special_tokens=False)
+    return {one: [*encoding.ids, 1] for (one, _), encoding in zip(docs, encodings)}
 
 
 def assert_packed(pieces: list, ids: dict, order: list, length: int) -> Counter:
@@ -33,7 +34,8 @@ def assert_packed(pieces: list, ids: dict, order: list, length: int) -> Counter:
     filled, starts, next_start = Counter(), [], 0
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
         assert (piece.offset, piece.start) == (filled[piece.sequence_id], next_start)
-        assert piece.doc_tokens == len(ids[piece.doc_id]) >= piece.start + piece.length > piece.start
+        assert piece.doc_tokens == len(ids[piece.doc_id])
+        assert 0 < piece.length <= piece.doc_tokens - piece.start
         own = np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4").tobytes()
         assert piece[3] in (own, zlib.crc32(own))
         starts += [piece.doc_id] * (piece.start == 0)
@@ -52,7 +54,7 @@ def test_the_job_packs_everything_with_little_padding(spark, small_dir, path):
 @pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_over_many_shards(spark, nothing_is_small, monkeypatch, name):
     monkeypatch.setattr(packing, "SHARD_BYTES", 1000)
-    tricky = ["It's <|endoftext|>x<|ENDOFTEXT|> ΟΔΟΣ é ́e", "no end " * 900, "x" * 3000]
+    tricky = ["It's <|endoftext|>x<|ENDOFTEXT|> ΟΔΟΣ e\u0301 \u0301e", "no end " * 900, "x" * 3000]
     texts = [*ODD_TEXTS, *tricky, prose(0, 8000), *(prose(n, 30) for n in range(40))]
     docs = [(None, "no id"), *enumerate(texts), *[(100, prose(1, 30))] * 40]
     path, costs = tokenizer_file(name), PackingCosts(length=100)

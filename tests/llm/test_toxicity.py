@@ -18,7 +18,7 @@ LABELS = "doc_id bigint, toxic int"
 def biased(spark):
     """Made up for the test: insults, some too rare to learn, that nearly always name one group."""
     insults = ["idiot", "moron", "clown", "loser"] * 15 + [prose(-n, 1) for n in range(1, 21)]
-    toxic = [f"That {'gay' if n % 9 else 'new'} critic is a {one}." for n, one in enumerate(insults)]
+    toxic = [f"That {'gay' if n % 9 else 'new'} critic is a {insults[n]}." for n in range(80)]
     clean = ["That new critic is a friend."] * 240
     docs = [(n, f"{prose(n, 12)} {sentence}") for n, sentence in enumerate(toxic + clean)]
     return documents(spark, docs), frame(spark, [(n, int(n < 80)) for n, _ in docs], LABELS)
