@@ -9,7 +9,8 @@ from corate.operators.cooccurrence import cooccurrence_matrix
 from corate.operators.ranking import LIST_SIZE
 from corate.operators.scoring import SCORE_THRESHOLD
 from corate.plans import serving, variants
-from corate.plans.recommender import ratings_from_orders, recommend
+from corate.plans.cold_start import cold_start_audiences
+from corate.plans.recommender import Recommender, ratings_from_orders, recommend
 from corate.plans.shortlist import shortlisted_lists
 from corate.plans.text_stages import model_from_lines
 from corate.scale.scratch import materialize
@@ -45,7 +46,8 @@ def recommend_from_stored_matrix(spark: SparkSession, data_dir: str) -> DataFram
 def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A list for each request, of the length that it asks for."""
     requests = read_table(spark, data_dir, "list_requests")
-    return serving.lists_for_requests(recommender_of(spark, data_dir), requests)
+    model = Recommender.fit(read_table(spark, data_dir, "ratings"), users=requests)
+    return serving.lists_for_requests(model, requests)
 
 
 def recommend_parts_from_orders(
@@ -107,10 +109,15 @@ def random_walk_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly exact lists, with true scores, from a shortlist of the catalogue."""
+    """Nearly exact lists, with true scores, from a few candidates per user."""
     return shortlisted_lists(recommender_of(spark, data_dir))
 
 
+def find_cold_start_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each new or barely rated movie, the twenty users with the most taste for its genres."""
+    return cold_start_audiences(matrix_of(spark, data_dir), read_table(spark, data_dir, "movies"))
+
+
 def recommend_without_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists from the ratings that remain once pushing and sinking campaigns are taken out."""
     ratings = read_table(spark, data_dir, "ratings")

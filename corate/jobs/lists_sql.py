@@ -1,6 +1,7 @@
 """What the jobs of :mod:`corate.jobs.lists` return, in DuckDB SQL."""
 
 from corate.jobs.shared_sql import (
+    AUDIENCES,
     CELLS,
     LISTS,
     MATRIX,
@@ -89,3 +90,16 @@ WITH {MATRIX},
         FROM cells JOIN differences ON cells.item_id = item_b GROUP BY ALL),
     scores AS (SELECT * FROM reached ANTI JOIN cells USING (user_id, item_id)), {LISTS}
 SELECT * FROM lists"""
+
+FIND_COLD_START_AUDIENCES = f"""
+WITH {MATRIX}, {AUDIENCES},
+    tags AS (SELECT item_id, unnest(list_distinct(genres)) AS genre FROM movies),
+    tastes AS (SELECT user_id, genre, sum(rating - 2.5) AS taste
+        FROM cells JOIN tags USING (item_id) GROUP BY ALL),
+    cold AS (SELECT item_id, genre, coalesce(raters, 0) AS raters
+        FROM tags LEFT JOIN audiences USING (item_id) WHERE coalesce(raters, 0) < 5),
+    affinities AS (SELECT item_id, user_id, raters, {rounded("sum(taste)")} AS affinity
+        FROM cold JOIN tastes USING (genre) ANTI JOIN cells USING (user_id, item_id)
+        GROUP BY item_id, user_id, raters HAVING affinity > 0)
+SELECT item_id, rank, user_id, affinity, raters
+FROM {best("affinities", "item_id", "affinity DESC, user_id", 20)}"""
