@@ -1,6 +1,7 @@
 """Strong patterns in who rates what: frequent sets, strong pairs, near-twins."""
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +9,17 @@ from pyspark.sql import functions as F
 from corate.functions.numeric import hash_bucket
 from corate.operators.cooccurrence import corated, mirror, shared_raters
 from corate.operators.minhash import similar_sets
-from corate.operators.ratings import movie_raters, with_min_count
-from corate.scale.lookup import lookup
+from corate.operators.ratings import movie_raters
+from corate.scale.lookup import lookup, lookup_in
+from corate.scale.numbering import number_rows
 from corate.scale.scratch import materialize
 from corate.scale.tiling import tiled_join, tiled_self_join
 
 # A pair with this many sampled raters is estimated with a standard error of at most 10%.
 MIN_SAMPLED_RATERS = 100
-# How many of the most rated movies are considered for sampling; pairs with others stay exact.
-MAX_HEAD = 1024
+# Samples are sized so that a pair of unrelated movies has this many times as many.
+SAMPLE_MARGIN = 3
+_LOTS = 2**30
 
 
 def association_rules(matrix: DataFrame, min_support: int = 5, one_in: int = 1000) -> DataFrame:
@@ -35,14 +38,14 @@ def association_rules(matrix: DataFrame, min_support: int = 5, one_in: int = 100
     singles = materialize(frequent(matrix, "item_id"))
     held = corated(materialize(lookup(matrix, singles, "item_id").select("user_id", "item_id")))
     pairs = materialize(frequent(held, "item_a", "item_b"))
-    held = materialize(held.join(pairs, ["item_a", "item_b"], "left_semi"))
+    held = materialize(lookup(held, pairs, "item_a", "item_b", how="left_semi"))
     extended = tiled_self_join(held, ["user_id", "item_a"], "item_b")
-    triples = frequent(extended, "item_a", "item_b_a", "item_b_b").toDF("x", "y", "z", "support")
+    triples = materialize(frequent(extended, "item_a", "item_b_a", "item_b_b"))
+    triples = triples.toDF("x", "y", "z", "support")
     confidence = F.col("support") / F.col("given_support")
     lift = confidence * users / F.col("raters")
     return (
-        _rules(singles, pairs, triples)
-        .join(singles.toDF("item_id", "raters"), "item_id")
+        lookup(_rules(singles, pairs, triples), singles.toDF("item_id", "raters"), "item_id")
         .withColumns({"confidence": confidence, "lift": lift})
         .select("given_ids", "item_id", "support", "confidence", "lift")
     )
@@ -56,58 +59,56 @@ def _rules(singles: DataFrame, pairs: DataFrame, triples: DataFrame) -> DataFram
         return F.struct(*given, F.col(implied).alias("item_id"))
 
     rotations = F.array(rule("x", "y", "z"), rule("x", "z", "y"), rule("y", "z", "x"))
-    from_one = (
-        mirror(pairs)
-        .join(singles.toDF("item_a", "given_support"), "item_a")
-        .select(F.col("item_a").cast("string"), "item_b", "support", "given_support")
+    from_one = lookup(mirror(pairs), singles.toDF("item_a", "given_support"), "item_a").select(
+        F.col("item_a").cast("string"), "item_b", "support", "given_support"
     )
+    givens = pairs.withColumnRenamed("support", "given_support")
     from_two = (
-        triples.select(F.inline(rotations), "support")
-        .join(pairs.withColumnRenamed("support", "given_support"), ["item_a", "item_b"])
+        lookup(triples.select(F.inline(rotations), "support"), givens, "item_a", "item_b")
         .withColumn("given_ids", F.concat_ws(",", "item_a", "item_b"))
         .select("given_ids", "item_id", "support", "given_support")
     )
     return from_two.union(from_one)
 
 
-def estimate_strong_pairs(matrix: DataFrame, min_raters: int = 20, one_in: int = 8) -> DataFrame:
+def estimate_strong_pairs(matrix: DataFrame, min_raters: int = 20) -> DataFrame:
     """``(item_a, item_b, estimate)`` for the pairs with about ``min_raters`` raters or more.
 
-    Two kinds of pairs make up most of the counting, and neither is needed. Movies with fewer
-    raters than that cannot be in a strong pair. Pairs within the *head* of the catalogue are so
-    common that every ``one_in``-th user tells their count. All other pairs are counted exactly.
+    Movies with fewer raters than that are in no such pair. Every other movie is paired with the
+    more popular ones through a sample of its raters, the thinner the more popular it is. If the
+    sample leaves any of its pairs with too few raters to tell, its other raters are added.
     """
-    cells = materialize(with_min_count(matrix.select("user_id", "item_id"), "item_id", min_raters))
-    most_rated = movie_raters(cells).orderBy(F.desc("raters"), "item_id").limit(MAX_HEAD)
-    chart = [movie.item_id for movie in most_rated.collect()]
-    sample = cells.filter((hash_bucket(one_in, "user_id") == 0) & F.col("item_id").isin(chart))
-    sampled = materialize(shared_raters(sample).filter(F.col("raters") >= MIN_SAMPLED_RATERS))
-    head = _well_sampled_head(chart, sampled)
-    a, b = F.col("item_a"), F.col("item_b")
-    estimated = sampled.filter(a.isin(head) & b.isin(head)).select(a, b, F.col("raters") * one_in)
-    tail = cells.filter(~F.col("item_id").isin(head)).toDF("user_id", "item_a")
-    counted = (
-        tiled_join(tail, cells.toDF("user_id", "item_b"), ["user_id"], ("item_a", "item_b"))
-        .filter((a < b) | b.isin(head))
-        .groupBy(F.least(a, b), F.greatest(a, b))
-        .count()
-        .filter(F.col("count") >= min_raters)
+    users, raters = matrix.agg(F.approx_count_distinct("user_id")).scalar(), F.col("raters")
+    rate = F.least(F.lit(1.0), SAMPLE_MARGIN * MIN_SAMPLED_RATERS * users / F.pow(raters, 2))
+    audiences = movie_raters(matrix).filter(raters >= min_raters).withColumn("rate", rate)
+    chart = materialize(number_rows(audiences, [F.desc("raters"), "item_id"], "place"))
+    cells = lookup(matrix.select("user_id", "item_id"), chart.drop("raters"), "item_id")
+    is_drawn = hash_bucket(_LOTS, "user_id") < F.col("rate") * _LOTS
+
+    def with_more_popular(own: DataFrame) -> DataFrame:
+        others = cells.select("user_id", "item_id", "place").toDF("user_id", "other", "other_place")
+        return (
+            tiled_join(own, others, ["user_id"], ("place", "other_place"))
+            .filter(F.col("other_place") < F.col("place"))
+            .groupBy("item_id", "other", "rate", "place")
+            .agg(F.count("*").alias("raters"))
+        )
+
+    drawn = materialize(with_more_popular(cells.filter(is_drawn)))
+    well_sampled = drawn.filter(raters >= MIN_SAMPLED_RATERS).groupBy("item_id", "place").count()
+    settled = well_sampled.filter(F.col("count") == F.col("place") - 1)
+    thinned = chart.filter((F.col("rate") < 1) & (F.col("place") > 1))
+    doubtful = materialize(thinned.join(settled, "item_id", "left_anti").select("item_id"))
+    counts = drawn.select("item_id", "other", (raters / F.col("rate")).alias("estimate"))
+    if not doubtful.isEmpty():
+        among = partial(lookup_in(doubtful), how="left_semi")
+        rest = with_more_popular(among(cells.filter(~is_drawn), "item_id"))
+        exact = among(drawn, "item_id").union(rest).groupBy("item_id", "other").sum("raters")
+        counts = among(counts, "item_id", how="left_anti").union(exact)
+    ends = "item_id", "other"
+    return counts.filter(F.col("estimate") >= min_raters).select(
+        F.least(*ends).alias("item_a"), F.greatest(*ends).alias("item_b"), "estimate"
     )
-    pairs = estimated.union(counted).toDF("item_a", "item_b", "estimate")
-    return pairs.withColumn("estimate", F.col("estimate").cast("double"))
-
-
-def _well_sampled_head(chart: list, sampled: DataFrame) -> list:
-    """The longest start of the chart in which every two movies are a sampled pair."""
-    if not chart:
-        return []
-    movies = F.lit(chart)
-    later_place = F.greatest(*(F.array_position(movies, F.col(f"item_{end}")) for end in "ab"))
-    pairs_above = dict(sampled.groupBy(later_place).count().collect())
-    length = 1
-    while pairs_above.get(length + 1) == length:
-        length += 1
-    return chart[:length]
 
 
 def similar_movies(matrix: DataFrame, threshold: float = 0.5, min_raters: int = 5) -> DataFrame:

@@ -1,66 +1,26 @@
-"""Nearly exact lists from a shortlist of the catalogue.
-
-A score is an average. A popular candidate averages over most of a user's ratings and lands near
-their mean, while the top of a list goes to candidates with little, one-sided evidence. So a
-movie's *prominence* is the number of its neighbours that have fewer raters, and the shortlist
-holds the least prominent movies. They keep their whole matrix rows, so their scores are true.
-
-Where to end the shortlist depends on the data. A pilot sample of users is scored exactly, and
-the shortlist is made just long enough to serve them well. Users whose list it cannot fill are
-scored on the whole catalogue, so no list is shorter than the exact one.
-"""
+"""Nearly exact lists from the few candidates of :mod:`~corate.operators.block_shortlist`."""
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.numeric import hash_bucket
-from corate.operators.ranking import LIST_SIZE, top_k, top_per_group
-from corate.operators.similarity import with_audiences
+from corate.operators import block_shortlist
+from corate.operators.grid import Grid
+from corate.operators.ranking import LIST_SIZE, top_k
+from corate.operators.scoring import SCORE_THRESHOLD, filter_scores, round_scores, with_heavy_users
 from corate.plans.recommender import Recommender
-from corate.scale.lookup import lookup
-from corate.scale.scratch import materialize
-
-
-def shortlisted_lists(
-    model: Recommender,
-    k: int = LIST_SIZE,
-    tolerance: float = 0.1,
-    target_share: float = 0.95,
-    pilot_users: int = 1000,
-) -> DataFrame:
-    """Lists in which about ``target_share`` of the places are within ``tolerance`` of exact."""
-    movies = materialize(prominence(model))
-    users = model.matrix.agg(F.approx_count_distinct("user_id")).first()[0]
-    is_pilot = hash_bucket(max(1, users // pilot_users), F.lit("pilot"), "user_id") == 0
-    pilot = Recommender(model.matrix.filter(is_pilot), model.cooccurrence).predictions()
-    needs = _prominence_needed(materialize(pilot.join(movies, "item_id")), k, tolerance)
-    limit = needs.agg(F.percentile_approx("prominence", target_share)).first()[0]
-    lists = materialize(model.offering(movies.filter(F.col("prominence") <= limit)).lists(k))
-    served = lists.filter(F.col("rank") == k).select("user_id")
-    others = materialize(lookup(model.matrix, served, "user_id", how="left_anti"))
-    exact_lists = Recommender(others, model.cooccurrence).lists(k)
-    return lists.join(served, "user_id", "left_semi").unionByName(exact_lists)
 
+cloudpickle.register_pickle_by_value(block_shortlist)
 
-def prominence(model: Recommender) -> DataFrame:
-    """``(item_id, prominence)`` for every candidate of a model."""
-    return (
-        with_audiences(model.cooccurrence, model.matrix)
-        .groupBy(F.col("item_a").alias("item_id"))
-        .agg(F.count_if(F.col("raters_b") < F.col("raters_a")).alias("prominence"))
-    )
 
+def shortlisted_lists(model: Recommender, k: int = LIST_SIZE) -> DataFrame:
+    """Lists as long as the exact ones and with true scores, which may miss some good movies."""
 
-def _prominence_needed(predictions: DataFrame, k: int, tolerance: float) -> DataFrame:
-    """For each place of the exact lists, how far a shortlist must reach to fill it nearly as well.
+    def score_cell(ratings: pa.Table, columns: pa.Table) -> pa.Table:
+        return block_shortlist.shortlisted_scores(ratings, columns, k, SCORE_THRESHOLD)
 
-    Place n is served once the shortlist holds n movies that score within the tolerance of it.
-    """
-    places = top_k(predictions, k).drop("item_id").toDF("user_id", "place", "exact_score")
-    stand_ins = (
-        predictions.join(places, "user_id")
-        .filter(F.col("score") >= F.col("exact_score") - tolerance)
-        .withColumn("obscurity", -F.col("prominence"))
-    )
-    ranked = top_per_group(stand_ins, ["user_id", "place"], ["obscurity"], "item_id", k)
-    return ranked.filter(F.col("rank") == F.col("place"))
+    ratings = model.matrix.select("user_id", "item_id", "rating", F.lit(k).alias("keep"))
+    grid = Grid.lay_out(model.cooccurrence, ratings)
+    scores = with_heavy_users(grid.scores_by(score_cell), grid, model.cooccurrence)
+    return top_k(filter_scores(round_scores(scores)), k)
