@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.calendar import utc_date
-from corate.graph.structure import connected_components
+from corate.graph.components import connected_components
 from corate.operators.minhash import band_buckets, confirm
 from corate.operators.ratings import usable_ratings, with_min_count
 from corate.scale.lookup import lookup
@@ -24,6 +24,8 @@ def find_campaigns(
     min_overlap: float = 0.7,
     min_movies: int = 8,
     min_shift: float = 1.0,
+    min_ring: int = 3,
+    min_surprise: float = 3.0,
 ) -> DataFrame:
     """One row per campaign and account; a campaign is a ring that moves one movie one way.
 
@@ -32,6 +34,10 @@ def find_campaigns(
     *copied* if their (movie, rating) entries overlap by ``min_overlap``, directly or in a chain.
     A suspect's rating counts if it lies ``min_shift`` stars from the ``consensus`` of the others.
 
+    Households and second accounts are copies too, and have tastes like anyone. So copies make a
+    campaign only if there are ``min_ring`` of them, and if that many independent raters would be
+    ``min_surprise`` standard errors off, given how much the others differ on the movie.
+
     ``ring_id`` is the lowest account among the copies, or among those who repeat the same way.
     ``accounts`` is the size of the campaign, ``votes`` and ``mean_rating`` are the account's.
     """
@@ -50,11 +56,16 @@ def find_campaigns(
         .withColumn("campaign", F.struct("kind", "copy_ring", "item_id", "direction"))
     )
     campaigns = deviant.groupBy("campaign").agg(
-        F.min(F.coalesce("copy_ring", "user_id")).alias("ring_id"), F.count("*").alias("accounts")
+        F.min(F.coalesce("copy_ring", "user_id")).alias("ring_id"),
+        F.count("*").alias("accounts"),
+        F.abs(F.avg(shift)).alias("mean_shift"),
+    )
+    is_ring = (F.col("accounts") >= min_ring) & (
+        F.col("mean_shift") * F.sqrt("accounts") >= min_surprise * F.col("spread")
     )
     return (
         lookup(deviant, campaigns, "campaign")
-        .filter((F.col("kind") == "repeated") | (F.col("accounts") > 1))
+        .filter((F.col("kind") == "repeated") | is_ring)
         .select(
             "kind",
             "ring_id",
@@ -92,16 +103,19 @@ def _voting_cells(ratings: DataFrame) -> DataFrame:
 
 
 def _with_consensus(suspects: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add what the unsuspected raters think of each movie, one vote per rater."""
-    overall_mean = F.lit(cells.agg(F.avg("mean_rating")).first()[0])
-    total = F.sum("mean_rating") + _PRIOR_RATINGS * overall_mean
-    others = (
-        cells.join(suspects, ["user_id", "item_id"], "left_anti")
-        .groupBy("item_id")
-        .agg((total / (F.count("*") + _PRIOR_RATINGS)).alias("consensus"))
+    """Add the mean and the ``spread`` of a movie among the unsuspected raters, one vote each."""
+    powers = {"consensus": F.col("mean_rating"), "mean_square": F.pow("mean_rating", 2)}
+    overall = dict(zip(powers, map(F.lit, cells.agg(*map(F.avg, powers.values())).first())))
+    means = (
+        ((F.sum(power) + _PRIOR_RATINGS * overall[name]) / (F.count("*") + _PRIOR_RATINGS))
+        for name, power in powers.items()
+    )
+    honest = cells.join(suspects, ["user_id", "item_id"], "left_anti")
+    others = honest.groupBy("item_id").agg(*means).toDF("item_id", *powers)
+    judged = lookup(suspects, others, "item_id", how="left").withColumns(
+        {name: F.coalesce(name, overall[name]) for name in powers}
     )
-    judged = lookup(suspects, others, "item_id", how="left")
-    return judged.withColumn("consensus", F.coalesce("consensus", overall_mean))
+    return judged.withColumn("spread", F.sqrt(F.abs(F.col("mean_square") - F.pow("consensus", 2))))
 
 
 def _copy_rings(cells: DataFrame, min_overlap: float, min_movies: int) -> DataFrame:

@@ -1,12 +1,16 @@
 """Approximate jobs against the exact answers, and campaigns against planted ones."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from corate.analytics import campaigns, patterns
 from corate.jobs import lists, matrices, reports
+from corate.jobs.inputs import recommender_of
+from corate.operators import block_shortlist
 from corate.sources.tables import read_table
 from tests import brute_force
 from tests.building import at, matrix_frame, read_rows, write_tables
@@ -27,6 +31,34 @@ def test_shortlisted_lists_have_true_scores_and_are_nearly_as_good(spark, data_d
     assert sum(found[row[:2]] >= row[3] - 0.1 for row in exact) >= 0.9 * len(exact)
 
 
+def test_shortlists_spare_many_candidates(spark, medium_dir, monkeypatch):
+    nominate, nominations = block_shortlist._nominate, []
+
+    def watched(*arguments):
+        nominations.append(len(nominate(*arguments)[0]))
+        return nominate(*arguments)
+
+    monkeypatch.setattr(block_shortlist, "_nominate", watched)
+    model = recommender_of(spark, medium_dir)
+    packed = F.collect_list(F.struct(F.col("item_a").alias("item_id"), "cooc")).alias("packed")
+    columns = model.cooccurrence.groupBy("item_b").agg(packed)
+    _, unsettled = block_shortlist.score_nominees(
+        model.matrix.withColumnRenamed("item_id", "item_b").toArrow(),
+        columns.select("item_b", "packed.item_id", "packed.cooc").toArrow(),
+        k=5,
+        threshold=2.5,
+    )
+    scored = brute_force.scores(brute_force.usable_rows(medium_dir))
+    in_full = sum(len(scored[user]) for user in set(unsettled["user_id"].to_pylist()))
+    assert sum(nominations) + in_full < 0.7 * sum(map(len, scored.values()))
+
+
+def test_strong_pairs_of_the_given_tables(spark, data_dir):
+    true = brute_force.shared_raters(brute_force.usable_rows(data_dir))
+    found = {(a, b): n for a, b, n in rows_of(matrices.approx_cooccurrence(spark, data_dir))}
+    assert found == pytest.approx({p: n for p, n in true.items() if p[0] < p[1] and n >= 20}, 0.25)
+
+
 def test_score_quantiles_are_scores_near_their_rank(spark, data_dir):
     per_movie = defaultdict(list)
     for own in brute_force.scores(brute_force.usable_rows(data_dir)).values():
@@ -105,3 +137,26 @@ def test_planted_campaigns_are_found_and_left_out(spark, tmp_path):
     clean = [row for row in brute_force.usable_rows(data_dir) if row[:2] not in flagged]
     result = lists.recommend_without_campaigns(spark, data_dir)
     assert_rows(result, brute_force.lists(brute_force.scores(clean)))
+
+
+def test_rings_are_campaigns_and_twins_with_tastes_are_not(spark, tmp_path):
+    # All accounts and their votes are made up for the test.
+    draw = random.Random(4)
+    merit = [draw.uniform(2.6, 3.4) for _ in range(60)]
+
+    def votes(spread: float) -> dict:
+        stars = {movie: draw.gauss(merit[movie], spread) for movie in draw.sample(range(60), 14)}
+        return {movie: min(5.0, max(1.0, round(2 * given) / 2)) for movie, given in stars.items()}
+
+    accounts, planted = {user: votes(0.8) for user in range(300)}, set()
+    accounts |= {user + 1000: accounts[user] for user in range(40)}
+    for target, size in enumerate([4, 5, 6, 8, 12, 30]):
+        script = votes(0.3) | {target: 5.0 if target % 2 else 1.0}
+        members = range(2000 + 100 * target, 2000 + 100 * target + size)
+        accounts |= dict.fromkeys(members, script)
+        planted |= {(user, target) for user in members}
+    cells = [(user, *vote) for user, own in accounts.items() for vote in own.items()]
+    data_dir = write_tables(tmp_path, ratings=[(n, *c, at(), at()) for n, c in enumerate(cells)])
+
+    found = set(rows_of(reports.detect_rating_campaigns(spark, data_dir)["user_id", "item_id"]))
+    assert len(found & planted) >= 0.95 * len(planted) and len(found & planted) >= 0.95 * len(found)
