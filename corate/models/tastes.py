@@ -30,7 +30,8 @@ def genre_profiles(matrix: DataFrame, movies: DataFrame) -> DataFrame:
     )
     totals = tallies.groupBy("user_id").agg(F.sum("count").alias("votes"))
     share = (F.col("count") / F.col("votes")).alias("share")
-    return materialize(lookup(tallies, totals, "user_id").select("user_id", "votes", "genre", share))
+    profiles = lookup(tallies, totals, "user_id").select("user_id", "votes", "genre", share)
+    return materialize(profiles)
 
 
 def learn_centres(profiles: DataFrame, clusters: int = 8) -> DataFrame:
@@ -54,7 +55,8 @@ def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     columns = (sum_or_zero(F.when(cluster == one, share)).alias(f"centre_{one}") for one in norms)
 
     def distance_to(one: int) -> Column:
-        squared = norms[one] + F.sum(share * share) - 2 * sum_or_zero(share * F.col(f"centre_{one}"))
+        product = sum_or_zero(share * F.col(f"centre_{one}"))
+        squared = norms[one] + F.sum(share * share) - 2 * product
         return F.struct(
             F.round(squared, _TIE_DECIMALS).alias("order"),
             F.lit(one).alias("cluster_id"),
@@ -81,5 +83,5 @@ def _sketches(profiles: DataFrame) -> DataFrame:
     entries = sums.agg(F.sum(F.col("sign") * F.col("share")).alias("value")).groupBy("user_id")
     sparse = entries.agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("at"))
     every_slot = F.sequence(F.lit(0), F.lit(SKETCH_WIDTH - 1)).cast("array<bigint>")
-    dense = F.transform(every_slot, lambda slot: F.coalesce(F.try_element_at("at", slot), F.lit(0.0)))
+    dense = F.transform(every_slot, lambda n: F.coalesce(F.try_element_at("at", n), F.lit(0.0)))
     return sparse.select("user_id", dense.alias("sketch"))

@@ -92,7 +92,7 @@ class Grid:
         return self.scores_by(sum_cell)
 
     def scores_by(self, kernel: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
-        """The ``(user_id, item_id, score, weight)`` of ``kernel(ratings, columns)`` for each cell."""
+        """The ``(user_id, item_id, score, weight)`` of ``kernel(ratings, columns)`` per cell."""
         user = self.ratings.schema["user_id"].dataType.simpleString()
         movie = self.columns.schema["item_id"].dataType.elementType.simpleString()
         schema = f"user_id {user}, item_id {movie}, score double, weight double"

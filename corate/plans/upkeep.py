@@ -107,7 +107,8 @@ def retract(store: TableStore, retractions: DataFrame) -> DataFrame:
         store.replace(HISTORIES, cells, among=users)
         if store.has(AUDIENCES):
             store.replace(AUDIENCES, cells, among=histories.select("user_id", "item_id"))
-    if left := [folder for table in (EVENTS, HISTORIES, AUDIENCES) for folder in store.purge(table)]:
+    left = [folder for table in (EVENTS, HISTORIES, AUDIENCES) for folder in store.purge(table)]
+    if left:
         log.warning("Obsolete folders of earlier runs may hold erased ratings: %s", left)
     return moves
 

@@ -40,7 +40,9 @@ def lookup_in(table: DataFrame) -> Callable[..., DataFrame]:
     return join
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """:func:`lookup` without a broadcast. ``rows`` are read twice.
 
     Null counts as a key too: it matches nothing, but its rows would still meet in one task.

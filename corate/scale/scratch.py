@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corate.scale.filesystem import locate, require_new
 
 # The steps of a plan that are worth doing only once.
-_COSTLY_STEP = re.compile(r"^[ :+-]*(?:Aggregate|Deduplicate|Join|Window|\w+InArrow) ", re.MULTILINE)
+_COSTLY_STEP = re.compile(r"(?m)^[ :+-]*(?:Aggregate|Deduplicate|Join|Window|\w+InArrow) ")
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 

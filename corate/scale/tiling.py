@@ -104,7 +104,8 @@ class Tiling:
             for name in values
             for own, other in ("ab", "ba")
         }
-        return matches.filter(in_order | (left_piece < right_piece)).withColumns(ordered).drop(*_TILE)
+        once = matches.filter(in_order | (left_piece < right_piece))
+        return once.withColumns(ordered).drop(*_TILE)
 
     def _join_tiles(
         self, left: DataFrame, right: DataFrame, members: tuple[str, str], is_built: Column

@@ -46,7 +46,7 @@ def maintain_lists(ratings: DataFrame, root: str, k: int = LIST_SIZE) -> DataStr
     """
 
     def apply(store: TableStore, events: DataFrame) -> None:
-        moved = absorb_ratings(store, events, by_movie=True).select(F.col("item_b").alias("item_id"))
+        moved = absorb_ratings(store, events, by_movie=True).selectExpr("item_b AS item_id")
         stale = materialize(store.read(AUDIENCES, among=moved).select("user_id").distinct())
         histories = materialize(store.read(HISTORIES, among=stale))
         needed = histories.select(F.col("item_id").alias("item_b"))

@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from corate import Recommender
+from corate.graph import components
 from corate.jobs import lists, lists_sql, matrices, matrices_sql
 from corate.operators import block_product, cooccurrence, grid, grid_shape, scoring, similarity
 from corate.operators.cooccurrence import cooccurrence_matrix, corated
 from corate.operators.ranking import top_k
-from corate.plans import serving
-from corate.scale import sizing, tiling
-from corate.scale.lookup import lookup
-from corate.scale.numbering import number_rows
+from corate.plans import loading, serving
+from corate.scale import lookup, sizing, tiling
+from corate.scale.numbering import number_rows, total_before
 from tests import brute_force
 from tests.building import frame, matrix_frame, ratings_frame
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -36,6 +36,13 @@ def nothing_is_small(settings, monkeypatch):
     monkeypatch.setattr(cooccurrence, "MANY_PAIRS", 1)
 
 
+@pytest.fixture
+def hubs_are_hot(settings, monkeypatch):
+    """Many tasks, and no help from Spark's own handling of skew."""
+    settings({"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.skewJoin.enabled": "false"})
+    monkeypatch.setattr(lookup, "ROWS_PER_PIECE", 20)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return Recommender.fit(ratings_frame(spark, RATINGS))
@@ -133,16 +140,40 @@ def test_contributions_are_not_shuffled(model):
     assert "Exchange" not in plan[: plan.index("Generate posexplode")]
 
 
-def test_lookup_lets_spark_split_a_hot_key(spark, settings):
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "20",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    rows = spark.range(20_000).withColumn("key", F.col("id") * (F.col("id") % 2))
-    assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), "key"))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_splits_hot_and_null_keys_itself(spark, hubs_are_hot, how):
+    key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END")
+    rows = spark.range(3000).withColumn("key", key)
+    table = frame(spark, [(0, -1), *((n, n) for n in range(0, 3000, 2))], "key int, value int")
+    joined = lookup.lookup(rows, table, "key", how=how)
+    assert_rows(joined, rows_of(rows.join(table, "key", how).select(joined.columns)))
+    assert largest_task_share(joined) < 0.2
+
+
+def test_the_cells_of_a_hub_movie_are_audited_by_many_tasks(spark, hubs_are_hot):
+    cells = [(movie, 5000, 1) for movie in range(2000)]
+    faults = loading.audit_matrix(frame(spark, cells, "item_a bigint, item_b bigint, cooc bigint"))
+    assert faults.count() == 2000 and largest_task_share(faults) < 0.2
+
+
+def test_the_component_of_a_hub_movie_is_spread_over_many_tasks(spark, hubs_are_hot, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 300)
+    links = frame(spark, [(0, movie) for movie in range(1, 2000)], "a bigint, b bigint")
+    found = components.connected_components(links.repartition(7), spark.range(2000))
+    assert_rows(found, [(movie, 0, 2000) for movie in range(2000)])
+    assert largest_task_share(found) < 0.2
+
+
+def test_mirrored_tiles_keep_values_with_their_members(spark):
+    rows = frame(spark, [(n // 30, n, -n) for n in range(33)], "key int, member int, value int")
+    pairs = [(a, b) for a in range(33) for b in range(a + 1, 33) if a // 30 == b // 30]
+    expected = [(a // 30, a, -a, b, -b) for a, b in pairs]
+    assert_rows(tiling.tiled_self_join(rows, ["key"], "member"), expected)
+
+
+def test_running_totals_run_through_all_partitions(spark):
+    totals = total_before(spark.range(500), ["id"], "id", "before")
+    assert_rows(totals, [(n, n * (n - 1) // 2) for n in range(500)])
 
 
 def test_long_lists_are_cut_in_two_steps(model, settings):
@@ -171,3 +202,9 @@ def test_slope_one_for_users_off_the_grid(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(grid_shape, "CELL_TERMS", 120)
     result = lists.recommend_by_rating_differences(spark, odd_dir)
     assert_matches_sql(result, lists_sql.RECOMMEND_BY_RATING_DIFFERENCES, odd_dir)
+
+
+def test_cold_start_audiences_for_genres_off_the_grid(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(grid_shape, "CELL_TERMS", 25)
+    result = lists.find_cold_start_audiences(spark, odd_dir)
+    assert_matches_sql(result, lists_sql.FIND_COLD_START_AUDIENCES, odd_dir)

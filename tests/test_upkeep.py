@@ -60,7 +60,8 @@ def test_one_user_costs_a_small_share_of_the_files(spark, store, monkeypatch):
     many = [(n, n // 2, n // 2 + n % 2, 4.0, None, at()) for n in range(8000)]
     upkeep.keep_events(store, like=events(spark, []))
     upkeep.add_batch(store, "all", events(spark, many))
-    tables, scan, opened = (upkeep.EVENTS, upkeep.HISTORIES, upkeep.COOCCURRENCE), store._scan, set()
+    tables = upkeep.EVENTS, upkeep.HISTORIES, upkeep.COOCCURRENCE
+    scan, opened = store._scan, set()
 
     def files() -> set[str]:
         return {file for table in tables for file in store.read(table).inputFiles()}
