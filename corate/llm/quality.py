@@ -17,6 +17,7 @@ from corate.llm.text_statistics import (
     repeated_lines,
     with_character_counts,
     with_repeated_words,
+    words_of,
 )
 from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize, materialize_scoped
@@ -112,7 +113,8 @@ def _references(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _class_shares(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Shares are rounded first, so an exact median keeps a bounded table of values."""
-    counted = with_character_counts(texts, F.col("text")).filter(F.size("words") >= rules.min_words)
+    gaps = F.length("text") - F.col("word_chars")
+    counted = with_character_counts(texts, F.col("text")).filter(gaps + 1 >= rules.min_words)
     names = [f"share_{place}" for place in range(CHARACTER_CLASSES)]
     shares = (
         F.round(F.try_divide(F.col("class_counts")[place], F.length("text")), 4).alias(name)
@@ -155,7 +157,7 @@ def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None)
     text = text_or_empty("row.text")
     rows = docs.select(whole_row(), F.col("lang").cast("string"))
     rows = lookup(rows, references, "lang", how="left")
-    rows = with_repeated_words(with_character_counts(rows, text))
+    rows = with_repeated_words(bind(with_character_counts(rows, text), words=words_of(text)))
     rows = bind(
         rows,
         n_words=F.size("words").cast("bigint"),
@@ -190,7 +192,7 @@ def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None)
 def _common_word_counts(text: Column) -> Column:
     """How often each of ``common_words`` occurs, and then how many other ``words`` there are."""
     choices = F.array_join("common_words", "|")
-    pattern = F.concat(F.lit(r"(?<!\S)(?:"), choices, F.lit(f")(?!{_LETTER})"))
+    pattern = F.concat(F.lit(r"\s("), choices, F.lit(f")(?!{_LETTER})"))
 
     def histogram(found: Column) -> Column:
         counts = F.transform(
@@ -198,4 +200,4 @@ def _common_word_counts(text: Column) -> Column:
         )
         return F.array_append(counts, F.size("words") - F.size(found))
 
-    return let(F.regexp_extract_all(F.lower(text), pattern, 0), histogram)
+    return let(F.regexp_extract_all(F.concat(F.lit(" "), F.lower(text)), pattern, 1), histogram)

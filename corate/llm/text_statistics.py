@@ -12,11 +12,12 @@ from corate.llm.columns import bind, let
 
 CHARACTER_CLASSES = 6
 
-# Most of a text is small letters and white space. The other classes are counted in what is left.
+# Most of a text is small letters and spaces. The other classes are counted in what is left.
 _COMMON_ASCII = "[a-z ]+"
-_COMMON = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}\s]+"
+_SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _CAPITALS = r"\p{Lu}\p{Lt}"
 _PROSE_PUNCTUATION = r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，"""
+_START_BITS = 31
 
 
 def words_of(text: Column) -> Column:
@@ -25,35 +26,36 @@ def words_of(text: Column) -> Column:
 
 
 def with_character_counts(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``words``, ``word_chars``, ``n_symbols`` and the histogram ``class_counts``.
+    """Add ``word_chars``, ``n_symbols`` and the histogram ``class_counts``.
 
     Its classes are small or caseless letters, white space, capitals, the punctuation of prose,
     numbers and everything else. A run of digits counts once, so that one long account number
     does not outweigh a short text.
     """
-    uncommon = F.regexp_replace(F.regexp_replace(text, _COMMON_ASCII, ""), _COMMON, "")
-    rows = bind(rows, words=words_of(text), rare=uncommon)
+    uncommon = F.regexp_replace(F.regexp_replace(text, _COMMON_ASCII, ""), _SMALL_LETTERS, "")
 
     def count(characters: str) -> Column:
         return F.length(F.regexp_replace("rare", f"[^{characters}]+", ""))
 
-    rows = bind(
-        rows,
-        word_chars=F.length(F.concat_ws("", "words")).cast("bigint"),
-        n_symbols=count("#*$%&|<>").cast("bigint"),
-        rare_counts=F.array(F.length("rare"), *map(count, (_CAPITALS, _PROSE_PUNCTUATION, r"\pN"))),
-    )
-    in_words = F.col("word_chars")
-    rare, capitals, punctuation, digits = (F.col("rare_counts")[place] for place in range(4))
-    counts = F.array(
-        in_words - rare,
-        F.length(text) - in_words,
-        capitals,
-        punctuation,
-        F.when(digits > 0, F.regexp_count(text, F.lit(r"\pN+"))).otherwise(0),
-        rare - capitals - punctuation - digits,
+    tallies = [
+        F.length(text),
+        F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))),
+        F.length("rare"),
+        *map(count, (r"\s", _CAPITALS, _PROSE_PUNCTUATION, r"\pN")),
+    ]
+    rows = bind(bind(rows, rare=uncommon), tallies=F.array(*tallies))
+    length, spaces, rare, breaks, capitals, punctuation, digits = (
+        F.col("tallies")[place] for place in range(len(tallies))
     )
-    return bind(rows, class_counts=counts).drop("rare", "rare_counts")
+    numbers = F.when(digits > 0, F.regexp_count(text, F.lit(r"\pN+"))).otherwise(0)
+    others = rare - breaks - capitals - punctuation - digits
+    letters, white_space = length - spaces - rare, spaces + breaks
+    return bind(
+        rows,
+        word_chars=(length - white_space).cast("bigint"),
+        n_symbols=F.when(others > 0, count("#*$%&|<>")).otherwise(0).cast("bigint"),
+        class_counts=F.array(letters, white_space, capitals, punctuation, numbers, others),
+    ).drop("rare", "tallies")
 
 
 def repeated_lines(text: Column) -> Column:
@@ -66,40 +68,51 @@ def with_repeated_words(rows: DataFrame, width: int = 3) -> DataFrame:
     """Add ``n_repeat_words``: the ``words`` inside windows that occur twice or more.
 
     The windows are sorted as numbers, a hash above the start. Only those that share their hash
-    with another, few in ordinary text, are then sorted and compared by their words.
+    with another, few in ordinary text, are spelled out, and sorted by their words in the rare case
+    that different ones have the same hash.
     """
     words = F.col("words")
+    count = F.greatest(F.size(words) - width + 1, F.lit(0))
+    shifted = (F.slice(words, offset + 1, count) for offset in range(width))
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + offset if offset else start] for offset in range(width)]
+    def as_number(window: Column, start: Column) -> Column:
+        hashed = F.xxhash64(*(window[str(place)] for place in range(width)))
+        return F.shiftleft(hashed, _START_BITS).bitwiseOR(start)
 
     def same_hash(left: Column, right: Column) -> Column:
-        return F.shiftright(left.bitwiseXOR(right), 31) == 0
+        return F.shiftright(left.bitwiseXOR(right), _START_BITS) == 0
 
-    def spelled(number: Column) -> Column:
-        start = number.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
-
-    def covered(starts: Column) -> Column:
-        new = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(width)))
-        return F.aggregate(new, F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
+    def start_of(number: Column) -> Column:
+        return number.bitwiseAND(2**_START_BITS - 1).cast("int")
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
-    numbers = F.transform(firsts, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), 31) + at)
-    rows = bind(bind(rows, numbers=numbers), by_hash=F.sort_array("numbers")).drop("numbers")
-    suspects = F.sort_array(F.transform(_like_a_neighbour(F.col("by_hash"), same_hash), spelled))
-    repeated = let(suspects, lambda own: _like_a_neighbour(own, lambda a, b: a.text == b.text))
-    return bind(rows, n_repeat_words=let(F.sort_array(repeated["start"]), covered)).drop("by_hash")
+    def spelled(start: Column) -> Column:
+        return F.concat_ws(" ", *(words[start + offset] for offset in range(width)))
 
+    def confirmed(firsts: Column) -> Column:
+        texts = F.transform(firsts, spelled)
+        hashes = F.transform("suspects", lambda number: F.shiftright(number, _START_BITS))
+        has_collision = F.size(F.array_distinct(texts)) > F.size(F.array_distinct(hashes))
+        by_text = F.sort_array(F.arrays_zip(texts.alias("text"), firsts.alias("start")))
+        alike = let(by_text, lambda own: _like_a_neighbour(own, lambda a, b: a.text == b.text))
+        return F.when(has_collision, F.array_distinct(alike["start"])).otherwise(firsts)
 
-def _like_a_neighbour(entries: Column, are_alike: Callable[[Column, Column], Column]) -> Column:
-    """The entries that are like the one before or after them, each once."""
+    def covered(firsts: Column) -> Column:
+        new = F.transform(firsts, lambda at, i: F.least(at - F.get(firsts, i - 1), F.lit(width)))
+        return F.aggregate(new, F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
 
-    def members(starts: Column) -> Column:
-        places = F.array_union(starts, F.transform(starts, lambda place: place + 1))
-        return F.transform(places, lambda place: entries[place])
+    rows = bind(rows, numbers=F.transform(F.arrays_zip(*shifted), as_number))
+    rows = bind(rows, by_hash=F.sort_array("numbers"))
+    rows = bind(rows, suspects=F.array_distinct(_like_a_neighbour(F.col("by_hash"), same_hash)))
+    rows = bind(rows, repeated=let(F.transform("suspects", start_of), confirmed))
+    rows = bind(rows, n_repeat_words=let(F.sort_array("repeated"), covered))
+    return rows.drop("numbers", "by_hash", "suspects", "repeated")
 
-    def start_of_pair(entry: Column, place: Column) -> Column:
-        return F.when(are_alike(entry, F.get(entries, place + 1)), place).otherwise(-1)
 
-    return let(F.array_remove(F.transform(entries, start_of_pair), -1), members)
+def _like_a_neighbour(entries: Column, are_alike: Callable[[Column, Column], Column]) -> Column:
+    """The entries that are like the one before or after them, once for each such neighbour."""
+    pairs = F.zip_with(
+        entries,
+        F.slice(entries, 2, F.size(entries)),
+        lambda a, b: F.when(are_alike(a, b), F.array(a, b)).otherwise(F.array()),
+    )
+    return F.flatten(pairs)

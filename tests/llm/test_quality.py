@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from corate.llm import jobs, quality
+from corate.llm import jobs, quality, text_statistics
 from tests.building import frame, read_rows
 from tests.comparing import assert_rows, rows_of
 from tests.llm import brute_force
@@ -85,3 +85,11 @@ def test_dropping_keeps_whole_rows(spark, references):
 
 def test_no_documents(spark):
     assert_rows(quality.judge_quality(documents(spark, [])), [])
+
+
+def test_windows_with_the_same_hash_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(text_statistics, "_START_BITS", 60)
+    text = f"{prose(1, 200)} {prose(1, 20)} x x x x"
+    words = frame(spark, [(text.split(),)], "words array<string>")
+    counted = text_statistics.with_repeated_words(words).drop("words")
+    assert_rows(counted, [brute_force.quality_counts(text)[4:5]])
