@@ -63,7 +63,7 @@ class _Element(NamedTuple):
     region: int = 0
     context: int = 0
     declared_as: str = ""
-    is_furniture: bool = False
+    furniture_depth: int = 0
     is_unread: bool = False
     in_paragraph: bool = False
 
@@ -80,12 +80,21 @@ def read_blocks(html: str) -> list[Block]:
         if text:
             page.add_text(text)
     page.end_block()
-    return page.blocks
+    return _without_wrappers(page.blocks, page.furniture_depths)
+
+
+def _without_wrappers(blocks: list[Block], depths: list[int]) -> list[Block]:
+    """Where furniture holds all the text, that around a declared article is only a wrapper."""
+    if not all(depths):
+        return blocks
+    least = min((depth for block, depth in zip(blocks, depths) if block.is_declared), default=0)
+    return [block._replace(is_furniture=depth > least) for block, depth in zip(blocks, depths)]
 
 
 class _Page:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
+        self.furniture_depths: list[int] = []
         self._open, self._open_names, self._regions = [_Element()], Counter(), 0
         self._texts, self._link_chars, self._owner = [], 0, self._open[0]
 
@@ -99,9 +108,10 @@ class _Page:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            _, region, context, declared_as, is_furniture, *_ = self._owner
-            flags = bool(declared_as), is_furniture, 2 * self._link_chars > len(text)
+            _, region, context, declared_as, depth, *_ = self._owner
+            flags = bool(declared_as), depth > 0, 2 * self._link_chars > len(text)
             self.blocks.append(Block(text, region, context, *flags))
+            self.furniture_depths.append(depth)
         self._texts, self._link_chars = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -124,25 +134,25 @@ class _Page:
             self._open_names[closed] -= 1
 
     def _child(self, name: str, attributes: dict[str, str]) -> _Element:
-        _, region, context, declared_as, is_furniture, is_unread, in_paragraph = self._open[-1]
+        _, region, context, declared_as, depth, is_unread, in_paragraph = self._open[-1]
         names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
         is_named = name not in ("html", "body", "main") and bool(_FURNITURE_NAME.search(names))
         style = attributes.get("style", "")
         is_hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(style))
         is_unread = is_unread or is_hidden or name in _UNREAD or is_named and name not in _BLOCKS
         is_title = name == "header" and bool(declared_as)
-        is_furniture = is_furniture or is_named or name in _FURNITURE and not is_title
+        depth += is_named or name in _FURNITURE and not is_title
 
         role = attributes.get("role", name)
         declares = role in ("article", "main") and declared_as != "article"
         if declares or name in _CONTAINERS and not declared_as:
             self._regions += 1
             region, declared_as = self._regions, role if declares else ""
-            is_furniture = is_furniture and role != "main"
+            depth = 0 if role == "main" else depth
         if name in _BLOCKS:
             context = zlib.crc32(name.encode(), context)
         in_paragraph = name == "p" or in_paragraph and name not in _BLOCKS
-        return _Element(name, region, context, declared_as, is_furniture, is_unread, in_paragraph)
+        return _Element(name, region, context, declared_as, depth, is_unread, in_paragraph)
 
 
 def _attributes(text: str) -> dict[str, str]:

@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corate.functions.numeric import hash_bucket
 from corate.graph.components import component_leaders
 from corate.llm.batches import portions
 from corate.llm.bayes_lsh import SKETCH_FIELDS, FullSets, MinHashTest, signature_matrix

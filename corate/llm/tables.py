@@ -4,18 +4,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
-    "pages": "page_id BIGINT, url STRING, html STRING",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
+COLUMNS = {
+    "documents": ("doc_id", "text", "lang", "source", "n_chars"),
+    "labels": ("doc_id", "quality", "toxic"),
+    "pages": ("page_id", "url", "html"),
+    "embeddings": ("vec_id", "embedding", "label"),
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<name>.parquet``, which has at least the columns of ``SCHEMAS[name]``."""
-    columns = [field.split()[0] for field in SCHEMAS[name].split(", ")]
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns)
+    """Scan the ``COLUMNS`` of ``<name>.parquet``, whatever others it has."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*COLUMNS[name])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -86,6 +86,7 @@ def test_a_declared_article_loses_only_what_all_pages_have():
         ("<div class=has-sidebar><p>yes <svg/>and <button>no</button>too</div>", "yes and too"),
         ("<div><a href=/>Home</a> <a href=/x>All our products</a></div><div>yes</div>", "yes"),
         ("<form><nav>no</nav><main>yes</main></form>", "yes"),
+        ("<div class=sidebar-left><nav>no</nav><article>yes<p class=ad>no</article>no", "yes"),
         ("<nav>only a menu</nav>", ""),
     ],
 )

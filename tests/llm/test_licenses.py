@@ -39,7 +39,8 @@ def test_the_job_finds_every_base_phrase(spark, medium_dir):
 
 
 def test_odd_rows(spark):
-    texts = [*ODD_TEXTS, *NOTICES, "CC cc_BY by cc\nby", "mit\u00a0license", "MIT license; " * 20_000]
+    texts = [*ODD_TEXTS, *NOTICES, "CC cc_BY by cc\nby", "mit\u00a0license"]
+    texts.append("MIT license; " * 20_000)
     docs = [*enumerate(texts), (None, "cc by"), (1, ""), (99, f"{prose(1, 50_000)} Apache-License")]
     assert_base_findings(scan_licenses(documents(spark, docs)), docs)
 
