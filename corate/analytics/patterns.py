@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import hash_bucket
-from corate.operators.cooccurrence import corated, mirror, shared_raters
+from corate.operators.cooccurrence import corated, mirror
 from corate.operators.minhash import similar_sets
 from corate.operators.ratings import movie_raters
 from corate.scale.lookup import lookup, lookup_in

@@ -40,6 +40,17 @@ def lookup_in(table: DataFrame) -> Callable[..., DataFrame]:
     return join
 
 
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that equal a row of ``keys`` in its columns, or with ``left_anti`` the others.
+
+    Keys may repeat. They are made distinct only if they are too many to broadcast as they are.
+    """
+    keys = reusable(keys)
+    if measure(keys).fits_broadcast:
+        return rows.join(F.broadcast(keys), keys.columns, how).select(*rows.columns)
+    return lookup(rows, keys.distinct(), *keys.columns, how=how)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corate.scale.filesystem import last_match, locate, publish_small_file, read_small_file
-from corate.scale.lookup import lookup
+from corate.scale.lookup import matching
 from corate.scale.scratch import new_folder
 from corate.sources.layers import Layer, split_layers, write_layer
 
@@ -103,7 +103,7 @@ class TableStore:
         layers, _ = self._split(table, among)
         rows = self._scan(table, layers)
         if among is not None:
-            rows = lookup(rows, among.distinct(), *among.columns, how="left_semi")
+            rows = matching(rows, among)
         return rows if len(layers) <= 1 else table.fold(rows)
 
     @contextmanager
@@ -130,8 +130,7 @@ class TableStore:
         untouched = []
         if among is not None and self.has(table):
             touched, untouched = self._split(table, among)
-            stored = self._scan(table, touched)
-            others = lookup(stored, among.distinct(), *among.columns, how="left_anti")
+            others = matching(self._scan(table, touched), among, "left_anti")
             rows = (others if len(touched) <= 1 else table.fold(others)).unionByName(rows)
         self._add_layer(table, untouched, rows, level=0)
         self._compact(table)
