@@ -6,10 +6,23 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Bytes of text that a task expands at a time.
 PORTION_BYTES = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few portions at a time, unless it has its own limit.
+
+    A batch of Spark's default size is held several times over outside the heap. No result depends
+    on this setting.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * PORTION_BYTES))
+
 
 def portions(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = PORTION_BYTES

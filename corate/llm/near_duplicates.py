@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.graph.components import component_leaders
-from corate.llm.batches import portions
+from corate.llm.batches import portions, use_small_batches
 from corate.llm.bayes_lsh import SKETCH_FIELDS, FullSets, MinHashTest, signature_matrix
 from corate.llm.columns import document_key, whole_row
 from corate.llm.tiles import map_tiles, with_pieces
@@ -75,6 +75,7 @@ def drop_near_duplicates(docs: DataFrame, test: MinHashTest = MinHashTest()) ->
 
 def _grouped(docs: DataFrame, test: MinHashTest) -> DataFrame:
     """Per row its ``key`` and ``n_shingles``, and the ``first`` key of its component."""
+    use_small_batches(docs.sparkSession)
     texts = docs.select(document_key().alias("key"), "text")
     members = materialize_scoped(docs.sparkSession, lambda: _members(texts, test))
     order = F.struct(F.col("key.doc_id").isNull().alias("has_no_id"), "key")

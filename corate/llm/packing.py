@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corate.functions.numeric import sum_or_zero
-from corate.llm.batches import bounded_groups, ranges
+from corate.llm.batches import bounded_groups, ranges, use_small_batches
 from corate.llm.columns import document_key, text_or_empty
 from corate.llm.wordwise import WordwiseTokenizer
 from corate.scale.lookup import lookup
@@ -72,6 +72,7 @@ def pack_documents(
     each repeated row is packed again.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
     sizes = materialize(texts.groupBy("key").agg(F.sum(F.octet_length("text") + 1).alias("size")))

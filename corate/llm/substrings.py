@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from corate.functions.numeric import sum_or_zero
 from corate.llm import parcels
-from corate.llm.batches import portions, run_bounds
+from corate.llm.batches import portions, run_bounds, use_small_batches
 from corate.llm.columns import rows_with_text, whole_row
 from corate.llm.words import Words, utf8
 from corate.scale.scratch import materialize
@@ -87,6 +87,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
 def _cut(rows: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word")
+    use_small_batches(rows.sparkSession)
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("rank")
     ranked = rows.select("row", "text", rank, F.crc32(F.coalesce("text", F.lit(""))).alias("tie"))
     pages = materialize(
