@@ -1,12 +1,13 @@
 """License scans against plain loops and hand-made notices."""
 
+import random
 import re
 
 from corate.llm import jobs
-from corate.llm.license_rules import RULES, parse_rules
+from corate.llm.license_rules import BASE_RULES, RULES, parse_rules
 from corate.llm.licenses import scan_licenses
 from tests.building import read_rows
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, assert_native, documents, prose
 
@@ -27,6 +28,43 @@ NOTICES = {
 }
 
 
+def phrase_for(pattern: str, draw: random.Random) -> str:
+    """Some words that a rule's pattern matches, by settling its choices from the inside out."""
+
+    def settle(choice: re.Match) -> str:
+        bounds = {None: "1,1", "?": "0,1"}.get(choice[2], choice[2])
+        times = draw.randint(*map(int, re.findall(r"\d+", bounds)))
+        return "".join(draw.choice(choice[1].split("|")) for _ in range(times))
+
+    phrase = pattern.replace("[^ ]+", "word").replace(r"\d", "7")
+    phrase = re.sub(r"\[(\w+)\]", lambda letters: draw.choice(letters[1]), phrase)
+    phrase = re.sub(r"([\w ])(\?)", settle, phrase)
+    while "(" in phrase:
+        phrase = re.sub(r"\(\?:([^()]*)\)(\?|\{[\d,]+\}\??)?", settle, phrase)
+    return phrase
+
+
+def plain_detections(text: str) -> list[tuple]:
+    """What is left of all matches in a normalised text, without the keyword gate."""
+    found = [
+        (text.count(" ", 0, match.start()), text.count(" ", 0, match.end()) + 1, number, rule)
+        for number, rule in enumerate([*BASE_RULES, *RULES])
+        for match in re.finditer(f"(?<![^ ])(?:{rule.pattern})(?![^ ])", text)
+    ]
+
+    def gives_way(start, end, number, rule) -> bool:
+        return any(
+            first < end and start < last
+            if rival.priority > rule.priority
+            else first <= start and end <= last and (first - last, place) < (start - end, number)
+            for first, last, place, rival in found
+            if rival.priority >= rule.priority
+        )
+
+    kept = (one for one in found if not gives_way(*one))
+    return sorted((start, end, rule.label, rule.confidence) for start, end, _, rule in kept)
+
+
 def assert_base_findings(found, docs):
     expected = [(one, *brute_force.base_licenses(text)) for one, text in docs]
     assert_rows(found.drop("labels", "score", "detections"), expected)
@@ -59,6 +97,22 @@ def test_priority_and_containment_settle_overlaps(spark):
     assert (found.labels, found.score) == ("beside,long,strong", 0.9)
 
 
+def test_every_rule_names_its_own_phrases(spark):
+    draw = random.Random(1)
+    cases = [(rule.label, phrase_for(rule.pattern, draw)) for rule in RULES for _ in range(8)]
+    docs = [(n, f"See: {phrase}.") for n, (_, phrase) in enumerate(cases)]
+    labels = dict(rows_of(scan_licenses(documents(spark, docs)).select("doc_id", "labels")))
+    assert not {case for n, case in enumerate(cases) if case[0] not in labels[n].split(",")}
+
+
+def test_runs_of_phrases_give_the_detections_of_plain_loops(spark):
+    draw = random.Random(2)
+    runs = (draw.sample(RULES, 8) for _ in range(300))
+    texts = [" ".join(phrase_for(rule.pattern, draw) for rule in run) for run in runs]
+    found = scan_licenses(documents(spark, enumerate(texts))).sort("doc_id").collect()
+    assert [row.detections for row in found] == list(map(plain_detections, texts))
+
+
 def test_no_rule_can_match_without_its_keywords():
     assert len(RULES) > 200
     for rule in RULES:
