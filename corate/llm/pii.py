@@ -1,7 +1,7 @@
 """Replacing personal data by keyed pseudonyms of the same format, with built-in functions only.
 
 A value is validated, read as digits, permuted by :mod:`~corate.llm.feistel` and written back, so
-its pseudonym is as long and as valid as it was. Equal values get equal pseudonyms and different
+its pseudonym has its layout and is as valid. Equal values get equal pseudonyms and different
 ones different pseudonyms, in all documents, without a table of values or a shuffle.
 """
 

@@ -2,7 +2,7 @@
 
 import string
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -12,8 +12,19 @@ from corate.llm.columns import let
 
 _DIGITS = (string.digits,)
 _ALPHANUMERIC = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+_HEXADECIMAL = (string.digits, "abcdef", "ABCDEF")
 _ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
 _LETTER = r"A-Za-zÀ-ÖØ-öø-ɏ"
+_HEX = r"[\da-fA-F]"
+
+# The names of the months in English, German, French and Spanish.
+_MONTHS = {
+    "en": "January February March April May June July August September October November December",
+    "de": "Januar Februar März April Mai Juni Juli August September Oktober November Dezember",
+    "fr": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+    "es": "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre"
+    " diciembre",
+}
 
 
 def _digit(value: Column, radix: Column | int) -> Column:
@@ -150,6 +161,15 @@ class Ipv4Address(Format):
         return F.when(octet < 10, 0).when(octet < 100, 10).otherwise(100)
 
 
+class Ipv6Address(Characters):
+    """Keeps its groups as written. A short one needs a letter, unlike the slice ``1000::2``."""
+
+    def is_valid(self, value: Column) -> Column:
+        groups = F.regexp_count(value, F.lit(r"\w+"))
+        fits = (groups < 8) == value.contains("::")
+        return fits & ((groups > 3) | value.rlike("[a-fA-F]"))
+
+
 class SocialSecurityNumber(Format):
     """No part is zero, and the area is neither 666 nor above 899."""
 
@@ -190,15 +210,73 @@ class CalendarDate(Format):
         return F.array(_digit(F.floor(day / low), high), _digit(day % low, low))
 
     def write(self, value: Column, numbers: Column) -> Column:
-        day = F.date_add(F.lit(self._FIRST_DAY), numbers[0] * self._RADICES[1] + numbers[1])
+        days = numbers[0] * self._RADICES[1] + numbers[1]
+        return self._spell(F.date_add(F.lit(self._FIRST_DAY), days))
+
+    def _spell(self, day: Column) -> Column:
         template = self.layout
         for group, part in enumerate(self._PARTS, 1):
             template = template.replace(part, f"${group}")
         return F.regexp_replace(day.cast("string"), r"(\d+)-(\d+)-(\d+)", template)
 
+    def _parts(self, value: Column) -> list[Column]:
+        return [value.substr(self.layout.index(part) + 1, len(part)) for part in self._PARTS]
+
     def _day(self, value: Column) -> Column:
-        parts = (value.substr(self.layout.index(part) + 1, len(part)) for part in self._PARTS)
-        return F.datediff(F.concat_ws("-", *parts).try_cast("date"), F.lit(self._FIRST_DAY))
+        day = F.concat_ws("-", *self._parts(value)).try_cast("date")
+        return F.datediff(day, F.lit(self._FIRST_DAY))
+
+
+@dataclass(frozen=True)
+class SpelledDate(CalendarDate):
+    """A date that names its month. Its length may change, and its day loses a leading zero."""
+
+    months: tuple[str, ...] = ()
+
+    @classmethod
+    def spelled_as(cls, layout: str, language: str) -> "SpelledDate":
+        """The format of a layout with ``{month}``, and ``{day}`` before ``{year}``."""
+        months = tuple(_MONTHS[language].split())
+        parts = {"day": r"\d\d?", "month": f"(?:{'|'.join(months)})", "year": r"\d{4}"}
+        return cls("date", layout.replace(".", r"\.").format(**parts), layout, months)
+
+    def _spell(self, day: Column) -> Column:
+        template = self.layout.format(day="%1$d", month="%2$s", year="%3$d")
+        month = F.element_at(F.lit(list(self.months)), F.month(day))
+        return F.format_string(template, F.day(day), month, F.year(day))
+
+    def _parts(self, value: Column) -> list[Column]:
+        name = F.regexp_extract(value, "|".join(self.months), 0)
+        month = F.array_position(F.lit(list(self.months)), name)
+        return [part.cast("string") for part in (_numbers(value)[1], month, _numbers(value)[0])]
+
+
+class DayFirstDate(Format):
+    """``dd/mm/yyyy`` with a day above twelve, which cannot be read with the month first.
+
+    It stays such a date, so it is linked only with its own spelling. A leap day stays a leap day.
+    """
+
+    _COMMON_YEAR = tuple(date(1900, 1, 1) + timedelta(days) for days in range(365))
+    _DAYS = tuple(f"{day:%d/%m}" for day in _COMMON_YEAR if day.day > 12)
+
+    def is_valid(self, value: Column) -> Column:
+        return CalendarDate.written_as("dd/mm/yyyy").is_valid(value) & (_numbers(value)[0] > 12)
+
+    def digits(self, value: Column) -> Column:
+        place, year = F.array_position(self._days(), value.substr(1, 5)), _numbers(value)[2] - 1900
+        ordinary = F.array(_digit(place - 1, len(self._DAYS)), _digit(year, 200))
+        # The 49 leap years, as a product.
+        leap = F.array(_digit((year / 4 - 1) / 7, 7), _digit((year / 4 - 1) % 7, 7))
+        return F.when(value.startswith("29/02"), leap).otherwise(ordinary)
+
+    def write(self, value: Column, numbers: Column) -> Column:
+        ordinary = F.format_string("%s/%d", self._days()[numbers[0]], 1900 + numbers[1])
+        leap = F.format_string("29/02/%d", 1904 + 4 * (7 * numbers[0] + numbers[1]))
+        return F.when(value.startswith("29/02"), leap).otherwise(ordinary)
+
+    def _days(self) -> Column:
+        return F.split(F.lit(" ".join(self._DAYS)), " ")
 
 
 # Where two formats could start at the same character, the earlier one is taken.
@@ -230,12 +308,27 @@ FORMATS = (
     ),
     SocialSecurityNumber("ssn", r"\d{3}-\d{2}-\d{4}"),
     Ipv4Address("ipv4", r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})"),
+    Ipv6Address(
+        "ipv6",
+        rf"(?=[a-fA-F]{{0,3}}\d){_HEX}{{4}}"
+        rf"(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})",
+        _HEXADECIMAL,
+    ),
+    Characters(
+        "mac", rf"{_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})", _HEXADECIMAL
+    ),
     *map(CalendarDate.written_as, ("yyyy-mm-dd", "yyyy/mm/dd", "dd.mm.yyyy", "mm/dd/yyyy")),
+    DayFirstDate("date", r"\d\d/\d\d/\d{4}"),
+    SpelledDate.spelled_as("{month} {day}, {year}", "en"),
+    SpelledDate.spelled_as("{day} {month} {year}", "en"),
+    SpelledDate.spelled_as("{day}. {month} {year}", "de"),
+    SpelledDate.spelled_as("{day} {month} {year}", "fr"),
+    SpelledDate.spelled_as("{day} de {month} de {year}", "es"),
     Characters(
         "access_key",
         r"A[KS]IA[A-Z\d]{16}|(?:gh[pousr]_|[sr]k_live_|sk-)[A-Za-z\d]{20,128}",
         _ALPHANUMERIC,
         prefix=r"A[KS]IA|.*[_-]",
     ),
-    Characters("hex_secret", r"[\da-fA-F]{32,128}", (string.digits, "abcdef", "ABCDEF")),
+    Characters("hex_secret", f"{_HEX}{{32,128}}", _HEXADECIMAL),
 )
