@@ -61,8 +61,8 @@ def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lists of :func:`read_histories`, one row per entry."""
-    return histories.explode_histories(read_histories(spark, data_dir))
+    """The entries of :func:`read_histories`, one per row, straight from their lines."""
+    return text_files.read_history_entries(spark, text_folder(spark, data_dir, "history_lines"))
 
 
 def seen_items(spark: SparkSession, data_dir: str) -> DataFrame:

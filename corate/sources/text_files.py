@@ -101,9 +101,15 @@ def import_ratings(spark: SparkSession, path: str, separator: str) -> DataFrame:
     return clean_ratings(read_lines(spark, path), separator=separator)
 
 
+def read_history_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Load history files as ``(user_id, item_id, rating)``, unshuffled; bad ratings become null."""
+    entries = layouts.parse_history_lines(read_lines(spark, path))
+    return entries.select("user_id", "item_id", "rating")
+
+
 def read_histories(spark: SparkSession, path: str) -> DataFrame:
-    """Load history files as one ``(user_id, history)`` row per user; bad ratings become null."""
-    return user_histories(layouts.parse_history_lines(read_lines(spark, path)))
+    """The :func:`read_history_entries` as one ``(user_id, history)`` row per user."""
+    return user_histories(read_history_entries(spark, path))
 
 
 def read_cooccurrence(spark: SparkSession, path: str) -> DataFrame:
