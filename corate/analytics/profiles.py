@@ -12,6 +12,7 @@ from corate.operators.ratings import (
     movie_genres,
     usable_ratings,
 )
+from corate.operators.scoring import candidate_counts
 from corate.plans.recommender import Recommender
 from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
@@ -85,7 +86,7 @@ def user_summary(ratings: DataFrame) -> DataFrame:
     sizes = model.matrix.groupBy("user_id").agg(
         F.sum("rating_rows").alias("entries"), F.count("*").alias("movies")
     )
-    reach = model.scores().groupBy("user_id").agg(F.count("*").alias("candidates"))
+    reach = candidate_counts(model.cooccurrence, model.matrix)
     pairs = F.pow("entries", 2)
     return (
         sizes.join(means, "user_id")

@@ -32,6 +32,8 @@ from corate.scale.tiling import Tiling
 # The arithmetic travels with each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(block_product)
 
+Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -91,11 +93,23 @@ class Grid:
 
         return self.scores_by(sum_cell)
 
-    def scores_by(self, kernel: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+    def candidate_counts(self) -> DataFrame:
+        """``(user_id, candidates)`` per cell: how many rows :meth:`sums` has for the user there."""
+
+        def count_cell(ratings: pa.Table, columns: pa.Table) -> pa.Table:
+            scores = block_product.sum_terms(ratings, columns, False, True, -math.inf)
+            counts = scores["user_id"].value_counts().flatten()
+            return pa.table(counts, names=["user_id", "candidates"])
+
+        return self._per_cell(count_cell, "candidates bigint")
+
+    def scores_by(self, kernel: Kernel) -> DataFrame:
         """The ``(user_id, item_id, score, weight)`` of ``kernel(ratings, columns)`` per cell."""
-        user = self.ratings.schema["user_id"].dataType.simpleString()
         movie = self.columns.schema["item_id"].dataType.elementType.simpleString()
-        schema = f"user_id {user}, item_id {movie}, score double, weight double"
+        return self._per_cell(kernel, f"item_id {movie}, score double, weight double")
+
+    def _per_cell(self, kernel: Kernel, fields: str) -> DataFrame:
+        schema = f"user_id {self.ratings.schema['user_id'].dataType.simpleString()}, {fields}"
         # Both sides descend from the ratings; fresh aliases keep their columns apart.
         left, right = (side.toDF(*side.columns) for side in (self.ratings, self.columns))
         return left.groupBy("cell").cogroup(right.groupBy("cell")).applyInArrow(kernel, schema)

@@ -108,6 +108,16 @@ def with_heavy_users(
     return scores.unionByName(weighted_scores(weigh_candidates(matches), average))
 
 
+def candidate_counts(cooccurrence: DataFrame, matrix: DataFrame) -> DataFrame:
+    """``(user_id, candidates)`` of users with :func:`unseen_scores`, counted where these arise."""
+    grid = Grid.lay_out(cooccurrence, matrix.select(*_KEY, "rating"))
+    counts = grid.candidate_counts()
+    if grid.heavy is not None:
+        reached = _unseen_candidates(cooccurrence, grid.heavy).select(*_KEY).distinct()
+        counts = counts.union(reached.groupBy("user_id").count())
+    return counts.groupBy("user_id").agg(F.sum("candidates").alias("candidates"))
+
+
 def evidence_for(cells: DataFrame, cooccurrence: DataFrame, matrix: DataFrame) -> DataFrame:
     """The :func:`join_candidates` rows of the given ``(user_id, item_id)`` cells only.
 

@@ -107,6 +107,10 @@ def test_grid_shape_does_not_change_scores(model, monkeypatch, cell_terms, max_a
         scoring.round_scores(scoring.weighted_scores(contributions)).drop("weight"),
         [(user, *cell) for user, own in scored.items() for cell in own.items()],
     )
+    assert_rows(
+        scoring.candidate_counts(model.cooccurrence, model.matrix),
+        [(user, len(own)) for user, own in scored.items() if own],
+    )
 
 
 def test_one_long_column_does_not_multiply_all_ratings(spark, monkeypatch):
