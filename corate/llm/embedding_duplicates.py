@@ -2,7 +2,9 @@
 
 A pass hashes every vector to the signs of 64 random projections, sorts the vectors by that bit
 string, and compares each with a window of its successors (Charikar, STOC 2002). The verified
-pairs of all passes are united into components.
+pairs of all passes are united into components. Unrelated embeddings often share a narrow cone,
+where they come between the ends of a pair. So the components' crowding is measured, and more
+passes follow if it calls for them.
 
 A window shows only some neighbours of a vector in a large cluster. That is enough to connect the
 cluster, but not to count its links, so these are then counted exactly within each component.
@@ -51,14 +53,17 @@ class ProjectionSearch:
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1 and self.window > 0):
             raise ValueError("Threshold and miss probability lie in (0, 1); the window is positive")
 
-    def passes(self, vectors: int) -> int:
+    def passes(self, vectors: int, mean_cosine: float = 0.0) -> int:
         """Enough passes to find a pair at the threshold among this many comparable vectors.
 
-        The pair meets if it agrees on so many leading bits that about half a window of evenly
-        spread vectors does. Vectors that crowd in a narrow cone need a wider window.
+        The pair meets if it agrees on so many leading bits that about half a window of unrelated
+        vectors does, which have ``mean_cosine`` with each other. Where the whole key leaves more
+        of them, the rest is luck.
         """
-        bits = max(1.0, math.log2(2 * max(vectors, 1) / self.window))
-        meets = (1 - math.acos(self.threshold) / math.pi) ** bits
+        near, unrelated = (1 - math.acos(c) / math.pi for c in (self.threshold, mean_cosine))
+        room = self.window / (2 * max(vectors, 1))
+        bits = min(max(1.0, math.log(room, unrelated)), _KEY_BITS)
+        meets = near**bits * min(1.0, room / unrelated**bits)
         return math.ceil(math.log(self.miss_probability) / math.log1p(-meets))
 
 
@@ -99,7 +104,6 @@ def embedding_duplicate_groups(
 
 def _groups(rows: DataFrame, search: ProjectionSearch) -> DataFrame:
     """``(digest, n_links, component_id)``. Equal vectors are one node with a ``weight``."""
-    spark = rows.sparkSession
     distinct = (
         rows.filter(F.col("digest").isNotNull())
         .groupBy("digest", "space")
@@ -107,13 +111,7 @@ def _groups(rows: DataFrame, search: ProjectionSearch) -> DataFrame:
         .toDF("digest", "space", "vector", "weight", "first_id")
     )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    found = [
-        materialize_scoped(spark, partial(_sorted_passes, nodes, passes, search))
-        for passes in batched(range(search.passes(largest)), PASSES_PER_SORT)
-    ]
-    leaders = component_leaders(reduce(DataFrame.union, found))
-    members = materialize(lookup(nodes, leaders.toDF("node", "group"), "node"))
+    members = materialize(lookup(nodes, _leaders(nodes, search).toDF("node", "group"), "node"))
     firsts = materialize(members.groupBy("group").agg(F.min("first_id").alias("lowest")))
     linked = lookup(_count_neighbours(members, search.threshold), firsts, "group")
     return nodes.join(linked, "node", "left").select(
@@ -123,11 +121,59 @@ def _groups(rows: DataFrame, search: ProjectionSearch) -> DataFrame:
     )
 
 
+def _leaders(nodes: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """``(node, leader)`` of the linked nodes.
+
+    Crowding is measured on one vector per component, lest a mass of near copies pass for it.
+    """
+
+    def links(first: int, end: int) -> list[DataFrame]:
+        return [
+            materialize_scoped(nodes.sparkSession, partial(_sorted_passes, nodes, passes, search))
+            for passes in batched(range(first, end), PASSES_PER_SORT)
+        ]
+
+    done = search.passes(nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0)
+    leaders = component_leaders(reduce(DataFrame.union, links(0, done)))
+    followers = leaders.filter("node != leader").select("node")
+    apart = lookup(nodes, followers, "node", how="left_anti")
+    more = links(done, search.passes(*_most_crowded(apart, search)))
+    return component_leaders(reduce(DataFrame.union, [*more, leaders])) if more else leaders
+
+
+def _most_crowded(nodes: DataFrame, search: ProjectionSearch) -> tuple[int, float]:
+    """The size and mean cosine of the space whose vectors take the most bits to tell apart.
+
+    The cosines of all pairs add up to the squared length of the sum of the unit vectors.
+    """
+
+    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in _by_length(batch):
+                units = pa.array(list(_units(rows["vector"])))
+                yield pa.record_batch({"space": rows["space"], "unit": units})
+
+    size = F.col("size")
+    spaces = (
+        nodes.select("space", "vector")
+        .mapInArrow(normalise, "space BIGINT, unit ARRAY<DOUBLE>")
+        .select("space", F.posexplode("unit").alias("axis", "value"))
+        .groupBy("space", "axis")
+        .agg(F.sum("value").alias("total"), F.count("*").alias("size"))
+        .groupBy("space", size)
+        .agg(F.sum(F.col("total") ** 2).alias("cosines"))
+    )
+    mean = F.try_divide(F.col("cosines") / size - 1, size - 1)
+    mean = F.least(F.greatest(mean, F.lit(0.0)), F.lit(search.threshold))
+    bits = F.log(search.window / (2 * size)) / F.log(1 - F.acos(mean) / math.pi)
+    return spaces.agg(F.max_by(F.struct(size, mean), bits)).first()[0] or (0, 0.0)
+
+
 def _sorted_passes(nodes: DataFrame, passes: tuple, search: ProjectionSearch) -> DataFrame:
     """Links that connect whatever the windows of these passes connect.
 
     Only the keys are sorted. The order is then cut into stretches of equal length that overlap
-    by a window, so a dense cluster is spread like anything else.
+    by a window, so a dense cluster is spread like anything else. Each pass breaks ties anew.
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +193,8 @@ def _sorted_passes(nodes: DataFrame, passes: tuple, search: ProjectionSearch) ->
     keyed = nodes.select("node", "space", "digest.high", "vector").mapInArrow(
         keys, "node BIGINT, space BIGINT, high BIGINT, key BIGINT, pass BIGINT"
     )
-    ranked = number_rows(keyed, ["pass", "space", "key", "high"], "rank")
+    keyed = keyed.withColumn("tie", F.xxhash64("high", "pass")).drop("high")
+    ranked = number_rows(keyed, ["pass", "space", "key", "tie"], "rank")
     length = WINDOWS_PER_STRETCH * search.window
     stretches = (F.expr(f"(rank + {ahead}) div {length}") for ahead in (0, search.window))
     return (

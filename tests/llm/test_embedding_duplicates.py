@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corate.llm import jobs, tiles
 from corate.llm.embedding_duplicates import ProjectionSearch, embedding_duplicate_groups
 from tests.building import frame, read_rows
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.llm import brute_force
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -41,6 +41,18 @@ def test_narrow_windows_find_close_calls_and_count_large_clusters(spark, monkeyp
     assert_rows(groups, brute_force.embedding_duplicates(rows))
 
 
+def test_pairs_are_found_among_unrelated_vectors_of_a_narrow_cone(spark):
+    draw = np.random.default_rng(2)
+    axis = draw.normal(size=128)
+    vectors = [turned(axis, 0.92, draw) for _ in range(600)]
+    vectors += [turned(vector, 0.9301, draw) for vector in vectors[:400]]
+    rows = [(one, vector.tolist(), 1) for one, vector in enumerate(vectors)]
+    search = ProjectionSearch(window=16, miss_probability=0.01)
+    groups = embedding_duplicate_groups(frame(spark, rows, SCHEMA), search)
+    missed = set(brute_force.embedding_duplicates(rows)) - set(rows_of(groups))
+    assert len(missed) <= 800 * search.miss_probability
+
+
 def test_odd_rows(spark, nothing_is_small):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     loners = [(vector, 1) for vector in unusable * 2] + [([1.0, 1.0], None)] * 2
@@ -59,5 +71,10 @@ def test_more_vectors_get_more_passes():
     assert 1 <= search.passes(0) <= search.passes(10**4) < search.passes(10**9) < 250
 
 
+def test_more_crowded_vectors_get_more_passes():
+    passes = [ProjectionSearch().passes(10**6, cosine) for cosine in (0, 0.3, 0.7, 0.93)]
+    assert passes == sorted(set(passes))
+
+
 def test_no_vectors(spark):
     assert_rows(embedding_duplicate_groups(frame(spark, [], SCHEMA)), [])
