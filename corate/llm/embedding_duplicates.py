@@ -6,8 +6,8 @@ pairs of all passes are united into components. Unrelated embeddings often share
 where they come between the ends of a pair. So the components' crowding is measured, and more
 passes follow if it calls for them.
 
-A window shows only some neighbours of a vector in a large cluster. That is enough to connect the
-cluster, but not to count its links, so these are then counted exactly within each component.
+A window shows only some members of a large cluster. A vector that just misses those is therefore
+compared with all of them, and links are counted afterwards, exactly, within each component.
 Vectors within half the threshold's angle of the component's centre are all linked to each other
 and are never compared; only the others are, in tiles.
 """
@@ -37,6 +37,8 @@ from corate.scale.scratch import materialize, materialize_scoped
 PASSES_PER_SORT = 16
 # A task compares a stretch of this many windows of the sorted order.
 WINDOWS_PER_STRETCH = 16
+# A vector just misses a cluster if it is within this multiple of the threshold's angle of a member.
+NEAR_MISS = 1.25
 
 _KEY_BITS = 64
 
@@ -127,18 +129,45 @@ def _leaders(nodes: DataFrame, search: ProjectionSearch) -> DataFrame:
     Crowding is measured on one vector per component, lest a mass of near copies pass for it.
     """
 
-    def links(first: int, end: int) -> list[DataFrame]:
+    def pairs(first: int, end: int) -> list[DataFrame]:
         return [
             materialize_scoped(nodes.sparkSession, partial(_sorted_passes, nodes, passes, search))
             for passes in batched(range(first, end), PASSES_PER_SORT)
         ]
 
+    def among(found: list[DataFrame], which: str) -> DataFrame:
+        return reduce(DataFrame.union, found).filter(which).drop("is_link")
+
     done = search.passes(nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0)
-    leaders = component_leaders(reduce(DataFrame.union, links(0, done)))
+    found = pairs(0, done)
+    leaders = component_leaders(among(found, "is_link"))
     followers = leaders.filter("node != leader").select("node")
     apart = lookup(nodes, followers, "node", how="left_anti")
-    more = links(done, search.passes(*_most_crowded(apart, search)))
-    return component_leaders(reduce(DataFrame.union, [*more, leaders])) if more else leaders
+    if more := pairs(done, search.passes(*_most_crowded(apart, search))):
+        leaders = component_leaders(among(found + more, "is_link"))
+    bridges = _bridges(among(found + more, "NOT is_link"), nodes, leaders, search.threshold)
+    return leaders if bridges.isEmpty() else component_leaders(leaders.union(bridges))
+
+
+def _bridges(
+    near_misses: DataFrame, nodes: DataFrame, leaders: DataFrame, threshold: float
+) -> DataFrame:
+    """Stored links from the vectors that just missed a cluster to any member of its component."""
+    missed = lookup(near_misses.toDF("member", "node"), leaders.toDF("member", "group"), "member")
+    outside = lookup(missed, leaders, "node", how="left").filter("NOT leader <=> group")
+    rims = materialize(outside.select("node", "group").distinct())
+    if rims.isEmpty():
+        return rims
+    members = rims.withColumn("is_core", F.lit(False)).union(leaders.select("*", F.lit(True)))
+    rows = with_pieces(members, F.lit(1)).join(nodes.select("node", "vector"), "node")
+    return materialize(map_tiles(rows, partial(_link_to_core, threshold), "a BIGINT, b BIGINT"))
+
+
+def _link_to_core(threshold: float, rim: pa.Table, others: pa.Table) -> dict[str, np.ndarray]:
+    """One link for each vector of the rim that reaches the core in this tile."""
+    is_link = (_cosines(rim, others) >= threshold) & others["is_core"].to_numpy()
+    linked, partners = is_link.any(1), others["node"].to_numpy()[is_link.argmax(1)]
+    return {"a": rim["node"].to_numpy()[linked], "b": partners[linked]}
 
 
 def _most_crowded(nodes: DataFrame, search: ProjectionSearch) -> tuple[int, float]:
@@ -170,7 +199,7 @@ def _most_crowded(nodes: DataFrame, search: ProjectionSearch) -> tuple[int, floa
 
 
 def _sorted_passes(nodes: DataFrame, passes: tuple, search: ProjectionSearch) -> DataFrame:
-    """Links that connect whatever the windows of these passes connect.
+    """``(a, b, is_link)``: links that connect what these passes' windows do, and near misses.
 
     Only the keys are sorted. The order is then cut into stretches of equal length that overlap
     by a window, so a dense cluster is spread like anything else. Each pass breaks ties anew.
@@ -202,22 +231,41 @@ def _sorted_passes(nodes: DataFrame, passes: tuple, search: ProjectionSearch) ->
         .join(nodes.select("node", "vector"), "node")
         .withColumn("stretch", F.explode(F.array_distinct(F.array(*stretches))))
         .groupBy("stretch")
-        .applyInArrow(compare, "a BIGINT, b BIGINT")
+        .applyInArrow(compare, "a BIGINT, b BIGINT, is_link BOOLEAN")
     )
 
 
 def _link_windows(stretch: pa.Table, search: ProjectionSearch) -> pa.Table:
-    """One link per vector to the lowest node that verified pairs lead it to in this stretch."""
-    window, pairs = search.window, [np.zeros((2, 0), np.int64)]
+    """One link per vector ``b`` to the lowest node that verified pairs lead it to in this stretch.
+
+    Likewise, one near miss for each cluster beside it that fills over half a window.
+    """
+    nodes, numbers = np.unique(stretch["node"].to_numpy(), return_inverse=True)
+    places, cosines = _close_pairs(stretch, search)
+    pairs, is_link = numbers[places], cosines >= search.threshold
+    roots = lowest_reachable(len(nodes), *pairs[:, is_link])
+    followers = np.flatnonzero(roots != np.arange(len(nodes)))
+
+    inside, outside = np.hstack([pairs[:, ~is_link], pairs[::-1, ~is_link]])
+    in_cluster = np.bincount(roots)[roots] > search.window / 2
+    is_missed = in_cluster[inside] & (roots[inside] != roots[outside])
+    keys = np.unique(roots[inside[is_missed]] * len(nodes) + outside[is_missed])
+    a, b = nodes[np.hstack([[roots[followers], followers], np.divmod(keys, len(nodes))])]
+    return pa.table({"a": a, "b": b, "is_link": np.arange(len(a)) < len(followers)})
+
+
+def _close_pairs(stretch: pa.Table, search: ProjectionSearch) -> tuple[np.ndarray, np.ndarray]:
+    """Both places and the cosine of each link or near miss whose ends lie within a window."""
+    window, least = search.window, math.cos(NEAR_MISS * math.acos(search.threshold))
+    pairs, values = [np.zeros((2, 0), np.int64)], [np.zeros(0)]
     for first, end in pairwise(run_bounds(stretch["space"].to_numpy())):
         units = _units(stretch["vector"][first:end].combine_chunks())
         for start in range(0, len(units) - 1, window):
             cosines = units[start : start + window] @ units[start : start + 2 * window].T
-            is_link = np.tril(np.triu(cosines >= search.threshold, 1), window)
-            pairs.append(np.array(np.nonzero(is_link)) + first + start)
-    nodes, numbers = np.unique(stretch["node"].to_numpy(), return_inverse=True)
-    roots = nodes[lowest_reachable(len(nodes), *numbers[np.concatenate(pairs, axis=1)])]
-    return pa.table({"a": roots[roots != nodes], "b": nodes[roots != nodes]})
+            is_close = np.tril(np.triu(cosines >= least, 1), window)
+            pairs.append(np.array(np.nonzero(is_close)) + first + start)
+            values.append(cosines[is_close])
+    return np.concatenate(pairs, axis=1), np.concatenate(values)
 
 
 def _count_neighbours(members: DataFrame, threshold: float) -> DataFrame:
@@ -259,14 +307,18 @@ def _mark_cores(members: DataFrame, threshold: float) -> DataFrame:
 
 def _count_in_tile(threshold: float, rim: pa.Table, others: pa.Table) -> dict[str, np.ndarray]:
     """What each vector of the rim reaches in the tile, and each one of the core on the rim."""
-    left, right = (_units(side["vector"].combine_chunks()) for side in (rim, others))
-    is_link, is_core = left @ right.T >= threshold, others["is_core"].to_numpy()
+    is_link, is_core = _cosines(rim, others) >= threshold, others["is_core"].to_numpy()
     counts = is_link @ others["weight"].to_numpy(), rim["weight"].to_numpy() @ is_link[:, is_core]
     counted = pa.concat_tables([rim, others.filter(is_core)])
     names = {name: counted[name].to_numpy() for name in ("node", "group")}
     return names | {"neighbours": np.concatenate(counts)}
 
 
+def _cosines(rim: pa.Table, others: pa.Table) -> np.ndarray:
+    left, right = (_units(side["vector"].combine_chunks()) for side in (rim, others))
+    return left @ right.T
+
+
 def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     lengths = pc.list_value_length(batch["vector"])
     return (batch.filter(pc.equal(lengths, length)) for length in lengths.unique())

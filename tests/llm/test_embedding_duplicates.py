@@ -53,6 +53,19 @@ def test_pairs_are_found_among_unrelated_vectors_of_a_narrow_cone(spark):
     assert len(missed) <= 800 * search.miss_probability
 
 
+def test_a_single_link_into_a_cluster_of_many_windows_is_found(spark):
+    centre, angles = np.random.default_rng(9999).normal(size=32), (0.1, 0.1 + math.acos(0.9301))
+    members, fringe = (
+        [turned(centre, math.cos(angle), np.random.default_rng(ray)) for ray in range(count)]
+        for angle, count in zip(angles, (1500, 40))
+    )
+    rows = [(one, vector.tolist(), 1) for one, vector in enumerate(members + fringe)]
+    expected = brute_force.embedding_duplicates(rows)
+    assert {row[1:] for row in expected[len(members) :]} == {(1, 0, False)}
+    groups = embedding_duplicate_groups(frame(spark, rows, SCHEMA), ProjectionSearch(window=16))
+    assert_rows(groups, expected)
+
+
 def test_odd_rows(spark, nothing_is_small):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     loners = [(vector, 1) for vector in unusable * 2] + [([1.0, 1.0], None)] * 2
