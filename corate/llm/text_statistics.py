@@ -3,6 +3,7 @@
 Everything is computed within the row, in time that grows as ``n log n`` with its length.
 """
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from corate.llm.columns import bind, let
 CHARACTER_CLASSES = 6
 
 # Most of a text is small letters and spaces. The other classes are counted in what is left.
-_COMMON_ASCII = "[a-z ]+"
+# Java looks up a class that is spelled out in one table, which is quicker than testing a range.
+_COMMON_ASCII = f"[{string.ascii_lowercase} ]+"
 _SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _CAPITALS = r"\p{Lu}\p{Lt}"
 _PROSE_PUNCTUATION = r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，"""
@@ -69,15 +71,14 @@ def with_repeated_words(rows: DataFrame, width: int = 3) -> DataFrame:
 
     The windows are sorted as numbers, a hash above the start. Only those that share their hash
     with another, few in ordinary text, are spelled out, and sorted by their words in the rare case
-    that different ones have the same hash.
+    that different ones have the same hash. The last windows are cut short, so they equal no other.
     """
-    words = F.col("words")
-    count = F.greatest(F.size(words) - width + 1, F.lit(0))
-    shifted = (F.slice(words, offset + 1, count) for offset in range(width))
 
-    def as_number(window: Column, start: Column) -> Column:
-        hashed = F.xxhash64(*(window[str(place)] for place in range(width)))
-        return F.shiftleft(hashed, _START_BITS).bitwiseOR(start)
+    def window(start: Column) -> list[Column]:
+        return [F.get("words", start + offset) for offset in range(width)]
+
+    def as_number(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, *window(start)[1:]), _START_BITS).bitwiseOR(start)
 
     def same_hash(left: Column, right: Column) -> Column:
         return F.shiftright(left.bitwiseXOR(right), _START_BITS) == 0
@@ -86,7 +87,7 @@ def with_repeated_words(rows: DataFrame, width: int = 3) -> DataFrame:
         return number.bitwiseAND(2**_START_BITS - 1).cast("int")
 
     def spelled(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + offset] for offset in range(width)))
+        return F.concat_ws(" ", *window(start))
 
     def confirmed(firsts: Column) -> Column:
         texts = F.transform(firsts, spelled)
@@ -100,7 +101,7 @@ def with_repeated_words(rows: DataFrame, width: int = 3) -> DataFrame:
         new = F.transform(firsts, lambda at, i: F.least(at - F.get(firsts, i - 1), F.lit(width)))
         return F.aggregate(new, F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
 
-    rows = bind(rows, numbers=F.transform(F.arrays_zip(*shifted), as_number))
+    rows = bind(rows, numbers=F.transform("words", as_number))
     rows = bind(rows, by_hash=F.sort_array("numbers"))
     rows = bind(rows, suspects=F.array_distinct(_like_a_neighbour(F.col("by_hash"), same_hash)))
     rows = bind(rows, repeated=let(F.transform("suspects", start_of), confirmed))
@@ -110,9 +111,9 @@ def with_repeated_words(rows: DataFrame, width: int = 3) -> DataFrame:
 
 def _like_a_neighbour(entries: Column, are_alike: Callable[[Column, Column], Column]) -> Column:
     """The entries that are like the one before or after them, once for each such neighbour."""
-    pairs = F.zip_with(
-        entries,
-        F.slice(entries, 2, F.size(entries)),
-        lambda a, b: F.when(are_alike(a, b), F.array(a, b)).otherwise(F.array()),
-    )
-    return F.flatten(pairs)
+
+    def place_or_zero(entry: Column, place: Column) -> Column:
+        return F.call_function("if", are_alike(entry, F.get(entries, place - 1)), place, F.lit(0))
+
+    seconds = F.array_remove(F.transform(entries, place_or_zero), 0)
+    return F.flatten(F.transform(seconds, lambda at: F.array(entries[at - 1], entries[at])))
