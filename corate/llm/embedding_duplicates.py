@@ -6,6 +6,10 @@ pairs of all passes are united into components. Unrelated embeddings often share
 where they come between the ends of a pair. So the components' crowding is measured, and more
 passes follow if it calls for them.
 
+A dense topic can still overfill the windows around it. But however the others lie, a linked pair
+almost surely shares a key prefix of a known length in some pass. Prefixes that hold more than a
+window of vectors are therefore searched completely across components, in tiles.
+
 A window shows only some members of a large cluster. A vector that just misses those is therefore
 compared with all of them, and links are counted afterwards, exactly, within each component.
 Vectors within half the threshold's angle of the component's centre are all linked to each other
@@ -68,6 +72,12 @@ class ProjectionSearch:
         meets = near**bits * min(1.0, room / unrelated**bits)
         return math.ceil(math.log(self.miss_probability) / math.log1p(-meets))
 
+    def shared_bits(self, passes: int) -> int:
+        """The leading bits that a link shares in one of these passes, but for the allowed miss."""
+        near = 1 - math.acos(self.threshold) / math.pi
+        meets = -math.expm1(math.log(self.miss_probability) / passes)
+        return min(max(1, math.floor(math.log(meets, near))), _KEY_BITS)
+
 
 def embedding_duplicate_groups(
     embeddings: DataFrame, search: ProjectionSearch = ProjectionSearch()
@@ -143,10 +153,50 @@ def _leaders(nodes: DataFrame, search: ProjectionSearch) -> DataFrame:
     leaders = component_leaders(among(found, "is_link"))
     followers = leaders.filter("node != leader").select("node")
     apart = lookup(nodes, followers, "node", how="left_anti")
-    if more := pairs(done, search.passes(*_most_crowded(apart, search))):
+    needed = max(done, search.passes(*_most_crowded(apart, search)))
+    if more := pairs(done, needed):
         leaders = component_leaders(among(found + more, "is_link"))
-    bridges = _bridges(among(found + more, "NOT is_link"), nodes, leaders, search.threshold)
-    return leaders if bridges.isEmpty() else component_leaders(leaders.union(bridges))
+    links = _bridges(among(found + more, "NOT is_link"), nodes, leaders, search.threshold)
+    for passes in batched(range(needed), PASSES_PER_SORT):
+        crowds = partial(_search_crowds, nodes, leaders, passes, search.shared_bits(needed), search)
+        links = links.union(materialize_scoped(nodes.sparkSession, crowds))
+    return leaders if links.isEmpty() else component_leaders(leaders.union(links))
+
+
+def _search_crowds(
+    nodes: DataFrame, leaders: DataFrame, passes: tuple, bits: int, search: ProjectionSearch
+) -> DataFrame:
+    """``(a, b)``: links between the components within each prefix that overfills a window.
+
+    The largest component of a prefix is its core, so near copies do not meet each other again.
+    """
+    prefix = F.xxhash64("pass", "space", F.shiftrightunsigned("key", _KEY_BITS - bits))
+    keyed = materialize(_keys(nodes, passes).select("node", prefix.alias("group")))
+    placed = lookup(keyed, leaders, "node", how="left")
+    placed = placed.withColumn("leader", F.coalesce("leader", "node"))
+    crowds = materialize(
+        placed.groupBy("group", "leader")
+        .count()
+        .groupBy("group")
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "leader")).alias("core"))
+        .filter(F.col("size") > F.greatest("core.count", F.lit(search.window)))
+        .select("group", F.col("core.leader").alias("core"))
+    )
+    if crowds.isEmpty():
+        return crowds.toDF("a", "b")
+    is_core = (F.col("leader") == F.col("core")).alias("is_core")
+    members = materialize(lookup(placed, crowds, "group").select(*placed.columns, is_core))
+    rows = with_pieces(members, F.lit(1)).join(nodes.select("node", "vector"), "node")
+    return map_tiles(rows, partial(_link_components, search.threshold), "a BIGINT, b BIGINT")
+
+
+def _link_components(threshold: float, rim: pa.Table, others: pa.Table) -> dict[str, np.ndarray]:
+    """One link per component to the lowest one that the pairs of this tile lead it to."""
+    left, right = rim["leader"].to_numpy(), others["leader"].to_numpy()
+    rows, columns = np.nonzero((_cosines(rim, others) >= threshold) & (left[:, None] != right))
+    leaders, ends = np.unique(np.concatenate([left[rows], right[columns]]), return_inverse=True)
+    roots = leaders[lowest_reachable(len(leaders), *np.split(ends, 2))]
+    return {"a": roots[roots != leaders], "b": leaders[roots != leaders]}
 
 
 def _bridges(
@@ -198,12 +248,8 @@ def _most_crowded(nodes: DataFrame, search: ProjectionSearch) -> tuple[int, floa
     return spaces.agg(F.max_by(F.struct(size, mean), bits)).first()[0] or (0, 0.0)
 
 
-def _sorted_passes(nodes: DataFrame, passes: tuple, search: ProjectionSearch) -> DataFrame:
-    """``(a, b, is_link)``: links that connect what these passes' windows do, and near misses.
-
-    Only the keys are sorted. The order is then cut into stretches of equal length that overlap
-    by a window, so a dense cluster is spread like anything else. Each pass breaks ties anew.
-    """
+def _keys(nodes: DataFrame, passes: tuple) -> DataFrame:
+    """``(node, space, high, key, pass)``: the signs of each vector's projections in each pass."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,13 +262,22 @@ def _sorted_passes(nodes: DataFrame, passes: tuple, search: ProjectionSearch) ->
                     keyed = keyed.append_column("key", pa.array(bits.astype(np.int64)))
                     yield keyed.append_column("pass", pa.array(np.full(len(rows), number)))
 
+    return nodes.select("node", "space", "digest.high", "vector").mapInArrow(
+        keys, "node BIGINT, space BIGINT, high BIGINT, key BIGINT, pass BIGINT"
+    )
+
+
+def _sorted_passes(nodes: DataFrame, passes: tuple, search: ProjectionSearch) -> DataFrame:
+    """``(a, b, is_link)``: links that connect what these passes' windows do, and near misses.
+
+    Only the keys are sorted. The order is then cut into stretches of equal length that overlap
+    by a window, so a dense cluster is spread like anything else. Each pass breaks ties anew.
+    """
+
     def compare(stretch: pa.Table) -> pa.Table:
         return _link_windows(stretch.sort_by("rank"), search)
 
-    keyed = nodes.select("node", "space", "digest.high", "vector").mapInArrow(
-        keys, "node BIGINT, space BIGINT, high BIGINT, key BIGINT, pass BIGINT"
-    )
-    keyed = keyed.withColumn("tie", F.xxhash64("high", "pass")).drop("high")
+    keyed = _keys(nodes, passes).withColumn("tie", F.xxhash64("high", "pass")).drop("high")
     ranked = number_rows(keyed, ["pass", "space", "key", "tie"], "rank")
     length = WINDOWS_PER_STRETCH * search.window
     stretches = (F.expr(f"(rank + {ahead}) div {length}") for ahead in (0, search.window))

@@ -53,6 +53,19 @@ def test_pairs_are_found_among_unrelated_vectors_of_a_narrow_cone(spark):
     assert len(missed) <= 800 * search.miss_probability
 
 
+def test_pairs_are_found_in_a_dense_topic_among_spread_vectors(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_SIDE", 200)
+    draw = np.random.default_rng(3)
+    axis = draw.normal(size=128)
+    topic = [turned(axis, 0.92, draw) for _ in range(700)]
+    topic += [turned(vector, 0.9301, draw) for vector in topic[:300]]
+    vectors = topic + list(draw.normal(size=(2000, 128)))
+    rows = [(one, vector.tolist(), 1) for one, vector in enumerate(vectors)]
+    groups = embedding_duplicate_groups(frame(spark, rows, SCHEMA), ProjectionSearch(window=16))
+    missed = set(brute_force.embedding_duplicates(rows)) - set(rows_of(groups))
+    assert len(missed) == 0
+
+
 def test_a_single_link_into_a_cluster_of_many_windows_is_found(spark):
     centre, angles = np.random.default_rng(9999).normal(size=32), (0.1, 0.1 + math.acos(0.9301))
     members, fringe = (
