@@ -5,6 +5,9 @@ a suffix array tells how many distinct pages share the substrings that cover eac
 region with the most unique text is the article. It loses the blocks that belong to the host's
 template, and gains the unique runs that adjoin it.
 
+A large host has one suffix array per shard. Their counts are summed by the substrings' hashes and
+sent back, so every page is judged against the whole host, however that is dealt.
+
 Repetition cannot expose what is unique to a page, such as reader comments, nor anything on a
 host with a single page. So markup counts too: menus, footers, adverts and the like that are
 marked as such never stay, and a declared article is preferred.
@@ -13,8 +16,9 @@ marked as such never stay, and a declared article is preferred.
 import json
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice, takewhile
 
 import numpy as np
@@ -25,22 +29,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
 from corate.functions.numeric import hash_bucket
+from corate.llm import parcels
 from corate.llm.batches import bounded_groups, bounds_of, portions, ranges
 from corate.llm.columns import text_or_empty
 from corate.llm.html_blocks import Block, read_blocks
-from corate.llm.suffix_array import sharing_streams
+from corate.llm.suffix_array import count_windows, sharing_by_counts, sharing_streams
 from corate.llm.words import Words
 from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
 
-# A larger host is dealt at random into shards of this much HTML. Each is a sample of some
-# hundred pages, in which the template is as frequent as in the whole host.
+# A larger host is dealt at random into shards of this much HTML.
 SHARD_BYTES = 2**21
 
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # In choosing the article, the weights of text in a declared one and of the template's text.
 _DECLARED_WEIGHT = 20
 _TEMPLATE_WEIGHT = 0.05
+# The counts of a host are summed in groups that each get as many windows as this many shards send.
+_SHARDS_PER_SUM = 2
+# Stands for a window that every page with text has, so that its sum is the host's page total.
+_ANY_TEXT = 0
+_COUNTS = parcels.schema("window", "pages")
 
 
 @dataclass(frozen=True)
@@ -77,30 +86,104 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     shards = F.ceil(F.sum(F.octet_length("html") + 64) / SHARD_BYTES).alias("shards")
     large_hosts = materialize(rows.groupBy("host").agg(shards).filter(F.col("shards") > 1))
 
-    parsed = rows.mapInArrow(_parse, StructType(rows.schema.fields[:3]).add("blocks", BinaryType()))
-    place = hash_bucket(F.coalesce("shards", F.lit(1)), "page_id", "url", "blocks")
-    sharded = lookup(parsed, large_hosts, "host", how="left").select(
-        F.xxhash64("host", place).alias("shard"), "page_id", "url", "blocks"
+    sized = lookup(rows, large_hosts, "host", how="left")
+    with_blocks = StructType(list(sized.drop("html").schema)).add("blocks", BinaryType())
+    small, large = (
+        sized.filter(which).mapInArrow(_parse, with_blocks)
+        for which in ("shards IS NULL", "shards IS NOT NULL")
     )
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in bounded_groups(batches, "shard", "blocks", 2 * SHARD_BYTES):
-            coded = shard["blocks"].combine_chunks().dictionary_encode()
-            distinct = [_unpack(blocks) for blocks in coded.dictionary.to_pylist()]
-            texts = pa.array(main_texts(distinct, repetition), pa.string()).take(coded.indices)
-            yield from shard.select(["page_id", "url"]).append_column("text", texts).to_batches()
+    def extract_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in bounded_groups(batches, "shard", "blocks", 2 * SHARD_BYTES):
+            yield from _with_texts(whole, partial(main_texts, repetition=repetition)).to_batches()
+
+    def extract_shard(shard: pa.Table, sums: pa.Table) -> pa.Table:
+        return _with_texts(shard, partial(_shard_texts, sums=sums, repetition=repetition))
 
+    result = StructType(rows.schema.fields[:2]).add("text", StringType())
+    sharded = _deal(large)
+    sums = _host_counts(sharded, repetition.min_tokens).groupBy("recipient")
     return (
-        sharded.repartition("shard")
+        small.select(F.xxhash64("host").alias("shard"), "page_id", "url", "blocks")
+        .repartition("shard")
         .sortWithinPartitions("shard", "page_id", "url")
-        .mapInArrow(extract, StructType(rows.schema.fields[:2]).add("text", StringType()))
+        .mapInArrow(extract_hosts, result)
+        .union(sharded.groupBy("shard").cogroup(sums).applyInArrow(extract_shard, result))
     )
 
 
 def main_texts(pages: list[list[Block]], repetition: Repetition) -> list[str]:
     """The main text of each of the distinct pages of one host."""
-    counts = iter(_pages_repeating(pages, repetition.min_tokens))
-    with_text = sum(map(bool, pages))
+    return _texts(pages, sharing_streams, sum(map(bool, pages)), repetition)
+
+
+def _deal(parsed: DataFrame) -> DataFrame:
+    """Partition by ``shard``. Equal pages of a host are spread too, but only one ``is_counted``."""
+    halves = (F.xxhash64(F.lit(half), "host", "blocks").alias(half) for half in ("high", "low"))
+    marks = {"digest": F.struct(*halves), "number": F.monotonically_increasing_id()}
+    stored = materialize(parsed.withColumns(marks))
+    firsts = stored.groupBy("digest").agg(F.min("number").alias("first"), F.count("*").alias("n"))
+    marked = lookup(stored, firsts.filter("n > 1").drop("n"), "digest", how="left")
+    return marked.select(
+        F.xxhash64("host", hash_bucket(F.col("shards"), "number")).alias("shard"),
+        (F.coalesce("first", "number") == F.col("number")).alias("is_counted"),
+        F.xxhash64("host").alias("host"),
+        "shards",
+        "page_id",
+        "url",
+        "blocks",
+    ).repartition("shard")
+
+
+def _host_counts(sharded: DataFrame, min_tokens: int) -> DataFrame:
+    """Parcels that tell each shard on how many pages of the host its repeated windows are."""
+
+    def count(shard: pa.Table) -> pa.Table:
+        pages = [_unpack(blocks) for blocks in shard["blocks"].to_pylist()]
+        is_counted = shard["is_counted"].to_numpy() & np.array(list(map(bool, pages)))
+        tokens, bounds, *_ = _token_streams(pages, min_tokens)
+        windows, counts = count_windows(tokens, bounds, min_tokens, is_counted)
+        windows = np.append(windows, _ANY_TEXT).view(np.uint64)
+        counts = np.append(counts, is_counted.sum())
+        order = np.lexsort((windows, counts))
+        sender, host, shards = (shard[name][0].as_py() for name in ("shard", "host", "shards"))
+        parts = (windows[order] >> 32) * math.ceil(shards / _SHARDS_PER_SUM) >> 32
+        recipients = parts.view(np.int64) ^ host
+        return parcels.pack(sender, recipients, window=windows[order], pages=counts[order])
+
+    def add_up(received: pa.Table) -> pa.Table:
+        sent = parcels.unpack(received)
+        windows, codes = np.unique(sent["window"], return_inverse=True)
+        sums = np.bincount(codes, sent["pages"]).astype(np.int64)[codes]
+        repeated = np.flatnonzero(sums > 1)
+        order = repeated[np.lexsort((codes[repeated], sums[repeated]))]
+        own, shards = received["recipient"][0].as_py(), sent["sender"][order]
+        return parcels.pack(own, shards, window=windows[codes[order]], pages=sums[order])
+
+    # The sums meet the shards again; fresh aliases keep their columns apart.
+    counts = sharded.toDF(*sharded.columns).groupBy("shard").applyInArrow(count, _COUNTS)
+    return counts.groupBy("recipient").applyInArrow(add_up, _COUNTS)
+
+
+def _with_texts(rows: pa.Table, texts_of: Callable[[list[list[Block]]], list[str]]) -> pa.Table:
+    coded = rows["blocks"].combine_chunks().dictionary_encode()
+    distinct = [_unpack(blocks) for blocks in coded.dictionary.to_pylist()]
+    texts = pa.array(texts_of(distinct), pa.string()).take(coded.indices)
+    return rows.select(["page_id", "url"]).append_column("text", texts)
+
+
+def _shard_texts(pages: list[list[Block]], sums: pa.Table, repetition: Repetition) -> list[str]:
+    """:func:`main_texts` of some pages of a host, given their :func:`_host_counts`."""
+    received = parcels.unpack(sums)
+    windows, counts = received["window"], received["pages"]
+    sharing = partial(sharing_by_counts, windows=windows, counts=counts)
+    return _texts(pages, sharing, counts[windows == _ANY_TEXT].max(initial=1), repetition)
+
+
+def _texts(
+    pages: list[list[Block]], sharing: Callable, with_text: int, repetition: Repetition
+) -> list[str]:
+    counts = iter(_pages_repeating(pages, sharing, repetition.min_tokens))
     template_from = {
         False: max(repetition.template_pages, math.ceil(repetition.template_share * with_text)),
         True: max(repetition.declared_pages, math.ceil(repetition.declared_share * with_text)),
@@ -128,24 +211,32 @@ def _unpack(blocks: bytes) -> list[Block]:
     return list(map(Block._make, json.loads(zstandard.decompress(blocks))))
 
 
-def _pages_repeating(pages: list[list[Block]], min_tokens: int) -> list[int]:
-    """For every block, on how many pages at least half of its words are covered by a repeat.
+def _pages_repeating(pages: list[list[Block]], sharing: Callable, min_tokens: int) -> list[int]:
+    """For every block, on how many pages at least half of its words are covered by a repeat."""
+    if not any(pages):
+        return []
+    tokens, bounds, words, places = _token_streams(pages, min_tokens)
+    shared = sharing(tokens, bounds, min_tokens)[places]
+    by_block = np.sort(np.repeat(np.arange(len(words.counts)) << 32, words.counts) | shared)
+    return (by_block[words.bounds[:-1] + words.counts // 2] & 0xFFFFFFFF).tolist()
+
+
+def _token_streams(
+    pages: list[list[Block]], min_tokens: int
+) -> tuple[np.ndarray, np.ndarray, Words, np.ndarray]:
+    """All tokens, the bounds of the pages, the blocks' words and their places among the tokens.
 
     A block's tokens are its context and its words. A short block has its context several times,
     so that it is a long substring on its own where it recurs in the same place of the template.
     """
     blocks = [block for page in pages for block in page]
-    if not blocks:
-        return []
     words = Words.of([block.text.encode() for block in blocks])
     lengths = np.maximum(words.counts + 1, min_tokens)
     bounds = bounds_of(lengths)
     tokens = np.repeat(~np.array([block.context for block in blocks], np.uint64), lengths)
     places = ranges(bounds[1:] - words.counts, words.counts)
     tokens[places] = words.hashes()
-    sharing = sharing_streams(tokens, bounds[bounds_of(list(map(len, pages)))], min_tokens)
-    by_block = np.sort(np.repeat(np.arange(len(blocks)) << 32, words.counts) | sharing[places])
-    return (by_block[words.bounds[:-1] + words.counts // 2] & 0xFFFFFFFF).tolist()
+    return tokens, bounds[bounds_of(list(map(len, pages)))], words, places
 
 
 def _article(blocks: list[Block], in_template: list[bool], copy_share: float) -> list[int]:

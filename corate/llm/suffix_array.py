@@ -1,8 +1,11 @@
 """Finding the long substrings that several token streams share."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from corate.llm.batches import run_bounds
+from corate.llm.batches import ranges, run_bounds
+from corate.llm.words import mix
 
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -29,15 +32,57 @@ def sharing_streams(tokens: np.ndarray, bounds: np.ndarray, length: int) -> np.n
     Stream ``s`` is ``tokens[bounds[s]:bounds[s + 1]]``, and tokens are 64-bit hashes. A longer
     substring is shared by no more streams than its parts, so those of ``length`` decide.
     """
+    suffixes, intervals, _, is_another = _sort_streams(tokens, bounds, length)
+    starting = np.empty(len(suffixes), np.int32)
+    starting[suffixes] = np.repeat(np.add.reduceat(is_another, intervals[:-1]), np.diff(intervals))
+    return np.delete(_covering(starting, length), bounds[1:] + np.arange(len(bounds) - 1))
+
+
+def count_windows(
+    tokens: np.ndarray, bounds: np.ndarray, length: int, is_counted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each distinct substring of ``length``, and how many counted streams hold it."""
+    suffixes, intervals, streams, is_another = _sort_streams(tokens, bounds, length)
+    firsts = intervals[:-1]
+    counts = np.add.reduceat(is_another & is_counted[streams], firsts)
+    starts = suffixes[firsts] - streams[firsts]
+    is_whole = starts + length <= bounds[streams[firsts] + 1]
+    return _window_hashes(tokens, starts[is_whole], length), counts[is_whole]
+
+
+def sharing_by_counts(
+    tokens: np.ndarray, bounds: np.ndarray, length: int, windows: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """:func:`sharing_streams` from sums of :func:`count_windows`. Unlisted windows are unique."""
+    starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0))
+    places = pc.index_in(_window_hashes(tokens, starts, length), pa.array(windows))
+    starting = np.ones(len(tokens), np.int64)
+    starting[starts] = np.append(counts, 1)[places.fill_null(len(windows)).to_numpy()]
+    return _covering(starting, length)
+
+
+def _sort_streams(tokens: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """:func:`sort_suffixes` with a separator after each stream.
+
+    Also each suffix's stream, and whether it is the first of that stream in its interval.
+    """
     numbers = np.arange(len(bounds) - 1)
-    joined = np.insert(tokens, bounds[1:], numbers)
-    suffixes, intervals = sort_suffixes(joined, length)
+    suffixes, intervals = sort_suffixes(np.insert(tokens, bounds[1:], numbers), length)
     streams = np.repeat(numbers, np.diff(bounds) + 1)[suffixes]
     is_another = np.diff(streams, prepend=-1) != 0
     is_another[intervals[:-1]] = True
-    starting = np.empty(len(joined), np.int32)
-    starting[suffixes] = np.repeat(np.add.reduceat(is_another, intervals[:-1]), np.diff(intervals))
+    return suffixes, intervals, streams, is_another
+
+
+def _covering(starting: np.ndarray, length: int) -> np.ndarray:
     covering = starting.copy()
     for back in range(1, length):
         np.maximum(covering[back:], starting[:-back], out=covering[back:])
-    return np.delete(covering, bounds[1:] + numbers)
+    return covering
+
+
+def _window_hashes(tokens: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in range(length):
+        hashes = mix(hashes + tokens[starts + offset])
+    return hashes.view(np.int64)

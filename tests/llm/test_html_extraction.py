@@ -54,6 +54,28 @@ def test_only_other_pages_of_the_host_expose_a_template(spark, nothing_is_small,
     assert texts == {n: "\n".join(article(n)) for n in range(len(hosts))}
 
 
+@pytest.mark.parametrize("shard_bytes", [100, 4000])
+def test_pages_are_judged_against_their_whole_host(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(html_extraction, "SHARD_BYTES", shard_bytes)
+    bodies = ["".join(f"<p>{block}</p>" for block in article(n)) for n in range(30)]
+    asides = [NOTICE] * 3 + [prose(-200 - n, 20) for n in range(27)]
+    hosts = {
+        "unmarked": [unmarked_page(n) for n in range(12)],
+        "declared": [f"<article>{body}<p>{NOTICE}" for body in bodies[:8]] + [""] * 3,
+        "rare-notice": [f"<div>{body}</div><div>{aside}" for body, aside in zip(bodies, asides)],
+        "copies": [unmarked_page(0), unmarked_page(1)] * 10,
+        "lonely": [unmarked_page(0)],
+        "blank": [""] * 6,
+    }
+    pages = [(n, host, page) for host, own in hosts.items() for n, page in enumerate(own)]
+    whole = {host: extracted(*dict.fromkeys(own)) for host, own in hosts.items()}
+    rows = extract_main_text(frame(spark, pages, SCHEMA)).collect()
+    assert sorted(row[:2] for row in rows) == sorted(page[:2] for page in pages)
+    assert sum(text != whole[url][hosts[url].index(hosts[url][n])] for n, url, text in rows) == 0
+    for host in ("unmarked", "declared", "rare-notice"):
+        assert whole[host][0] == "\n".join(article(0))
+
+
 def test_an_article_on_a_third_of_the_pages_stays():
     seeds = [0, 0, 0, 0, *range(1, 9)]
     pages = [unmarked_page(number, seed) for number, seed in enumerate(seeds)]
