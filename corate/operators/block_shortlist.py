@@ -3,6 +3,9 @@
 A score is an average of the user's ratings, so it is high if most of its evidence stems from the
 movies that they rated best. Each of these movies therefore nominates the neighbours that depend
 on it most, and only the nominees are scored.
+
+A cell holds only one slice of each column. So each column brings a sketch of its whole, as the
+``sketch_sums`` in its ``sketch_slots``, and the ``own_slots`` that its movie has in all sketches.
 """
 
 import numpy as np
@@ -75,7 +78,9 @@ class _Cells:
     def __init__(self, columns: pa.Table) -> None:
         candidates = pc.list_flatten(columns["item_id"])
         self.movies = pc.unique(candidates).sort()
-        self.span, self.own_movie = len(self.movies) + 1, codes_of(columns["item_b"], self.movies)
+        self.span = len(self.movies) + 1
+        self.own_slots = numbers_in(columns, "own_slots").astype(int).reshape(-1, SKETCHES)
+        self.sketches = _column_sketches(columns)
         self.lengths = np.append(pc.list_value_length(columns["item_id"]).to_numpy(), 0)
         self.column = np.repeat(np.arange(len(self.lengths)), self.lengths)
         places = self.column * self.span + codes_of(candidates, self.movies)
@@ -100,17 +105,24 @@ class _Cells:
         return np.append(self.cooc, 0.0)[found]
 
     def _sketched_products(self, seed: int) -> np.ndarray:
-        """For each cell, an upper bound on the product of its two movies' rows."""
-        slots = np.random.default_rng(seed).integers(SKETCH_WIDTH, size=len(self.lengths))
-        places = self.movie * SKETCH_WIDTH + slots[self.column]
+        """For each cell, an upper bound on the product of its row with its whole column."""
+        places = self.movie * SKETCH_WIDTH + self.own_slots[self.column, seed] % SKETCH_WIDTH
         rows = np.bincount(places, self.cooc, self.span * SKETCH_WIDTH).astype(np.float32)
         rows, products = rows.reshape(self.span, SKETCH_WIDTH), np.empty(len(self.cooc))
         for start in range(0, len(products), _ENTRIES_AT_ONCE):
             part = slice(start, start + _ENTRIES_AT_ONCE)
-            ends = self.movie[part], self.own_movie[self.column[part]]
-            products[part] = np.einsum("ij,ij->i", *(rows.take(end, axis=0) for end in ends))
+            ends = rows[self.movie[part]], self.sketches[self.column[part], seed]
+            products[part] = np.einsum("ij,ij->i", *ends)
         return products
 
 
+def _column_sketches(columns: pa.Table) -> np.ndarray:
+    sketches = np.zeros((len(columns), SKETCHES * SKETCH_WIDTH), np.float32)
+    owners = pc.list_parent_indices(columns["sketch_slots"].combine_chunks()).to_numpy()
+    slots = numbers_in(columns, "sketch_slots").astype(int)
+    sketches[owners, slots] = numbers_in(columns, "sketch_sums")
+    return sketches.reshape(-1, SKETCHES, SKETCH_WIDTH)
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())

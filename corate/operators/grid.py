@@ -49,8 +49,13 @@ class Grid:
     heavy: DataFrame | None
 
     @classmethod
-    def lay_out(cls, weights: DataFrame, matrix: DataFrame) -> "Grid":
-        """Place ``(item_a, item_b, cooc, ...)`` and ``(user_id, item_id, rating, ...)`` rows."""
+    def lay_out(
+        cls, weights: DataFrame, matrix: DataFrame, per_column: DataFrame | None = None
+    ) -> "Grid":
+        """Place ``(item_a, item_b, cooc, ...)`` and ``(user_id, item_id, rating, ...)`` rows.
+
+        ``per_column`` has one row for each ``item_b``, which goes with every slice of its column.
+        """
         ratings, heavy = matrix.withColumnRenamed("item_id", "item_b"), None
         shape = choose_shape(ratings, weights)
         if shape.heavy_users is not None:
@@ -62,7 +67,10 @@ class Grid:
             weights = lookup(weights, needed, "item_b", how="left_semi")
 
         ratings = ratings.withColumn("block", hash_bucket(shape.blocks, "user_id"))
-        columns = _copy_to_blocks(_pack(weights, shape.slices), ratings, shape)
+        columns = _pack(weights, shape.slices)
+        if per_column is not None:
+            columns = lookup(columns, per_column, "item_b")
+        columns = _copy_to_blocks(columns, ratings, shape)
         ratings = ratings.withColumn("slice", _each_of(shape.slices))
         return cls(_place(ratings, shape), _place(columns, shape), heavy)
 

@@ -2,9 +2,10 @@
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.functions.numeric import hash_bucket
 from corate.operators import block_shortlist
 from corate.operators.grid import Grid
 from corate.operators.ranking import LIST_SIZE, top_k
@@ -21,6 +22,25 @@ def shortlisted_lists(model: Recommender, k: int = LIST_SIZE) -> DataFrame:
         return block_shortlist.shortlisted_scores(ratings, columns, k, SCORE_THRESHOLD)
 
     ratings = model.matrix.select("user_id", "item_id", "rating", F.lit(k).alias("keep"))
-    grid = Grid.lay_out(model.cooccurrence, ratings)
+    grid = Grid.lay_out(model.cooccurrence, ratings, column_sketches(model.cooccurrence))
     scores = with_heavy_users(grid.scores_by(score_cell), grid, model.cooccurrence)
     return top_k(filter_scores(round_scores(scores)), k)
+
+
+def column_sketches(cooccurrence: DataFrame) -> DataFrame:
+    """``(item_b, own_slots, sketch_slots, sketch_sums)``: count-min sketches of whole columns."""
+    return (
+        cooccurrence.select("item_b", "cooc", F.explode(_slots("item_a")).alias("sketch_slots"))
+        .groupBy("item_b", "sketch_slots")
+        .agg(F.sum(F.col("cooc").cast("double")).cast("float").alias("sketch_sums"))
+        .groupBy("item_b")
+        .agg(F.collect_list(F.struct("sketch_slots", "sketch_sums")).alias("filled"))
+        .withColumn("own_slots", _slots("item_b"))
+        .select("item_b", "own_slots", "filled.sketch_slots", "filled.sketch_sums")
+    )
+
+
+def _slots(movie: str) -> Column:
+    """A movie's slot in each sketch, numbered through all sketches."""
+    width, seeds = block_shortlist.SKETCH_WIDTH, range(block_shortlist.SKETCHES)
+    return F.array(*(seed * width + hash_bucket(width, F.lit(seed), movie) for seed in seeds))

@@ -1,6 +1,7 @@
 """Approximate jobs against the exact answers, and campaigns against planted ones."""
 
 import random
+import shutil
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from corate.analytics import campaigns, patterns
 from corate.jobs import lists, matrices, reports
 from corate.jobs.inputs import recommender_of
-from corate.operators import block_shortlist
+from corate.operators import block_shortlist, grid_shape
+from corate.plans import shortlist
 from corate.sources.tables import read_table
 from tests import brute_force
 from tests.building import at, matrix_frame, read_rows, write_tables
@@ -31,6 +33,28 @@ def test_shortlisted_lists_have_true_scores_and_are_nearly_as_good(spark, data_d
     assert sum(found[row[:2]] >= row[3] - 0.1 for row in exact) >= 0.9 * len(exact)
 
 
+def test_shortlists_stay_good_when_columns_are_sliced(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(grid_shape, "MAX_ARRAY", 80)
+    shutil.copyfile(f"{medium_dir}/club_ratings.parquet", tmp_path / "ratings.parquet")
+    scored = brute_force.scores(brute_force.usable_rows(str(tmp_path)))
+    rows = rows_of(lists.approx_top_k(spark, str(tmp_path)))
+    assert all(2.5 < score == scored[user][movie] for user, _, movie, score in rows)
+    found, exact = {row[:2]: row[3] for row in rows}, brute_force.lists(scored)
+    assert len(rows) == len(exact)
+    assert sum(found[row[:2]] >= row[3] - 0.1 for row in exact) >= 0.9 * len(exact)
+
+
+def test_a_movie_nominates_its_dependants_in_every_slice(spark, tmp_path, monkeypatch):
+    # User 0 loves movie 0 and dislikes movie 1. Only the highest ids depend on movie 0 alone.
+    monkeypatch.setattr(grid_shape, "MAX_ARRAY", 50)
+    votes = [(0, 0, 5.0), (0, 1, 2.0)]
+    votes += [(user, movie, 3.0) for user in range(2, 200) for movie in (0, 1, user)]
+    votes += [(user, movie, 3.0) for user in range(200, 205) for movie in (0, user)]
+    data_dir = write_tables(tmp_path, ratings=[(n, *v, at(), at()) for n, v in enumerate(votes)])
+    own = lists.approx_top_k(spark, data_dir).filter("user_id = 0")
+    assert_rows(own, [(0, rank, 199 + rank, 5.0) for rank in range(1, 6)])
+
+
 def test_shortlists_spare_many_candidates(spark, medium_dir, monkeypatch):
     nominate, nominations = block_shortlist._nominate, []
 
@@ -42,9 +66,11 @@ def test_shortlists_spare_many_candidates(spark, medium_dir, monkeypatch):
     model = recommender_of(spark, medium_dir)
     packed = F.collect_list(F.struct(F.col("item_a").alias("item_id"), "cooc")).alias("packed")
     columns = model.cooccurrence.groupBy("item_b").agg(packed)
+    sketches = shortlist.column_sketches(model.cooccurrence)
+    columns = columns.select("item_b", "packed.item_id", "packed.cooc").join(sketches, "item_b")
     _, unsettled = block_shortlist.score_nominees(
         model.matrix.withColumnRenamed("item_id", "item_b").toArrow(),
-        columns.select("item_b", "packed.item_id", "packed.cooc").toArrow(),
+        columns.toArrow(),
         k=5,
         threshold=2.5,
     )
