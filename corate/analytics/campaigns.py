@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.calendar import utc_date
-from corate.graph.components import connected_components
+from corate.graph.components import component_leaders, connected_components
 from corate.operators.minhash import band_buckets, confirm
 from corate.operators.ratings import usable_ratings, with_min_count
 from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
+from corate.scale.tiling import tiled_join
 
 # Imaginary ratings at the overall mean, which steady the consensus on a rarely rated movie.
 _PRIOR_RATINGS = 5
@@ -121,8 +122,9 @@ def _with_consensus(suspects: DataFrame, cells: DataFrame) -> DataFrame:
 def _copy_rings(cells: DataFrame, min_overlap: float, min_movies: int) -> DataFrame:
     """``(user_id, copy_ring)`` for the accounts that have a near copy.
 
-    Each account is compared with the lowest account of its buckets only. That is enough to tie a
-    ring together, and takes linear work where a farm of accounts shares one bucket.
+    Each account is first compared with the lowest account of its buckets, which ties a farm of
+    accounts together in linear work. Buckets that still span several components are then searched
+    completely across them, so a link is lost only if its ends share no bucket.
     """
     entry = F.xxhash64("item_id", F.round("mean_rating", 1))
     entries = cells.select(F.col("user_id").alias("owner"), entry.alias("member"))
@@ -132,5 +134,34 @@ def _copy_rings(cells: DataFrame, min_overlap: float, min_movies: int) -> DataFr
     candidates = lookup(buckets.toDF("owner_b", "bucket"), leaders, "bucket").drop("bucket")
     candidates = candidates.filter(F.col("owner_a") != F.col("owner_b")).distinct()
     links = materialize(confirm(candidates, entries, min_overlap).drop("jaccard"))
+    remaining = _pairs_across(buckets, component_leaders(links))
+    remaining = materialize(remaining.join(candidates, ["owner_a", "owner_b"], "left_anti"))
+    if not remaining.isEmpty():
+        links = links.union(materialize(confirm(remaining, entries, min_overlap).drop("jaccard")))
     accounts = links.select(F.explode(F.array("owner_a", "owner_b"))).distinct()
     return connected_components(links, accounts).drop("size").toDF("user_id", "copy_ring")
+
+
+def _pairs_across(buckets: DataFrame, leaders: DataFrame) -> DataFrame:
+    """All ``(owner_a, owner_b)`` that share a bucket but no component, the lower one first.
+
+    One end of such a pair lies outside the bucket's largest component, which so never meets itself.
+    """
+    placed = lookup(buckets, leaders.toDF("owner", "leader"), "owner", how="left")
+    placed = placed.select("bucket", "owner", F.coalesce("leader", "owner").alias("leader"))
+    mixed = (
+        placed.groupBy("bucket", "leader")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "leader"))["leader"].alias("core"), F.count("*").alias("n"))
+        .filter(F.col("n") > 1)
+    )
+    members = materialize(lookup(placed, mixed.drop("n"), "bucket"))
+    rim = members.filter("leader != core").drop("core").toDF("bucket", "other", "other_leader")
+    ends = "owner", "other"
+    return (
+        tiled_join(members.drop("core"), rim, ["bucket"], ends)
+        .filter(F.col("leader") != F.col("other_leader"))
+        .select(F.least(*ends).alias("owner_a"), F.greatest(*ends).alias("owner_b"))
+        .distinct()
+    )

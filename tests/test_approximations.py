@@ -165,6 +165,21 @@ def test_planted_campaigns_are_found_and_left_out(spark, tmp_path):
     assert_rows(result, brute_force.lists(brute_force.scores(clean)))
 
 
+def test_copies_are_found_behind_lower_accounts_that_they_only_resemble(spark, tmp_path):
+    # All accounts and their votes are made up for the test.
+    common = [(movie, 3.0) for movie in range(10, 30)] + [(1, 5.0)]
+    ring = {user: common + [(user + n, 3.0) for n in range(4)] for user in (500, 510, 520)}
+    # These overlap with the ring by 21 / 31, just too little, and head nearly all its buckets.
+    lookalikes = {
+        user: common + [(10_000 + 6 * user + n, 3.0) for n in range(6)] for user in range(100)
+    }
+    critics = {user: [(1, 1.0)] for user in range(1000, 3000)}
+    cells = [(user, *vote) for user, own in (ring | lookalikes | critics).items() for vote in own]
+    data_dir = write_tables(tmp_path, ratings=[(n, *c, at(), at()) for n, c in enumerate(cells)])
+    found = reports.detect_rating_campaigns(spark, data_dir).drop("consensus")
+    assert_rows(found, [("copied", 500, 1, "push", 3, user, 1, 5.0) for user in ring])
+
+
 def test_rings_are_campaigns_and_twins_with_tastes_are_not(spark, tmp_path):
     # All accounts and their votes are made up for the test.
     draw = random.Random(4)
