@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from corate.functions.vectors import gram_sum, weighted_sum
 from corate.models.least_squares import alternate, solve
 from corate.operators.ratings import movie_raters
+from corate.scale.iteration import per_target
 
 RANK = 8
 
@@ -34,7 +35,7 @@ def fit_implicit_factors(
         penalty = (_gram_matrix(other_side, rank) + ridge) / confidence
         vector = solve(gram_sum("vector", rank), weighted_sum("vector", "pull", rank), penalty)
         pulled = rated.withColumn("pull", F.lit((1 + confidence) / confidence))
-        return pulled.groupBy(key).agg(vector.alias("vector"))
+        return per_target(pulled, key, vector.alias("vector"))
 
     return alternate(matrix.select("user_id", "item_id"), refit, rank, iterations)
 

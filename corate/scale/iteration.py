@@ -1,10 +1,10 @@
 """Support for algorithms that pass values along the same links again and again."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numeric import hash_bucket, sum_or_zero
@@ -13,8 +13,12 @@ from corate.scale.sizing import Size, broadcast_if_small, measure, task_count
 
 Carry = Callable[[DataFrame], DataFrame]
 
-# The most links that should stay together in one task.
+# The most links of one target that should stay together in one task.
 MAX_LINKS_PER_PIECE = 500_000
+# Every block of links costs a copy of the values. A task streams its block, so that can be large.
+LINKS_PER_BLOCK = 16_000_000
+
+_BLOCK = "link_block"
 
 
 @contextmanager
@@ -25,45 +29,69 @@ def carrier(links: DataFrame, source: str, target: str, value_size: Size) -> Ite
     move: by broadcast if ``value_size`` allows it, and otherwise by a shuffle.
     """
     place = _for_broadcast if value_size.fits_broadcast else _for_shuffle
-    placed, carry = place(links, source, target)
-    placed.persist()
-    try:
-        # Plans rely on a cache's partitioning only once it has been filled.
-        placed.count()
-        yield carry
-    finally:
-        placed.unpersist()
+    with ExitStack() as caches:
+
+        def cache(rows: DataFrame) -> DataFrame:
+            caches.callback(rows.persist().unpersist)
+            # Plans rely on a cache's partitioning only once it has been filled.
+            rows.count()
+            return rows
+
+        yield place(links, source, target, cache)
 
 
-def _for_broadcast(links: DataFrame, source: str, target: str) -> tuple[DataFrame, Carry]:
+def per_target(carried: DataFrame, target: str, *aggregates: Column) -> DataFrame:
+    """Aggregate the rows from a :func:`carrier`, without a shuffle unless it has split a hub."""
+    block = [_BLOCK] if _BLOCK in carried.columns else []
+    return carried.groupBy(target, *block).agg(*aggregates).drop(_BLOCK)
+
+
+def _for_broadcast(links: DataFrame, source: str, target: str, cache: Callable) -> Carry:
     """Place links by target, which makes grouping by it free, unless one would fill a task."""
     degrees = links.groupBy(target).count()
     total, largest = degrees.agg(sum_or_zero("count"), F.max("count")).first()
     tasks = task_count(links.sparkSession, total, MAX_LINKS_PER_PIECE)
     has_hub = (largest or 0) > total / tasks
-    placed = links.repartition(tasks, *([source, target] if has_hub else [target]))
-    return placed, lambda values: placed.join(F.broadcast(values), source)
-
-
-def _for_shuffle(links: DataFrame, source: str, target: str) -> tuple[DataFrame, Carry]:
-    """Place links by source, a hub's in several pieces that each get a copy of its values."""
-    needed = F.ceil(F.count("*") / MAX_LINKS_PER_PIECE).cast("int").alias("pieces")
-    hubs = materialize(links.groupBy(source).agg(needed).filter(F.col("pieces") > 1))
-    hubs = broadcast_if_small(hubs, measure(hubs))
-    pieces = F.coalesce("pieces", F.lit(1))
-    placed = (
-        links.join(hubs, source, "left")
-        .select(*links.columns, hash_bucket(pieces, target).alias("piece"))
-        .repartition(source, "piece")
-        .sortWithinPartitions(source, "piece")
+    placed = cache(links.repartition(tasks, *([source, target] if has_hub else [target])))
+    return lambda values: placed.join(F.broadcast(values), source)
+
+
+def _for_shuffle(links: DataFrame, source: str, target: str, cache: Callable) -> Carry:
+    """Place links in blocks by target, and send each value once to every block that needs it.
+
+    The links of a target that would fill a block are spread over all of them.
+    """
+    total = links.count()
+    blocks = max(
+        task_count(links.sparkSession, total, LINKS_PER_BLOCK),
+        links.sparkSession.sparkContext.defaultParallelism,
+    )
+    is_hub = F.col("count") > max(MAX_LINKS_PER_PIECE, total / blocks)
+    hubs = materialize(links.groupBy(target).count().filter(is_hub).toDF(target, "hub_links"))
+    hub_size = measure(hubs)
+    block = hash_bucket(blocks, target, F.when(F.col("hub_links").isNotNull(), F.col(source)))
+    placed = cache(
+        links.join(broadcast_if_small(hubs, hub_size), target, "left")
+        .select(*links.columns, block.alias(_BLOCK))
+        .repartitionById(blocks, _BLOCK)
+        .sortWithinPartitions(_BLOCK, source)
+    )
+    routes = cache(
+        placed.select(source, _BLOCK)
+        .distinct()
+        .repartition(blocks, source)
+        .groupBy(source)
+        .agg(F.collect_list(_BLOCK).alias(_BLOCK))
+        .sortWithinPartitions(source)
     )
 
     def carry(values: DataFrame) -> DataFrame:
-        every_piece = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")
-        copies = values.join(hubs, source, "left").select(*values.columns, every_piece)
-        return placed.join(copies, [source, "piece"]).drop("piece")
+        copies = values.join(routes.hint("merge"), source).withColumn(_BLOCK, F.explode(_BLOCK))
+        arrived = copies.repartitionById(blocks, _BLOCK).hint("merge")
+        carried = placed.join(arrived, [_BLOCK, source])
+        return carried.drop(_BLOCK) if hub_size.rows else carried
 
-    return placed, carry
+    return carry
 
 
 def iterate(
