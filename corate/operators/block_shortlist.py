@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from corate.operators.block_product import ROUNDING_MARGIN, codes_of, numbers_in, sum_terms
+from corate.operators.block_product import ROUNDING_MARGIN, codes_of, numbers_in, ranges, sum_terms
+from corate.scale.packed_lists import PackedTable
 
 # How many of a user's best movies nominate, and how many candidates each does per list place.
 NOMINATORS = 5
@@ -24,9 +25,11 @@ SKETCH_WIDTH = 64
 _ENTRIES_AT_ONCE = 4096
 
 
-def shortlisted_scores(ratings: pa.Table, columns: pa.Table, k: int, threshold: float) -> pa.Table:
+def shortlisted_scores(
+    ratings: pa.Table, columns: PackedTable, k: int, threshold: float
+) -> pa.Table:
     """Like ``sum_terms``, for nominees only. Users whose list they cannot fill are scored fully."""
-    served, unserved = score_nominees(ratings, columns, k, threshold)
+    served, unserved = score_nominees(ratings, columns.unpacked(), k, threshold)
     return pa.concat_tables([served, sum_terms(unserved, columns, True, True, threshold)])
 
 
@@ -47,7 +50,7 @@ def score_nominees(
     rated = user * cells.span + codes_of(ratings["item_b"], cells.movies)
     owner, movie = _nominate(cells, user[nominators], column[nominators], rated, max(k, 0))
 
-    rows = _ranges(first[owner], history[owner])
+    rows = ranges(first[owner], history[owner])
     key = np.repeat(np.arange(len(owner)), history[owner])
     weights = cells.weights(movie[key], column[rows])
     weight = np.bincount(key, weights).astype(float)
@@ -56,7 +59,7 @@ def score_nominees(
     good = np.flatnonzero(score > threshold + ROUNDING_MARGIN)
     good = good[np.lexsort((-score[good], owner[good]))]
     found = np.bincount(owner[good], minlength=len(users))
-    best = good[_ranges(np.cumsum(found) - found, np.where(found >= k, max(k, 0), 0))]
+    best = good[ranges(np.cumsum(found) - found, np.where(found >= k, max(k, 0), 0))]
     result = [users.take(owner[best]), cells.movies.take(movie[best]), score[best], weight[best]]
     served = pa.table(result, names=["user_id", "item_id", "score", "weight"])
     return served, ratings.filter((has_hope & (found < k))[user])
@@ -97,7 +100,7 @@ class _Cells:
         evidence = np.minimum.reduce([self._sketched_products(seed) for seed in range(SKETCHES)])
         by_share = np.lexsort((evidence / self.cooc, self.column))
         starts, counts = np.cumsum(self.lengths) - self.lengths, np.minimum(self.lengths, limit)
-        return self.movie[by_share[_ranges(starts[asking], counts[asking])]], counts[asking]
+        return self.movie[by_share[ranges(starts[asking], counts[asking])]], counts[asking]
 
     def weights(self, movie: np.ndarray, column: np.ndarray) -> np.ndarray:
         """The matrix at these places, 0 where it has no cell."""
@@ -122,7 +125,3 @@ def _column_sketches(columns: pa.Table) -> np.ndarray:
     slots = numbers_in(columns, "sketch_slots").astype(int)
     sketches[owners, slots] = numbers_in(columns, "sketch_sums")
     return sketches.reshape(-1, SKETCHES, SKETCH_WIDTH)
-
-
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())

@@ -11,6 +11,7 @@ from corate.operators.grid import Grid
 from corate.operators.ranking import LIST_SIZE, top_k
 from corate.operators.scoring import SCORE_THRESHOLD, filter_scores, round_scores, with_heavy_users
 from corate.plans.recommender import Recommender
+from corate.scale.packed_lists import PackedTable
 
 cloudpickle.register_pickle_by_value(block_shortlist)
 
@@ -18,7 +19,7 @@ cloudpickle.register_pickle_by_value(block_shortlist)
 def shortlisted_lists(model: Recommender, k: int = LIST_SIZE) -> DataFrame:
     """Lists as long as the exact ones and with true scores, which may miss some good movies."""
 
-    def score_cell(ratings: pa.Table, columns: pa.Table) -> pa.Table:
+    def score_cell(ratings: pa.Table, columns: PackedTable) -> pa.Table:
         return block_shortlist.shortlisted_scores(ratings, columns, k, SCORE_THRESHOLD)
 
     ratings = model.matrix.select("user_id", "item_id", "rating", F.lit(k).alias("keep"))
