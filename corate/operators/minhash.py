@@ -18,6 +18,8 @@ from corate.scale.tiling import tiled_join, tiled_self_join
 MISS_CHANCE = 0.005
 # The chance that such a pair agrees in one band. A lower one takes more and sharper bands.
 _BAND_CHANCE = 0.12
+# A set with more members than this is hashed by many tasks.
+LARGE_SET = 100_000
 
 
 def band_shape(threshold: float) -> tuple[int, int]:
@@ -29,25 +31,53 @@ def band_shape(threshold: float) -> tuple[int, int]:
 
 
 def band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
-    """``(owner, bucket)``, one row per band. Sets that reach the threshold share a bucket."""
+    """``(owner, bucket)``, one row per band. Sets that reach the threshold share a bucket.
+
+    The members of an ordinary set meet in one task first, so its minima are never shuffled.
+    """
     bands, width = band_shape(threshold)
-    minima = (F.min(F.xxhash64("band", F.lit(row), "member")) for row in range(width))
-    return (
-        sets.repartition(task_count(sets.sparkSession, sets.count() * bands), "owner", "member")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("owner", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
-        .drop("band")
+    minima = [F.min(F.xxhash64("band", F.lit(row), "member")) for row in range(width)]
+    tasks = task_count(sets.sparkSession, sets.count() * bands)
+
+    def buckets(rows: DataFrame, *spread_by: str) -> DataFrame:
+        return (
+            rows.repartition(tasks, *spread_by)
+            .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+            .groupBy("owner", "band")
+            .agg(F.xxhash64("band", *minima).alias("bucket"))
+            .drop("band")
+        )
+
+    large = materialize(sets.groupBy("owner").count().filter(F.col("count") > LARGE_SET))
+    if large.isEmpty():
+        return buckets(sets, "owner")
+    among_large = lookup_in(large)
+    return buckets(among_large(sets, "owner", how="left_anti"), "owner").union(
+        buckets(among_large(sets, "owner", how="left_semi"), "owner", "member")
     )
 
 
+def plausible(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that two numbers per set cannot rule out, with ``size_a`` and ``size_b``.
+
+    Every member flips one of 64 bits, so two sets differ in at least as many members as bits
+    (Sandes et al., Information Systems 2020).
+    """
+    bits = F.bit_xor(F.expr("shiftleft(1L, int(xxhash64(member) & 63))"))
+    with_summary = lookup_in(sets.groupBy("owner").agg(F.count("*").alias("n"), bits.alias("bits")))
+    for side in "ab":
+        names = f"owner_{side}", f"size_{side}", f"bits_{side}"
+        candidates = with_summary(candidates, names[0], columns=names)
+    both = F.col("size_a") + F.col("size_b")
+    unshared = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
+    most_shared = F.least("size_a", "size_b", F.floor((both - unshared) / 2))
+    best_case = most_shared / (both - most_shared)
+    return candidates.filter(best_case >= threshold).drop("bits_a", "bits_b")
+
+
 def confirm(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those ``(owner_a, owner_b)`` candidates whose exact ``jaccard`` reaches the threshold."""
-    with_size = lookup_in(sets.groupBy("owner").count())
-    for owner, size in (("owner_a", "size_a"), ("owner_b", "size_b")):
-        candidates = with_size(candidates, owner, columns=(owner, size))
-    best_case = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
-    candidates = materialize(candidates.filter(best_case >= threshold))
+    candidates = materialize(plausible(candidates, sets, threshold))
     shared = F.count("*")
     return (
         tiled_join(candidates, sets.toDF("owner_a", "member"), ["owner_a"], ("owner_b", "member"))
