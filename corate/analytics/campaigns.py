@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.calendar import utc_date
 from corate.graph.components import component_leaders, connected_components
-from corate.operators.minhash import band_buckets, confirm
+from corate.operators.minhash import band_buckets, confirm, shared_buckets
 from corate.operators.ratings import usable_ratings, with_min_count
 from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
@@ -129,9 +129,8 @@ def _copy_rings(cells: DataFrame, min_overlap: float, min_movies: int) -> DataFr
     entry = F.xxhash64("item_id", F.round("mean_rating", 1))
     entries = cells.select(F.col("user_id").alias("owner"), entry.alias("member"))
     entries = materialize(with_min_count(entries, "owner", min_movies))
-    buckets = materialize(band_buckets(entries, min_overlap))
-    leaders = buckets.groupBy("bucket").agg(F.min("owner").alias("owner_a"))
-    candidates = lookup(buckets.toDF("owner_b", "bucket"), leaders, "bucket").drop("bucket")
+    buckets = materialize(shared_buckets(materialize(band_buckets(entries, min_overlap))))
+    candidates = buckets.select("owner", "lowest").toDF("owner_b", "owner_a")
     candidates = candidates.filter(F.col("owner_a") != F.col("owner_b")).distinct()
     links = materialize(confirm(candidates, entries, min_overlap).drop("jaccard"))
     remaining = _pairs_across(buckets, component_leaders(links))

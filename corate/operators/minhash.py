@@ -57,6 +57,12 @@ def band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """``(owner, bucket, lowest)`` for the buckets with several owners, and the lowest of those."""
+    owners = buckets.groupBy("bucket").agg(F.min("owner").alias("lowest"), F.count("*").alias("n"))
+    return lookup(buckets, owners.filter(F.col("n") > 1).drop("n"), "bucket")
+
+
 def plausible(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The candidates that two numbers per set cannot rule out, with ``size_a`` and ``size_b``.
 

@@ -37,3 +37,9 @@ def test_chance_candidates_are_dropped_and_no_true_pair(spark):
     kept = {row[:2] for row in rows_of(minhash.plausible(candidates, members(spark), 0.7))}
     true = {(a, b) for a, b in pairs if len(SETS[a] & SETS[b]) / len(SETS[a] | SETS[b]) >= 0.7}
     assert (100, 103) in true and true <= kept and len(kept) < len(pairs) / 20
+
+
+def test_only_buckets_with_several_owners_are_searched(spark):
+    rows = [(5, 1), (3, 1), (4, 2), (5, 3), (6, 3), (7, 4)]
+    shared = minhash.shared_buckets(frame(spark, rows, "owner bigint, bucket bigint"))
+    assert_rows(shared, [(5, 1, 3), (3, 1, 3), (5, 3, 5), (6, 3, 5)])
