@@ -5,7 +5,7 @@ movies that they rated best. Each of these movies therefore nominates the neighb
 on it most, and only the nominees are scored.
 
 A cell holds only one slice of each column. So each column brings a sketch of its whole, as the
-``sketch_sums`` in its ``sketch_slots``, and the ``own_slots`` that its movie has in all sketches.
+``sketch_sums`` of all slots, and the ``own_slots`` that its movie has in all sketches.
 """
 
 import numpy as np
@@ -120,8 +120,4 @@ class _Cells:
 
 
 def _column_sketches(columns: pa.Table) -> np.ndarray:
-    sketches = np.zeros((len(columns), SKETCHES * SKETCH_WIDTH), np.float32)
-    owners = pc.list_parent_indices(columns["sketch_slots"].combine_chunks()).to_numpy()
-    slots = numbers_in(columns, "sketch_slots").astype(int)
-    sketches[owners, slots] = numbers_in(columns, "sketch_sums")
-    return sketches.reshape(-1, SKETCHES, SKETCH_WIDTH)
+    return numbers_in(columns, "sketch_sums").astype(np.float32).reshape(-1, SKETCHES, SKETCH_WIDTH)

@@ -29,15 +29,21 @@ def shortlisted_lists(model: Recommender, k: int = LIST_SIZE) -> DataFrame:
 
 
 def column_sketches(cooccurrence: DataFrame) -> DataFrame:
-    """``(item_b, own_slots, sketch_slots, sketch_sums)``: count-min sketches of whole columns."""
+    """``(item_b, own_slots, sketch_sums)``: count-min sketches of whole columns.
+
+    The sums of all slots are listed, since a packed zero is no longer than a slot's number.
+    """
+    slots = F.sequence(F.lit(0), F.lit(block_shortlist.SKETCHES * block_shortlist.SKETCH_WIDTH - 1))
+    zero = F.lit(0).cast("float")
+    sums = F.transform(slots, lambda slot: F.coalesce(F.try_element_at("filled", slot), zero))
     return (
-        cooccurrence.select("item_b", "cooc", F.explode(_slots("item_a")).alias("sketch_slots"))
-        .groupBy("item_b", "sketch_slots")
-        .agg(F.sum(F.col("cooc").cast("double")).cast("float").alias("sketch_sums"))
+        cooccurrence.repartition("item_b")
+        .select("item_b", "cooc", F.explode(_slots("item_a")).alias("slot"))
+        .groupBy("item_b", "slot")
+        .agg(F.sum(F.col("cooc").cast("double")).cast("float").alias("total"))
         .groupBy("item_b")
-        .agg(F.collect_list(F.struct("sketch_slots", "sketch_sums")).alias("filled"))
-        .withColumn("own_slots", _slots("item_b"))
-        .select("item_b", "own_slots", "filled.sketch_slots", "filled.sketch_sums")
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "total"))).alias("filled"))
+        .select("item_b", _slots("item_b").alias("own_slots"), sums.alias("sketch_sums"))
     )
 
 
