@@ -21,11 +21,21 @@ from corate.operators.scoring import (
 from corate.scale.scratch import materialize, scratch_scope
 from corate.sources.store import Table, TableStore
 
+# Contributions repeat a movie's column for each of its raters. The compressor finds those repeats
+# in long pages of plain values, whereas bit-packed dictionary codes hide them.
+_LONG_REPEATS = (
+    ("compression", "zstd"),
+    ("parquet.enable.dictionary", "false"),
+    ("parquet.page.size", str(2**23)),
+    ("parquet.page.row.count.limit", str(2**20)),
+    ("parquet.block.size", str(2**25)),
+)
+
 # Histories are stored one distinct entry per row, so that no user has to fit into one.
 HISTORIES = Table("histories")
 COOCCURRENCE = Table("cooccurrence")
-CONTRIBUTIONS = Table("contributions")
-PREDICTIONS = Table("predictions")
+CONTRIBUTIONS = Table("contributions", options=_LONG_REPEATS)
+PREDICTIONS = Table("predictions", options=(("compression", "zstd"),))
 RECOMMENDATIONS = Table("recommendations")
 STAGES = (HISTORIES, COOCCURRENCE, CONTRIBUTIONS, PREDICTIONS, RECOMMENDATIONS)
 

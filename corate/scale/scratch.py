@@ -70,11 +70,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Write rows as Parquet to a new folder, by default in scratch space, and scan that."""
     spark = rows.sparkSession
     folder = folder or scratch_path(spark, "table")
-    rows.write.parquet(folder, mode="errorifexists")
+    rows.write.options(**options).parquet(folder, mode="errorifexists")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

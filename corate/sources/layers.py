@@ -41,9 +41,11 @@ class Layer(NamedTuple):
         )
 
 
-def write_layer(rows: DataFrame, key: str | None, parent: str, folder: str, level: int) -> Layer:
+def write_layer(
+    rows: DataFrame, key: str | None, parent: str, folder: str, level: int, **options: str
+) -> Layer:
     """Store rows under ``parent``. Their size shows only then, so large ones are written twice."""
-    stored = materialize(rows, f"{parent}/{folder}")
+    stored = materialize(rows, f"{parent}/{folder}", **options)
     system, location = locate(rows.sparkSession, f"{parent}/{folder}")
     size = system.getContentSummary(location).getLength()
     if key is None or size <= BUCKET_BYTES:
@@ -51,7 +53,7 @@ def write_layer(rows: DataFrame, key: str | None, parent: str, folder: str, leve
     buckets = min(MAX_BUCKETS, 2 ** math.ceil(math.log2(size / BUCKET_BYTES)))
     # Rebalancing lets several tasks write the bucket of a hot key.
     placed = stored.withColumn("bucket", hash_bucket(buckets, key)).hint("rebalance", "bucket")
-    placed.write.partitionBy("bucket").parquet(f"{parent}/{folder}-{buckets}")
+    placed.write.options(**options).partitionBy("bucket").parquet(f"{parent}/{folder}-{buckets}")
     system.delete(location, True)
     written = system.globStatus(location.suffix(f"-{buckets}/bucket=*"))
     live = sorted(int(status.getPath().getName().removeprefix("bucket=")) for status in written)

@@ -35,12 +35,13 @@ class Table:
     schema and accept its own output. The default keeps all rows, which makes a merge an append.
 
     ``key`` is the column by which rows are looked up or replaced. Doing so touches only the
-    files of those keys.
+    files of those keys. ``options`` are names and values for the Parquet writer.
     """
 
     name: str
     fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
     key: str | None = None
+    options: tuple[tuple[str, str], ...] = ()
 
     @classmethod
     def of_sums(cls, name: str, *keys: str) -> "Table":
@@ -199,7 +200,8 @@ class TableStore:
         if not self._changing:
             raise RuntimeError("Tables can only be written inside TableStore.change")
         folder = f"{self.version + 1:012d}-{uuid.uuid4().hex}"
-        layer = write_layer(rows, table.key, f"{self.root}/{table.name}", folder, level)
+        parent = f"{self.root}/{table.name}"
+        layer = write_layer(rows, table.key, parent, folder, level, **dict(table.options))
         self._written.update(self._paths(table, [layer]))
         layers = [one._asdict() for one in (*others, layer)]
         self._tables[table.name] = {"schema": rows.schema.jsonValue(), "layers": layers}
