@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import round_to_thousandths
 from corate.operators.grid import Grid
+from corate.operators.run_sums import sum_runs
 from corate.scale.tiling import tiled_join
 
 # Only scores strictly above this are worth recommending.
@@ -42,15 +43,22 @@ def weigh_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.select(*_KEY, weighted.alias("weighted"), "cooc")
 
 
-def weighted_scores(contributions: DataFrame, average: bool = True) -> DataFrame:
+def weighted_scores(
+    contributions: DataFrame, average: bool = True, in_runs: bool = False
+) -> DataFrame:
     """Sum contributions into ``(user_id, item_id, score, weight)``.
 
-    ``weight`` is the score's divisor, which is not applied if ``average`` is off.
+    ``weight`` is the score's divisor, which is not applied if ``average`` is off. ``in_runs``
+    shuffles less for stored :func:`unseen_contributions`, which come by user and have no nulls.
     """
-    # As a double the divisor is exact up to 2**53 and cannot overflow.
-    total, weight = F.sum("weighted"), F.sum(F.col("cooc").cast("double"))
-    score = total / weight if average else total
-    return contributions.groupBy(*_KEY).agg(score.alias("score"), weight.alias("weight"))
+    if in_runs and dict(contributions.dtypes)["item_id"] in ("int", "bigint"):
+        sums = sum_runs(contributions)
+    else:
+        # As a double the divisor is exact up to 2**53 and cannot overflow.
+        total, weight = F.sum("weighted"), F.sum(F.col("cooc").cast("double"))
+        sums = contributions.groupBy(*_KEY).agg(total.alias("total"), weight.alias("weight"))
+    score = F.col("total") / F.col("weight") if average else F.col("total")
+    return sums.select(*_KEY, score.alias("score"), "weight")
 
 
 def round_scores(predictions: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ class StagedRun:
         if stage == CONTRIBUTIONS:
             return unseen_contributions(read(COOCCURRENCE), self._rating_matrix())
         if stage == PREDICTIONS:
-            scores = round_scores(weighted_scores(read(CONTRIBUTIONS)))
+            scores = round_scores(weighted_scores(read(CONTRIBUTIONS), in_runs=True))
             return filter_scores(scores, self.score_threshold).drop("weight")
         return top_k(read(PREDICTIONS), self.k)
 

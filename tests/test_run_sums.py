@@ -2,9 +2,13 @@
 
 from pathlib import Path
 
+from corate.operators import run_sums
+from corate.operators.scoring import weighted_scores
 from corate.plans.staged_run import CONTRIBUTIONS
 from corate.scale.scratch import materialize
 from corate.sources.store import TableStore
+from tests.comparing import assert_rows, rows_of
+from tests.traffic import shuffled
 
 
 def contributions(spark, users: int):
@@ -18,6 +22,20 @@ def contributions(spark, users: int):
     )
 
 
+def test_runs_are_summed_alike_in_any_order(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    monkeypatch.setattr(run_sums, "ROWS_PER_GROUP", 50)
+    rows = contributions(spark, 5)
+    for ordered in (rows, rows.repartition(7), rows.limit(0)):
+        assert_rows(weighted_scores(ordered, in_runs=True), rows_of(weighted_scores(ordered)))
+
+
+def test_runs_take_half_the_shuffle(spark):
+    rows = contributions(spark, 300)
+    plain, packed = (sum(shuffled(weighted_scores(rows, in_runs=way))) for way in (False, True))
+    assert packed < plain / 2
+
+
 def test_repeated_columns_take_half_the_space(spark, tmp_path):
     rows, store = contributions(spark, 1000), TableStore(spark, str(tmp_path / "run"))
     materialize(rows, str(tmp_path / "plain"))
