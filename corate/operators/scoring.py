@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from corate.functions.numeric import round_to_thousandths
 from corate.operators.grid import Grid
 from corate.operators.run_sums import sum_runs
+from corate.scale.lookup import without_keys
 from corate.scale.tiling import tiled_join
 
 # Only scores strictly above this are worth recommending.
@@ -29,7 +30,7 @@ def join_candidates(cooccurrence: DataFrame, matrix: DataFrame) -> DataFrame:
 
 def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
     """Drop the rows for movies that their user has seen. Repeated rows stay."""
-    return candidates.join(seen, _KEY, "left_anti")
+    return without_keys(candidates, seen.select(*_KEY))
 
 
 def weigh_candidates(candidates: DataFrame) -> DataFrame:

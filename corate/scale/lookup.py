@@ -1,5 +1,6 @@
 """Many-to-one joins in which no task has to handle a whole hot key."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from corate.scale.sizing import broadcast_if_small, measure
 
 # A key with more rows than this is joined in several pieces.
 ROWS_PER_PIECE = 250_000
+# The most keys in the hash table of one task.
+KEYS_PER_TASK = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -51,6 +54,18 @@ def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFr
     return lookup(rows, keys.distinct(), *keys.columns, how=how)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``keys`` in its columns, where they far outnumber the keys.
+
+    They stream past a hash table of the keys, whereas a merge join would sort and spill them.
+    """
+    keys = reusable(keys)
+    tasks = math.ceil(keys.count() / KEYS_PER_TASK)
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        rows, keys = (side.repartition(tasks, *keys.columns) for side in (rows, keys))
+    return rows.join(keys.hint("shuffle_hash"), keys.columns, "left_anti")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:

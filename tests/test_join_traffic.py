@@ -1,8 +1,10 @@
 """Large joins move and sort no more than they need."""
 
+from corate.operators.scoring import exclude_seen
 from corate.plans import shortlist
-from tests.comparing import rows_of
-from tests.traffic import shuffled
+from corate.scale import lookup
+from tests.comparing import assert_rows, rows_of
+from tests.traffic import shuffled, step_names
 
 
 def test_sketching_shuffles_each_cell_once(spark):
@@ -10,3 +12,15 @@ def test_sketching_shuffles_each_cell_once(spark):
     sketches = shortlist.column_sketches(cells)
     assert shuffled(sketches, "Records") == [4000]
     assert [sum(row[2]) for row in rows_of(sketches)] == [2 * 40 * 2] * 100
+
+
+def test_candidates_are_not_sorted_to_exclude_the_seen(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    candidates = spark.range(900).selectExpr("id % 7 AS user_id", "nullif(id % 9, 0) AS item_id")
+    seen = spark.range(50).selectExpr("id % 5 AS user_id", "nullif(id % 4, 0) AS item_id")
+    expected = rows_of(candidates.join(seen, seen.columns, "left_anti"))
+    for keys_per_task in (1000, 5):
+        monkeypatch.setattr(lookup, "KEYS_PER_TASK", keys_per_task)
+        unseen = exclude_seen(candidates, seen)
+        assert "Sort" not in step_names(unseen)
+        assert_rows(unseen, expected)
