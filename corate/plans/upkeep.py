@@ -115,12 +115,12 @@ def retract(store: TableStore, retractions: DataFrame) -> DataFrame:
 
 def changed_cells(store: TableStore, moves: DataFrame) -> DataFrame:
     """``(item_a, item_b, old_cooc, new_cooc)``: the moved cells around the store's last change."""
-    cells = moves.select("item_a", "item_b")
-    old, new = (
-        version.read(COOCCURRENCE, like=moves, among=cells).withColumnRenamed("cooc", name)
-        for version, name in ((store.previous(), "old_cooc"), (store, "new_cooc"))
-    )
-    return old.join(new, cells.columns, "full").fillna(0, ["old_cooc", "new_cooc"])
+    key = ["item_a", "item_b"]
+    cells, columns = moves.select(*key), materialize(moves.select("item_b").distinct())
+    for version, name in ((store.previous(), "old_cooc"), (store, "new_cooc")):
+        counts = version.read(COOCCURRENCE, like=moves, among=columns)
+        cells = cells.join(counts.withColumnRenamed("cooc", name), key, "left")
+    return cells.fillna(0, ["old_cooc", "new_cooc"])
 
 
 def _no_moves(store: TableStore) -> DataFrame:

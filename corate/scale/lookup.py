@@ -12,6 +12,8 @@ from corate.scale.sizing import broadcast_if_small, measure
 
 # A key with more rows than this is joined in several pieces.
 ROWS_PER_PIECE = 250_000
+# Keys are counted in this many hashed slots, so that a task sends few counts whatever it reads.
+KEY_SLOTS = 2**16
 # The most keys in the hash table of one task.
 KEYS_PER_TASK = 1_000_000
 
@@ -72,15 +74,17 @@ def salted_join(
     """:func:`lookup` without a broadcast. ``rows`` are read twice.
 
     Null counts as a key too: it matches nothing, but its rows would still meet in one task.
+    The few keys that share a slot with a hot one are salted along with it.
     """
-    key, pieces = F.xxhash64(*keys).alias("hot_key"), F.col("hot_pieces")
+    key, pieces = hash_bucket(KEY_SLOTS, *keys).alias("hot_key"), F.col("hot_pieces")
     needed = F.ceil(F.count("*") / ROWS_PER_PIECE).cast("int").alias("hot_pieces")
     hot = materialize(rows.groupBy(key).agg(needed).filter(pieces > 1))
     size = measure(hot)
     if not size.rows:
         return rows.join(table, keys, how)
     hot = broadcast_if_small(hot, size)
-    like_rows = F.xxhash64(*(F.col(name).try_cast(dict(rows.dtypes)[name]) for name in keys))
+    types = dict(rows.dtypes)
+    like_rows = hash_bucket(KEY_SLOTS, *(F.col(name).try_cast(types[name]) for name in keys))
     salt = F.when(pieces > 1, hash_bucket(pieces, F.struct(*rows.columns).cast("string")))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(pieces - 1, F.lit(0))))
     salted, copied = (

@@ -1,8 +1,9 @@
 """Large joins move and sort no more than they need."""
 
 from corate.operators.scoring import exclude_seen
-from corate.plans import shortlist
-from corate.scale import lookup
+from corate.plans import shortlist, upkeep
+from corate.scale import lookup, sizing
+from corate.sources.store import TableStore
 from tests.comparing import assert_rows, rows_of
 from tests.traffic import shuffled, step_names
 
@@ -24,3 +25,30 @@ def test_candidates_are_not_sorted_to_exclude_the_seen(spark, settings, monkeypa
         unseen = exclude_seen(candidates, seen)
         assert "Sort" not in step_names(unseen)
         assert_rows(unseen, expected)
+
+
+def test_reporting_changed_cells_shuffles_only_their_columns(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 500)
+    cells = spark.range(5000).selectExpr("id DIV 100 AS item_a", "id % 100 AS item_b", "2L AS cooc")
+    losses = cells.filter("item_b = 7").selectExpr("item_a", "item_b", "-1 - item_a % 2 AS cooc")
+    store = TableStore.create(spark)
+    for number, batch in enumerate((cells, losses)):
+        with store.change("count", number):
+            moves = store.merge(upkeep.COOCCURRENCE, batch)
+    changed = upkeep.changed_cells(store, moves)
+    assert sum(shuffled(changed, "Records")) < 500
+    assert_rows(changed, [(a, 7, 2, 1 - a % 2) for a in range(50)])
+
+
+def test_finding_hot_keys_sends_few_counts(spark, monkeypatch):
+    sent, store = [], lookup.materialize
+    monkeypatch.setattr(lookup, "KEY_SLOTS", 16)
+    monkeypatch.setattr(lookup, "ROWS_PER_PIECE", 400)
+    monkeypatch.setattr(
+        lookup, "materialize", lambda rows: sent.extend(shuffled(rows, "Records")) or store(rows)
+    )
+    rows = spark.range(4000, numPartitions=2).selectExpr("id * (id % 2) AS key", "id")
+    table = spark.range(0, 4000, 3).selectExpr("id AS key", "-id AS value")
+    assert_rows(lookup.salted_join(rows, table, ["key"]), rows_of(rows.join(table, "key")))
+    assert sent == [2 * 16]
