@@ -10,6 +10,7 @@ from corate.functions.numeric import clip
 from corate.functions.vectors import dot, gram_sum, weighted_sum
 from corate.models.least_squares import alternate, solve
 from corate.operators.ratings import HIGHEST_RATING, LOWEST_RATING
+from corate.scale.iteration import per_target
 from corate.scale.lookup import lookup
 from corate.sources.store import Table, TableStore
 
@@ -48,13 +49,13 @@ class FactorSettings:
     def refit(self, rated: DataFrame, key: str) -> DataFrame:
         """The best vector per ``key``, given ``rating`` and the other side's ``vector``."""
         design = rated.select(
-            key,
+            "*",
             F.array(F.lit(1.0), *(F.col("vector")[i] for i in range(1, self.length))).alias("x"),
             (F.col("rating") - self.mean - F.col("vector")[0]).alias("y"),
         )
         penalty = np.diag([self.bias_penalty] + [self.factor_penalty] * self.rank)
         vector = solve(gram_sum("x", self.length), weighted_sum("x", "y", self.length), penalty)
-        return design.groupBy(key).agg(vector.alias("vector"))
+        return per_target(design, key, vector.alias("vector"))
 
 
 @dataclass(frozen=True)

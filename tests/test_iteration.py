@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corate.models.implicit_factors import fit_implicit_factors
+from corate.models.rating_factors import FactorSettings
 from corate.scale import iteration, sizing
 from tests import brute_force
 from tests.building import frame, matrix_frame
@@ -41,3 +42,12 @@ def test_vectors_are_the_same_when_values_are_shuffled_and_a_hub_is_split(spark,
     movies = rows_of(fit_implicit_factors(matrix, rank=2, iterations=1)[1])
     assert len(movies) == len(broadcast)
     assert all(vector == pytest.approx(broadcast[movie], rel=1e-9) for movie, vector in movies)
+
+
+def test_the_linear_systems_of_rating_factors_are_not_shuffled(spark, links, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    vectors = spark.range(30).selectExpr("id AS source", "array(0D, id / 30) AS vector")
+    cells = links.withColumn("rating", F.lit(4.0))
+    with iteration.carrier(cells, "source", "target", sizing.measure(vectors)) as carry:
+        fitted = FactorSettings(3.0, rank=1).refit(carry(vectors), "target")
+        assert sum(shuffled(fitted, "Records")) < fitted.count() == 300
