@@ -17,6 +17,8 @@ Carry = Callable[[DataFrame], DataFrame]
 MAX_LINKS_PER_PIECE = 500_000
 # Every block of links costs a copy of the values. A task streams its block, so that can be large.
 LINKS_PER_BLOCK = 16_000_000
+# A loop sends its values through the driver about this often, and all that counts as one broadcast.
+BROADCASTS_PER_LOOP = 32
 
 _BLOCK = "link_block"
 
@@ -28,7 +30,8 @@ def carrier(links: DataFrame, source: str, target: str, value_size: Size) -> Ite
     The links are placed and cached once, so no iteration shuffles them again. Only the values
     move: by broadcast if ``value_size`` allows it, and otherwise by a shuffle.
     """
-    place = _for_broadcast if value_size.fits_broadcast else _for_shuffle
+    in_all = Size(value_size.rows, value_size.bytes * BROADCASTS_PER_LOOP)
+    place = _for_broadcast if in_all.fits_broadcast else _for_shuffle
     with ExitStack() as caches:
 
         def cache(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from corate.scale import iteration, sizing
 from tests import brute_force
 from tests.building import frame, matrix_frame
 from tests.comparing import assert_rows, rows_of
-from tests.traffic import shuffled
+from tests.traffic import shuffled, step_names
 
 LINKS = [(source, target) for source in range(30) for target in range(source, 300)]
 
@@ -51,3 +51,11 @@ def test_the_linear_systems_of_rating_factors_are_not_shuffled(spark, links, mon
     with iteration.carrier(cells, "source", "target", sizing.measure(vectors)) as carry:
         fitted = FactorSettings(3.0, rank=1).refit(carry(vectors), "target")
         assert sum(shuffled(fitted, "Records")) < fitted.count() == 300
+
+
+def test_values_that_fit_one_broadcast_are_not_broadcast_in_every_step(spark, links):
+    values = spark.range(30).selectExpr("id AS source", "id AS value")
+    size = sizing.Size(30, sizing.BROADCAST_BYTES // 4)
+    with iteration.carrier(links, "source", "target", size) as carry:
+        assert "BroadcastExchange" not in step_names(carry(values))
+        assert carry(values).count() == len(LINKS)
