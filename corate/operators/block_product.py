@@ -15,7 +15,7 @@ from corate.scale.packed_lists import PackedTable
 
 # Users are taken in chunks of about this many terms, which stay in the processor's cache.
 CHUNK_TERMS = 32_768
-# The terms of a very active user are taken in parts of about this many.
+# The terms of a very active user are added to their sums in parts of about this many.
 PART_TERMS = 262_144
 # The most (user, movie) combinations in the lookup table of a chunk.
 MAX_TABLE = 4_000_000
@@ -56,8 +56,11 @@ def sum_terms(
 
     found = [(np.empty(0, int), np.empty(0), np.empty(0))]
     for rows in _chunks(user, length, max(1, MAX_TABLE // span)):
-        base = user[rows] * span
-        keys, score, weight = _sum_by_key(table, *terms_of(rows, user[rows.start]))
+        base, sums = user[rows] * span, None
+        for part in _parts(rows, length):
+            terms = terms_of(part, user[rows.start])
+            sums = _sum_by_key(table, *(map(np.concatenate, zip(sums, terms)) if sums else terms))
+        keys, score, weight = sums
         keys, score = keys + base[0], score / weight if average else score
         chosen = np.flatnonzero(~(score < at_least))
         if rated is not None:
