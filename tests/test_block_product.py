@@ -27,3 +27,9 @@ def test_a_very_active_user_takes_little_memory_beyond_their_columns():
         assert tracemalloc.get_traced_memory()[1] < 45 * 2000**2
     finally:
         tracemalloc.stop()
+
+
+def test_summing_in_parts_changes_no_bit_of_fractional_weights(monkeypatch):
+    at_once = scores_of_one_user(100)
+    monkeypatch.setattr(block_product, "PART_TERMS", 250)
+    assert scores_of_one_user(100) == at_once
