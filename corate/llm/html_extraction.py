@@ -6,34 +6,37 @@ region with the most unique text is the article. It loses the blocks that belong
 template, and gains the unique runs that adjoin it.
 
 A large host has one suffix array per shard. Their counts are summed by the substrings' hashes and
-sent back, so every page is judged against the whole host, however that is dealt.
+sent back, so every page is judged against the whole host, however that is dealt. The shards first
+agree on the substrings whose sums can change a text, and send only those.
 
 Repetition cannot expose what is unique to a page, such as reader comments, nor anything on a
 host with a single page. So markup counts too: menus, footers, adverts and the like that are
 marked as such never stay, and a declared article is preferred.
 """
 
+import hashlib
 import json
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, takewhile
+from itertools import groupby, islice, takewhile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from corate.functions.numeric import hash_bucket
 from corate.llm import parcels
 from corate.llm.batches import bounded_groups, bounds_of, portions, ranges
 from corate.llm.columns import text_or_empty
 from corate.llm.html_blocks import Block, read_blocks
-from corate.llm.suffix_array import count_windows, sharing_by_counts, sharing_streams
+from corate.llm.suffix_array import all_windows, count_windows, sharing_by_counts, sharing_streams
 from corate.llm.words import Words
 from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
@@ -50,6 +53,10 @@ _SHARDS_PER_SUM = 2
 # Stands for a window that every page with text has, so that its sum is the host's page total.
 _ANY_TEXT = 0
 _COUNTS = parcels.schema("window", "pages")
+# Windows are asked for by their hash modulo this, which bounds the list that every shard gets.
+_SLOTS = 2**18
+_SHARDS_PER_VOTE = 8
+_VOTES = parcels.schema("slot", "votes") + ", shards BIGINT, needed BIGINT"
 
 
 @dataclass(frozen=True)
@@ -98,17 +105,22 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
             yield from _with_texts(whole, partial(main_texts, repetition=repetition)).to_batches()
 
     def extract_shard(shard: pa.Table, sums: pa.Table) -> pa.Table:
-        return _with_texts(shard, partial(_shard_texts, sums=sums, repetition=repetition))
+        texts = _with_texts(shard, partial(_shard_texts, sums=sums, repetition=repetition))
+        return texts.append_column("count", shard["count"])
 
     result = StructType(rows.schema.fields[:2]).add("text", StringType())
     sharded = _deal(large)
-    sums = _host_counts(sharded, repetition.min_tokens).groupBy("recipient")
+    notes = _page_notes(sharded)
+    notes = notes.unionByName(_asked_slots(sharded, notes, repetition), allowMissingColumns=True)
+    sums = _host_counts(sharded, notes, repetition.min_tokens)
+    texts = _per_shard(sharded, sums, extract_shard, StructType([*result]).add("count", LongType()))
+    every_row = F.explode(F.sequence(F.lit(1), "count"))
     return (
         small.select(F.xxhash64("host").alias("shard"), "page_id", "url", "blocks")
         .repartition("shard")
         .sortWithinPartitions("shard", "page_id", "url")
         .mapInArrow(extract_hosts, result)
-        .union(sharded.groupBy("shard").cogroup(sums).applyInArrow(extract_shard, result))
+        .union(texts.withColumn("count", every_row).drop("count"))
     )
 
 
@@ -118,33 +130,128 @@ def main_texts(pages: list[list[Block]], repetition: Repetition) -> list[str]:
 
 
 def _deal(parsed: DataFrame) -> DataFrame:
-    """Partition by ``shard``. Equal pages of a host are spread too, but only one ``is_counted``."""
-    halves = (F.xxhash64(F.lit(half), "host", "blocks").alias(half) for half in ("high", "low"))
-    marks = {"digest": F.struct(*halves), "number": F.monotonically_increasing_id()}
-    stored = materialize(parsed.withColumns(marks))
-    firsts = stored.groupBy("digest").agg(F.min("number").alias("first"), F.count("*").alias("n"))
-    marked = lookup(stored, firsts.filter("n > 1").drop("n"), "digest", how="left")
-    return marked.select(
-        F.xxhash64("host", hash_bucket(F.col("shards"), "number")).alias("shard"),
-        (F.coalesce("first", "number") == F.col("number")).alias("is_counted"),
-        F.xxhash64("host").alias("host"),
-        "shards",
-        "page_id",
-        "url",
-        "blocks",
-    ).repartition("shard")
-
-
-def _host_counts(sharded: DataFrame, min_tokens: int) -> DataFrame:
-    """Parcels that tell each shard on how many pages of the host its repeated windows are."""
-
-    def count(shard: pa.Table) -> pa.Table:
-        pages = [_unpack(blocks) for blocks in shard["blocks"].to_pylist()]
-        is_counted = shard["is_counted"].to_numpy() & np.array(list(map(bool, pages)))
+    """Partition by ``shard``. Equal pages are spread too; equal rows become one with a ``count``.
+
+    This is the only shuffle of the blocks. Every pass over the shards reads it again.
+    """
+    number = hash_bucket(F.col("shards"), "page_id", "url", "blocks")
+    rows = parsed.withColumn("host", F.xxhash64("host")).withColumn("shard", _shard_id(number))
+    return rows.repartition("shard").groupBy(*rows.columns).count()
+
+
+def _shard_id(number: Column) -> Column:
+    return F.xxhash64("host", number.cast("bigint"))
+
+
+def _all_shards() -> Column:
+    return F.transform(F.sequence(F.lit(0), F.col("shards") - 1), _shard_id)
+
+
+def _by_shard(sharded: DataFrame) -> GroupedData:
+    """What the shards send meets them again; fresh aliases keep the columns apart."""
+    return sharded.toDF(*sharded.columns).groupBy("shard")
+
+
+def _per_shard(
+    sharded: DataFrame, received: DataFrame, function: Callable, schema: StructType | str
+) -> DataFrame:
+    """``function(shard, rows)`` for each shard with pages and the rows it is ``recipient`` of."""
+
+    def apply(shard: pa.Table, rows: pa.Table) -> pa.Table:
+        return function(shard, rows) if len(shard) else pa.table({})
+
+    return _by_shard(sharded).cogroup(received.groupBy("recipient")).applyInArrow(apply, schema)
+
+
+def _page_notes(sharded: DataFrame) -> DataFrame:
+    """Tell each shard of every ``copy`` that another one counts, and of the host's page total.
+
+    That total, of distinct pages with text, is the largest ``count`` that a shard receives.
+    """
+
+    def list_pages(shard: pa.Table) -> pa.Table:
+        distinct = pc.unique(shard["blocks"]).to_pylist()
+        digests = pa.array(map(_digest, filter(_has_text, distinct)), pa.binary())
+        owners = shard.select(["shard", "host", "shards"]).slice(0, len(digests))
+        return owners.append_column("digest", digests)
+
+    schema = "shard BIGINT, host BIGINT, shards BIGINT, digest BINARY"
+    is_copy = F.col("shard") > F.min("shard").over(Window.partitionBy("host", "digest"))
+    recipients = F.when(F.col("copy").isNull(), _all_shards()).otherwise(F.array("copy.shard"))
+    return (
+        _by_shard(sharded)
+        .applyInArrow(list_pages, schema)
+        .withColumn("copy", F.when(is_copy, F.struct("shard", "digest")))
+        .groupBy("host", "shards", "copy")
+        .count()
+        .select(F.explode(recipients), "copy.digest", "count")
+        .toDF("recipient", "copy", "count")
+    )
+
+
+def _asked_slots(sharded: DataFrame, notes: DataFrame, repetition: Repetition) -> DataFrame:
+    """Parcels that tell each shard the slots of all windows whose sums can change a text.
+
+    These are the windows over a block that may adjoin an article, and those that may be frequent
+    enough for a template. A shard votes with its count where that exceeds half of its share of
+    the template's limit. The counts held back add up to half the limit at most, so a window that
+    reaches the limit gets the other half in votes, however unevenly it is spread.
+    """
+    length = repetition.min_tokens
+
+    def vote(shard: pa.Table, received: pa.Table) -> pa.Table:
+        pages, is_counted = _distinct_pages(shard, received)
+        total = pc.max(received["count"]).as_py() or 1
+        limit = max(1, min(_template_limits(total, repetition).values()))
+        tokens, bounds, words, places = _token_streams(pages, length)
+        starts, windows = all_windows(tokens, bounds, length)
+        slots = windows & (_SLOTS - 1)
+        votes = np.bincount(slots[np.repeat(is_counted, np.diff(bounds))[starts]], minlength=_SLOTS)
+        votes[votes <= limit * is_counted.sum() // (2 * total)] = 0
+
+        flags = [flag for blocks in pages for flag in _may_adjoin(blocks)]
+        may_adjoin = np.zeros(len(tokens), bool)
+        may_adjoin[places] = np.repeat(flags, words.counts)
+        adjoining_before = bounds_of(may_adjoin)
+        votes[slots[adjoining_before[starts + length] > adjoining_before[starts]]] = limit
+
+        named = np.flatnonzero(votes)
+        named = named[np.argsort(votes[named], kind="stable")]
+        host, shards = (shard[name][0].as_py() for name in ("host", "shards"))
+        parts = named * math.ceil(shards / _SHARDS_PER_VOTE) // _SLOTS
+        sent = parcels.pack(host, parts ^ host, slot=named, votes=votes[named])
+        for name, value in (("shards", shards), ("needed", math.ceil(limit / 2))):
+            sent = sent.append_column(name, pa.repeat(value, len(sent)))
+        return sent
+
+    def tally(received: pa.Table) -> pa.Table:
+        host, shards, needed = (received[n][0].as_py() for n in ("sender", "shards", "needed"))
+        sent = parcels.unpack(received.drop_columns(["shards", "needed"]))
+        asked = np.flatnonzero(np.bincount(sent["slot"], sent["votes"]) >= needed)
+        parcel = parcels.pack(host, np.zeros_like(asked), slot=asked)
+        counts = pa.repeat(shards, len(parcel))
+        return pa.table({"host": parcel["sender"], "shards": counts, "slot": parcel["slot"]})
+
+    return (
+        _per_shard(sharded, notes, vote, _VOTES)
+        .groupBy("sender", "recipient")
+        .applyInArrow(tally, "host BIGINT, shards BIGINT, slot BINARY")
+        .select("host", F.explode(_all_shards()), "slot")
+        .toDF("sender", "recipient", "slot")
+    )
+
+
+def _host_counts(sharded: DataFrame, notes: DataFrame, min_tokens: int) -> DataFrame:
+    """Parcels that tell each shard on how many pages of the host its asked windows repeat."""
+
+    def count(shard: pa.Table, received: pa.Table) -> pa.Table:
+        pages, is_counted = _distinct_pages(shard, received)
         tokens, bounds, *_ = _token_streams(pages, min_tokens)
         windows, counts = count_windows(tokens, bounds, min_tokens, is_counted)
-        windows = np.append(windows, _ANY_TEXT).view(np.uint64)
-        counts = np.append(counts, is_counted.sum())
+        asked = parcels.unpack(received.select(["sender", "recipient", "slot"]).drop_null())["slot"]
+        is_asked = np.isin(windows & (_SLOTS - 1), asked, kind="table")
+        windows = np.append(windows[is_asked], _ANY_TEXT).view(np.uint64)
+        counts = np.append(counts[is_asked], is_counted.sum())
         order = np.lexsort((windows, counts))
         sender, host, shards = (shard[name][0].as_py() for name in ("shard", "host", "shards"))
         parts = (windows[order] >> 32) * math.ceil(shards / _SHARDS_PER_SUM) >> 32
@@ -160,11 +267,17 @@ def _host_counts(sharded: DataFrame, min_tokens: int) -> DataFrame:
         own, shards = received["recipient"][0].as_py(), sent["sender"][order]
         return parcels.pack(own, shards, window=windows[codes[order]], pages=sums[order])
 
-    # The sums meet the shards again; fresh aliases keep their columns apart.
-    counts = sharded.toDF(*sharded.columns).groupBy("shard").applyInArrow(count, _COUNTS)
+    counts = _per_shard(sharded, notes, count, _COUNTS)
     return counts.groupBy("recipient").applyInArrow(add_up, _COUNTS)
 
 
+def _distinct_pages(shard: pa.Table, notes: pa.Table) -> tuple[list[list[Block]], np.ndarray]:
+    """The distinct pages of a shard, and which of them it counts by its :func:`_page_notes`."""
+    distinct, copies = pc.unique(shard["blocks"]).to_pylist(), set(notes["copy"].to_pylist())
+    is_counted = [_has_text(blocks) and _digest(blocks) not in copies for blocks in distinct]
+    return list(map(_unpack, distinct)), np.array(is_counted)
+
+
 def _with_texts(rows: pa.Table, texts_of: Callable[[list[list[Block]]], list[str]]) -> pa.Table:
     coded = rows["blocks"].combine_chunks().dictionary_encode()
     distinct = [_unpack(blocks) for blocks in coded.dictionary.to_pylist()]
@@ -180,14 +293,19 @@ def _shard_texts(pages: list[list[Block]], sums: pa.Table, repetition: Repetitio
     return _texts(pages, sharing, counts[windows == _ANY_TEXT].max(initial=1), repetition)
 
 
+def _template_limits(with_text: int, repetition: Repetition) -> dict[bool, int]:
+    """From how many pages on a block is part of the template, by whether it is declared."""
+    return {
+        False: max(repetition.template_pages, math.ceil(repetition.template_share * with_text)),
+        True: max(repetition.declared_pages, math.ceil(repetition.declared_share * with_text)),
+    }
+
+
 def _texts(
     pages: list[list[Block]], sharing: Callable, with_text: int, repetition: Repetition
 ) -> list[str]:
     counts = iter(_pages_repeating(pages, sharing, repetition.min_tokens))
-    template_from = {
-        False: max(repetition.template_pages, math.ceil(repetition.template_share * with_text)),
-        True: max(repetition.declared_pages, math.ceil(repetition.declared_share * with_text)),
-    }
+    template_from = _template_limits(with_text, repetition)
     texts = []
     for blocks in pages:
         repeats = list(islice(counts, len(blocks)))
@@ -211,6 +329,14 @@ def _unpack(blocks: bytes) -> list[Block]:
     return list(map(Block._make, json.loads(zstandard.decompress(blocks))))
 
 
+def _has_text(blocks: bytes) -> bool:
+    return zstandard.frame_content_size(blocks) > len("[]")
+
+
+def _digest(blocks: bytes) -> bytes:
+    return hashlib.blake2b(blocks, digest_size=16).digest()
+
+
 def _pages_repeating(pages: list[list[Block]], sharing: Callable, min_tokens: int) -> list[int]:
     """For every block, on how many pages at least half of its words are covered by a repeat."""
     if not any(pages):
@@ -239,13 +365,13 @@ def _token_streams(
     return tokens, bounds[bounds_of(list(map(len, pages)))], words, places
 
 
+def _is_readable(block: Block) -> bool:
+    return not block.is_furniture and (block.is_declared or not block.is_links)
+
+
 def _article(blocks: list[Block], in_template: list[bool], copy_share: float) -> list[int]:
     """The places of the blocks to keep within the region that has the most unique text."""
-    readable = [
-        place
-        for place, block in enumerate(blocks)
-        if not block.is_furniture and (block.is_declared or not block.is_links)
-    ]
+    readable = [place for place, block in enumerate(blocks) if _is_readable(block)]
     weights = Counter()
     for place in readable:
         block = blocks[place]
@@ -273,3 +399,13 @@ def _extended(kept: list[int], blocks: list[Block], repeats: list[int]) -> list[
 
     before = takewhile(is_unique, range(kept[0] - 1, -1, -1))
     return sorted([*before, *kept, *takewhile(is_unique, range(kept[-1] + 1, len(blocks)))])
+
+
+def _may_adjoin(blocks: list[Block]) -> Iterator[bool]:
+    """For each block, whether :func:`_extended` could add it, whichever region is the article.
+
+    It adds only blocks of other regions, and never leaves a run of readable blocks that are alike.
+    """
+    for (is_readable, _), run in groupby(blocks, lambda b: (_is_readable(b), b.is_declared)):
+        regions = [block.region for block in run]
+        yield from [is_readable and len(set(regions)) > 1] * len(regions)

@@ -50,12 +50,20 @@ def count_windows(
     return _window_hashes(tokens, starts[is_whole], length), counts[is_whole]
 
 
+def all_windows(
+    tokens: np.ndarray, bounds: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the hash of every substring of ``length`` that lies within one stream."""
+    starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0))
+    return starts, _window_hashes(tokens, starts, length)
+
+
 def sharing_by_counts(
     tokens: np.ndarray, bounds: np.ndarray, length: int, windows: np.ndarray, counts: np.ndarray
 ) -> np.ndarray:
     """:func:`sharing_streams` from sums of :func:`count_windows`. Unlisted windows are unique."""
-    starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0))
-    places = pc.index_in(_window_hashes(tokens, starts, length), pa.array(windows))
+    starts, hashes = all_windows(tokens, bounds, length)
+    places = pc.index_in(hashes, pa.array(windows))
     starting = np.ones(len(tokens), np.int64)
     starting[starts] = np.append(counts, 1)[places.fill_null(len(windows)).to_numpy()]
     return _covering(starting, length)

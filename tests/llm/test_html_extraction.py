@@ -12,6 +12,7 @@ from corate.llm.html_extraction import Repetition, extract_main_text, main_texts
 from tests.building import frame, read_rows
 from tests.comparing import assert_rows
 from tests.llm.corpus import prose
+from tests.traffic import shuffled
 
 SCHEMA = "page_id bigint, url string, html string"
 NOTICE, ABOUT = prose(-1, 25), prose(-2, 200)
@@ -76,6 +77,18 @@ def test_pages_are_judged_against_their_whole_host(spark, monkeypatch, shard_byt
         assert whole[host][0] == "\n".join(article(0))
 
 
+def test_a_large_host_shuffles_less_than_its_html(spark, monkeypatch):
+    """One notice is on just enough pages to be part of the template, the other on one less."""
+    monkeypatch.setattr(html_extraction, "SHARD_BYTES", 100_000)
+    texts, other = [prose(n, 1500) for n in range(60)], prose(-3, 25)
+    ends = [NOTICE] * 30 + [other] * 29 + ["End"]
+    pages = [(n, "host", f"<div><p>{texts[n % 60]}<p>{ends[n % 60]}") for n in range(100)]
+    rows = extract_main_text(frame(spark, [*pages, *pages[:5]], SCHEMA))
+    assert sum(shuffled(rows)) < 0.7 * sum(len(page) for *_, page in pages)
+    kept = [text if end == NOTICE else f"{text}\n{end}" for text, end in zip(texts, ends)]
+    assert_rows(rows, [(n, "host", kept[n % 60]) for n in [*range(100), *range(5)]])
+
+
 def test_an_article_on_a_third_of_the_pages_stays():
     seeds = [0, 0, 0, 0, *range(1, 9)]
     pages = [unmarked_page(number, seed) for number, seed in enumerate(seeds)]
