@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.calendar import utc_date
 from corate.graph.components import component_leaders, connected_components
-from corate.operators.minhash import band_buckets, confirm, shared_buckets
+from corate.operators.minhash import band_buckets, confirm, may_reach, set_summaries, shared_buckets
 from corate.operators.ratings import usable_ratings, with_min_count
 from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
@@ -133,7 +133,8 @@ def _copy_rings(cells: DataFrame, min_overlap: float, min_movies: int) -> DataFr
     candidates = buckets.select("owner", "lowest").toDF("owner_b", "owner_a")
     candidates = candidates.filter(F.col("owner_a") != F.col("owner_b")).distinct()
     links = materialize(confirm(candidates, entries, min_overlap).drop("jaccard"))
-    remaining = _pairs_across(buckets, component_leaders(links))
+    leaders = component_leaders(links)
+    remaining = _pairs_across(buckets, leaders, set_summaries(entries), min_overlap)
     remaining = materialize(remaining.join(candidates, ["owner_a", "owner_b"], "left_anti"))
     if not remaining.isEmpty():
         links = links.union(materialize(confirm(remaining, entries, min_overlap).drop("jaccard")))
@@ -141,10 +142,14 @@ def _copy_rings(cells: DataFrame, min_overlap: float, min_movies: int) -> DataFr
     return connected_components(links, accounts).drop("size").toDF("user_id", "copy_ring")
 
 
-def _pairs_across(buckets: DataFrame, leaders: DataFrame) -> DataFrame:
-    """All ``(owner_a, owner_b)`` that share a bucket but no component, the lower one first.
+def _pairs_across(
+    buckets: DataFrame, leaders: DataFrame, summaries: DataFrame, min_overlap: float
+) -> DataFrame:
+    """The possible links ``(owner_a, owner_b)`` in a bucket across components, the lower one first.
 
     One end of such a pair lies outside the bucket's largest component, which so never meets itself.
+    Strangers who agree on a blockbuster crowd a bucket. Their summaries rule them out where they
+    meet, so their pairs are not shuffled.
     """
     placed = lookup(buckets, leaders.toDF("owner", "leader"), "owner", how="left")
     placed = placed.select("bucket", "owner", F.coalesce("leader", "owner").alias("leader"))
@@ -155,12 +160,16 @@ def _pairs_across(buckets: DataFrame, leaders: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "leader"))["leader"].alias("core"), F.count("*").alias("n"))
         .filter(F.col("n") > 1)
     )
-    members = materialize(lookup(placed, mixed.drop("n"), "bucket"))
-    rim = members.filter("leader != core").drop("core").toDF("bucket", "other", "other_leader")
-    ends = "owner", "other"
+    members = materialize(lookup(lookup(placed, mixed.drop("n"), "bucket"), summaries, "owner"))
+    fields = "owner", "leader", "size", "bits"
+    everyone, rim = (
+        rows.select("bucket", *(F.col(name).alias(f"{name}_{side}") for name in fields))
+        for side, rows in (("a", members), ("b", members.filter("leader != core")))
+    )
+    ends = "owner_a", "owner_b"
     return (
-        tiled_join(members.drop("core"), rim, ["bucket"], ends)
-        .filter(F.col("leader") != F.col("other_leader"))
+        tiled_join(everyone, rim, ["bucket"], ends)
+        .filter((F.col("leader_a") != F.col("leader_b")) & may_reach(min_overlap))
         .select(F.least(*ends).alias("owner_a"), F.greatest(*ends).alias("owner_b"))
         .distinct()
     )

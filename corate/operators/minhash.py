@@ -6,7 +6,7 @@ audience of a blockbuster costs no more memory than any other.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.scale.lookup import lookup, lookup_in
@@ -63,22 +63,30 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return lookup(buckets, owners.filter(F.col("n") > 1).drop("n"), "bucket")
 
 
-def plausible(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The candidates that two numbers per set cannot rule out, with ``size_a`` and ``size_b``.
+def set_summaries(sets: DataFrame) -> DataFrame:
+    """``(owner, size, bits)``, where every member has flipped one of 64 bits.
 
-    Every member flips one of 64 bits, so two sets differ in at least as many members as bits
-    (Sandes et al., Information Systems 2020).
+    Two sets differ in at least as many members as bits (Sandes et al., Information Systems 2020).
     """
     bits = F.bit_xor(F.expr("shiftleft(1L, int(xxhash64(member) & 63))"))
-    with_summary = lookup_in(sets.groupBy("owner").agg(F.count("*").alias("n"), bits.alias("bits")))
-    for side in "ab":
-        names = f"owner_{side}", f"size_{side}", f"bits_{side}"
-        candidates = with_summary(candidates, names[0], columns=names)
+    return sets.groupBy("owner").agg(F.count("*").alias("size"), bits.alias("bits"))
+
+
+def may_reach(threshold: float) -> Column:
+    """Whether two :func:`set_summaries`, with suffixes ``_a`` and ``_b``, allow this similarity."""
     both = F.col("size_a") + F.col("size_b")
     unshared = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
     most_shared = F.least("size_a", "size_b", F.floor((both - unshared) / 2))
-    best_case = most_shared / (both - most_shared)
-    return candidates.filter(best_case >= threshold).drop("bits_a", "bits_b")
+    return most_shared / (both - most_shared) >= threshold
+
+
+def plausible(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that two numbers per set cannot rule out, with ``size_a`` and ``size_b``."""
+    with_summary = lookup_in(set_summaries(sets))
+    for side in "ab":
+        names = f"owner_{side}", f"size_{side}", f"bits_{side}"
+        candidates = with_summary(candidates, names[0], columns=names)
+    return candidates.filter(may_reach(threshold)).drop("bits_a", "bits_b")
 
 
 def confirm(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

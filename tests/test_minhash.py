@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+from corate.analytics import campaigns
 from corate.operators import minhash
 from corate.scale import sizing
 from tests.building import frame
@@ -43,3 +44,21 @@ def test_only_buckets_with_several_owners_are_searched(spark):
     rows = [(5, 1), (3, 1), (4, 2), (5, 3), (6, 3), (7, 4)]
     shared = minhash.shared_buckets(frame(spark, rows, "owner bigint, bucket bigint"))
     assert_rows(shared, [(5, 1, 3), (3, 1, 3), (5, 3, 5), (6, 3, 5)])
+
+
+def test_strangers_in_a_crowded_bucket_are_ruled_out_where_they_meet(spark, monkeypatch):
+    rated = {user: range(10 * user, 10 * user + 10) for user in range(100)} | {100: range(50, 59)}
+    rows = [(user, movie, 4.0) for user, own in rated.items() for movie in own]
+    cells, compared = frame(spark, rows, "user_id bigint, item_id bigint, mean_rating double"), []
+
+    def one_bucket(sets, _threshold):
+        return sets.selectExpr("owner", "0L AS bucket").distinct()
+
+    def confirm(candidates, *arguments):
+        compared.append(candidates.count())
+        return minhash.confirm(candidates, *arguments)
+
+    monkeypatch.setattr(campaigns, "band_buckets", one_bucket)
+    monkeypatch.setattr(campaigns, "confirm", confirm)
+    assert_rows(campaigns._copy_rings(cells, 0.7, 8), [(5, 5), (100, 5)])
+    assert sum(compared) < 2 * len(rated)
