@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.cooccurrence import cooccurrence_matrix, corated, mirror
+from corate.operators.long_histories import split_histories, with_unpaired
 from corate.operators.ranking import LIST_SIZE, strongest_neighbours, top_k
 from corate.operators.scoring import unseen_scores
 from corate.operators.similarity import cosine_weights
@@ -30,12 +31,14 @@ def slope_one_lists(matrix: DataFrame, k: int = LIST_SIZE) -> DataFrame:
 
     Each of a user's ratings is shifted by how much better its co-raters liked the candidate.
     """
+    paired, unpaired = split_histories(matrix)
     gap = F.sum(F.col("rating_a") - F.col("rating_b"))
     half = (
-        corated(matrix, "rating")
+        corated(paired, "rating")
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("cooc"), gap.alias("offset"))
     )
     direction = F.when(F.col("item_a") < F.col("item_b"), 1).otherwise(-1)
     differences = materialize(mirror(half).withColumn("offset", direction * F.col("offset")))
-    return Recommender(matrix, differences).lists(k)
+    factors = with_unpaired(matrix, differences, unpaired, F.lit(1), level=F.col("rating"))
+    return Recommender(*factors).lists(k)
