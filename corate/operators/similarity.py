@@ -31,10 +31,13 @@ def with_audiences(pairs: DataFrame, matrix: DataFrame) -> DataFrame:
     return pairs
 
 
-def cosine_weights(matrix: DataFrame) -> DataFrame:
-    """``(item_a, item_b, cosine)``: shared raters over the geometric mean of both audiences."""
+def cosine_weights(matrix: DataFrame, paired: DataFrame | None = None) -> DataFrame:
+    """``(item_a, item_b, cosine)``: shared raters over the geometric mean of both audiences.
+
+    Given ``paired``, some whole histories of the matrix, this is their part of each cosine.
+    """
     cosine = F.col("raters") / F.sqrt(F.col("raters_a") * F.col("raters_b"))
-    pairs = with_audiences(shared_raters(matrix), matrix)
+    pairs = with_audiences(shared_raters(matrix if paired is None else paired), matrix)
     return pairs.select("item_a", "item_b", cosine.alias("cosine"))
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from corate.operators.cooccurrence import cooccurrence_matrix, corated, mirror
 from corate.operators.long_histories import split_histories, with_unpaired
 from corate.operators.ranking import LIST_SIZE, strongest_neighbours, top_k
+from corate.operators.ratings import movie_raters
 from corate.operators.scoring import unseen_scores
 from corate.operators.similarity import cosine_weights
 from corate.plans.recommender import Recommender
+from corate.scale.lookup import lookup
 from corate.scale.scratch import materialize
 
 
@@ -22,8 +24,12 @@ def nearest_neighbour_model(
 
 def cosine_lists(matrix: DataFrame, k: int = LIST_SIZE) -> DataFrame:
     """Lists weighted by the cosine of two movies' audiences, without rounding or threshold."""
-    weights = materialize(mirror(cosine_weights(matrix)).withColumnRenamed("cosine", "cooc"))
-    return top_k(unseen_scores(weights, matrix, contenders_for=k), k)
+    paired, unpaired = split_histories(matrix)
+    cosines = mirror(cosine_weights(matrix, paired)).withColumnRenamed("cosine", "cooc")
+    if unpaired is not None:
+        unpaired = materialize(lookup(unpaired, movie_raters(matrix), "item_id"))
+    ratings, weights = with_unpaired(matrix, materialize(cosines), unpaired, 1 / F.sqrt("raters"))
+    return top_k(unseen_scores(weights, ratings, contenders_for=k), k)
 
 
 def slope_one_lists(matrix: DataFrame, k: int = LIST_SIZE) -> DataFrame:

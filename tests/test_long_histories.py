@@ -11,7 +11,7 @@ from corate.operators.grid import Grid
 from corate.plans import variants
 from tests import brute_force
 from tests.building import matrix_frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_lists_up_to_ties, assert_rows
 
 RATINGS = [
     *brute_force.random_ratings(5, users=12, movies=330, events=90),
@@ -63,3 +63,12 @@ def test_a_history_never_gets_the_id_of_a_movie(spark):
     taken = unpaired.select(long_histories._unused_id(unpaired, unpaired, weights)).first()[0]
     matrix = unpaired.withColumn("item_id", F.lit(taken))
     assert unpaired.select(long_histories._unused_id(unpaired, matrix, weights)).first()[0] != taken
+
+
+def test_cosine_lists(spark, grids):
+    sizes = {movie: len(raters) for movie, raters in brute_force.audiences(RATINGS).items()}
+    shared = brute_force.shared_raters(RATINGS)
+    cosines = {(a, b): both / (sizes[a] * sizes[b]) ** 0.5 for (a, b), both in shared.items()}
+    lists = variants.cosine_lists(matrix_frame(spark, RATINGS))
+    assert_lists_up_to_ties(lists, brute_force.scores(RATINGS, cosines, digits=15))
+    assert_few_weights(grids)
