@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.cooccurrence import cooccurrence_change, cooccurrence_matrix, sum_counts
+from corate.operators.long_histories import unpaired_users
 from corate.operators.ratings import combine_matrices, rating_matrix, stored_matrix, usable_ratings
-from corate.scale.lookup import lookup
-from corate.scale.scratch import materialize
+from corate.scale.lookup import lookup, matching
+from corate.scale.scratch import materialize, reusable
 from corate.sources.store import Table, TableStore
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,8 @@ HISTORIES = Table("histories", combine_matrices, key="user_id")
 # The rows of HISTORIES again, for the streams that also look them up by movie.
 AUDIENCES = Table("audiences", combine_matrices, key="item_id")
 COOCCURRENCE = Table("cooccurrence", sum_counts, key="item_b")
+# In a store that serves only lists, the users whose very long histories COOCCURRENCE leaves out.
+UNPAIRED = Table("unpaired_users")
 LISTS = Table("lists", key="user_id")
 LIST_CHANGES = Table("list_changes")
 
@@ -53,20 +56,51 @@ def extend_histories(store: TableStore, batch: DataFrame, by_movie: bool = False
     return cells
 
 
-def absorb_ratings(store: TableStore, batch: DataFrame, by_movie: bool = False) -> DataFrame:
+def absorb_ratings(
+    store: TableStore, batch: DataFrame, by_movie: bool = False, for_lists: bool = False
+) -> DataFrame:
     """Within an open change, add events to ``HISTORIES`` and ``COOCCURRENCE``.
 
     Returns the amounts by which the cells moved. A store that has ``EVENTS`` gets them too.
+    ``for_lists`` implies ``by_movie`` and allows histories to be left ``UNPAIRED``.
     """
     if store.has(EVENTS):
         store.merge(EVENTS, usable_ratings(batch))
     users = batch.select("user_id")
+    if store.has(UNPAIRED):
+        users, for_lists = users.union(store.read(UNPAIRED)), True
     known = store.read(HISTORIES, among=users) if store.has(HISTORIES) else None
-    cells = extend_histories(store, batch, by_movie)
+    cells = extend_histories(store, batch, by_movie or for_lists)
+    if for_lists:
+        known, cells = _review_unpaired(store, known, cells)
     moves = cooccurrence_matrix(cells) if known is None else cooccurrence_change(known, cells)
     return store.merge(COOCCURRENCE, moves)
 
 
+def _review_unpaired(
+    store: TableStore, known: DataFrame | None, cells: DataFrame
+) -> tuple[DataFrame | None, DataFrame]:
+    """Choose ``UNPAIRED`` anew; return the known rows that were paired, and the change to those."""
+    known = None if known is None else reusable(known)
+    rows = cells if known is None else known.unionByName(cells)
+    now = unpaired_users(rows, lambda movies: store.read(AUDIENCES, among=movies))
+    if now is None and not store.has(UNPAIRED):
+        return known, cells
+    before = store.read(UNPAIRED, like=now)
+    now = before.filter(F.lit(False)) if now is None else now
+    store.replace(UNPAIRED, now)
+    if known is None:
+        return None, matching(cells, now, "left_anti")
+    paired = matching(known, before, "left_anti")
+    gained = matching(cells.unionByName(matching(known, before)), now, "left_anti")
+    lost = matching(paired, now).withColumn("rating_rows", -F.col("rating_rows"))
+    return paired, gained.unionByName(lost)
+
+
+def _paired(store: TableStore, rows: DataFrame) -> DataFrame:
+    return matching(rows, store.read(UNPAIRED), "left_anti") if store.has(UNPAIRED) else rows
+
+
 def keep_events(store: TableStore, like: DataFrame) -> None:
     """Make a new store keep all events that it absorbs, which :func:`retract` needs."""
     if store.has(HISTORIES):
@@ -102,7 +136,8 @@ def retract(store: TableStore, retractions: DataFrame) -> DataFrame:
     cells = rating_matrix(remaining).drop("conflicting")
     with store.change("retract", store.version):
         histories = store.read(HISTORIES, among=users)
-        moves = store.merge(COOCCURRENCE, cooccurrence_change(histories, losses))
+        change = cooccurrence_change(_paired(store, histories), _paired(store, losses))
+        moves = store.merge(COOCCURRENCE, change)
         store.replace(EVENTS, remaining, among=users)
         store.replace(HISTORIES, cells, among=users)
         if store.has(AUDIENCES):

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from corate.operators.histories import assemble_histories, count_entries
+from corate.operators.long_histories import with_unpaired
 from corate.operators.ranking import LIST_SIZE
 from corate.operators.ratings import usable_ratings
 from corate.plans.recommender import Recommender
-from corate.plans.upkeep import AUDIENCES, COOCCURRENCE, HISTORIES, LISTS, absorb_ratings
-from corate.scale.lookup import lookup
+from corate.plans.upkeep import AUDIENCES, COOCCURRENCE, HISTORIES, LISTS, UNPAIRED, absorb_ratings
+from corate.scale.lookup import lookup, matching
 from corate.scale.scratch import materialize
 from corate.sources.store import Table, TableStore
 from corate.streaming.sink import write_to_store
@@ -42,15 +43,22 @@ def maintain_lists(ratings: DataFrame, root: str, k: int = LIST_SIZE) -> DataStr
     """Keep ``LISTS`` equal to a full run over all events so far.
 
     A user's scores read only the matrix columns of their own movies. So just the raters of
-    movies whose column moved are scored again, and their lists replace the stored ones.
+    movies whose column moved are scored again, and their lists replace the stored ones. A change to
+    an ``UNPAIRED`` history counts as moving the columns of all its movies.
     """
 
     def apply(store: TableStore, events: DataFrame) -> None:
-        moved = absorb_ratings(store, events, by_movie=True).selectExpr("item_b AS item_id")
+        moved = absorb_ratings(store, events, for_lists=True).selectExpr("item_b AS item_id")
+        unpaired = None
+        if store.has(UNPAIRED):
+            unpaired = materialize(store.read(HISTORIES, among=store.read(UNPAIRED)))
+            moved = moved.union(matching(unpaired, events.select("user_id")).select("item_id"))
+            moved = materialize(moved.distinct())
         stale = materialize(store.read(AUDIENCES, among=moved).select("user_id").distinct())
         histories = materialize(store.read(HISTORIES, among=stale))
         needed = histories.select(F.col("item_id").alias("item_b"))
-        fresh = Recommender(histories, materialize(store.read(COOCCURRENCE, among=needed))).lists(k)
+        weights = materialize(store.read(COOCCURRENCE, among=needed))
+        fresh = Recommender(*with_unpaired(histories, weights, unpaired)).lists(k)
         store.replace(LISTS, fresh, among=stale)
 
     return write_to_store(usable_ratings(ratings), root, apply)

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from corate.operators import grid_shape, long_histories
 from corate.operators.grid import Grid
 from corate.plans import variants
+from corate.plans.upkeep import LISTS, UNPAIRED
+from corate.streaming.recommending import maintain_lists
+from corate.streaming.replay import Feed, replay
 from tests import brute_force
-from tests.building import matrix_frame
+from tests.building import frame, matrix_frame
 from tests.comparing import assert_lists_up_to_ties, assert_rows
 
 RATINGS = [
@@ -72,3 +75,26 @@ def test_cosine_lists(spark, grids):
     lists = variants.cosine_lists(matrix_frame(spark, RATINGS))
     assert_lists_up_to_ties(lists, brute_force.scores(RATINGS, cosines, digits=15))
     assert_few_weights(grids)
+
+
+def test_streamed_lists_follow_histories_out_of_the_matrix_and_back(spark, monkeypatch):
+    """User 1 is paired again once their movies are popular. User 2 grows long, then rates more."""
+    monkeypatch.setattr(long_histories, "MIN_UNPAIRED", 8)
+    deliveries = [
+        {1: range(8), 2: range(20, 24), 3: [0, 20], 4: [21]},
+        {2: range(23, 32), 5: range(4), 6: range(3, 9)},
+        {2: [19, 22], 7: [30, 40]},
+    ]
+    rows = [
+        (user, movie, 3 + (user + movie + arrival) % 5 / 2, arrival)
+        for arrival, rated in enumerate(deliveries)
+        for user, movies in rated.items()
+        for movie in movies
+    ]
+    events = frame(spark, rows, "user_id bigint, item_id bigint, rating double, arrival bigint")
+    store = replay(maintain_lists, Feed(events, F.col("arrival")))
+    for arrival, unpaired in ((2, 2), (1, 2), (0, 1)):
+        scored = brute_force.scores([row for row in rows if row[3] <= arrival])
+        assert_rows(store.read(LISTS), brute_force.lists(scored))
+        assert_rows(store.read(UNPAIRED), [(unpaired,)])
+        store = store.previous()
