@@ -13,12 +13,14 @@ from corate.analytics.profiles import viewer_facets
 from corate.models.biases import Biases
 from corate.operators.ratings import LIKED_FROM
 from corate.scale.filesystem import exists, require_new
-from corate.scale.lookup import lookup
+from corate.scale.lookup import lookup_in
 from corate.scale.scratch import materialize
 
 _DAMPING = 2.0
 _TRAIT_SLOTS = 1024
 _SIDES = {"user": "user_id", "movie": "item_id"}
+# Biases and details of both sides are joined to fit and to predict; all count as one broadcast.
+_LOOKUPS = 8
 
 
 @dataclass(frozen=True)
@@ -91,14 +93,18 @@ class LikeModel:
     def _with_features(self, cells: DataFrame, viewers: DataFrame, movies: DataFrame) -> DataFrame:
         for (side, key), biases in zip(_SIDES.items(), (self.user_biases, self.movie_biases)):
             named = biases.toDF(key, f"{side}_cells", f"{side}_bias")
-            cells = lookup(cells, named, key, how="left")
+            cells = _with_details(cells, named, key)
         segments = (F.concat(F.lit(f"{name}="), value) for name, value in viewer_facets().items())
         accounts = viewers.select("user_id", F.array(*segments).alias("segments"))
         user_traits, movie_traits = (
             F.coalesce(F.array_compact(name), F.array(F.lit(f"no {name}")))
             for name in ("segments", "genres")
         )
-        cells = lookup(cells, accounts, "user_id", how="left")
-        cells = lookup(cells, movies.select("item_id", "genres"), "item_id", how="left")
+        cells = _with_details(cells, accounts, "user_id")
+        cells = _with_details(cells, movies.select("item_id", "genres"), "item_id")
         traits = F.concat(user_traits, movie_traits)
         return cells.fillna(0.0, ["user_bias", "movie_bias"]).withColumn("traits", traits)
+
+
+def _with_details(cells: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    return lookup_in(details, one_of=_LOOKUPS)(cells, key, how="left")

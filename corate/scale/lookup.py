@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import hash_bucket
 from corate.scale.scratch import materialize, reusable
-from corate.scale.sizing import broadcast_if_small, measure
+from corate.scale.sizing import Size, broadcast_if_small, measure
 
 # A key with more rows than this is joined in several pieces.
 ROWS_PER_PIECE = 250_000
@@ -29,17 +29,22 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     return lookup_in(table)(rows, *keys, how=how)
 
 
-def lookup_in(table: DataFrame) -> Callable[..., DataFrame]:
-    """:func:`lookup` for several joins with one table, whose ``columns`` each join may rename."""
+def lookup_in(table: DataFrame, one_of: int = 1) -> Callable[..., DataFrame]:
+    """:func:`lookup` for several joins with one table, whose ``columns`` each join may rename.
+
+    As ``one_of`` so many lookups that share the limit on a broadcast, it gets an equal part of it.
+    """
     table = reusable(table)
-    is_small = measure(table).fits_broadcast
+    size = measure(table)
+    is_small = Size(size.rows, size.bytes * one_of).fits_broadcast
 
     def join(rows: DataFrame, *keys: str, how: str = "inner", columns: tuple = ()) -> DataFrame:
         named = table.toDF(*(columns or table.columns))
         if is_small:
             joined = rows.join(F.broadcast(named), list(keys), how)
         else:
-            joined = salted_join(rows, named, list(keys), how)
+            # Left to itself, Spark would still broadcast a table that is only over its part.
+            joined = salted_join(rows, named, list(keys), how, merge=one_of > 1)
         return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
 
     return join
@@ -69,9 +74,9 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", merge: bool = False
 ) -> DataFrame:
-    """:func:`lookup` without a broadcast. ``rows`` are read twice.
+    """:func:`lookup` without a broadcast. ``rows`` are read twice. ``merge`` forces a merge join.
 
     Null counts as a key too: it matches nothing, but its rows would still meet in one task.
     The few keys that share a slot with a hot one are salted along with it.
@@ -81,7 +86,7 @@ def salted_join(
     hot = materialize(rows.groupBy(key).agg(needed).filter(pieces > 1))
     size = measure(hot)
     if not size.rows:
-        return rows.join(table, keys, how)
+        return rows.join(table.hint("merge") if merge else table, keys, how)
     hot = broadcast_if_small(hot, size)
     types = dict(rows.dtypes)
     like_rows = hash_bucket(KEY_SLOTS, *(F.col(name).try_cast(types[name]) for name in keys))
@@ -93,4 +98,5 @@ def salted_join(
         .select(*side.columns, piece.alias("hot_piece"))
         for side, hashed, piece in ((rows, key, salt.otherwise(0)), (table, like_rows, every_salt))
     )
+    copied = copied.hint("merge") if merge else copied
     return salted.join(copied, [*keys, "hot_piece"], how).drop("hot_piece")
