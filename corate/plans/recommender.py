@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.numeric import round_up
 from corate.operators.cooccurrence import cooccurrence_columns, cooccurrence_matrix
+from corate.operators.long_histories import split_histories, with_unpaired
 from corate.operators.ranking import LIST_SIZE, top_k
 from corate.operators.ratings import stored_matrix
 from corate.operators.scoring import SCORE_THRESHOLD, filter_scores, round_scores, unseen_scores
@@ -76,8 +77,16 @@ def recommend(
     score_threshold: float = SCORE_THRESHOLD,
     users: DataFrame | None = None,
 ) -> DataFrame:
-    """The top-k lists for ``(user_id, item_id, rating)`` events, for all users or those given."""
-    return Recommender.fit(ratings, cooc_threshold, users).lists(k, score_threshold)
+    """The top-k lists for ``(user_id, item_id, rating)`` events, for all users or those given.
+
+    Pruning needs whole counts. Without it, a run for all users leaves very long histories unpaired.
+    """
+    if cooc_threshold > 0 or users is not None:
+        return Recommender.fit(ratings, cooc_threshold, users).lists(k, score_threshold)
+    matrix = stored_matrix(ratings)
+    paired, unpaired = split_histories(matrix)
+    factors = with_unpaired(matrix, materialize(cooccurrence_matrix(paired)), unpaired)
+    return Recommender(*factors).lists(k, score_threshold)
 
 
 def ratings_from_orders(orders: DataFrame, line_items: DataFrame) -> DataFrame:

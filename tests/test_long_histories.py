@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from corate.operators import grid_shape, long_histories
 from corate.operators.grid import Grid
 from corate.plans import variants
+from corate.plans.recommender import recommend
 from corate.plans.upkeep import LISTS, UNPAIRED
 from corate.streaming.recommending import maintain_lists
 from corate.streaming.replay import Feed, replay
@@ -98,3 +99,12 @@ def test_streamed_lists_follow_histories_out_of_the_matrix_and_back(spark, monke
         assert_rows(store.read(LISTS), brute_force.lists(scored))
         assert_rows(store.read(UNPAIRED), [(unpaired,)])
         store = store.previous()
+
+
+@pytest.mark.parametrize(("kind", "as_id"), [("int", int), ("string", str)])
+def test_lists_by_cooccurrence(spark, grids, kind, as_id):
+    events = frame(spark, RATINGS, "user_id bigint, item_id bigint, rating double")
+    scored = brute_force.scores([(user, as_id(movie), rating) for user, movie, rating in RATINGS])
+    lists = recommend(events.withColumn("item_id", F.col("item_id").cast(kind)))
+    assert_rows(lists, brute_force.lists(scored))
+    assert_few_weights(grids)
