@@ -1,5 +1,7 @@
 """Running a ``tokenizers`` model once per distinct word instead of once per occurrence."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,13 +15,15 @@ CACHE_BYTES = 64 * 2**20
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 512
 _PROBE = " It's a  test,\tof 12 white\n\nspaces. "
+_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
 
 
 class WordwiseTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A model that drops white space encodes each word regardless of its neighbours, so its ids can
-    be looked up. Any other model is run on whole texts.
+    be looked up. If it also splits punctuation from letters, "word," and "word." share the entry
+    of "word", as does "Word" if it ignores case. Any other model is run on whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -28,6 +32,12 @@ class WordwiseTokenizer:
         self.tokenizer.no_padding()
         apart = [token for word in _PROBE.split() for token in self._encode_text(word)]
         self._drops_white_space = apart == self._encode_text(_PROBE)
+        # Added tokens are matched before a text is normalized or split.
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._marks = self._separate_marks(added)
+        normalizer, letters = self.tokenizer.normalizer, string.ascii_letters
+        lowers = normalizer is not None and normalizer.normalize_str(letters) == letters.lower()
+        self._ignores_case = lowers and not any(token.isalpha() for token in added)
         self._forget()
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +47,7 @@ class WordwiseTokenizer:
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        encoded = self._look_up(coded.dictionary).take(coded.indices)
+        encoded = self._by_parts(coded.dictionary).take(coded.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets.to_numpy()]
 
     def _forget(self) -> None:
@@ -46,6 +56,37 @@ class WordwiseTokenizer:
     def _encode_text(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _separate_marks(self, added: list[str]) -> str:
+        """The punctuation that the model encodes apart from any letter before it."""
+
+        def is_separate(letter: str, mark: str) -> bool:
+            both = self.tokenizer.encode(letter + mark, add_special_tokens=False)
+            apart = self._encode_text(letter) + self._encode_text(mark)
+            return len(set(both.word_ids)) == 2 and both.ids == apart
+
+        # An added token that must stand alone takes "_" for a part of its word.
+        free = set(string.punctuation).difference("_", *added)
+        return "".join(m for m in free if all(is_separate(c, m) for c in string.ascii_letters))
+
+    def _by_parts(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each word, from those of its stem and of the marks after its last letter."""
+        lengths = pc.binary_length(words).to_numpy()
+        if not self._marks or not lengths.any():
+            return self._look_up(words)
+        _, offsets, data = words.buffers()
+        starts = np.frombuffer(offsets, np.int32)[words.offset :][: len(words) + 1]
+        stems = pc.binary_length(pc.ascii_rtrim(words, self._marks)).to_numpy()
+        cuts = starts[:-1] + stems
+        after_letter = (stems > 0) & _IS_LETTER[np.frombuffer(data, np.uint8)[cuts - 1]]
+        edges = np.repeat(starts, 2)[1:]
+        edges[1::2] = np.where(after_letter, cuts, starts[1:])
+        parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(edges), data)
+        if self._ignores_case:
+            parts = pc.if_else(pc.ascii_is_alpha(parts), pc.ascii_lower(parts), parts)
+        coded = parts.dictionary_encode()
+        encoded = self._look_up(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(encoded.offsets.to_numpy()[::2], encoded.values)
+
     def _look_up(self, words: pa.StringArray) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()

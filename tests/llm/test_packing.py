@@ -1,10 +1,12 @@
 """Packed sequences hold every id once, in order, and are cut where it costs the least."""
 
+import string
 import zlib
 from collections import Counter
 from itertools import accumulate, combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +15,7 @@ from tokenizers import Tokenizer
 from corate.llm import jobs, packing
 from corate.llm.packing import PackingCosts, cheapest_cuts, pack_documents
 from corate.llm.tables import tokenizer_file
+from corate.llm.wordwise import WordwiseTokenizer
 from tests.building import read_rows
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -87,3 +90,22 @@ def test_no_choice_of_cuts_is_cheaper(steps):
 
 def test_no_documents(spark, path):
     assert_rows(pack_documents(documents(spark, []), path, 1), [])
+
+
+def test_a_word_is_encoded_once_whatever_marks_follow_it(path, monkeypatch):
+    encoder, encoded = WordwiseTokenizer(Tokenizer.from_file(path).to_str()), []
+    encode_words = encoder._encode_words
+
+    def record(words: pa.StringArray) -> pa.ListArray:
+        encoded.extend(words.to_pylist())
+        return encode_words(words)
+
+    monkeypatch.setattr(encoder, "_encode_words", record)
+    stems = ["", "It's", "it'", "a1", "é", "ΟΣ", "x.y", "<|endoftext|>", "<|endoftext"]
+    marks = string.punctuation
+    texts = [" ".join(stem + a + b for a in marks for b in ["", *marks]) for stem in stems]
+    texts += ["stem Stem, STEM stem?! stem...", "", " "]
+    ids, bounds = encoder.encode(pa.array(texts))
+    found = {n: [*ids[start:end].tolist(), 1] for n, (start, end) in enumerate(pairwise(bounds))}
+    assert found == true_ids(path, list(enumerate(texts)))
+    assert [word for word in encoded if word.lower().startswith("stem")] == ["stem"]
