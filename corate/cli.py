@@ -22,6 +22,7 @@ _ARGUMENTS = {
     "layout": {"choices": list(DUMP_SEPARATORS)},
     "--cooc-threshold": {"type": int, "default": 0, "help": "keep counts above this"},
     "--score-threshold": {"type": float, "default": SCORE_THRESHOLD, "help": "keep scores above"},
+    "--compression": {"choices": ["gzip", "bzip2"], "help": "compress the large stage files"},
     "--output": {"help": "new folder for what the job stores (default: scratch space)"},
 }
 
@@ -72,12 +73,13 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **known.get(argument, {}))
 
     ratings, histories, output = "ratings_dir", "histories_dir", "output_dir"
-    cooc, score = "--cooc-threshold", "--score-threshold"
-    add("run", _run_all, ratings, *_STAGES, "k", cooc, score)
+    matrix, contributions = "matrix_dir", "contributions_dir"
+    cooc, score, codec = "--cooc-threshold", "--score-threshold", "--compression"
+    add("run", _run_all, ratings, *_STAGES, "k", cooc, score, codec)
     add("histories", text_stages.build_histories, ratings, output)
-    add("cooccurrence", text_stages.build_cooccurrence, histories, output, cooc)
-    add("contributions", text_stages.build_contributions, "matrix_dir", ratings, output, histories)
-    add("predictions", text_stages.build_predictions, "contributions_dir", output, score)
+    add("cooccurrence", text_stages.build_cooccurrence, histories, output, cooc, codec)
+    add("contributions", text_stages.build_contributions, matrix, ratings, output, histories, codec)
+    add("predictions", text_stages.build_predictions, contributions, output, score, codec)
     add("top-k", text_stages.build_recommendations, "predictions_dir", output, "k")
     add("convert-dump", _convert_dump, "layout", "dump_dir", output)
     add("merge-histories", history_files.merge_histories, histories, ratings, output)

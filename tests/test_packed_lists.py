@@ -26,6 +26,16 @@ def test_round_trip(kind, gaps, monkeypatch):
     assert restored.flatten().to_numpy().tobytes() == bits.tobytes()
 
 
+def test_texts_round_trip(monkeypatch):
+    monkeypatch.setattr(packed_lists, "NUMBERS_AT_ONCE", 50)
+    # The broken UTF-8 is made up for the test.
+    odd = [b"7", b"007", b"", "ü 1".encode(), b"\xff\x00", b"x" * 70_000]
+    texts = [[b"left out"], [], odd, [b""], [b"%d" % number for number in range(300)], odd, []]
+    lists = pa.array(texts).view(pa.list_(pa.string()))[1:]
+    restored = pa.concat_arrays(packed_lists.unpack(packed_lists.pack(lists), pa.string()))
+    assert restored.view(pa.list_(pa.binary())).to_pylist() == texts[1:]
+
+
 def test_a_copied_cell_takes_a_few_bytes(spark):
     weights = spark.range(20_000).selectExpr(
         "id * 5 + pmod(hash(id), 5) AS item_a", "id % 10 AS item_b", "id % 7 + 1 AS cooc"
